@@ -1,0 +1,39 @@
+"""A many-to-one join that is safe for hot keys and never broadcasts an unmeasured side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakeweir.functions.columns import quoted
+from lakeweir.sources.scratch import Saved, save
+
+BROADCAST_LIMIT_SETTING = "spark.lakeweir.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+SALTS = 1024
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame | Saved, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
+
+    The lookup is written and measured first. Within the broadcast limit it is sent to the rows, which
+    then aren't shuffled at all. Beyond it, the rows of each key are salted over up to ``SALTS`` tasks
+    and the lookup row is copied only to the salts that occur, so rare keys aren't multiplied.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
+    measured = lookup if isinstance(lookup, Saved) else save(lookup)
+    if measured.memory_bytes <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
+
+    # Identical rows need different salts, so the salt is a row's place; saving makes it stable on retries.
+    salted = save(rows.withColumn("_salt", F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {SALTS})"))).rows
+    requests = salted.select(*map(quoted, keys), "_salt").distinct()
+    answers = requests.join(measured.rows.hint("merge"), list(keys))
+    return salted.join(answers.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

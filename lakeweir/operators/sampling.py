@@ -1,0 +1,23 @@
+"""Repeatable samples of a table's keys."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakeweir.functions.columns import quoted
+from lakeweir.functions.keys import row_key
+
+
+def sample_keys(table: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Pick ``size`` of a table's unique keys uniformly: those with the smallest seeded hashes.
+
+    The pick doesn't depend on row order or partitioning, and a smaller sample is the beginning of a
+    larger one. Each task keeps only its own smallest draws, so the table isn't shuffled, and only the
+    picked rows are numbered.
+    """
+    key_names = [quoted(key) for key in keys]
+    picked = table.select(*key_names, row_key(F.lit(seed), *key_names).alias("draw")).orderBy("draw").limit(size)
+    return picked.withColumn("pick_no", F.row_number().over(Window.orderBy("draw")))

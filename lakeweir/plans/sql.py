@@ -1,0 +1,16 @@
+"""Access to the SQL statements that lie beside the plans."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def equivalent_sql(plan: Plan) -> str | None:
+    """Return the DuckDB query that states a plan's result over views named like the datasets, if there is one."""
+    statement = resources.files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
