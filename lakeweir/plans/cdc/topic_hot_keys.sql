@@ -1,0 +1,6 @@
+SELECT topic, lower(hex(msg_key)) AS key_hex, count(*) AS estimated_rows,
+       sum(count(*)) OVER (PARTITION BY topic)::BIGINT AS keyed_rows
+FROM change_records
+WHERE msg_key IS NOT NULL
+GROUP BY topic, msg_key
+QUALIFY estimated_rows * 50 >= keyed_rows
