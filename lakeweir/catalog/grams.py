@@ -15,6 +15,7 @@ from lakeweir.sources.scratch import literal_rows
 from lakeweir.sources.table import Table
 
 GRAM_SIZES = (2, 3)
+INDEX_TABLE = "catalog.gram_index"
 
 
 def gram_occurrences(documents: DataFrame, ids: Sequence[str], text: str) -> DataFrame:

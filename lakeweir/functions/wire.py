@@ -17,6 +17,7 @@ ZONED_TIMESTAMP = "io.debezium.time.ZonedTimestamp"
 TEMPORAL_ENCODINGS = (DATE, MICRO_TIME, TIMESTAMP, MICRO_TIMESTAMP, ZONED_TIMESTAMP)
 
 _MICROS_PER_UNIT = {"millis": 1000, "micros": 1}
+_HEX_DIGITS = "0123456789ABCDEF"
 
 
 def epoch_to_timestamp(count: ColumnOrName, unit: str) -> Column:
@@ -62,9 +63,11 @@ def decode_temporal(value: ColumnOrName, encoding: str, source_zone: str) -> Col
 def unscaled_bytes_to_decimal(unscaled: ColumnOrName, decimal_type: DecimalType) -> Column:
     """Read a big-endian two's complement integer of up to 16 bytes as a decimal; null if it doesn't fit."""
     digits = F.hex(unscaled)
-    sign = F.when(digits >= "8", "F" * 32).otherwise("0" * 32)
-    extended = F.concat(sign, digits)
-    high = F.conv(F.substring(extended, -32, 16), 16, -10).cast("decimal(19,0)")
-    low = F.conv(F.substring(extended, -16, 16), 16, 10).cast("decimal(20,0)")
-    integer = F.try_add(F.try_multiply(high, F.expr(f"{2**64}BD")), low)
-    return F.concat(integer.cast("string"), F.lit(f"E-{decimal_type.scale}")).try_cast(decimal_type)
+    negative = digits >= "8"
+    # A negative number's magnitude is its inverted bits plus one.
+    inverted = F.translate(digits, _HEX_DIGITS, _HEX_DIGITS[::-1])
+    padded = F.concat(F.lit("0" * 32), F.when(negative, inverted).otherwise(digits))
+    high, low = [F.conv(F.substring(padded, start, 16), 16, 10).cast("decimal(20,0)") for start in (-32, -16)]
+    magnitude = F.try_add(F.try_multiply(high, F.expr(f"{2**64}BD")), low + negative.cast("int"))
+    text = F.concat(F.when(negative, "-").otherwise(""), magnitude.cast("string"), F.lit(f"E-{decimal_type.scale}"))
+    return text.try_cast(decimal_type)

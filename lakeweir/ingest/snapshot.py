@@ -121,6 +121,4 @@ def load_tables(
         log.info("Loaded %d rows of %s into %s", result.row_count, load.table.name, result.target)
         return result
 
-    report = SnapshotReport(tuple(run_concurrently(lake.spark, load_one, loads, tables_at_once)))
-    log.info(report.summary())
-    return report
+    return SnapshotReport(tuple(run_concurrently(lake.spark, load_one, loads, tables_at_once)))

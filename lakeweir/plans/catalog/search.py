@@ -20,7 +20,7 @@ _QUALIFIED_NAME = "concat_ws('.', database_name, table_name)"
 
 def search_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index of character 2- and 3-grams of all descriptions, so that pieces of words can be found."""
-    index = store.new_lake(spark).table("catalog.gram_index")
+    index = store.new_lake(spark).table(grams.INDEX_TABLE)
     grams.rebuild_index(index, read_dataset(spark, data_dir, "asset_crawls"))
     return index.read()
 

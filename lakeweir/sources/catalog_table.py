@@ -104,12 +104,15 @@ class CatalogTable:
         accepted.discard()
 
     def _merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        if not self.exists():
+        if self.exists():
+            schema = self.schema()
+            self._run_merge(conform_to_schema(changes, schema, keep=[DELETED]), schema.names, keys)
+        else:
             self.create(changes.where(f"NOT {DELETED}").drop(DELETED))
-            return
-        schema = self.schema()
-        changes = conform_to_schema(changes, schema, keep=[DELETED])
-        changes.sparkSession.sql(merge_statement(self.name, "{changes}", schema.names, keys), changes=changes)
+
+    def _run_merge(self, changes: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> None:
+        # A stream's batch belongs to a clone of the session, whose commits this one doesn't notice by itself.
+        changes.sparkSession.sql(merge_statement(self.name, "{changes}", columns, keys), changes=changes)
         self.spark.catalog.refreshTable(self.name)
 
     def _positions(self) -> CatalogTable:

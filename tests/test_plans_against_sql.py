@@ -1,13 +1,58 @@
-"""Every plan that SQL can state gives the same rows in Spark and in DuckDB."""
+"""Every plan that SQL can state gives the same rows in Spark and in DuckDB, and every plan survives empty input."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from lakeweir.plans.listing import all_plans, equivalent_sql
-from tests.support.frames import assert_matches_sql
+from tests.support import awkward
+from tests.support.frames import assert_matches_sql, physical_plan, session_settings
 
 STATED_PLANS = {name: plan for name, plan in all_plans().items() if equivalent_sql(plan)}
+PLATFORM_PLANS = {name: plan for name, plan in STATED_PLANS.items() if "src_" not in equivalent_sql(plan)}
+# These report on every table or lifecycle event, whether or not there are rows.
+ROWS_WITHOUT_INPUT = {
+    "snapshot_load_tables": 4,
+    "snapshot_load_with_lineage": 39,
+    "split_column_bounds": 24,
+    "cdc_merge_effects": 2,
+    "cdc_stream_progress": 3,
+    "table_profile": 4,
+}
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_datasets(folder, seed=1)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, data_dir):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(data_dir).glob("*.parquet"):
+        pq.write_table(pq.ParquetDataset(path).schema.empty_table(), folder / path.name)
+    return str(folder)
 
 
 @pytest.mark.parametrize("plan", STATED_PLANS.values(), ids=STATED_PLANS)
-def test_plan_matches_its_sql(spark, data_dir, plan):
-    assert_matches_sql(plan(spark, data_dir), equivalent_sql(plan), data_dir)
+def test_sample_data(spark, data_dir, plan):
+    result = plan(spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, equivalent_sql(plan), data_dir)
+
+
+@pytest.mark.parametrize("plan", PLATFORM_PLANS.values(), ids=PLATFORM_PLANS)
+def test_awkward_data_in_another_time_zone(spark, awkward_dir, plan):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+        result = plan(spark, awkward_dir)
+        assert_matches_sql(result, equivalent_sql(plan), awkward_dir)
+        assert not result.isEmpty()
+
+
+@pytest.mark.parametrize("name", [name for name in all_plans() if name != "generate_table"])
+def test_empty_data(spark, empty_dir, name):
+    assert len(all_plans()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
