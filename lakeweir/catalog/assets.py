@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.clock import epoch_hour
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.ordered import with_next
 from lakeweir.sources.files import escape_glob

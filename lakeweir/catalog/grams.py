@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.catalog.assets import newest_rows
+from lakeweir.functions.columns import quoted
 from lakeweir.functions.text import character_grams
-from lakeweir.operators.lookup import lookup_join
-from lakeweir.operators.projection import spread
-from lakeweir.sources.scratch import literal_rows
+from lakeweir.operators.projection import evaluate_once, spread
+from lakeweir.operators.ranking import top_per_group
 from lakeweir.sources.table import Table
 
 GRAM_SIZES = (2, 3)
@@ -48,18 +48,31 @@ def rebuild_index(index: Table, crawls: DataFrame) -> None:
 def search(postings: DataFrame, queries: Sequence[str], hits: int) -> DataFrame:
     """Return each query's first ``hits`` assets, by how many of its distinct grams they have, then by urn.
 
-    ``postings`` are any rows of ``gram`` and ``urn``. Every task keeps only its own best hits before they
-    are ranked, so a query that matches most assets doesn't end up in one task.
+    The queries' grams reach the scan of the stored ``postings`` as a filter.
     """
-    texts = literal_rows(postings.sparkSession, [[query] for query in dict.fromkeys(queries)], "query_text string")
-    analysed = texts.withColumn("grams", F.array_distinct(character_grams("query_text", GRAM_SIZES)))
-    wanted = (
-        analysed.selectExpr("explode(grams) AS gram", "struct(query_text, size(grams) AS query_grams) AS query")
-        .groupBy("gram")
-        .agg(F.collect_list("query").alias("queries"))
-    )
-    matches = lookup_join(postings.select("gram", "urn"), wanted, ["gram"]).selectExpr("urn", "gram", "inline(queries)")
-    scored = matches.groupBy("urn", "query_text", "query_grams").agg(F.expr("int(count(DISTINCT gram)) matched_grams"))
-    ranking = Window.partitionBy("query_text").orderBy(F.desc("matched_grams"), "urn")
-    ranked = scored.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= hits)
+    [[wanted]] = postings.sparkSession.range(1).select(F.flatten(_analysed(queries)["grams"])).collect()
+    found = postings.where(F.col("gram").isin(wanted)).groupBy("urn").agg(F.collect_set("gram").alias("found"))
+    return _best_hits(found, queries, hits, has_gram="array_contains(found, gram)")
+
+
+def search_texts(assets: DataFrame, text: str, queries: Sequence[str], hits: int) -> DataFrame:
+    """Return what ``search`` would find in an index of ``text``, without building one.
+
+    A gram has only letters and digits, so wherever a text contains it, it is a gram of that text.
+    """
+    return _best_hits(assets, queries, hits, has_gram=f"contains({quoted(text)}, gram)")
+
+
+def _best_hits(assets: DataFrame, queries: Sequence[str], hits: int, has_gram: str) -> DataFrame:
+    scored = assets.select("*", F.inline(_analysed(queries))).selectExpr("*", "size(grams) AS query_grams")
+    matching = evaluate_once(scored, matched_grams=F.expr(f"size(filter(grams, gram -> {has_gram}))"))
+    candidates = matching.where("matched_grams > 0").select("query_text", "urn", "matched_grams", "query_grams")
+    ranked = top_per_group(candidates, ["query_text"], [F.desc("matched_grams"), "urn"], hits)
     return ranked.select("query_text", "rank_no", "urn", "matched_grams", "query_grams")
+
+
+def _analysed(queries: Sequence[str]) -> Column:
+    """Return the constant array of each distinct ``query_text`` with its distinct ``grams``."""
+    texts = [F.lit(query) for query in dict.fromkeys(queries)]
+    pairs = [F.struct(text, F.array_distinct(character_grams(text, GRAM_SIZES))) for text in texts]
+    return F.array(*pairs).cast("array<struct<query_text: string, grams: array<string>>>")

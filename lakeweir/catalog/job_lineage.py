@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.clock import HOUR_SECONDS, seconds_between
 from lakeweir.functions.columns import ColumnOrName
 from lakeweir.functions.names import DATASET_SCHEME, entry_bronze_name, has_name_parts, table_entries
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.sources.scratch import save
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeweir.catalog.assets import CRAWL_ORDER, newest_rows
 from lakeweir.operators import graph
-from lakeweir.operators.lookup import lookup_join
-from lakeweir.sources.scratch import save
+from lakeweir.operators.joins import lookup_join
+from lakeweir.sources.scratch import materialize, save
 
 
 def upstream_edges(assets: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def closure(crawls: DataFrame) -> DataFrame:
 
 def components(crawls: DataFrame) -> DataFrame:
     """Group the assets that lineage connects in either direction, including upstreams that were never crawled."""
-    assets = save(newest_rows(crawls, "upstreams")).rows
+    assets = materialize(newest_rows(crawls, "upstreams"))
     linked = graph.connected_components(upstream_edges(assets)).withColumnRenamed("node", "urn")
     sizes = linked.groupBy("component").agg(F.count("*").alias("component_size"))
     alone = assets.join(linked, "urn", "left_anti").selectExpr("urn", "urn AS component", "1L AS component_size")
@@ -56,7 +56,7 @@ def removed_impact(crawls: DataFrame) -> DataFrame:
         F.max_by(F.struct("platform", "upstreams"), F.struct(*CRAWL_ORDER)).alias("newest"),
         F.expr("any(crawled_at = last_crawl) AS live"),
     )
-    assets = save(per_asset.select("urn", "newest.*", "live")).rows
+    assets = materialize(per_asset.select("urn", "newest.*", "live"))
     causes = graph.nearest_origins(upstream_edges(assets), assets.where("NOT live").selectExpr("urn AS node"))
     affected = assets.where("live").join(causes.withColumnRenamed("node", "urn"), "urn")
     return affected.selectExpr("urn", "platform", "origin AS removed_urn", "hops")

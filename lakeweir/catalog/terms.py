@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,14 +9,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.functions.columns import look_up
 from lakeweir.functions.stemming import stem
 from lakeweir.functions.text import WORD_CHARACTERS, fold, name_words, shingles
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.projection import evaluate_once, spread
-from lakeweir.sources.scratch import save
+from lakeweir.operators.ranking import top_per_group
+from lakeweir.sources.scratch import literal_rows, materialize
 
 # The catalog's vocabulary: terms that mean the same, abbreviations with their words, and words too common to index.
-EQUIVALENT_WORDS = (("stg", "staging"), ("dev", "development"), ("prod", "production"), ("glue", "athena"), ("s3", "s_3"))
+EQUIVALENT_WORDS = (
+    ("stg", "staging"),
+    ("dev", "development"),
+    ("prod", "production"),
+    ("glue", "athena"),
+    ("s3", "s_3"),
+)
 EXPANSIONS = {"cac": ("customer", "acquisition", "cost"), "bigquery": ("big", "query")}
 PHRASE_SYNONYMS = {
     "customer acquisition cost": ("cac",),
@@ -33,14 +40,16 @@ UNSTEMMED_WORDS = ("customer", "staging", "production", "hive", "bigquery", "que
 class TermAnalyzer:
     """How text becomes terms.
 
-    Folded text is cut into tokens of letters, digits, ``_`` and ``-``. A token gives itself and its pieces.
-    ``synonyms`` then add terms, once, for a word or for a phrase of several. Stop words go, ``overrides``
-    replace terms and shield them from ``stemming``, and terms below ``min_length`` go last.
+    Folded text is cut into tokens of letters, digits, ``_`` and ``-``. A token gives itself and its pieces;
+    with ``word_parts`` also its runs of letters and of digits, and its words joined up. ``synonyms`` then add
+    terms, once, for a word or for a phrase of several. Stop words go, ``overrides`` replace terms and shield
+    them from ``stemming``, and terms below ``min_length`` go last.
     """
 
     synonyms: Mapping[str, Sequence[str]]
     overrides: Mapping[str, str]
     stop_words: Sequence[str] = STOP_WORDS
+    word_parts: bool = False
     stemming: bool = False
     min_length: int = 3
 
@@ -54,19 +63,20 @@ STEMMED = TermAnalyzer(
     overrides={**PLAIN.overrides, **{word: word for word in UNSTEMMED_WORDS}},
     stemming=True,
 )
+NAME_PARTS = TermAnalyzer(synonyms={}, overrides={}, stop_words=(), word_parts=True, min_length=1)
 
 
 def term_postings(documents: DataFrame, ids: Sequence[str], text: str, analyzer: TermAnalyzer) -> DataFrame:
     """Return each document's distinct terms, as rows of ``term`` and its ``ids``."""
     folded = evaluate_once(spread(documents.where(F.isnotnull(text)).select(*ids, text), *ids), folded=fold(text))
-    worded = evaluate_once(folded, words=_words("folded"))
+    worded = evaluate_once(folded, words=_words("folded", analyzer.word_parts))
     words = worded.select(*ids, F.explode(_with_synonyms("words", "folded", analyzer.synonyms)).alias("word"))
     words = words.where(~F.col("word").isin(*analyzer.stop_words))
 
-    override = F.try_element_at(_constant(analyzer.overrides, "map<string, string>"), "word")
+    override = look_up(analyzer.overrides, "word")
     if analyzer.stemming:
         # Stemming is costly and words recur, so it runs on the vocabulary.
-        words = save(words).rows
+        words = materialize(words)
         vocabulary = words.select("word").distinct().withColumn("term", F.coalesce(override, stem("word")))
         terms = lookup_join(words, vocabulary, ["word"])
     else:
@@ -76,10 +86,29 @@ def term_postings(documents: DataFrame, ids: Sequence[str], text: str, analyzer:
 
 def with_asset_counts(postings: DataFrame) -> DataFrame:
     """Add ``assets_with_term``, by which a search tells rare terms from common ones."""
-    stored = save(postings).rows
+    stored = materialize(postings)
     return lookup_join(stored, stored.groupBy("term").agg(F.count_distinct("urn").alias("assets_with_term")), ["term"])
 
 
+def search(index: DataFrame, queries: Sequence[str], analyzer: TermAnalyzer, hits: int) -> DataFrame:
+    """Return each query's first ``hits`` assets in an ``index`` with asset counts, built by the same analyzer.
+
+    Assets rank by their ``matched_terms``, then by how rare those are, then by urn.
+    """
+    texts = literal_rows(index.sparkSession, zip(set(queries)), "query_text string").selectExpr("*", "query_text text")
+    asked = term_postings(texts, ["query_text"], "text", analyzer)
+    wanted = asked.groupBy("term").agg(F.collect_list("query_text").alias("queries"))
+    scored = (
+        lookup_join(index, wanted, ["term"])
+        .selectExpr("explode(queries) AS query_text", "urn", "term", "assets_with_term")
+        .distinct()
+        .groupBy("query_text", "urn")
+        .agg(F.count("*").alias("matched_terms"), F.sum("assets_with_term").alias("commonness"))
+    )
+    ranked = top_per_group(scored, ["query_text"], [F.desc("matched_terms"), "commonness", "urn"], hits)
+    return ranked.select("query_text", "rank_no", "urn", "matched_terms")
+
+
 def shingle_postings(assets: DataFrame, name: str, sizes: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Count the runs of consecutive words in each asset's ``name``, for phrase search."""
     worded = evaluate_once(assets, words=name_words(name))
@@ -89,10 +118,11 @@ def shingle_postings(assets: DataFrame, name: str, sizes: Sequence[int] = (2, 3,
     return found.groupBy("shingle", "urn", "word_count").agg(F.count("*").alias("occurrences"))
 
 
-def _words(text: str) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}_-]+"), 0)
-    pieces = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
-    return F.array_union(tokens, pieces)
+def _words(text: str, word_parts: bool) -> Column:
+    cuts = [(text, f"[{WORD_CHARACTERS}_-]+"), (text, f"[{WORD_CHARACTERS}]+")]
+    if word_parts:
+        cuts += [(text, r"\p{L}+|\p{Nd}+"), (F.translate(text, "_-", ""), r"\p{L}+")]
+    return F.array_distinct(F.concat(*[F.regexp_extract_all(source, F.lit(pattern), 0) for source, pattern in cuts]))
 
 
 def _with_synonyms(words: str, text: str, synonyms: Mapping[str, Sequence[str]]) -> Column:
@@ -101,10 +131,5 @@ def _with_synonyms(words: str, text: str, synonyms: Mapping[str, Sequence[str]])
         return f"(?<![{WORD_CHARACTERS}]){spaced}(?![{WORD_CHARACTERS}])"
 
     phrases = [F.when(F.regexp_like(text, F.lit(phrase_pattern(key))), key) for key in synonyms if " " in key]
-    table = _constant(synonyms, "map<string, array<string>>")
-    added = F.transform(F.concat(words, F.array(*phrases)), lambda found: F.try_element_at(table, found))
+    added = F.transform(F.concat(words, F.array(*phrases)), lambda found: look_up(synonyms, found, "array<string>"))
     return F.array_union(words, F.flatten(F.array_compact(added)))
-
-
-def _constant(table: Mapping[str, object], map_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(table))), map_type)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,31 +56,17 @@ def changed_columns(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
 
 
-def schema_drift(changes: DataFrame, target_columns: Sequence[str]) -> DataFrame:
-    """Compare each schema version in use with the target's columns; ``changes`` must list their ``sent_fields``.
+def schema_drift(changes: DataFrame) -> DataFrame:
+    """Total the ``drift`` of inserts and updates per topic, schema version and column.
 
     A field that is ``not_in_target`` is dropped by the merge, and ``values_lost`` counts its non-null
     values. A column that is ``not_in_source`` is set to null by every change of that version.
     """
-    version = ("topic", "schema_id")
-    upserts = changes.where(F.col("op") != DELETE).withColumn("target_columns", F.lit(list(target_columns)))
-    drifted = upserts.selectExpr(
-        *RECORD_ID,
-        "schema_id",
-        "produced_at",
-        "filter(sent_fields, field -> NOT array_contains(target_columns, field.name)) AS dropped",
-        "array_except(target_columns, sent_fields.name) AS unsent",
-    ).distinct()
-    cells = drifted.selectExpr(
-        *version,
-        "produced_at",
-        """inline(concat(
-            transform(dropped, field -> struct(field.name AS column_name, 'not_in_target' AS drift, field.filled lost)),
-            transform(unsent, name -> struct(name AS column_name, 'not_in_source' AS drift, false AS lost))))""",
-    )
-    return cells.groupBy(*version, "column_name", "drift").agg(
+    upserts = changes.where(F.col("op") != DELETE)
+    cells = upserts.selectExpr(*RECORD_ID, "schema_id", "produced_at", "inline(drift)").distinct()
+    return cells.groupBy("topic", "schema_id", "column_name", "drift").agg(
         F.count("*").alias("changes"),
-        F.count_if("lost").alias("values_lost"),
+        F.count_if("value_lost").alias("values_lost"),
         F.min("produced_at").alias("first_produced"),
     )
 

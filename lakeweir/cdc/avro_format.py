@@ -1,7 +1,7 @@
 """Change messages in Avro, framed with the id of their schema in a registry.
 
 A topic mixes schema versions. Each version in use becomes one branch of a single projection, so the
-records are read once however many versions there are, and come out in one common shape.
+records are decoded in one pass however many versions there are, and come out in one common shape.
 """
 
 from __future__ import annotations
@@ -9,27 +9,43 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from lakeweir.cdc.envelope import ChangeFeed, WireField, to_envelopes, topic_values, typed_image
-from lakeweir.functions.frames import frame_body, frame_schema_id
-from lakeweir.sources.avro import decode_avro, parse_schema, value_branch
-from lakeweir.sources.avro_batch import result_type
+from lakeweir.functions.frames import frame_body, frame_header, frame_schema_id, header_bytes
+from lakeweir.operators.projection import evaluate_once
+from lakeweir.sources.avro import decode_avro, parse_schema, spark_type, value_branch
 
 log = logging.getLogger(__name__)
 
-_FIELD_LIST_TYPE = "array<struct<name: string, filled: boolean>>"
+_DRIFT_TYPE = "array<struct<column_name: string, drift: string, value_lost: boolean>>"
+
+
+@dataclass(frozen=True)
+class _Branch:
+    """The expressions for one schema: ``datum`` decodes its messages to the column ``name``, which the others read."""
+
+    name: str
+    datum: Column
+    typed: Column
+    drift: Column | None = None
 
 
 class AvroFormat:
-    """A ``MessageFormat``. ``registry`` is asked on every use, so a running job sees new schema versions."""
+    """A ``MessageFormat``. ``registry`` is asked on every use, so a running job sees new schema versions.
 
-    def __init__(self, registry: Callable[[], DataFrame]) -> None:
+    Given ``compare_with``, the names of a table's columns, envelopes also have ``drift``: an entry for each row
+    field that is ``not_in_target``, saying whether its value is lost, and for each column ``not_in_source``.
+    """
+
+    def __init__(self, registry: Callable[[], DataFrame], compare_with: Sequence[str] = ()) -> None:
         self._registry = registry
+        self._compare_with = compare_with
+        self._branches: dict[tuple[ChangeFeed, str, int], _Branch | None] = {}
 
     def key_columns(self, topics: Sequence[str]) -> dict[str, tuple[str, ...]]:
         """Return the fields of each topic's newest key schema."""
@@ -38,107 +54,106 @@ class AvroFormat:
         newest = versions.agg(F.max_by("schema_json", "version_no")).collect()
         return {subjects[subject]: tuple(_fields(_parsed(text))) for subject, text in newest}
 
-    def decode(self, records: DataFrame, feeds: Sequence[ChangeFeed], list_fields: bool = False) -> list[DataFrame]:
-        """Return the envelopes of each feed's topic.
-
-        With ``list_fields`` they also have ``sent_fields``: every row field of the message's schema, by
-        ``name``, and whether it is ``filled`` in the after image.
-        """
+    def decode(self, records: DataFrame, feeds: Sequence[ChangeFeed]) -> list[DataFrame]:
+        """Return the envelopes of each feed's topic."""
         schemas = self._schemas_in_use(topic_values(records, *[feed.topic for feed in feeds]))
         return [
-            _decode_topic(records, feed, schemas[feed.topic, "value"], schemas[feed.topic, "key"], list_fields)
+            self._decode_topic(records, feed, schemas[feed.topic, "value"], schemas[feed.topic, "key"])
             for feed in feeds
         ]
 
     def _schemas_in_use(self, records: DataFrame) -> dict[tuple[str, str], dict[int, str]]:
         """Fetch the registered schemas that the records name. Garbage ids find no partner and aren't fetched."""
-        ids = F.create_map(F.lit("value"), frame_schema_id("msg_value"), F.lit("key"), frame_schema_id("msg_key"))
-        named = records.select("topic", F.explode(ids).alias("part", "schema_id")).distinct()
+        headers = records.select("topic", *[frame_header(f"msg_{part}").alias(part) for part in ("value", "key")])
+        parts = headers.unpivot("topic", None, "part", "header").distinct()
+        named = evaluate_once(parts, schema_id=frame_schema_id("header"))
         schemas: dict[tuple[str, str], dict[int, str]] = defaultdict(dict)
         for row in named.join(self._registry().select("schema_id", "schema_json"), "schema_id").collect():
             schemas[row.topic, row.part][row.schema_id] = row.schema_json
         return schemas
 
-
-def _decode_topic(
-    records: DataFrame, feed: ChangeFeed, value_schemas: dict[int, str], key_schemas: dict[int, str], list_fields: bool
-) -> DataFrame:
-    spark = records.sparkSession
-    framed = topic_values(records, feed.topic).withColumns(
-        {"schema_id": frame_schema_id("msg_value"), "_key_schema_id": frame_schema_id("msg_key")}
-    )
-    raw: dict[str, Column] = {}
-    values, keys, field_lists = [], [], []
-    for schema_id, text in sorted(value_schemas.items()):
-        if schema := _parsed(text):
-            name = f"_value_{schema_id}"
-            value, after_fields = _typed_envelope(name, schema, feed, keep_all=list_fields)
-            raw[name] = decode_avro(spark, _body_if("schema_id", schema_id, "msg_value"), schema)
-            values.append(value)
-            if list_fields:
-                field_lists.append(_field_list(name, after_fields))
-    for schema_id, text in sorted(key_schemas.items()):
-        if schema := _parsed(text):
-            name = f"_key_{schema_id}"
-            keys.append(typed_image(name, _select_fields(schema, feed.keys), feed))
-            raw[name] = decode_avro(spark, _body_if("_key_schema_id", schema_id, "msg_key"), schema)
-
-    parsed = framed.withColumns(raw)
-    if list_fields:
-        parsed = parsed.withColumn("sent_fields", F.coalesce(*field_lists, F.lit(None).cast(_FIELD_LIST_TYPE)))
-    no_row = F.lit(None).cast(feed.row_type)
-    value = F.coalesce(*values) if values else F.when(F.lit(False), _envelope(no_row, no_row))
-    unreadable = (
-        F.when(F.isnull("schema_id"), "bad_frame")
-        .when(F.col("schema_id").isin(*value_schemas), "bad_body")
-        .otherwise("unknown_schema")
-    )
-    return to_envelopes(parsed, feed, value, F.coalesce(*keys, no_row), unreadable)
-
-
-def _body_if(id_column: str, schema_id: int, message: str) -> Column:
-    return F.when(F.expr(f"{id_column} = {schema_id}"), frame_body(message))
-
-
-def _typed_envelope(path: str, schema: Any, feed: ChangeFeed, keep_all: bool) -> tuple[Column, dict[str, WireField]]:
-    """Return the common envelope for the datum at ``path``, and the fields of its after image."""
-    parts = _fields(schema)
-    columns = feed.row_schema.names
-    fields = {
-        "before": _select_fields(parts.get("before"), columns),
-        "after": _select_fields(parts.get("after"), None if keep_all else columns),
-    }
+    def _decode_topic(
+        self, records: DataFrame, feed: ChangeFeed, value_schemas: dict[int, str], key_schemas: dict[int, str]
+    ) -> DataFrame:
+        values = self._branches_for(records.sparkSession, feed, "value", value_schemas)
+        keys = self._branches_for(records.sparkSession, feed, "key", key_schemas)
+        data = {branch.name: branch.datum for branch in (*values, *keys)}
+        parsed = topic_values(records, feed.topic).withColumns({"schema_id": frame_schema_id("msg_value"), **data})
+        if self._compare_with:
+            drifts = [branch.drift for branch in values]
+            parsed = parsed.withColumn("drift", F.coalesce(*drifts, F.lit(None).cast(_DRIFT_TYPE)))
+
+        no_row = F.lit(None).cast(feed.row_type)
+        value = F.coalesce(*([branch.typed for branch in values] or [F.when(F.lit(False), _envelope(no_row, no_row))]))
+        unreadable = (
+            F.when(F.isnull("schema_id"), "bad_frame")
+            .when(F.col("schema_id").isin(*value_schemas), "bad_body")
+            .otherwise("unknown_schema")
+        )
+        return to_envelopes(parsed, feed, value, F.coalesce(*[branch.typed for branch in keys], no_row), unreadable)
+
+    def _branches_for(self, spark: SparkSession, feed: ChangeFeed, part: str, texts: dict[int, str]) -> list[_Branch]:
+        """A registered schema never changes, so its branch is built once and serves every later batch."""
+        for schema_id, text in texts.items():
+            if (feed, part, schema_id) not in self._branches:
+                schema = _parsed(text)
+                self._branches[feed, part, schema_id] = schema and self._branch(spark, feed, part, schema_id, schema)
+        return [branch for schema_id in sorted(texts) if (branch := self._branches[feed, part, schema_id])]
+
+    def _branch(self, spark: SparkSession, feed: ChangeFeed, part: str, schema_id: int, schema: Any) -> _Branch:
+        name, message, drift = f"_{part}_{schema_id}", f"msg_{part}", None
+        if part == "key":
+            typed = typed_image(name, _select_fields(schema, feed.keys), feed)
+        else:
+            images = _fields(schema)
+            sent = list(_fields(images.get("after")))
+            extra = [field for field in sent if self._compare_with and field not in self._compare_with]
+            before = _select_fields(images.get("before"), feed.row_schema.names)
+            after = _select_fields(images.get("after"), [*feed.row_schema.names, *extra])
+            typed = _typed_envelope(name, images, {"before": before, "after": after}, feed)
+            if self._compare_with:
+                unsent = [column for column in self._compare_with if column not in sent]
+                drift = _drift(name, {field: after[field] for field in extra}, unsent)
+        body = F.when(frame_header(message) == F.lit(header_bytes(schema_id)), frame_body(message))
+        return _Branch(name, decode_avro(spark, body, schema), typed, drift)
+
+
+def _typed_envelope(
+    path: str, parts: dict[str, Any], images: dict[str, dict[str, WireField]], feed: ChangeFeed
+) -> Column:
+    """Convert the datum at ``path``, whose fields are ``parts``, to the common envelope; what it lacks is null."""
     before, after = [
-        typed_image(f"{path}.{image}", found, feed) if image in parts else F.lit(None).cast(feed.row_type)
-        for image, found in fields.items()
+        typed_image(f"{path}.{image}", fields, feed) if image in parts else F.lit(None).cast(feed.row_type)
+        for image, fields in images.items()
     ]
     envelope = _envelope(
         before,
         after,
         op=f"{path}.op" if "op" in parts else "NULL",
-        event_ms=f"{path}.ts_ms" if "ts_ms" in parts else "NULL",
-        commit_ms=f"{path}.source.ts_ms" if "ts_ms" in _fields(parts.get("source")) else "NULL",
+        event=f"{path}.ts_ms" if "ts_ms" in parts else "NULL",
+        commit=f"{path}.source.ts_ms" if "ts_ms" in _fields(parts.get("source")) else "NULL",
     )
-    return F.when(F.isnotnull(path), envelope), fields["after"]
+    return F.when(F.isnotnull(path), envelope)
 
 
-def _envelope(before: Column, after: Column, op: str = "NULL", event_ms: str = "NULL", commit_ms: str = "NULL") -> Column:
+def _envelope(before: Column, after: Column, op: str = "NULL", event: str = "NULL", commit: str = "NULL") -> Column:
     return F.struct(
         before.alias("before"),
         after.alias("after"),
         F.expr(f"CAST({op} AS STRING) AS op"),
-        F.expr(f"TRY_CAST({event_ms} AS BIGINT) AS event_ms"),
-        F.expr(f"TRY_CAST({commit_ms} AS BIGINT) AS commit_ms"),
+        F.expr(f"TRY_CAST({event} AS BIGINT) AS event_ms"),
+        F.expr(f"TRY_CAST({commit} AS BIGINT) AS commit_ms"),
     )
 
 
-def _field_list(path: str, fields: dict[str, WireField]) -> Column:
-    filled = ", ".join(f"{path}.after.{field.name} IS NOT NULL" for field in fields.values())
-    pairs = F.arrays_zip(F.lit(list(fields)), F.expr(f"array({filled})"))
-    return F.when(F.isnotnull(path), pairs.cast(_FIELD_LIST_TYPE))
+def _drift(path: str, extra: dict[str, WireField], unsent: Sequence[str]) -> Column:
+    entries = [(name, "not_in_target", F.isnotnull(f"{path}.after.{field.name}")) for name, field in extra.items()]
+    entries += [(name, "not_in_source", F.lit(False)) for name in unsent]
+    listed = F.array(*[F.struct(F.lit(name), F.lit(side), lost) for name, side, lost in entries])
+    return F.when(F.isnotnull(path), listed.cast(_DRIFT_TYPE))
 
 
-def _select_fields(schema: Any, wanted: Collection[str] | None) -> dict[str, WireField]:
+def _select_fields(schema: Any, wanted: Collection[str]) -> dict[str, WireField]:
     """Edit a record's schema so that only the ``wanted`` fields are decoded, and return those by name.
 
     Fields are renamed by position, because Spark can't tell apart names that differ only in case.
@@ -146,10 +161,10 @@ def _select_fields(schema: Any, wanted: Collection[str] | None) -> dict[str, Wir
     selected: dict[str, WireField] = {}
     for number, field in enumerate(value_branch(schema or []).get("fields", ())):
         name = field["name"]
-        field.update(name=f"field{number}", skip=name in selected or (wanted is not None and name not in wanted))
+        field.update(name=f"field{number}", skip=name in selected or name not in wanted)
         if not field["skip"]:
             encoding = value_branch(field["type"]).get("connect.name")
-            selected[name] = WireField(field["name"], from_arrow_type(result_type(field["type"])), encoding)
+            selected[name] = WireField(field["name"], spark_type(field["type"]), encoding)
     return selected
 
 

@@ -12,12 +12,9 @@ from pyspark.sql import types as T
 from lakeweir.cdc.envelope import ChangeFeed, WireField, to_envelopes, topic_values, typed_image
 from lakeweir.functions import wire
 from lakeweir.functions.columns import quoted
-from lakeweir.functions.json_text import STRICT_JSON, enclosed
+from lakeweir.functions.json_text import parse_object, parsed_cleanly
 from lakeweir.operators.projection import evaluate_once
 
-# Connectors write the doubles that JSON lacks as the strings "NaN" and "Infinity".
-_READER_OPTIONS = {**STRICT_JSON, "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "broken"}
-
 
 @dataclass(frozen=True)
 class JsonFormat:
@@ -82,10 +79,11 @@ def _field_types(fields: Mapping[str, WireField]) -> str:
 
 
 def _parse(message: str, field_types: str) -> Column:
-    schema = f"document struct<{field_types}, payload: struct<{field_types}>>, complete boolean, broken string"
-    return F.from_json(enclosed(F.col(message).cast("string")), schema, _READER_OPTIONS)
+    """Connectors write the doubles that JSON lacks as the strings ``NaN`` and ``Infinity``."""
+    text = F.col(message).cast("string")
+    return parse_object(text, f"{field_types}, payload: struct<{field_types}>", allow_nan=True)
 
 
 def _unwrapped(parsed: str) -> Column:
     content = F.coalesce(f"{parsed}.document.payload", F.col(f"{parsed}.document").dropFields("payload"))
-    return F.when(F.expr(f"{parsed}.complete AND {parsed}.broken IS NULL"), content)
+    return F.when(parsed_cleanly(parsed), content)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.clock import step_start
+from lakeweir.functions.columns import look_up
 from lakeweir.functions.frames import frame_body, frame_schema_id
 from lakeweir.ingest.source_table import SourceTable
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.ordered import number_block, with_previous
-from lakeweir.sources.message_log import RECORD_ID
+from lakeweir.sources.message_log import LOG_ORDER, RECORD_ID
 
 
 def unframe(records: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def unframe(records: DataFrame) -> DataFrame:
 
 def route_topics(rows: DataFrame, topic_prefix: str, tables: Sequence[SourceTable]) -> DataFrame:
     """Add the ``source_table`` whose changes each row's ``topic`` carries; null for any other topic."""
-    routes = F.create_map(*[F.lit(text) for table in tables for text in (table.topic(topic_prefix), table.name)])
-    return rows.withColumn("source_table", F.try_element_at(routes.cast("map<string, string>"), "topic"))
+    routes = {table.topic(topic_prefix): table.name for table in tables}
+    return rows.withColumn("source_table", look_up(routes, "topic"))
 
 
 def count_records(records: DataFrame, window_seconds: int) -> DataFrame:
@@ -55,7 +56,8 @@ def schema_versions(records: DataFrame, registry: DataFrame) -> DataFrame:
             F.max("produced_at").alias("last_produced"),
         )
     )
-    versions = registry.groupBy(F.col("schema_id").alias("value_schema_id")).agg(F.expr("min(version_no) value_version"))
+    registered = registry.withColumnRenamed("schema_id", "value_schema_id")
+    versions = registered.groupBy("value_schema_id").agg(F.min("version_no").alias("value_version"))
     return seen.join(versions, "value_schema_id", "left").select(*seen.columns, "value_version")
 
 
@@ -86,6 +88,27 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def key_order(records: DataFrame) -> DataFrame:
+    """Check per topic that offsets order each key's records, which every merge relies on.
+
+    A key has moved if it has records in several partitions, as happens when a topic gets more of them. It
+    is then misordered if the record that a merge takes for its last was not the last one produced.
+    """
+    per_key = (
+        records.where("msg_key IS NOT NULL")
+        .groupBy("topic", "msg_key")
+        .agg(
+            F.expr("min(partition_no) < max(partition_no) AS moved"),
+            (F.max_by("produced_at", F.struct(*LOG_ORDER)) < F.max("produced_at")).alias("overtaken"),
+        )
+    )
+    return per_key.groupBy("topic").agg(
+        F.expr("count(*) AS key_count"),
+        F.expr("count_if(moved) AS moved_keys"),
+        F.expr("count_if(moved AND overtaken) AS misordered_keys"),
+    )
+
+
 def hot_keys(records: DataFrame, share: float) -> DataFrame:
     """Find the keys that hold at least ``share`` of their topic's keyed rows, with exact counts."""
     keyed = records.where("msg_key IS NOT NULL")

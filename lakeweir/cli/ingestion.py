@@ -32,7 +32,7 @@ PASSWORD_VARIABLE = f"{options.ENVIRONMENT_PREFIX}DB_PASSWORD"
 def _snapshot_options(parser: ArgumentParser) -> None:
     options.add_tables(parser)
     options.add_lake(parser)
-    add_setting(parser, "--db-host", "the source server; with --data-dir, its name in the column catalog", required=True)
+    add_setting(parser, "--db-host", "the source server, or its name in the exported catalog", required=True)
     add_setting(parser, "--db-type", "mysql or mssql", default="mysql")
     add_setting(parser, "--db-port", "the source server's port, if not the usual one", type=options.positive)
     add_setting(parser, "--db-user", f"the database user, whose password is read from {PASSWORD_VARIABLE}")

@@ -52,7 +52,7 @@ def _track_apps(spark: SparkSession, args: Namespace) -> None:
 
 def _export_graphite_options(parser: ArgumentParser) -> None:
     _stream_options(parser)
-    add_setting(parser, "--rule-file", "a Graphite exporter mapping file, instead of Spark's rules", type=options.yaml_file)
+    add_setting(parser, "--rule-file", "a Graphite exporter mapping file to use instead", type=options.yaml_file)
     parser.add_argument("--environment", action="append", default=[], help="a prefix that Spark's paths begin with")
     options.add_pairs(parser, "--label", "a label to add to every sample")
 
@@ -60,7 +60,8 @@ def _export_graphite_options(parser: ArgumentParser) -> None:
 def _export_graphite(spark: SparkSession, args: Namespace) -> None:
     """Store pushed metric lines as labelled samples on the scrape grid."""
     rules = rule_files.graphite_rules(args.rule_file) if args.rule_file else graphite.spark_rules(args.environment)
-    _follow(spark, args, "graphite_lines", GraphiteExporter(open_lake(spark, args), rules, dict(args.label)).apply_batch)
+    exporter = GraphiteExporter(open_lake(spark, args), rules, dict(args.label))
+    _follow(spark, args, "graphite_lines", exporter.apply_batch)
 
 
 def _export_beans_options(parser: ArgumentParser) -> None:

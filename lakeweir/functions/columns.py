@@ -1,7 +1,10 @@
-"""Small helpers for naming columns."""
+"""Small helpers for column names and constants."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Return nested dicts and lists as one literal of a Spark type, however many entries they have."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def look_up(table: Mapping[str, object], key: ColumnOrName, value_type: str = "string") -> Column:
+    """Return what a small fixed table holds for ``key``, or null."""
+    return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), key)
+
+
 def quoted(name: str) -> str:
     """Quote an identifier, so that dots and spaces in a source's names aren't read as syntax."""
     return "`" + name.replace("`", "``") + "`"

@@ -11,6 +11,16 @@ MAGIC_BYTE = b"\x00"
 HEADER_BYTES = 5
 
 
+def header_bytes(schema_id: int) -> bytes:
+    """Return the header of the messages that name a schema."""
+    return MAGIC_BYTE + schema_id.to_bytes(HEADER_BYTES - 1, "big")
+
+
+def frame_header(message: ColumnOrName) -> Column:
+    """Return the bytes in a header's place. Comparing them is cheaper than reading the id."""
+    return F.substring(message, 1, HEADER_BYTES)
+
+
 def frame_schema_id(message: ColumnOrName) -> Column:
     """Return the schema id that a message names, or null if it isn't framed."""
     framed = (F.octet_length(message) >= HEADER_BYTES) & (F.substring(message, 1, 1) == F.lit(MAGIC_BYTE))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName
+from lakeweir.functions.columns import ColumnOrName, look_up
 
 # Per dialect, the source type names that each lake type stands for. Every other type is kept as text.
 LAKE_TYPES = {
@@ -41,12 +41,17 @@ def lake_type(dialect: ColumnOrName, column_type: ColumnOrName) -> Column:
     """Return the Spark type, as DDL text, for a declared type such as ``int(10) unsigned``."""
     declared = F.lower(column_type)
     source_type = F.concat_ws(" ", dialect, F.regexp_extract(declared, r"\A[\p{L}\p{Nd}_]*", 0))
-    chosen = F.when((source_type == "mysql int") & declared.contains("unsigned"), "bigint")
-    chosen = chosen.when(source_type == "mysql decimal", _mysql_decimal(declared))
-    for dialect_name, lake_types in LAKE_TYPES.items():
-        for spark_type, names in lake_types.items():
-            chosen = chosen.when(source_type.isin([f"{dialect_name} {name}" for name in names]), spark_type)
-    return chosen.otherwise("string")
+    by_source_type = {
+        f"{dialect_name} {name}": spark_type
+        for dialect_name, lake_types in LAKE_TYPES.items()
+        for spark_type, names in lake_types.items()
+        for name in names
+    }
+    return (
+        F.when((source_type == "mysql int") & declared.contains("unsigned"), "bigint")
+        .when(source_type == "mysql decimal", _mysql_decimal(declared))
+        .otherwise(F.coalesce(look_up(by_source_type, source_type), F.lit("string")))
+    )
 
 
 def _mysql_decimal(declared: Column) -> Column:

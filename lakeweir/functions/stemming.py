@@ -11,23 +11,36 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName
+from lakeweir.functions.columns import ColumnOrName, look_up
 
 _V, _C = "[aeiouy]", "[^aeiouy]"
 _BEFORE_R1 = f"(?>gener|commun|arsen|.*?{_V}{_C})"
 _BEFORE_R2 = f"{_BEFORE_R1}(?>.*?{_V}{_C})"
 _SHORT_SYLLABLE = f"{_C}{_V}[^aeiouywxY]|^{_V}{_C}"
 
-_IRREGULAR = {
-    **{"skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie", "idly": "idl"},
-    **{"gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl"},
-    **{word: word for word in ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")},
-    **{
-        word + plural: word
-        for word in ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
-        for plural in ("", "s")
-    },
+_EXCEPTIONS = {
+    "skis": "ski",
+    "skies": "sky",
+    "dying": "die",
+    "lying": "lie",
+    "tying": "tie",
+    "idly": "idl",
+    "gently": "gentl",
+    "ugly": "ugli",
+    "early": "earli",
+    "only": "onli",
+    "singly": "singl",
+    "sky": "sky",
+    "news": "news",
+    "howe": "howe",
+    "atlas": "atlas",
+    "cosmos": "cosmos",
+    "bias": "bias",
+    "andes": "andes",
 }
+# These lose a plural s and nothing else.
+_WHOLE_WORDS = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
+_IRREGULAR = _EXCEPTIONS | {word + plural: word for word in _WHOLE_WORDS for plural in ("", "s")}
 # Plurals, -ed and -ing. A "#" stands where an ending was cut, until the stem has been repaired.
 _INFLECTIONS = (
     (f"(^|{_V})y", "$1Y"),
@@ -39,16 +52,45 @@ _INFLECTIONS = (
     (f"(?<=.{_C})[yY]$", "i"),
 )
 _DOUBLE_SUFFIXES = {
-    **{"tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent", "izer": "ize"},
-    **{"ization": "ize", "ational": "ate", "ation": "ate", "ator": "ate", "alism": "al", "aliti": "al", "alli": "al"},
-    **{"fulness": "ful", "ousli": "ous", "ousness": "ous", "iveness": "ive", "iviti": "ive", "biliti": "ble"},
-    **{"bli": "ble", "ogi": "og", "fulli": "ful", "lessli": "less", "li": ""},
+    "tional": "tion",
+    "enci": "ence",
+    "anci": "ance",
+    "abli": "able",
+    "entli": "ent",
+    "izer": "ize",
+    "ization": "ize",
+    "ational": "ate",
+    "ation": "ate",
+    "ator": "ate",
+    "alism": "al",
+    "aliti": "al",
+    "alli": "al",
+    "fulness": "ful",
+    "ousli": "ous",
+    "ousness": "ous",
+    "iveness": "ive",
+    "iviti": "ive",
+    "biliti": "ble",
+    "bli": "ble",
+    "ogi": "og",
+    "fulli": "ful",
+    "lessli": "less",
+    "li": "",
 }
 _SINGLE_SUFFIXES = {
-    **{"tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic", "ical": "ic"},
-    **{"ful": "", "ness": "", "ative": ""},
+    "tional": "tion",
+    "ational": "ate",
+    "alize": "al",
+    "icate": "ic",
+    "iciti": "ic",
+    "ical": "ic",
+    "ful": "",
+    "ness": "",
+    "ative": "",
 }
-_LAST_SUFFIXES = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), "")
+_LAST_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split(), ""
+)
 # What the stem must look like for these suffixes to go.
 _STEM_CONDITIONS = {"ogi": "l$", "li": "[cdeghkmnrt]$", "ative": f"^{_BEFORE_R2}", "ion": "[st]$"}
 _FINAL_LETTER = f"^({_BEFORE_R2}.*(?=e$)|{_BEFORE_R1}.*(?<!{_SHORT_SYLLABLE})(?=e$)|{_BEFORE_R2}.*(?<=l)(?=l$)).$"
@@ -65,7 +107,7 @@ def stem(word: ColumnOrName) -> Column:
         text = _swap_suffix(text, _LAST_SUFFIXES, _BEFORE_R2)
         return F.translate(F.regexp_replace(text, _FINAL_LETTER, "$1"), "Y", "y")
 
-    return _bind(word, lambda w: F.when(F.length(w) <= 2, w).otherwise(F.coalesce(_look_up(_IRREGULAR, w), regular(w))))
+    return _bind(word, lambda w: F.when(F.length(w) <= 2, w).otherwise(F.coalesce(look_up(_IRREGULAR, w), regular(w))))
 
 
 def _swap_suffix(word: Column, replacements: Mapping[str, str], region: str) -> Column:
@@ -74,18 +116,13 @@ def _swap_suffix(word: Column, replacements: Mapping[str, str], region: str) ->
     def swap(text: Column) -> Column:
         suffixes = f"(?:{'|'.join(replacements)})$"
         suffix, rest = F.regexp_extract(text, suffixes, 0), F.regexp_replace(text, suffixes, "")
-        condition = F.coalesce(_look_up(_STEM_CONDITIONS, suffix), F.lit(""))
+        condition = F.coalesce(look_up(_STEM_CONDITIONS, suffix), F.lit(""))
         allowed = F.regexp_like(rest, F.lit(f"^{region}")) & F.regexp_like(rest, condition)
-        return F.coalesce(F.when(allowed, F.concat(rest, _look_up(replacements, suffix))), text)
+        return F.coalesce(F.when(allowed, F.concat(rest, look_up(replacements, suffix))), text)
 
     return _bind(word, swap)
 
 
-def _look_up(table: Mapping[str, str], key: Column) -> Column:
-    entries = ";".join(f"{name}={value}" for name, value in table.items())
-    return F.try_element_at(F.str_to_map(F.lit(entries), F.lit(";"), F.lit("=")), key)
-
-
 def _bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once however often ``use`` cites it; otherwise each step would multiply the expression."""
     return F.get(F.transform(F.array(value), use), 0)

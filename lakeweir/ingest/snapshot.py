@@ -26,11 +26,12 @@ class SnapshotError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How one table is to be loaded."""
+    """How one table is to be loaded, or the ``problem`` that kept this from being found out."""
 
     table: SourceTable
     keys: tuple[str, ...] = ()
     split_column: str | None = None
+    problem: Exception | None = None
 
 
 @dataclass(frozen=True)
@@ -78,17 +79,28 @@ class SnapshotReport:
 
 
 def discover_loads(source: Source, tables: Sequence[SourceTable]) -> list[TableLoad]:
-    """Look up each listed table's declared primary key and split column; one row per table is fetched."""
+    """Look up each listed table's declared primary key and split column; one row per table is fetched.
+
+    A database whose metadata can't be read affects only its own tables.
+    """
+    loads: dict[SourceTable, TableLoad] = {}
+    for database in dict.fromkeys(table.database for table in tables):
+        listed = [table for table in tables if table.database == database]
+        try:
+            loads |= {load.table: load for load in _discover(source, listed)}
+        except Exception as error:
+            loads |= {table: TableLoad(table, problem=error) for table in listed}
+    return [loads[table] for table in tables]
+
+
+def _discover(source: Source, tables: Sequence[SourceTable]) -> list[TableLoad]:
     columns = source.columns(tables)
     keys = metadata.primary_keys(columns, source.key_usage(tables)).where("found_in = 'constraint'")
     splits = metadata.split_columns(columns)
     key_rows, split_rows = run_concurrently(columns.sparkSession, lambda rows: rows.collect(), [keys, splits])
-    key_of = {(row.table_schema, row.table_name): tuple(row.key_columns) for row in key_rows}
-    split_of = {(row.table_schema, row.table_name): row.column_name for row in split_rows}
-    return [
-        TableLoad(table, key_of.get((table.database, table.table), ()), split_of.get((table.database, table.table)))
-        for table in tables
-    ]
+    key_of = {row.table_name: tuple(row.key_columns) for row in key_rows}
+    split_of = {row.table_name: row.column_name for row in split_rows}
+    return [TableLoad(table, key_of.get(table.table, ()), split_of.get(table.table)) for table in tables]
 
 
 def load_tables(
@@ -109,6 +121,8 @@ def load_tables(
         key_columns = ",".join(load.keys) or None
         result = TableResult(load.table.name, lake.full_name(name), "loaded", key_columns, load.split_column)
         try:
+            if load.problem:
+                raise load.problem
             bronze = lake.table(name)
             write_snapshot(bronze, source.read(load.table, load.split_column), load.keys, loaded_at)
             written = bronze.read()

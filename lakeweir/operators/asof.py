@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.ordered import with_running_max
 
 _SIGNS = {"backward": 1, "forward": -1}

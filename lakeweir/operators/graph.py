@@ -2,17 +2,19 @@
 
 Every algorithm runs until nothing changes, with no limit on depth, and lengthens its stride as it goes,
 so a chain of n nodes takes about log2(n) passes. Each pass is saved to shared storage, which keeps plans
-short and lets the job survive lost executors. Hubs are handled by aggregates and lookup joins.
+short and lets the job survive lost executors. Hubs are handled by aggregates and skew-safe joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import grid_join, lookup_join
+from lakeweir.operators.projection import union_all
 from lakeweir.sources.scratch import Saved, save
 
 # Strides on a loop double for ever; no real path is this long.
@@ -24,16 +26,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all distances up to ``reach`` are known, a shortest path of up to twice that length is a known
     one of exactly ``reach`` hops followed by another known one. A pass writes only the pairs it finds.
-    Both sides of its join are plain shuffles of stored rows, so adaptive execution splits a hub's share.
     """
-    known = newest = save(edges.select("src", "dst", F.lit(1).alias("hops"))).rows
-    reach = 1
+    found = save(edges.select("src", "dst", F.lit(1).alias("hops")))
+    known, reach = found.rows, 1
     while True:
-        heads = newest.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
+        heads = found.where(f"hops = {reach}").select("src", F.col("dst").alias("via"))
         tails = known.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
-        longer = heads.join(tails, "via").where("src <> dst").groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        longer = grid_join(heads, tails, "via").where("src <> dst").groupBy("src", "dst").agg(F.expr("min(hops) hops"))
         found = save(longer.join(known, ["src", "dst"], "left_anti"), longest=F.max("hops"))
-        known, newest, reach = known.unionByName(found.rows), found.rows, 2 * reach
+        known, reach = known.unionByName(found.rows), 2 * reach
         if found.totals["longest"] != reach:
             return known
 
@@ -42,35 +43,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` for both ends of all edges, naming a component by its least node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). They never add edges and end with one star around each least node.
+    MapReduce and Beyond" (2014). They never add links and end with one star around each least node.
     """
-    links = save(edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
-    while True:
-        lowest = save(_lowest_neighbours(links.rows), unsettled=F.expr("count_if(lowest <> highest OR is_low_end)"))
-        if not lowest.totals["unsettled"]:
-            break
-        large_stars = lookup_join(links.rows, lowest.select(F.col("node").alias("low"), "lowest"), ["low"], "left")
-        pulled = large_stars.selectExpr("high", "coalesce(lowest, low) AS low")
-        centres = save(pulled.groupBy("high").agg(F.min("low").alias("centre")))
-        small_stars = lookup_join(pulled, centres, ["high"]).selectExpr(
-            "CASE WHEN low = centre THEN high ELSE low END AS high", "centre AS low"
-        )
-        finished, links = (links, lowest, centres), save(small_stars.distinct())
-        for step in finished:
-            step.discard()
-    links.discard()
-    members = lowest.rows.selectExpr("node", "lowest AS component")
-    return members.unionByName(members.selectExpr("component AS node", "component").distinct())
+    state = _save_links(edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low"))
+    steps = cycle((_large_star, _small_star))
+    while state.totals["unsettled"]:
+        finished, state = state, _save_links(next(steps)(state))
+        finished.discard()
+    return state.rows.where("low IS NULL").selectExpr("high AS node", "coalesce(lowest, high) AS component")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    """Per node with lower neighbours: the least and greatest of them, and whether it has higher ones too."""
-    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, below)")
-    return (
-        ends.groupBy("node")
-        .agg(F.min("below").alias("lowest"), F.max("below").alias("highest"), F.expr("any(below IS NULL) is_low_end"))
-        .where("lowest IS NOT NULL")
+def _large_star(state: Saved) -> DataFrame:
+    """Link every node's higher neighbours to its lowest one."""
+    return _with_lowest(state, of_end="low").selectExpr("high", "coalesce(lowest, low) AS low")
+
+
+def _small_star(state: Saved) -> DataFrame:
+    """Link every node and its lower neighbours to the lowest of them."""
+    return _with_lowest(state, of_end="high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+
+
+def _with_lowest(state: Saved, of_end: str) -> DataFrame:
+    nodes = state.where("low IS NULL").select(F.col("high").alias(of_end), "lowest")
+    return lookup_join(state.rows.where("low IS NOT NULL").select("high", "low"), nodes, [of_end])
+
+
+def _save_links(links: DataFrame) -> Saved:
+    """Save, in one shuffle, the distinct links and for each node a row with a null ``low`` and its ``lowest`` link.
+
+    The links form stars once no node has two lower neighbours, or both a lower and a higher one.
+    """
+    facts = links.selectExpr(
+        """stack(3, high, low,  NULL, false,
+                    high, NULL, low,  false,
+                    low,  NULL, NULL, true) AS (high, low, below, has_higher)"""
+    )
+    state = facts.groupBy("high", "low").agg(
+        F.expr("min(below) AS lowest"),
+        F.expr("min(below) < max(below) OR count(below) > 0 AND any(has_higher) AS unsettled"),
     )
+    return save(state, unsettled=F.count_if("unsettled"))
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Of equally near origins the least counts; an origin is its own, at 0 hops.
     """
-    walk = _walk(edges, origins, F.min, progress=F.expr("count_if(NOT label <=> previous_label)"))
+    walk = _walk(edges, origins, F.min, progress="NOT label <=> previous_label")
     return walk.where("label IS NOT NULL").selectExpr("node", "label.origin", "CAST(label.hops AS INT) AS hops")
 
 
@@ -87,61 +99,65 @@ def longest_path_levels(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
     The level is null on a directed loop and downstream of one. ``nodes`` must hold both ends of all edges.
     """
-    walk = _walk(edges, nodes, F.max, progress=F.expr("count_if(open_edges = 0 AND was_open)"))
-    return walk.selectExpr("node", "CASE WHEN open_edges = 0 THEN CAST(label.hops AS INT) END AS level")
+    walk = _walk(edges, nodes, F.max, progress="was_open AND parent IS NULL")
+    return walk.selectExpr("node", "CASE WHEN parent IS NULL THEN CAST(label.hops AS INT) END AS level")
 
 
-def _walk(edges: DataFrame, starts: DataFrame, best: Callable[[str], Column], progress: Column) -> DataFrame:
-    """Push labels ``(hops, origin)`` from the ``starts`` along the edges until ``progress`` counts nothing.
+def _walk(edges: DataFrame, starts: DataFrame, best: Callable[[str], Column], progress: str) -> DataFrame:
+    """Push labels ``(hops, origin)`` from the ``starts`` along the edges, until no node shows ``progress``.
 
     In each pass every open edge offers its source's label, lengthened by the edge's stride. The edge then
-    closes if its source has no open edges, as that label is final, and skips over its source if that has
-    exactly one. A state row is an open edge or, with a null ``src``, just a label that ``dst`` has had.
+    closes if its source has no open edge, as that label is final, and skips over its source if that has just
+    one. A node that no open edge touches any more leaves the state, so passes shrink as the walk goes on.
     """
-    open_edges = edges.selectExpr("src", "dst", "1L AS stride", "true AS was_open")
-    labels = starts.selectExpr("node AS dst", "struct(0L AS hops, node AS origin) AS label", "true AS was_open")
-    initial = open_edges.unionByName(labels, allowMissingColumns=True)
-    state = save(initial.withColumn("previous_label", F.lit(None).cast(initial.schema["label"].dataType)))
+    seeds = starts.selectExpr("node", "struct(0L AS hops, node AS origin) AS label", "true AS was_open")
+    seeds = seeds.withColumn("previous_label", F.when(F.lit(False), F.col("label")))
+    arrivals = edges.selectExpr("src", "dst AS node", "1L AS stride", "NULL AS label")
+    state, results = _gather(arrivals, seeds, best), []
     while True:
-        nodes = save(_summarize_nodes(state.rows, best), progress=progress, open_edges=F.sum("open_edges"))
-        if not (nodes.totals["progress"] and nodes.totals["open_edges"]):
-            state.discard()
-            return nodes.rows
-        finished, state = (state, nodes), save(_advance(state.rows, nodes, best))
-        for step in finished:
-            step.discard()
-
-
-def _summarize_nodes(state: DataFrame, best: Callable[[str], Column]) -> DataFrame:
-    return state.groupBy(F.col("dst").alias("node")).agg(
-        best("label").alias("label"),
-        best("previous_label").alias("previous_label"),
-        F.expr("any(was_open) AS was_open"),
-        F.expr("count(src) AS open_edges"),
-        F.expr("max(src) AS parent"),
-        F.expr("max(stride) AS parent_stride"),
+        saved = save(state, progress=F.count_if(F.expr(progress)), open_edges=F.count("src"))
+        nodes = saved.rows.where("src IS NULL")
+        if not (saved.totals["progress"] and saved.totals["open_edges"]):
+            return union_all([*results, nodes])
+        results.append(nodes.where("parent IS NULL AND NOT is_source"))
+        remaining = nodes.where("parent IS NOT NULL OR is_source")
+        state = _gather(_advance(saved), remaining.selectExpr("node", "label", "label AS previous_label"), best)
+
+
+def _advance(state: Saved) -> DataFrame:
+    """Let every open edge arrive at its ``node`` with a ``label`` and its next ``src``, null if it closed."""
+    source = F.struct("label", "parent", "last_parent", "stride").alias("source")
+    sources = state.where("src IS NULL AND is_source").select(F.col("node").alias("src"), source)
+    forks = "source.parent <> source.last_parent"
+    open_edges = state.rows.where("src IS NOT NULL").select("src", "node", "stride")
+    return lookup_join(open_edges, sources, ["src"]).selectExpr(
+        f"IF({forks}, src, source.parent) AS src",
+        "node",
+        f"IF({forks}, stride, least(stride + source.stride, {_LONGEST_STRIDE})) AS stride",
+        "IF(source.label IS NULL, NULL, struct(source.label.hops + stride AS hops, source.label.origin)) AS label",
     )
 
 
-def _advance(state: DataFrame, nodes: Saved, best: Callable[[str], Column]) -> DataFrame:
-    open_edges = state.where("src IS NOT NULL").selectExpr("src AS node", "dst", "stride")
-    sources = nodes.select("node", "label", "open_edges", "parent", "parent_stride")
-    advanced = lookup_join(open_edges, sources, ["node"], "left").selectExpr(
-        "CASE WHEN open_edges > 1 THEN node ELSE parent END AS src",
-        "dst",
-        f"""CASE WHEN open_edges > 1 THEN stride
-                 WHEN open_edges = 1 THEN least(stride + parent_stride, {_LONGEST_STRIDE}) END AS stride""",
-        "CASE WHEN label IS NOT NULL THEN struct(label.hops + stride AS hops, label.origin AS origin) END AS label",
-        "true AS was_open",
-    )
-    remembered = nodes.rows.where("label IS NOT NULL").selectExpr(
-        "node AS dst", "label", "label AS previous_label", "false AS was_open"
+def _gather(arrivals: DataFrame, labelled: DataFrame, best: Callable[[str], Column]) -> DataFrame:
+    """Build the state in one shuffle: a row per open edge, and a row with a null ``src`` that sums up each node.
+
+    Each arrival states three facts: the edge itself, what it brings to its node, and that its source is still needed.
+    """
+    facts = arrivals.withColumn("stride", F.expr("IF(src IS NULL, NULL, stride)")).selectExpr(
+        """stack(3, src,  node, stride, NULL,  NULL, NULL, NULL,
+                    NULL, node, stride, label, src,  true, NULL,
+                    NULL, src,  NULL,   NULL,  NULL, NULL, true
+           ) AS (src, node, stride, label, parent, was_open, is_source)"""
     )
     return (
-        advanced.unionByName(remembered, allowMissingColumns=True)
-        .groupBy("src", "dst")
+        facts.where("node IS NOT NULL")
+        .unionByName(labelled, allowMissingColumns=True)
+        .groupBy("src", "node")
         .agg(
             *[best(name).alias(name) for name in ("stride", "label", "previous_label")],
-            F.expr("any(was_open) AS was_open"),
+            F.min("parent").alias("parent"),
+            F.max("parent").alias("last_parent"),
+            F.expr("count(was_open) > 0 AS was_open"),
+            F.expr("count(is_source) > 0 AS is_source"),
         )
     )

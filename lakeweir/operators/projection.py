@@ -48,6 +48,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part), parts)
 
 
+def fill_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has splits for under half of the cores, ahead of costly parsing.
+
+    A small, well compressed file can hold minutes of parsing. Large inputs and streams pass unchanged.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows with unique ``keys`` over the whole cluster, ahead of a step that multiplies them.
 

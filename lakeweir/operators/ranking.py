@@ -1,4 +1,4 @@
-"""Repeatable samples of a table's keys."""
+"""Taking the first few rows of an order: best hits per group, and repeatable samples."""
 
 from __future__ import annotations
 
@@ -7,9 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import quoted
+from lakeweir.functions.columns import ColumnOrName, quoted
 from lakeweir.functions.keys import row_key
 
+SALTS = 256
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int) -> DataFrame:
+    """Keep each group's first ``size`` rows by an ``order`` without ties, numbered by ``rank_no`` from 1.
+
+    The winners of each of ``SALTS`` shares of a group meet in a final, so no task sorts a whole group.
+    """
+
+    def leaders(candidates: DataFrame, *group: ColumnOrName) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("rank_no", rank).where(F.col("rank_no") <= size)
+
+    return leaders(leaders(rows, *keys, F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(SALTS))), *keys)
+
 
 def sample_keys(table: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Pick ``size`` of a table's unique keys uniformly: those with the smallest seeded hashes.

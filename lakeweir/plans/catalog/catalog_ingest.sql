@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT *, lower(database_name || '.' || table_name) AS qualified, max(crawled_at) OVER (PARTITION BY recipe) AS last_crawl
+    SELECT *, lower(database_name || '.' || table_name) AS qualified,
+           max(crawled_at) OVER (PARTITION BY recipe) AS last_crawl
     FROM asset_crawls
 )
 SELECT recipe, urn, platform, table_name, description, min(crawled_at) OVER (PARTITION BY recipe, urn) AS first_seen,

@@ -9,6 +9,7 @@ paths(src, dst, hops) USING KEY (src, dst) AS (
     UNION ALL
     SELECT DISTINCT p.src, e.dst, p.hops + 1
     FROM paths p JOIN edges e ON e.src = p.dst
-    WHERE e.dst <> p.src AND NOT EXISTS (SELECT 1 FROM recurring.paths known WHERE known.src = p.src AND known.dst = e.dst)
+    WHERE e.dst <> p.src AND NOT EXISTS (SELECT 1
+    FROM recurring.paths known WHERE known.src = p.src AND known.dst = e.dst)
 )
 SELECT src AS upstream_urn, dst AS downstream_urn, hops FROM paths

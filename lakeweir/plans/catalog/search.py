@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.catalog import grams, terms
 from lakeweir.catalog.assets import newest_rows
-from lakeweir.operators.projection import spread
 from lakeweir.plans import store
 from lakeweir.sources.datasets import read_dataset, stream_dataset
 from lakeweir.streaming.gram_index import GramIndexer
 from lakeweir.streaming.runner import run_batches
 
 SEARCHES = ("ship", "refund ledger", "Order", "ware-house", "주문", "고객 정산", "x")
+WORD_SEARCHES = ("Refunded orders", "stg ledgers", "customer acquisition cost", "CAFÉ", "주문", "the")
 HITS = 10
 
 _QUALIFIED_NAME = "concat_ws('.', database_name, table_name)"
@@ -27,8 +27,7 @@ def search_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the descriptions by pieces of words, in any script, and return each search's ten best hits."""
-    occurrences = grams.gram_occurrences(spread(_assets(spark, data_dir, "description"), "urn"), ["urn"], "description")
-    return grams.search(occurrences, SEARCHES, HITS)
+    return grams.search_texts(_assets(spark, data_dir, "description"), "description", SEARCHES, HITS)
 
 
 def ngram_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +53,17 @@ def term_index_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stored(terms.with_asset_counts(postings), "catalog.stemmed_term_index")
 
 
+def term_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the stemmed index by whole words, analysed like its texts, and return each search's ten best hits."""
+    return terms.search(term_index_stemmed(spark, data_dir), WORD_SEARCHES, terms.STEMMED, HITS)
+
+
+def name_part_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index table names by their word and number parts, so that ``orderitems`` and ``2`` find ``order_items2``."""
+    postings = terms.term_postings(_assets(spark, data_dir, "table_name"), ["urn"], "table_name", terms.NAME_PARTS)
+    return store.stored(postings, "catalog.name_part_index")
+
+
 def shingle_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the qualified names by runs of two to four words, for phrase search."""
     names = _assets(spark, data_dir, "database_name", "table_name").selectExpr("urn", f"{_QUALIFIED_NAME} AS name")

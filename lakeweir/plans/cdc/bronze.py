@@ -60,7 +60,8 @@ def _snapshot_then_merge(spark: SparkSession, data_dir: str, load: TableLoad) ->
     lake = store.new_lake(spark)
     store.load_bronze(lake, data_dir, load)
     table = lake.table(load.table.bronze_name)
-    feed = ChangeFeed(load.table.topic(store.AVRO_PREFIX), recorded_keys(table), source_schema(table), store.SOURCE_ZONE)
+    topic = load.table.topic(store.AVRO_PREFIX)
+    feed = ChangeFeed(topic, recorded_keys(table), source_schema(table), store.SOURCE_ZONE)
     [envelopes] = store.avro_format(spark, data_dir).decode(read_dataset(spark, data_dir, "change_records"), [feed])
     merge_changes(table, only_changes(envelopes), feed)
     return table.read()

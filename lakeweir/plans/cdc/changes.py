@@ -45,7 +45,8 @@ def cdc_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the keyed table as it stood at the turn of the year, from its snapshot and the commits before then."""
     feed = store.feed(store.SINGLE)
     [changes] = _changes(spark, data_dir, [feed])
-    return apply_changes(store.snapshot(spark, data_dir, store.SINGLE), changes.where(F.col("commit_time") < AS_OF), feed)
+    committed = changes.where(F.col("commit_time") < AS_OF)
+    return apply_changes(store.snapshot(spark, data_dir, store.SINGLE), committed, feed)
 
 
 def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +75,17 @@ def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changes that don't follow from their key's previous change, which reveals lost or resent messages."""
     feeds = _narrow_feeds(VERSION_COLUMN)
+    shown = (*RECORD_ID, "key.id", "op", "previous_offset", "reason")
     return union_all(
-        history.chain_breaks(changes, feed, VERSION_COLUMN).select(*RECORD_ID, "key.id", "op", "previous_offset", "reason")
+        history.chain_breaks(changes, feed, VERSION_COLUMN).select(*shown)
         for feed, changes in zip(feeds, _changes(spark, data_dir, feeds), strict=True)
     )
 
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the source fields that the bronze schema silently drops, and the columns that a source stopped sending."""
-    envelopes = store.avro_format(spark, data_dir).decode(_records(spark, data_dir), _narrow_feeds(), list_fields=True)
-    return audit.schema_drift(_without_rows(envelopes), StructType.fromDDL(store.COLUMNS).names)
+    comparing = store.avro_format(spark, data_dir, compare_with=StructType.fromDDL(store.COLUMNS).names)
+    return audit.schema_drift(_without_rows(comparing.decode(_records(spark, data_dir), _narrow_feeds())))
 
 
 def cdc_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

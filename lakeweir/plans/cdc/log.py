@@ -16,6 +16,7 @@ from lakeweir.streaming import progress
 from lakeweir.streaming import topics as topic_streams
 from lakeweir.streaming.runner import run_batches, run_writer
 
+CONFIGURED_TABLES = (store.SINGLE.table, store.COMPOSITE.table)
 MIRRORED_TOPICS = "json.*"
 ARCHIVE_DAYS = (date(2025, 12, 31), date(2026, 1, 1))
 HOT_KEY_SHARE = 0.02
@@ -33,7 +34,7 @@ def topic_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = store.new_lake(spark)
     counter = topic_streams.TopicCounter(lake)
     run_batches(stream_dataset(spark, data_dir, "change_records"), lake.checkpoint("counts"), counter.apply_batch)
-    routed = topics.route_topics(counter.counts(), store.AVRO_PREFIX, [store.SINGLE.table, store.COMPOSITE.table])
+    routed = topics.route_topics(counter.counts(), store.AVRO_PREFIX, CONFIGURED_TABLES)
     return routed.select("topic", "window_start", "source_table", "row_count", "tombstones", "value_bytes")
 
 
@@ -60,6 +61,14 @@ def partitioned_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.selectExpr(*DATE_PARTS, "partition_no", "offset_no", "produced_at", "length(msg_value) AS value_bytes")
 
 
+def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign the configured tables their records, each split into schema ids and Avro bodies, for other consumers."""
+    routed = topics.route_topics(_records(spark, data_dir), store.AVRO_PREFIX, CONFIGURED_TABLES)
+    return topics.unframe(routed.where("source_table IS NOT NULL")).select(
+        "source_table", "partition_no", "offset_no", "key_schema_id", "key_body", "value_schema_id", "value_body"
+    )
+
+
 def schema_versions_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which pairs of key and value schema each topic's messages use, and when."""
     return topics.schema_versions(_records(spark, data_dir), read_dataset(spark, data_dir, "schema_registry"))
@@ -70,6 +79,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.offset_gaps(_records(spark, data_dir))
 
 
+def topic_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per topic the keys that changed partition, for which offsets no longer tell the latest change."""
+    return topics.key_order(_records(spark, data_dir))
+
+
 def topic_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that hold at least 2% of their topic and so skew its merges."""
     hot = topics.hot_keys(_records(spark, data_dir), HOT_KEY_SHARE)

@@ -10,7 +10,8 @@ row_records AS (
 ),
 branches AS (
     SELECT *, json_extract(field, '$.type[*]') AS options,
-           if(json_type(field, '$.type') = 'ARRAY', list_filter(options, lambda o: o <> '"null"')[1], field -> 'type') AS chosen
+           if(json_type(field, '$.type') = 'ARRAY', list_filter(options, lambda o: o <> '"null"')[1], field -> 'type')
+               AS chosen
     FROM (SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1) AS field_no FROM row_records)
 ),
 row_fields AS (

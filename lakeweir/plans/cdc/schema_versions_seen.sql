@@ -1,6 +1,7 @@
 WITH framed AS (
     SELECT topic, produced_at,
-           CASE WHEN hex(msg_value) LIKE '00________%' THEN ('0x' || hex(msg_value)[3:10])::BIGINT END AS value_schema_id,
+           CASE WHEN hex(msg_value) LIKE '00________%'
+               THEN ('0x' || hex(msg_value)[3:10])::BIGINT END AS value_schema_id,
            CASE WHEN hex(msg_key) LIKE '00________%' THEN ('0x' || hex(msg_key)[3:10])::BIGINT END AS key_schema_id
     FROM (SELECT DISTINCT * FROM change_records)
 )

@@ -1,5 +1,6 @@
 SELECT server_name, table_schema, table_name, ordinal_position, column_name, data_type,
-       CASE WHEN dialect = 'mssql' THEN coalesce(character_maximum_length::TEXT, numeric_precision || ',' || numeric_scale)
+       CASE WHEN dialect = 'mssql'
+           THEN coalesce(character_maximum_length::TEXT, numeric_precision || ',' || numeric_scale)
             WHEN column_type LIKE '%(%)%' THEN regexp_extract(lower(column_type), '(?s)\((.*)\)', 1)
        END AS column_length,
        is_nullable = 'YES' AS nullable, column_default,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.operators import sampling
+from lakeweir.operators import ranking
 from lakeweir.plans import store
 from lakeweir.synthetic import tables
 from lakeweir.synthetic.values import ColumnSpec, column_specs
@@ -33,4 +33,5 @@ def generate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick composite keys uniformly and repeatably, as targets for test updates or spot checks."""
-    return sampling.sample_keys(store.snapshot(spark, data_dir, store.COMPOSITE), store.COMPOSITE.keys, SAMPLE_SIZE, SEED)
+    table = store.snapshot(spark, data_dir, store.COMPOSITE)
+    return ranking.sample_keys(table, store.COMPOSITE.keys, SAMPLE_SIZE, SEED)

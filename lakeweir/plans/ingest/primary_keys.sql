@@ -8,7 +8,8 @@ WITH declared AS (
 )
 SELECT * FROM declared
 UNION ALL
-SELECT server_name, table_schema, table_name, string_agg(column_name, ',' ORDER BY ordinal_position), count(*)::INT, 'column_flag'
+SELECT server_name, table_schema, table_name, string_agg(column_name, ',' ORDER BY ordinal_position), count(*)::INT,
+       'column_flag'
 FROM column_catalog ANTI JOIN declared USING (server_name, table_schema, table_name)
 WHERE column_key = 'PRI'
 GROUP BY ALL

@@ -12,7 +12,9 @@ from lakeweir.sources.datasets import read_dataset
 def primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ordered primary key of every source table that has one."""
     keys = metadata.primary_keys(_columns(spark, data_dir), read_dataset(spark, data_dir, "key_usage"))
-    return keys.selectExpr(*TABLE_ID, "array_join(key_columns, ',') key_columns", "size(key_columns) key_size", "found_in")
+    return keys.selectExpr(
+        *TABLE_ID, "array_join(key_columns, ',') AS key_columns", "size(key_columns) AS key_size", "found_in"
+    )
 
 
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ numbers AS (
 SELECT table_name, column_name, min(number) AS lower_bound, max(number) AS upper_bound,
        count(*) FILTER (is_row AND number IS NULL) AS null_rows, if(count(number) = 0, 1, 20) AS range_count
 FROM numbers UNPIVOT INCLUDE NULLS (
-    number FOR column_name IN (id, integer1, integer2, unsigned_int, date1, datetime1, create_datetime, update_timestamp)
+    number FOR column_name
+        IN (id, integer1, integer2, unsigned_int, date1, datetime1, create_datetime, update_timestamp)
 )
 GROUP BY ALL

@@ -16,10 +16,20 @@ from lakeweir.plans.telemetry import beans, clusters, monitoring, pushed_metrics
 Plan = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(snapshots, source_catalog, maintenance, generated),
-    *(bronze, changes, log),
-    *(clusters, pushed_metrics, beans, monitoring),
-    *(inventory, dependencies, search),
+    snapshots,
+    source_catalog,
+    maintenance,
+    generated,
+    bronze,
+    changes,
+    log,
+    clusters,
+    pushed_metrics,
+    beans,
+    monitoring,
+    inventory,
+    dependencies,
+    search,
 )
 
 

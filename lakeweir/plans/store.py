@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,9 @@ def feed(load: TableLoad, prefix: str = AVRO_PREFIX) -> ChangeFeed:
     return ChangeFeed(load.table.topic(prefix), load.keys, StructType.fromDDL(COLUMNS), SOURCE_ZONE)
 
 
-def avro_format(spark: SparkSession, data_dir: str) -> AvroFormat:
+def avro_format(spark: SparkSession, data_dir: str, compare_with: Sequence[str] = ()) -> AvroFormat:
     """Return the Avro format with the data folder's schema registry."""
-    return AvroFormat(lambda: read_dataset(spark, data_dir, "schema_registry"))
+    return AvroFormat(lambda: read_dataset(spark, data_dir, "schema_registry"), compare_with)
 
 
 def new_lake(spark: SparkSession) -> Lake:

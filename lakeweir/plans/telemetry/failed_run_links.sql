@@ -14,7 +14,8 @@ failures AS (
     WHERE run_state = 'failed'
 )
 SELECT run_id, dag_id, task_id,
-       CASE WHEN looked_up_at IS NULL THEN 'no_response' WHEN entry_no IS NULL THEN 'not_found' ELSE 'found' END AS status,
+       CASE WHEN looked_up_at IS NULL THEN 'no_response' WHEN entry_no IS NULL
+           THEN 'not_found' ELSE 'found' END AS status,
        looked_up_at, app ->> 'id' AS app_id, app ->> 'trackingUrl' AS tracking_url
 FROM failures f
 LEFT JOIN entries e ON e.cluster_name = f.cluster_name AND e.scraped_at = looked_up_at AND (app ->> 'name') = dag_id

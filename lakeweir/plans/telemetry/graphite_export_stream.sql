@@ -14,7 +14,8 @@ sources AS (
 ),
 rules AS (
     SELECT role, place, 'spark_' || role || '_' || replace(name, '.', '_') AS metric,
-           '^(?:dev|prod)\.(.*)\.' || if(role = 'driver', 'driver()', '(\d+)') || '\.' || regexp_escape(name) || '\.(.*)$'
+           '^(?:dev|prod)\.(.*)\.' || if(role = 'driver', 'driver()', '(\d+)') || '\.' || regexp_escape(name)
+               || '\.(.*)$'
                AS pattern
     FROM (SELECT role, unnest(names) AS name, generate_subscripts(names, 1) AS place FROM sources)
 ),

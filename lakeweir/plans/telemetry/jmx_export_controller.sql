@@ -7,8 +7,10 @@ WITH readings AS (
 named AS (
     SELECT *, CASE
         WHEN attribute_name = 'Value' THEN CASE
-            WHEN source = 'controller:KafkaController' AND b.name = 'ActiveControllerCount' THEN 'kafka_controller_' || b.name
-            WHEN source = 'server:MetadataQuorum' OR b.domain = 'metadata' THEN concat_ws('_', 'kafka', b.domain, b.type, b.name)
+            WHEN source = 'controller:KafkaController' AND b.name = 'ActiveControllerCount'
+                THEN 'kafka_controller_' || b.name
+            WHEN source = 'server:MetadataQuorum' OR b.domain = 'metadata'
+                THEN concat_ws('_', 'kafka', b.domain, b.type, b.name)
             WHEN source = 'raft:raft-metrics' THEN 'kafka_raft_metrics_' || b.name
         END
         WHEN attribute_name IN ('Count', 'OneMinuteRate') AND source = 'controller:ControllerEventManager'

@@ -5,7 +5,8 @@ WITH lines AS (
     WHERE regexp_full_match(raw_line, '\S+ -?\d+(\.\d+)?([eE][-+]?\d+)? \d{1,10}') AND isfinite(value)
 ),
 increases AS (
-    SELECT regexp_extract(path, '^(.*)\.(\d+)\.executor\.(runTime|jvmGCTime)\.count$', ['app_name', 'executor', 'timer'])
+    SELECT regexp_extract(path, '^(.*)\.(\d+)\.executor\.(runTime|jvmGCTime)\.count$',
+               ['app_name', 'executor', 'timer'])
                AS piece,
            if(value < lag(value) OVER series, value, value - lag(value) OVER series) AS increase
     FROM (SELECT path, seconds, max(value) AS value FROM lines GROUP BY ALL)

@@ -5,7 +5,8 @@ WITH points AS (
     GROUP BY ALL
 ),
 observed AS (
-    SELECT instance_name, bean, scraped_at, 'heap_high' AS alert, 100 * part.value / whole.value AS level, level >= 90 AS holds
+    SELECT instance_name, bean, scraped_at, 'heap_high' AS alert, 100 * part.value / whole.value AS level,
+           level >= 90 AS holds
     FROM points part JOIN points whole USING (instance_name, bean, scraped_at)
     WHERE part.attribute_name = 'MemHeapUsedM' AND whole.attribute_name = 'MemHeapMaxM' AND whole.value > 0
     UNION ALL
@@ -14,7 +15,8 @@ observed AS (
     WHERE attribute_name = 'UnderReplicatedBlocks'
 ),
 linked AS (
-    SELECT *, lag(holds) OVER series AND epoch_us(scraped_at) - epoch_us(lag(scraped_at) OVER series) <= 60000000 AS continues
+    SELECT *, lag(holds) OVER series
+               AND epoch_us(scraped_at) - epoch_us(lag(scraped_at) OVER series) <= 60000000 AS continues
     FROM observed
     WINDOW series AS (PARTITION BY instance_name, bean, alert ORDER BY scraped_at)
 )

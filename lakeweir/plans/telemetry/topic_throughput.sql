@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT cluster_name, instance_name, scraped_at, max(number_value) AS value,
-           regexp_extract(bean, '^kafka\.server:type=BrokerTopicMetrics,name=MessagesInPerSec,topic=([^,]+)$', 1) AS topic
+           regexp_extract(bean, '^kafka\.server:type=BrokerTopicMetrics,name=MessagesInPerSec,topic=([^,]+)$', 1)
+               AS topic
     FROM bean_readings
     WHERE cluster_name IS NOT NULL AND attribute_name = 'Count' AND isfinite(number_value) AND topic <> ''
     GROUP BY ALL

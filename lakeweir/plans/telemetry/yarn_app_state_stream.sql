@@ -13,7 +13,8 @@ listed AS (
     WHERE app_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY cluster_name, scraped_at, app_id ORDER BY entry_no) = 1
 )
-SELECT cluster_name, app_id, app ->> 'name' AS app_name, app ->> 'state' AS state, app ->> 'finalStatus' AS final_status,
+SELECT cluster_name, app_id, app ->> 'name' AS app_name, app ->> 'state' AS state,
+       app ->> 'finalStatus' AS final_status,
        (app ->> 'elapsedTime')::BIGINT AS elapsed_ms, app ->> 'trackingUrl' AS tracking_url,
        min(scraped_at) OVER application AS first_seen, max(scraped_at) OVER application AS last_seen,
        count(*) OVER application AS sightings

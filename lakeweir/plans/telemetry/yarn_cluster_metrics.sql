@@ -11,14 +11,16 @@ named AS (
            CASE WHEN field SIMILAR TO 'apps(Submitted|Completed|Failed|Killed)' THEN 'apps_' || field[5:] || '_total'
                 WHEN field SIMILAR TO 'apps(Pending|Running)' THEN 'apps_' || field[5:]
                 WHEN field SIMILAR TO '(total|reserved|available|allocated)MB' THEN 'memory_' || field[:-3] || '_bytes'
-                WHEN field SIMILAR TO '(total|reserved|available|allocated)VirtualCores' THEN 'cpu_cores_' || field[:-13]
+                WHEN field SIMILAR TO '(total|reserved|available|allocated)VirtualCores'
+                    THEN 'cpu_cores_' || field[:-13]
                 WHEN field SIMILAR TO 'containers(Allocated|Reserved|Pending)' THEN 'containers_' || field[11:]
                 WHEN field SIMILAR TO '(total|active|lost|unhealthy|decommissioned|rebooted)Nodes'
                     THEN 'nodes_' || field[:-6]
            END AS name
     FROM (SELECT *, unnest(json_keys(m)) AS field FROM loads)
 )
-SELECT cluster_name, scraped_at, 'yarn_' || regexp_replace(lower(name), '^(memory|cpu_cores|nodes)_total', '\1_all') AS metric,
+SELECT cluster_name, scraped_at,
+       'yarn_' || regexp_replace(lower(name), '^(memory|cpu_cores|nodes)_total', '\1_all') AS metric,
        if(regexp_matches(metric, 'apps_.*_total|decommissioned|rebooted'), 'counter', 'gauge') AS kind,
        number::DOUBLE * if(field LIKE '%MB', 1048576, 1) AS value
 FROM named

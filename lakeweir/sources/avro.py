@@ -15,6 +15,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 from lakeweir.sources import avro_batch
 
@@ -75,8 +76,12 @@ def decode_avro(spark: SparkSession, body: Column, schema: Any) -> Column:
         # A broken record would come back as a row of nulls. Inside a wrapper it is one null field.
         wrapper = {"type": "record", "name": "Wrapper", "fields": [{"name": "datum", "type": schema}]}
         return from_avro(body, json.dumps(wrapper), {"mode": "PERMISSIVE"})["datum"]
-    result_type = from_arrow_type(avro_batch.result_type(schema))
-    return F.arrow_udf(lambda bodies: avro_batch.decode_batch(bodies, schema), result_type)(body)
+    return F.arrow_udf(lambda bodies: avro_batch.decode_batch(bodies, schema), spark_type(schema))(body)
+
+
+def spark_type(schema: Any) -> DataType:
+    """Return the type that a parsed schema's data decode to."""
+    return from_arrow_type(avro_batch.result_type(schema))
 
 
 def has_native_avro(spark: SparkSession) -> bool:

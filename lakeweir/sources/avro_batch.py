@@ -18,6 +18,7 @@ _LOGICAL_TYPES = {
 }
 _FLOAT_LAYOUTS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
 _DECIMAL_BYTES = 16
+_VARINT_BYTES = 10
 
 
 def result_type(schema: Any) -> pa.DataType:
@@ -39,8 +40,9 @@ class _Batch:
     """Message bodies with a read position each. ``rows`` are the ascending numbers of the bodies to read from."""
 
     def __init__(self, bodies: pa.LargeBinaryArray) -> None:
-        # The extra body gives reads at the very end a byte to land on.
-        _, offsets, self.buffer = pa.concat_arrays([bodies, pa.array([b"\0"], pa.large_binary())]).buffers()
+        # A value is read before its length is checked, so the last body needs bytes after it.
+        padding = pa.array([bytes(_VARINT_BYTES)], pa.large_binary())
+        _, offsets, self.buffer = pa.concat_arrays([bodies, padding]).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1)
         self.bytes = np.frombuffer(self.buffer, np.uint8)
         self.position, self.end = bounds[:-1].copy(), bounds[1:]
@@ -66,6 +68,18 @@ class _Batch:
             return self._record(schema, rows)
         return self._collection(schema, rows)
 
+    def _skip(self, schema: Any, rows: np.ndarray) -> None:
+        """Pass over a value with the checks of ``read``, but without copying text and bytes."""
+        if isinstance(schema, list):
+            index = self._choice(rows, len(schema))
+            for number, branch in enumerate(schema):
+                if branch["type"] != "null":
+                    self._skip(branch, rows[index == number])
+        elif schema["type"] in ("bytes", "string") and "logicalType" not in schema:
+            self._advance(rows, self._varint(rows))
+        else:
+            self.read(schema, rows)
+
     def _fail(self, rows: np.ndarray) -> None:
         self.sound[rows] = False
         self.position[rows] = self.end[rows]
@@ -73,7 +87,7 @@ class _Batch:
     def _advance(self, rows: np.ndarray, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         starts = self.position[rows]
         fits = (lengths >= 0) & (lengths <= self.end[rows] - starts)
-        stops = np.where(fits, starts + lengths, starts)
+        stops = starts + lengths * fits
         self.position[rows] = stops
         self._fail(rows[~fits])
         return starts, stops
@@ -83,17 +97,19 @@ class _Batch:
         return self.bytes.take(starts[:, None] + np.arange(width), mode="clip")
 
     def _varint(self, rows: np.ndarray) -> np.ndarray:
-        zigzag = np.zeros(len(rows), np.uint64)
-        unfinished = np.arange(len(rows))
-        for shift in range(0, 64, 7):
-            starts, stops = self._advance(rows[unfinished], 1)
-            byte = np.where(stops > starts, self.bytes[starts], 0).astype(np.uint64)
-            zigzag[unfinished] |= (byte & 0x7F) << shift
-            unfinished = unfinished[byte >= 0x80]
-            if not len(unfinished):
+        starts = self.position[rows]
+        zigzag, lengths = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int8)
+        unfinished = np.ones(len(rows), bool)
+        for place in range(_VARINT_BYTES):
+            byte = self.bytes[place:].take(starts) * unfinished
+            zigzag |= (byte & 0x7F).astype(np.uint64) << 7 * place
+            lengths += unfinished
+            unfinished = byte >= 0x80
+            if not unfinished.any():
                 break
-        self._fail(rows[unfinished])
-        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+        lengths[unfinished] = -1
+        self._advance(rows, lengths)
+        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)
 
     def _choice(self, rows: np.ndarray, options: int) -> np.ndarray:
         index = self._varint(rows)
@@ -131,8 +147,12 @@ class _Batch:
         return pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(extended * fits[:, None])])
 
     def _record(self, schema: dict[str, Any], rows: np.ndarray) -> pa.Array:
-        fields = [(field, self.read(field["type"], rows)) for field in schema["fields"]]
-        kept = {field["name"]: values for field, values in fields if not field.get("skip")}
+        kept = {}
+        for field in schema["fields"]:
+            if field.get("skip"):
+                self._skip(field["type"], rows)
+            else:
+                kept[field["name"]] = self.read(field["type"], rows)
         kept = kept or {"_empty": pa.nulls(len(rows), pa.bool_())}
         return pa.StructArray.from_arrays(list(kept.values()), list(kept))
 

@@ -7,6 +7,7 @@ transactional format such as Iceberg.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriterV2, SparkSession
@@ -111,8 +112,13 @@ class CatalogTable:
             self.create(changes.where(f"NOT {DELETED}").drop(DELETED))
 
     def _run_merge(self, changes: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> None:
+        view = f"changes_{uuid.uuid4().hex}"
+        changes.createTempView(view)
+        try:
+            changes.sparkSession.sql(merge_statement(self.name, view, columns, keys))
+        finally:
+            changes.sparkSession.catalog.dropTempView(view)
         # A stream's batch belongs to a clone of the session, whose commits this one doesn't notice by itself.
-        changes.sparkSession.sql(merge_statement(self.name, "{changes}", columns, keys), changes=changes)
         self.spark.catalog.refreshTable(self.name)
 
     def _positions(self) -> CatalogTable:

@@ -61,7 +61,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_rows: int | No
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(str(location.parent))}/{{{escape_glob(location.name)}}}"
     source = escape_glob(path) if location.is_folder() else pattern
-    reader = spark.readStream.schema(schema)
+    # By default the source would ignore a late file that is a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_rows is None:
         batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)

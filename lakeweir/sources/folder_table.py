@@ -127,9 +127,9 @@ class FolderTable:
         old, new = base.alias("old"), latest_per_key(pending, commit.keys, [POSITION]).alias("new")
         same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, commit.keys))
         if not commit.base_has_positions:
-            return old.join(new, F.expr(same_key), "left_anti").unionByName(new)
+            return old.join(pending.alias("new"), F.expr(same_key), "left_anti").unionByName(new)
         late = f"(old.{POSITION} > new.{POSITION})"
-        kept = old.join(new, F.expr(f"{same_key} AND {late} IS NOT TRUE"), "left_anti")
+        kept = old.join(pending.alias("new"), F.expr(f"{same_key} AND {late} IS NOT TRUE"), "left_anti")
         return kept.unionByName(new.join(old, F.expr(f"{same_key} AND {late}"), "left_anti"))
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:

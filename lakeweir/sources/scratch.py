@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from lakeweir.functions.columns import ColumnOrName
+from lakeweir.functions.columns import ColumnOrName, quoted
 from lakeweir.sources.files import SharedPath, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # What a row and each of its fields cost in a hash table, on top of their content.
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_OVERHEAD_BYTES = 16
+_VARIABLE_SIZE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +52,6 @@ class Saved:
     """Rows written to the shared folder, with what was measured while writing them."""
 
     rows: DataFrame
-    row_count: int
     memory_bytes: int
     totals: Mapping[str, Any]
     _folder: SharedPath
@@ -60,26 +60,40 @@ class Saved:
         """Pick or rename columns. The measured size remains an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def where(self, condition: str) -> Saved:
+        """Keep some rows. The measured size remains an upper bound."""
+        return replace(self, rows=self.rows.where(condition))
+
     def discard(self) -> None:
         """Free the folder that ``save`` made, once no plan reads these rows any more."""
         self._folder.remove()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, by writing them to the shared folder."""
+    return _write(rows, new_folder(rows.sparkSession, "saved"))
+
+
 def save(rows: DataFrame, **totals: Column) -> Saved:
-    """Compute ``rows`` once and cut their lineage. ``totals`` are aggregates taken in the same pass."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "saved")
-    overhead = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(rows.columns)
+    """Like ``materialize``, but also measure the rows and take the aggregates ``totals`` in the same pass."""
+    folder = SharedPath(rows.sparkSession, new_folder(rows.sparkSession, "saved"))
+    size = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _memory_bytes")
     observation = Observation()
-    rows.observe(
-        observation,
-        F.expr("count(1) AS _row_count"),
-        F.expr(f"coalesce(sum(octet_length(CAST(struct(*) AS STRING)) + {overhead}L), 0) AS _memory_bytes"),
-        *[total.alias(name) for name, total in totals.items()],
-    ).write.parquet(folder)
+    observed = rows.observe(observation, size, *[total.alias(name) for name, total in totals.items()])
+    stored = _write(observed, str(folder))
     measured = observation.get
-    stored = spark.read.schema(rows.schema).parquet(escape_glob(folder))
-    return Saved(stored, measured.pop("_row_count"), measured.pop("_memory_bytes"), measured, SharedPath(spark, folder))
+    return Saved(stored, measured.pop("_memory_bytes"), measured, folder)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def _row_bytes(schema: StructType) -> str:
+    variable = [field.name for field in schema if isinstance(field.dataType, _VARIABLE_SIZE_TYPES)]
+    contents = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in variable]
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)}L", *contents])
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.clock import epoch_hour
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.ordered import with_previous
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.table import DELETED, POSITION
@@ -35,12 +35,16 @@ class AlertWatcher:
     def apply_batch(self, readings: DataFrame, batch_name: str) -> None:
         """Revise the notices that a batch affects, then store its points; doing either twice changes nothing."""
         with cached(points(readings, *{threshold.attribute for threshold in self.thresholds})) as arrived:
-            stretch = self._with_surroundings(arrived) if self._points.exists() else arrived.selectExpr("*", "true open")
-            self.transitions.merge(self._revisions(stretch), _POINT)
+            self.transitions.merge(self._revisions(self._with_surroundings(arrived)), _POINT)
             self._points.merge(arrived.withColumn(POSITION, F.col("value")), _POINT)
 
     def _with_surroundings(self, arrived: DataFrame) -> DataFrame:
-        """Add the stored points amid the arrived ones and the nearest on each side; all but the earlier are ``open``."""
+        """Add the stored points amid the arrived ones, and the nearest on each side.
+
+        All are ``open`` to revision except the one before, which only supplies the previous severity.
+        """
+        if not self._points.exists():
+            return arrived.withColumn("open", F.lit(True))
         spans = arrived.groupBy(*_SERIES).agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
         placed = lookup_join(self._points.read().unionByName(arrived), spans, _SERIES).selectExpr(
             *_POINT,

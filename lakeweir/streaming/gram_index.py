@@ -32,7 +32,8 @@ class GramIndexer:
 
     def gram_totals(self) -> DataFrame:
         """Return per gram the number of ``assets`` that have it, and its ``occurrences`` in them."""
-        return self.postings.read().groupBy("gram").agg(F.expr("count(*) assets"), F.expr("sum(occurrences) occurrences"))
+        per_gram = self.postings.read().groupBy("gram")
+        return per_gram.agg(F.count("*").alias("assets"), F.sum("occurrences").alias("occurrences"))
 
     def _newer_rows(self, crawls: DataFrame) -> DataFrame:
         """Return the batch's rows that are newer than what is indexed, with the ``indexed`` text that they replace."""

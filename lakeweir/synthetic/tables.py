@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import quoted
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.ordered import number_block, with_previous, with_running_sum
 from lakeweir.sources.scratch import save
 from lakeweir.synthetic.values import INTEGER_BITS, ColumnSpec, Draws

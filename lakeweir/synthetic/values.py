@@ -29,6 +29,7 @@ INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 FLOAT_DIGITS = {"float": (4, 2), "real": (4, 2), "double": (6, 3)}
 
 _UUID_LENGTH = 36
+_AES_BLOCK_BYTES = 16
 _EPOCH = date(1970, 1, 1)
 
 
@@ -110,7 +111,7 @@ class Draws:
             return self._decimal(name, *map(int, re.findall(r"\d+", spark_type)))
         if spark_type == "binary":
             longest = min(spec.length or MAX_BINARY_BYTES, MAX_BINARY_BYTES)
-            return f"substring({self._bytes(name, longest)}, 1, 1 + int({self.below(name, longest)}))"
+            return self._bytes(name, f"1 + int({self.below(name, longest)})")
         if spark_type in ("date", "timestamp"):
             return self._moment(spec)
         return self._text(spec)
@@ -128,7 +129,8 @@ class Draws:
         day_micros = DAY_SECONDS * MICROS_PER_SECOND
         tick = 10 ** (6 - min(spec.length or 0, 6))
         time_of_day = f"{self.below(spec.name + '/time', day_micros // tick)} * {tick}"
-        return f"timestamp_micros({time_of_day if spec.source_type == 'time' else f'{day} * {day_micros} + {time_of_day}'})"
+        midnight = "0" if spec.source_type == "time" else f"{day} * {day_micros}"
+        return f"timestamp_micros({midnight} + {time_of_day})"
 
     def _text(self, spec: ColumnSpec) -> str:
         longest = UNKNOWN_TYPE_TEXT_LENGTH
@@ -141,6 +143,9 @@ class Draws:
         letters = f"replace(replace(replace({encoded}, '\\r\\n'), '+', 'e'), '/', 't')"
         return f"left({letters}, 1 + int({self.below(spec.name, longest)}))"
 
-    def _bytes(self, name: str, at_least: int) -> str:
-        blocks = [f"sha2(string({self.bits(f'{name}/{n}')}), 512)" for n in range(math.ceil(at_least / 64))]
-        return f"unhex(concat({', '.join(blocks)}))"
+    def _bytes(self, name: str, count: int | str) -> str:
+        """Stretch one draw to any length. Chained AES blocks serve as a fast mixer here, not for secrecy."""
+        zeros = f"X'{'00' * _AES_BLOCK_BYTES}'"
+        padded = f"rpad(hex({self.bits(name)}), {_AES_BLOCK_BYTES} + {count})"
+        mixed = f"aes_encrypt({padded}, {zeros}, 'CBC', 'PKCS', {zeros})"
+        return f"substring({mixed}, {_AES_BLOCK_BYTES + 1}, {count})"

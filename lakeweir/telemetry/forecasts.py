@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.clock import HOUR_SECONDS, seconds_between
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.quantiles import exact_median
-from lakeweir.sources.scratch import save
+from lakeweir.sources.scratch import materialize, save
 from lakeweir.telemetry.alerts import Condition, observations
 from lakeweir.telemetry.series import TARGET, points
 
@@ -24,7 +24,7 @@ def trend_to_limit(readings: DataFrame, condition: Condition) -> DataFrame:
     Time counts from that observation, so the intercept is the ``fitted_level`` there and no precision is
     lost on large epoch numbers. A line needs at least two observations.
     """
-    levels = save(observations(readings, [condition]).select(*TARGET, "scraped_at", "level")).rows
+    levels = materialize(observations(readings, [condition]).select(*TARGET, "scraped_at", "level"))
     latest = levels.groupBy(*TARGET).agg(F.max("scraped_at").alias("last_observed"))
     hours = seconds_between("last_observed", "scraped_at") / HOUR_SECONDS
     lines = (
@@ -55,7 +55,7 @@ def spikes(
     The ``baseline`` is the earlier points' median and the ``spread`` their median distance from it, so
     earlier spikes hardly move either. The ``score`` counts spreads above the baseline.
     """
-    series = save(points(readings, attribute).drop("attribute_name")).rows
+    series = materialize(points(readings, attribute).drop("attribute_name"))
     history = series.where(F.col("scraped_at") < learn_until)
     medians = exact_median(history, TARGET, "value").where(F.col("value_count") >= min_points)
     baselines = save(medians.selectExpr(*TARGET, "median AS baseline"))

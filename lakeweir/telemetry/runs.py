@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeweir.functions.clock import seconds_between
 from lakeweir.functions.names import table_entries
 from lakeweir.operators.asof import asof_join
-from lakeweir.operators.lookup import lookup_join
+from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.sources.scratch import save
 from lakeweir.telemetry.yarn import SCRAPE, app_lists, cluster_loads
@@ -91,10 +91,10 @@ def predict_durations(runs: DataFrame, learn_until: datetime) -> DataFrame:
     prior = expected(F.lit(overall["mean_time"]).cast("double"), F.lit(overall["mean_size"]).cast("double"))
     own = expected(F.col("mean_time"), F.col("mean_size"))
     blended = (F.col("runs") * own + _PRIOR_RUNS * prior) / (F.col("runs") + _PRIOR_RUNS)
-    upcoming = described.where(F.col("started_at") >= learn_until)
-    return lookup_join(upcoming.select("run_id", "dag_id", "actual_seconds", "log_size"), jobs, ["dag_id"], "left").select(
-        "run_id", "dag_id", "actual_seconds", F.exp(F.coalesce(blended, prior)).alias("predicted_seconds")
-    )
+    shown = ("run_id", "dag_id", "actual_seconds")
+    recent = described.where(F.col("started_at") >= learn_until).select(*shown, "log_size")
+    predicted = F.exp(F.coalesce(blended, prior)).alias("predicted_seconds")
+    return lookup_join(recent, jobs, ["dag_id"], "left").select(*shown, predicted)
 
 
 def _job_moments(past: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lakeweir.operators.lookup import BROADCAST_LIMIT_SETTING
+from lakeweir.operators.joins import BROADCAST_LIMIT_SETTING
 from lakeweir.session import local_session
 from lakeweir.sources.lake import Lake
 from tests.support.frames import session_settings

@@ -36,10 +36,12 @@ def _pick(chance: random.Random, **options: list[Any]) -> dict[str, Any]:
 
 
 def _column_catalog(chance: random.Random) -> Rows:
-    types = """INT(11) UNSIGNED;int;bigint unsigned;tinyint(1);mediumint;decimal;DECIMAL(9);decimal(038, 02);decimal(39,1);
-        enum('a(b)','int');set();Date;datetime2;timestamp(6);time;money;real;bit;image;blob;int_ish;boolean;;text"""
+    types = """INT(11) UNSIGNED;int;bigint unsigned;tinyint(1);mediumint;decimal;DECIMAL(9);
+        decimal(038, 02);decimal(39,1);enum('a(b)','int');set();Date;datetime2;timestamp(6);
+        time;money;real;bit;image;blob;int_ish;boolean;;text"""
     rows = []
-    for server, schema, table in product(("mysql", "mssql", "oracle"), ("shop", "SHOP", "주문"), ("a", "A", "a ", "É", "é")):
+    tables = product(("mysql", "mssql", "oracle"), ("shop", "SHOP", "주문"), ("a", "A", "a ", "É", "é"))
+    for server, schema, table in tables:
         for position in chance.sample(range(1, 30), chance.randrange(1, 6)):
             declared = chance.choice(types.split(";")).strip()
             place = {"server_name": server, "dialect": server, "table_schema": schema, "table_name": table}
@@ -62,7 +64,9 @@ def _column_catalog(chance: random.Random) -> Rows:
 def _key_usage(chance: random.Random, columns: Rows) -> Rows:
     names = ["PRIMARY", "pk", "PK_a", "pka", "cpk", "NPK_1", "a_PK", "apk", "fk_pk_a"]
     return [
-        column | _pick(chance, constraint_name=names, constraint_type=["PRIMARY KEY", "UNIQUE"], ordinal_position=[1, 2])
+        column | _pick(
+            chance, constraint_name=names, constraint_type=["PRIMARY KEY", "UNIQUE"], ordinal_position=[1, 2]
+        )
         for column in chance.sample(columns, len(columns) // 2)
     ]
 
@@ -93,7 +97,10 @@ def _schema_registry(chance: random.Random) -> Rows:
         return chance.choice([text] * 8 + [text[:-1], '"string"'])
 
     versions = enumerate(product(("a-value", "A-value", "b-value"), (1, 2, 5, 6, 7, 20_000, 40_000, 40_001)))
-    return [{"schema_id": n, "subject": name, "version_no": number, "schema_json": schema()} for n, (name, number) in versions]
+    return [
+        {"schema_id": n, "subject": name, "version_no": number, "schema_json": schema()}
+        for n, (name, number) in versions
+    ]
 
 
 def _change_records(chance: random.Random) -> Rows:
@@ -114,14 +121,27 @@ def _yarn_responses(chance: random.Random) -> Rows:
         return {name: value for name, value in _pick(chance, **options).items() if chance.random() < 0.9}
 
     def app() -> dict[str, Any]:
-        names = {"id": ["a1", "a2", "A1", None], "name": ["notebook", "Notebook", "sql_gateway", None], "user": ["", "kim"]}
-        times = {"startedTime": [0, 1767225299999, 1767225300000], "launchTime": [0, 2**53 + 1], "elapsedTime": [None, 5]}
+        names = {
+            "id": ["a1", "a2", "A1", None],
+            "name": ["notebook", "Notebook", "sql_gateway", None],
+            "user": ["", "kim"],
+        }
+        times = {
+            "startedTime": [0, 1767225299999, 1767225300000],
+            "launchTime": [0, 2**53 + 1],
+            "elapsedTime": [None, 5],
+        }
         return some(**names, **times, state=["RUNNING", "RUNNING", "running"], trackingUrl=["x", "y"], extra=[[{}]])
 
     def document(path: str) -> dict[str, Any]:
-        counts = dict.fromkeys(("allocatedMB", "totalMB", "containersPending", "lostNodes", "totalNodes"), [0, 3, 8, None])
+        counts = dict.fromkeys(
+            ("allocatedMB", "totalMB", "containersPending", "lostNodes", "totalNodes"), [0, 3, 8, None]
+        )
         key, content = {
-            "info": ("clusterInfo", some(id=[2**62, None], state=["STARTED"], haState=["", None], hadoopVersion=["3.4"])),
+            "info": (
+                "clusterInfo",
+                some(id=[2**62, None], state=["STARTED"], haState=["", None], hadoopVersion=["3.4"]),
+            ),
             "metrics": ("clusterMetrics", some(**counts, appsKilled=[1, 1.5, "2", True, [3]], availableMB=[2**45])),
         }.get(path, ("apps", some(app=[None, [], *[[app(), None, app(), app(), app()]] * 5])))
         return some(**{key: [None, {}, *[content] * 6]})
@@ -138,9 +158,11 @@ def _yarn_responses(chance: random.Random) -> Rows:
 
 def _graphite_lines(chance: random.Random) -> Rows:
     applications = ["prod.a", "dev.a.b", "PROD.a", "a", "prod.", "prod.a.driver.executor", "dev.집계.7"]
-    metrics = """driver.BlockManager.x driver.spark.streaming.x.y driver.sparkXstreaming.x driver.JVMCPU.driver.appStatus.
+    metrics = """
+        driver.BlockManager.x driver.spark.streaming.x.y driver.sparkXstreaming.x driver.JVMCPU.driver.appStatus.
         driver.executor.1.executor.runTime.count 10.executor.runTime.count 10.executor.jvmGCTime.count
-        010.executor.jvmGCTime.count 3.CodeGenerator.4.JVMCPU.x 3.Other.x x.executor.runTime.count""".split()
+        010.executor.jvmGCTime.count 3.CodeGenerator.4.JVMCPU.x 3.Other.x x.executor.runTime.count
+    """.split()
     values = ["0", "5", "7", "-2.5", "1.2E+01", "1e999", "NaN", "+1", "0x10", ""]
     times = ["0", "1767225599", "1767225600", "1767225614", "1767225615", "1767229200", "1767225600000", "5 ", "5\n"]
     lines = [
@@ -178,7 +200,9 @@ def _bean_readings(chance: random.Random) -> Rows:
         for _ in range(90):
             second += chance.choice([15] * 8 + [0.000001, 7.5, 22.499999, 22.5, 37.5, 60, 60.000001, 300])
             scrape = {"instance_name": instance, "job_name": "hdfs", "scraped_at": at(second)}
-            series = [(bean, name, values) for bean, attributes in watched.items() for name, values in attributes.items()]
+            series = [
+                (bean, name, values) for bean, attributes in watched.items() for name, values in attributes.items()
+            ]
             rows += [
                 scrape
                 | {"bean": bean, "attribute_name": name}
@@ -189,16 +213,29 @@ def _bean_readings(chance: random.Random) -> Rows:
 
 
 def _bean_names(chance: random.Random) -> Rows:
-    beans = """Hadoop:service=DataNode,name=MetricsSystem,sub=Stats Hadoop:service=Other,name=MetricsSystem,sub=Stats
-        Hadoop:service=NameNode,name=FS.State-1,sub=x Hadoop:name=JvmMetrics,service=NameNode Hadoop:service=,name=JvmMetrics
-        Hadoop:service=X,name=RpcActivityForPortX Hadoop:service=DataNode,name=UgiMetrics Hadoop:service=DataNode,name=A--b
-        Hadoop:service=NameNode,name=RpcDetailedActivity kafka.metadata:type=A-b,name=C kafka.raft:type=raft-metrics,name=
-        kafka.controller:type=ControllerEventManager,name=Q java.lang:type=Memory kafka.server:type=app-info no-colon
-        kafka.consumer:type=app-info,client-id=C kafka.producer:type=app-info,client-id=C,topic=T kafka.producer:id=1,type=x
+    beans = """
+        Hadoop:service=DataNode,name=MetricsSystem,sub=Stats Hadoop:service=Other,name=MetricsSystem,sub=Stats
+        Hadoop:service=NameNode,name=FS.State-1,sub=x Hadoop:name=JvmMetrics,service=NameNode
+        Hadoop:service=,name=JvmMetrics Hadoop:service=X,name=RpcActivityForPortX
+        Hadoop:service=DataNode,name=UgiMetrics Hadoop:service=DataNode,name=A--b
+        Hadoop:service=NameNode,name=RpcDetailedActivity kafka.metadata:type=A-b,name=C
+        kafka.raft:type=raft-metrics,name= kafka.controller:type=ControllerEventManager,name=Q java.lang:type=Memory
+        kafka.server:type=app-info no-colon kafka.consumer:type=app-info,client-id=C
+        kafka.producer:type=app-info,client-id=C,topic=T kafka.producer:id=1,type=x
         kafka.consumer:type=m,client-id=C,topic=T,partition=1 kafka.producer:type=m,client-id=C,topic=T,partition=1
-        kafka.consumer:type=m,client-id=$1,node-id=n kafka.consumer:type=m,client-id= kafka.a.b:type=T,name=N,a1=x,a=y=z
-        kafka.log:type=T,name=N,A-a=1,b=2,c=3,d=4 kafka.log:type=T,name=N,a=1,b=2,c=3,d=4,e=5 kafka.log:type=T,name=N,a="""
-    attributes = ["Value", "Count", "value", "50thPercentile", "thPercentile", "HeapMemoryUsage.used", "tag.HA_StateG1 Old"]
+        kafka.consumer:type=m,client-id=$1,node-id=n kafka.consumer:type=m,client-id=
+        kafka.a.b:type=T,name=N,a1=x,a=y=z kafka.log:type=T,name=N,A-a=1,b=2,c=3,d=4
+        kafka.log:type=T,name=N,a=1,b=2,c=3,d=4,e=5 kafka.log:type=T,name=N,a=
+    """
+    attributes = [
+        "Value",
+        "Count",
+        "value",
+        "50thPercentile",
+        "thPercentile",
+        "HeapMemoryUsage.used",
+        "tag.HA_StateG1 Old",
+    ]
     return [
         {"instance_name": "names", "job_name": job, "scraped_at": at(0), "bean": bean, "attribute_name": attribute}
         | _pick(chance, number_value=[1.5, 2, NAN, INF, None], text_value=[None, None, "", "a=$1,b"])
@@ -215,7 +252,9 @@ def _asset_crawls(chance: random.Random) -> Rows:
         | _pick(chance, database_name=["store", "Analytics", "store2", "a_GOLDEN", None], description=texts)
         | _pick(chance, browse_path=[None, "", "/", "a//b/", "/a", "/A/ /c", "/a/b/c"])
         | _pick(chance, field_descriptions=[None, [], chance.choices(texts, k=3)])
-        | _pick(chance, upstreams=[None, *[chance.choices([*urns, urn, None, "uncrawled"], k=k) for k in (0, 1, 1, 1, 3)]])
+        | _pick(
+            chance, upstreams=[None, *[chance.choices([*urns, urn, None, "uncrawled"], k=k) for k in (0, 1, 1, 1, 3)]]
+        )
         for recipe, second in product(("a", "b", "B"), (0, 1, 7200, 90_000))
         for urn in chance.sample(urns, 15)
     ]

@@ -133,7 +133,9 @@ def _encodings(record: Any) -> dict[str, str]:
 def _read_json(data: bytes, schemas: dict[int, Any]) -> tuple[None, str | None, Any, dict[str, str]]:
     def with_column_names(sent: Row) -> Row:
         named = {name.lower() if name.isupper() else name: value for name, value in sent.items()}
-        return named | {name: base64.b64decode(named[name]) for name in ("blob1", "decimal1") if named.get(name) is not None}
+        return named | {
+            name: base64.b64decode(named[name]) for name in ("blob1", "decimal1") if named.get(name) is not None
+        }
 
     try:
         document = json.loads(data, object_hook=with_column_names)

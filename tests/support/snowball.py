@@ -17,7 +17,10 @@ def _table(text: str) -> dict[str, str]:
     return dict(pair.split(":") for pair in text.split())
 
 
-SUFFIXES = [*_table(f"{_STEP_2} {_STEP_3} {_STEP_4}"), *"sses ied ies us ss s eed eedly ed edly ing ingly y e l".split()]
+SUFFIXES = [
+    *_table(f"{_STEP_2} {_STEP_3} {_STEP_4}"),
+    *"sses ied ies us ss s eed eedly ed edly ing ingly y e l".split(),
+]
 
 
 def stem(word: str) -> str:
@@ -76,7 +79,9 @@ def _split(word: str, *suffixes: str) -> tuple[str, str]:
 
 
 def _region(word: str, start: int) -> int:
-    ends = (place + 1 for place in range(start + 1, len(word)) if word[place - 1] in VOWELS and word[place] not in VOWELS)
+    ends = (
+        place + 1 for place in range(start + 1, len(word)) if word[place - 1] in VOWELS and word[place] not in VOWELS
+    )
     return next(ends, len(word))
 
 

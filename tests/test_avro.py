@@ -119,7 +119,9 @@ def test_standard_logical_times_are_converted():
     assert decode_all(record("R", day=day, moment=moment), [body]) == [{"day": date(2021, 1, 14), "moment": at(1.5)}]
 
 
-@pytest.mark.parametrize("text", ["not json", '{"type": "Unknown"}', json.dumps(record("Loop", next=["null", "Loop"])), "5"])
+@pytest.mark.parametrize(
+    "text", ["not json", '{"type": "Unknown"}', json.dumps(record("Loop", next=["null", "Loop"])), "5"]
+)
 def test_unusable_schemas_are_refused(text):
     with pytest.raises(ValueError):
         parse_schema(text)

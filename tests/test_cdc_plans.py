@@ -14,7 +14,11 @@ from tests.support.frames import NEW_YEAR, assert_rows, dicts, load
 
 @pytest.mark.parametrize(
     ("plan", "topic"),
-    [(bronze.cdc_apply_batch, SINGLE), (bronze.snapshot_then_cdc, COMPOSITE), (bronze.cdc_json_stream_to_bronze, UPPER)],
+    [
+        (bronze.cdc_apply_batch, SINGLE),
+        (bronze.snapshot_then_cdc, COMPOSITE),
+        (bronze.cdc_json_stream_to_bronze, UPPER),
+    ],
 )
 def test_bronze_table_equals_a_replay(spark, data_dir, plan, topic):
     assert_rows(plan(spark, data_dir), model.final_table(data_dir, topic))
@@ -53,7 +57,11 @@ def test_row_history_lines_up_snapshot_and_changes(spark, data_dir):
     for line in lines.values():
         versions = [(item, following) for item, following in zip_longest(line, line[1:]) if item["op"] != "d"]
         expected += [
-            item | {"version_no": number, "valid_to": following and following["valid_from"], "is_current": not following}
+            item | {
+                "version_no": number,
+                "valid_to": following and following["valid_from"],
+                "is_current": not following,
+            }
             for number, (item, following) in enumerate(versions, 1)
         ]
     assert_rows(changes.cdc_row_history(spark, data_dir), expected)
@@ -91,7 +99,8 @@ def test_chain_breaks_name_the_first_reason(spark, data_dir):
                 "resent": change.record["msg_value"] == previous.record["msg_value"],
                 "missing_insert": previous.op == "d" and change.op != "c",
                 "missing_delete": previous.op != "d" and change.op == "c",
-                "missing_update": change.before and change.before["update_timestamp"] != previous.row["update_timestamp"],
+                "missing_update": change.before
+                and change.before["update_timestamp"] != previous.row["update_timestamp"],
             }
             if reason := next((name for name, applies in reasons.items() if applies), None):
                 expected.append(change.flat() | {"reason": reason, "previous_offset": previous.record["offset_no"]})

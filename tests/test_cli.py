@@ -71,7 +71,8 @@ def test_reindex_then_search(run, capsys):
 
 
 def test_mirror_and_plan_write_their_output(spark, run, tmp_path):
-    assert run(f"mirror --pattern json.* --to {tmp_path}/copy") == run(f"plan mirror_topics --output {tmp_path}/plan") == 0
+    assert run(f"mirror --pattern json.* --to {tmp_path}/copy") == 0
+    assert run(f"plan mirror_topics --output {tmp_path}/plan") == 0
     assert spark.read.parquet(f"{tmp_path}/copy").count() == spark.read.parquet(f"{tmp_path}/plan").count() > 0
 
 

@@ -58,7 +58,10 @@ def test_series_estimates_are_close(spark, data_dir):
 
 def test_series_estimates_hold_for_many_series(spark):
     readings = spark.range(600_000).selectExpr(
-        "'job' AS job_name", "string(id % 1000) AS instance_name", "'plain' AS bean", "string(id div 2000) attribute_name"
+        "'job' AS job_name",
+        "string(id % 1000) AS instance_name",
+        "'plain' AS bean",
+        "string(id div 2000) attribute_name",
     )
     [row] = health.series_cardinality(readings).collect()
     assert row.bean_domain == "plain"

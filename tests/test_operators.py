@@ -9,21 +9,23 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir.operators import merge
+from lakeweir.operators import joins, merge
 from lakeweir.operators.asof import asof_join
-from lakeweir.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_join
+from lakeweir.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from lakeweir.operators.ordered import with_next, with_previous, with_running_max, with_running_sum
 from lakeweir.operators.projection import conform_to_schema, evaluate_once
 from lakeweir.operators.quantiles import exact_median
-from lakeweir.operators.sampling import sample_keys
-from lakeweir.sources.scratch import literal_rows
+from lakeweir.operators.ranking import sample_keys
+from lakeweir.sources.scratch import literal_rows, save
 from tests.support.frames import assert_rows, at, dicts, physical_plan, session_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def largest_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()]
+    sizes = [
+        row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -67,7 +69,9 @@ def test_one_long_group_is_spread_over_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_equals_a_plain_join(spark, either_join, how):
     rows = literal_rows(spark, [("hot", 1)] * 500 + [("rare", 2), ("unknown", 3), (None, 4)], "key string, n int")
-    lookup = literal_rows(spark, [("hot", "a"), ("rare", None), ("unused", "c"), (None, "d")], "key string, label string")
+    lookup = literal_rows(
+        spark, [("hot", "a"), ("rare", None), ("unused", "c"), (None, "d")], "key string, label string"
+    )
     assert_rows(lookup_join(rows, lookup, ["key"], how), dicts(rows.join(lookup, "key", how)))
 
 
@@ -80,6 +84,16 @@ def test_lookup_is_broadcast_only_within_the_limit_and_copies_are_salted_beyond_
         assert largest_share(joined) < 0.25
 
 
+def test_grid_join_equals_a_plain_join_and_spreads_a_key_that_is_hot_on_both_sides(spark, either_join, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_CELL_SIDE", 10)
+    left = spark.range(300).selectExpr("id AS a", "CASE WHEN id % 2 = 0 THEN 0 WHEN id < 99 THEN 1 ELSE id END AS key")
+    right = spark.range(300).selectExpr("id AS b", "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 200 THEN 299 ELSE id END key")
+    with session_settings(spark, UNCOALESCED):
+        joined = joins.grid_join(save(left), right, "key")
+        assert_rows(joined, dicts(left.join(right, "key")))
+        assert largest_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_asof_join_finds_the_nearest_row_however_far(spark, either_join, direction):
     chance = random.Random(3)

@@ -1,17 +1,22 @@
 """Every plan that SQL can state gives the same rows in Spark and in DuckDB, and every plan survives empty input."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from lakeweir.operators.joins import BROADCAST_LIMIT_SETTING
 from lakeweir.plans.listing import all_plans, equivalent_sql
 from tests.support import awkward
 from tests.support.frames import assert_matches_sql, physical_plan, session_settings
 
-STATED_PLANS = {name: plan for name, plan in all_plans().items() if equivalent_sql(plan)}
-PLATFORM_PLANS = {name: plan for name, plan in STATED_PLANS.items() if "src_" not in equivalent_sql(plan)}
+PLANS = all_plans()
+STATED = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
+WITHOUT_SOURCE_TABLES = [name for name in STATED if "src_" not in equivalent_sql(PLANS[name])]
+# Without catalog rows there is no table to generate.
+WITH_OPTIONAL_INPUT = [name for name in PLANS if name != "generate_table"]
 # These report on every table or lifecycle event, whether or not there are rows.
 ROWS_WITHOUT_INPUT = {
     "snapshot_load_tables": 4,
@@ -21,38 +26,58 @@ ROWS_WITHOUT_INPUT = {
     "cdc_stream_progress": 3,
     "table_profile": 4,
 }
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.caseSensitive": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "-1",
+}
+
+
+def check_all(check, names):
+    """Run a check for many plans side by side, as on small data each mostly waits for Spark to plan."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, PLANS[name]) for name in names}
+
+
+def compare_with_sql(spark, plan, folder):
+    result = plan(spark, folder)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, equivalent_sql(plan), folder)
+    return result
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
+def on_sample_data(spark, data_dir):
+    return check_all(lambda plan: compare_with_sql(spark, plan, data_dir), STATED)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_datasets(folder, seed=1)
-    return str(folder)
+    with session_settings(spark, UNUSUAL_SESSION):
+        return check_all(lambda plan: compare_with_sql(spark, plan, str(folder)).count(), WITHOUT_SOURCE_TABLES)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory, data_dir):
+def on_empty_data(spark, tmp_path_factory, data_dir):
     folder = tmp_path_factory.mktemp("empty")
     for path in Path(data_dir).glob("*.parquet"):
         pq.write_table(pq.ParquetDataset(path).schema.empty_table(), folder / path.name)
-    return str(folder)
+    return check_all(lambda plan: len(plan(spark, str(folder)).collect()), WITH_OPTIONAL_INPUT)
 
 
-@pytest.mark.parametrize("plan", STATED_PLANS.values(), ids=STATED_PLANS)
-def test_sample_data(spark, data_dir, plan):
-    result = plan(spark, data_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, equivalent_sql(plan), data_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
-@pytest.mark.parametrize("plan", PLATFORM_PLANS.values(), ids=PLATFORM_PLANS)
-def test_awkward_data_in_another_time_zone(spark, awkward_dir, plan):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        result = plan(spark, awkward_dir)
-        assert_matches_sql(result, equivalent_sql(plan), awkward_dir)
-        assert not result.isEmpty()
+@pytest.mark.parametrize("name", WITHOUT_SOURCE_TABLES)
+def test_awkward_data_in_another_zone_and_without_broadcasts(on_awkward_data, name):
+    assert on_awkward_data[name].result() > 0
 
 
-@pytest.mark.parametrize("name", [name for name in all_plans() if name != "generate_table"])
-def test_empty_data(spark, empty_dir, name):
-    assert len(all_plans()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("name", WITH_OPTIONAL_INPUT)
+def test_empty_data(on_empty_data, name):
+    assert on_empty_data[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -2,18 +2,20 @@
 
 import random
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeweir.catalog import grams, terms
+from lakeweir.catalog.assets import newest_rows
 from lakeweir.functions.stemming import stem
 from lakeweir.plans.catalog import search
+from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.scratch import literal_rows
 from tests.support import snowball
-from tests.support.frames import add_file, assert_rows, at, dataset, load, physical_plan
+from tests.support.frames import add_file, assert_rows, at, dataset, dicts, load, physical_plan
 
 AWKWARD_TEXTS = [
     "Café CAFÉ café d'été \"quoted\" İstanbul ΟΔΟΣ straße",
@@ -41,11 +43,15 @@ def runs(text, also=""):
 def analyse(text, analyzer):
     text = folded(text or "")
     words = {*runs(text, "_-"), *runs(text)}
+    if analyzer.word_parts:
+        words |= {"".join(part) for word in runs(text) for _, part in groupby(word, str.isalpha)}
+        joined = text.replace("_", "").replace("-", "")
+        words |= {"".join(part) for is_word, part in groupby(joined, str.isalpha) if is_word}
     phrases = [" ".join(runs(chunk)) for chunk in runs(text, "_- \t\r\n")]
     found = {key for key in analyzer.synonyms if key in words or any(f" {key} " in f" {p} " for p in phrases)}
     words = words.union(*[analyzer.synonyms[key] for key in found]) - set(analyzer.stop_words)
     result = {analyzer.overrides.get(word) or (snowball.stem(word) if analyzer.stemming else word) for word in words}
-    return {term for term in result if len(term) >= 3}
+    return {term for term in result if len(term) >= analyzer.min_length}
 
 
 def newest(data_dir):
@@ -72,14 +78,37 @@ def test_term_index(spark, crawls_dir):
     assert_rows(search.term_index(spark, crawls_dir), [(term, urn, assets[term]) for term, urn in postings])
 
 
-def test_stemmed_term_index(spark, crawls_dir):
+def stemmed_postings(crawls_dir):
     postings = [
         (term, row["urn"], field)
         for row in newest(crawls_dir)
         for field in ("name", "urn", "description")
         for term in analyse(row[field], terms.STEMMED)
     ]
-    assets = Counter(term for term, _ in {posting[:2] for posting in postings})
+    return postings, Counter(term for term, _ in {posting[:2] for posting in postings})
+
+
+def test_term_search_prefers_more_and_rarer_terms(spark, data_dir):
+    postings, assets = stemmed_postings(data_dir)
+    expected = []
+    for query in search.WORD_SEARCHES:
+        wanted, matched = analyse(query, terms.STEMMED), defaultdict(set)
+        for term, urn, _ in postings:
+            matched[urn] |= wanted & {term}
+        ranked = sorted((-len(found), sum(map(assets.get, found)), urn) for urn, found in matched.items() if found)
+        expected += [(query, rank, urn, -count) for rank, (count, _, urn) in enumerate(ranked[:10], 1)]
+    assert_rows(search.term_search(spark, data_dir), expected)
+
+
+def test_name_part_index(spark, crawls_dir):
+    expected = [
+        (term, row["urn"]) for row in newest(crawls_dir) for term in analyse(row["table_name"], terms.NAME_PARTS)
+    ]
+    assert_rows(search.name_part_index(spark, crawls_dir), expected)
+
+
+def test_stemmed_term_index(spark, crawls_dir):
+    postings, assets = stemmed_postings(crawls_dir)
     assert_rows(search.term_index_stemmed(spark, crawls_dir), [(*posting, assets[posting[0]]) for posting in postings])
 
 
@@ -105,10 +134,13 @@ def test_shingle_index(spark, crawls_dir):
         (terms.PLAIN, "athena cac in dev", "athena glue cac customer acquisition cost dev development"),
         (terms.PLAIN, "production_bigquery orders", "production_bigquery production prod bigquery big query orders"),
         (terms.STEMMED, "Shipping staging orders to big query", "ship staging stg order big query bigquery"),
+        (terms.NAME_PARTS, "Order_Items2", "order_items2 order items2 items 2 orderitems"),
     ],
 )
 def test_synonyms_apply_once_and_overrides_beat_stemming(spark, analyzer, text, expected):
-    postings = terms.term_postings(literal_rows(spark, [("u", text)], "urn string, text string"), ["urn"], "text", analyzer)
+    postings = terms.term_postings(
+        literal_rows(spark, [("u", text)], "urn string, text string"), ["urn"], "text", analyzer
+    )
     assert_rows(postings, [(term, "u") for term in expected.split()])
 
 
@@ -147,11 +179,19 @@ def test_grams_overlap_keep_case_and_count_code_points(spark):
 def test_reindexing_keeps_the_old_index_as_a_backup(spark, lake):
     index, asset = lake.table("catalog.grams"), {"urn": "u", "recipe": "r", "crawled_at": at(0)}
     grams.rebuild_index(index, dataset(spark, "asset_crawls", [asset | {"description": "ab"}]))
-    grams.rebuild_index(index, dataset(spark, "asset_crawls", [asset | {"field_descriptions": ["cd", None, "cd", "e"]}]))
+    grams.rebuild_index(
+        index, dataset(spark, "asset_crawls", [asset | {"field_descriptions": ["cd", None, "cd", "e"]}])
+    )
     assert_rows(index.read(), [("cd", "u", "field_descriptions", 2)])
     assert_rows(index.read(version=1), [("ab", "u", "description", 1)])
 
 
+def test_searching_the_index_equals_searching_the_texts(spark, data_dir):
+    assets = newest_rows(read_dataset(spark, data_dir, "asset_crawls"), "description")
+    hits = grams.search(grams.gram_postings(assets, ["urn"], "description"), search.SEARCHES, search.HITS)
+    assert_rows(hits, dicts(search.ngram_search(spark, data_dir)))
+
+
 def test_search_limits_hits_before_ranking_them(spark):
     postings = spark.range(50).select(F.lit("ab").alias("gram"), F.format_string("u%02d", "id").alias("urn"))
     hits = grams.search(postings, ["abc", "abc", "x"], 2)

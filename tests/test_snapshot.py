@@ -9,7 +9,7 @@ import pytest
 
 from lakeweir.ingest import bronze
 from lakeweir.ingest.column_lineage import ColumnLineage
-from lakeweir.ingest.connectors import JdbcSource
+from lakeweir.ingest.connectors import ExportedSource, JdbcSource
 from lakeweir.ingest.snapshot import SnapshotError, TableLoad, discover_loads, load_tables
 from lakeweir.ingest.source_table import SourceTable, parse_table_list
 from lakeweir.plans.catalog.inventory import table_profile
@@ -35,7 +35,9 @@ def database(spark):
     return derby
 
 
-@pytest.mark.parametrize(("column", "ranges"), [("id", 20), ("price", 12), ("day", 20), ("seen", 20), ("nothing", 1), (None, 1)])
+@pytest.mark.parametrize(
+    ("column", "ranges"), [("id", 20), ("price", 12), ("day", 20), ("seen", 20), ("nothing", 1), (None, 1)]
+)
 def test_every_row_comes_once_whatever_splits_the_table(spark, database, column, ranges):
     rows = jdbc.read_table(spark, database, ["shop", "Orders"], column)
     assert rows.rdd.getNumPartitions() == ranges
@@ -80,12 +82,26 @@ def test_failures_stop_no_other_table_and_fail_the_run_afterwards(spark, lake, d
         report.raise_for_failures()
 
 
+def test_unreadable_metadata_fail_a_table_instead_of_loading_it_without_its_key(spark, lake, data_dir):
+    class Guarded(ExportedSource):
+        def key_usage(self, tables):
+            if tables[0].database == "locked":
+                raise PermissionError("no access")
+            return super().key_usage(tables)
+
+    source = Guarded(spark, data_dir, "db-main", {"locked.a": "src_single", "store.tb_lower": "src_single"})
+    report = load_tables(source, lake, discover_loads(source, parse_table_list("locked.a,store.tb_lower")), at(0))
+    assert [result.error_text for result in report.results] == ["PermissionError: no access", None]
+
+
 def test_a_source_column_is_never_overwritten_by_an_audit_column(spark, lake):
     with pytest.raises(ValueError, match="Row_Key"):
         bronze.write_snapshot(lake.table("a.b"), spark.range(1).selectExpr("id", "id AS Row_Key"), ["id"], at(0))
 
 
-@pytest.mark.parametrize(("dialect", "listed"), [("mysql", "shop.it's"), ("mssql", "shop.dbo.it's"), ("mssql", "shop.it's")])
+@pytest.mark.parametrize(
+    ("dialect", "listed"), [("mysql", "shop.it's"), ("mssql", "shop.dbo.it's"), ("mssql", "shop.it's")]
+)
 def test_keys_and_split_columns_come_from_the_information_schema(spark, monkeypatch, dialect, listed):
     """DuckDB stands in for the server, with the few system tables that the queries read."""
     owner = "dbo" if dialect == "mssql" else "shop"
@@ -144,7 +160,9 @@ def test_profiles_count_rows_columns_and_data_files(spark, tmp_path):
     sizes = {"src_single": 0, "src_composite": 1, "src_keyless": 5, "change_records": 300}
     expected = []
     for name, count in sizes.items():
-        spark.range(count).selectExpr("int(NULL) AS a", "struct(id, 1) AS b").write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.range(count).selectExpr("int(NULL) AS a", "struct(id, 1) AS b").write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
         stored = sum(path.stat().st_size for path in (tmp_path / f"{name}.parquet").glob("part-*"))
         expected.append((name, count, 2, stored))
     assert_rows(table_profile(spark, str(tmp_path)), expected)

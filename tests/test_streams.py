@@ -42,7 +42,9 @@ def shuffled_thirds(data_dir, name):
         (search.ngram_index_stream, "asset_crawls"),
     ],
 )
-def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path, monkeypatch, plan, name, commits_before_stop):
+def test_late_rows_repeats_and_replays_do_not_matter(
+    spark, data_dir, tmp_path, monkeypatch, plan, name, commits_before_stop
+):
     batches, real_merge = [], FolderTable.merge
 
     def run_with_replays(stream, checkpoint, handle):
@@ -79,7 +81,11 @@ def test_the_catalog_takes_crawls_in_any_order_and_again(spark, data_dir, lake):
 
 def test_the_mirror_resumes_without_adding_or_losing_records(spark, tmp_path):
     source, copy = FileLog(str(tmp_path / "change_records.parquet")), FileLog(str(tmp_path / "copy"))
-    arrivals = [[RECORD | {"topic": "old.json.a"}, RECORD | {"topic": "JSON.a"}], [RECORD] * 2, [RECORD | {"topic": "json=1"}]]
+    arrivals = [
+        [RECORD | {"topic": "old.json.a"}, RECORD | {"topic": "JSON.a"}],
+        [RECORD] * 2,
+        [RECORD | {"topic": "json=1"}],
+    ]
     for count, records in zip((0, 2, 3), arrivals, strict=True):
         add_file(tmp_path, "change_records", records)
         mirror_topics(spark, source, copy, "json.*", str(tmp_path / "checkpoint"))
@@ -95,11 +101,14 @@ def test_a_failed_stream_records_its_batches_and_its_error(spark, tmp_path):
 
     for _ in range(3):
         add_file(tmp_path, "change_records", [RECORD] * 2)
-    stream, events = datasets.stream_dataset(spark, str(tmp_path), "change_records", max_rows=3), str(tmp_path / "events")
+    stream = datasets.stream_dataset(spark, str(tmp_path), "change_records", max_rows=3)
+    events = str(tmp_path / "events")
     with pytest.raises(StreamingQueryException), progress.record_events(spark, "watched", events):
         run_batches(stream, str(tmp_path / "other"), lambda batch, _: batch.count(), name="other")
         run_batches(stream, str(tmp_path / "checkpoint"), fail_on_the_third, name="watched")
-    recorded = progress.read_events(spark, events).selectExpr("event_kind", "input_rows", "contains(error_text, 'disk full')")
+    recorded = progress.read_events(spark, events).selectExpr(
+        "event_kind", "input_rows", "contains(error_text, 'disk full')"
+    )
     assert_rows(recorded, [("started", 0, None), ("progress", 2, None), ("progress", 2, None), ("terminated", 0, True)])
 
 

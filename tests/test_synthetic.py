@@ -37,7 +37,14 @@ def test_generated_table_fits_the_catalog(spark, data_dir):
     assert sorted(row["id"] for row in rows) == list(range(1, count + 1))
     for name in rows[0].keys() - {"id"}:
         assert abs(count - len(present(rows, name)) - count / 10) <= 1.5 * math.sqrt(count)
-    limits = {"integer1": 2**31, "unsigned_int": 2**31, "integer2": 2**63, "float1": 1e4, "double1": 1e6, "decimal1": 10**4}
+    limits = {
+        "integer1": 2**31,
+        "unsigned_int": 2**31,
+        "integer2": 2**63,
+        "float1": 1e4,
+        "double1": 1e6,
+        "decimal1": 10**4,
+    }
     for name, limit in limits.items():
         assert 0 <= min(present(rows, name)) < limit / 4 and limit * 3 / 4 < max(present(rows, name)) < limit
     for name, decimals in {"float1": 2, "double1": 3}.items():
@@ -67,7 +74,8 @@ def test_any_catalog_table_can_be_generated(spark):
     assert not any(None in row.values() for row in rows)
     for name in ("mysql char(36)", "mssql uniqueidentifier"):
         assert len({uuid.UUID(value) for value in present(rows, name) if uuid.UUID(value).version == 4}) == 300
-    for name, longest in {"mysql json": 50, "mysql varchar(4000)": 1000, "mssql nvarchar": 7, "mssql varbinary": 7}.items():
+    lengths = {"mysql json": 50, "mysql varchar(4000)": 1000, "mssql nvarchar": 7, "mssql varbinary": 7}
+    for name, longest in lengths.items():
         assert 0.9 * longest < max(map(len, present(rows, name))) <= longest
     assert max(present(rows, "mysql tinyint")) <= 127
     assert min(present(rows, "mysql decimal(38,38)")) > 0

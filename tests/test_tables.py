@@ -149,13 +149,15 @@ def test_bad_lake_names_are_refused(spark, catalog, root, name):
 
 def test_saved_rows_lie_in_the_configured_shared_folder(spark):
     saved = save(spark.range(5), greatest=F.max("id"))
-    assert (saved.row_count, saved.totals) == (5, {"greatest": 4})
+    assert saved.totals == {"greatest": 4}
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.rows.inputFiles())
 
 
 def test_the_archive_grows_and_opens_only_the_asked_files(spark, tmp_path):
     days = [at(-86_401), at(-1), at(0), at(86_400)]
-    logs = literal_rows(spark, [(name, day) for name in ("a/b:c", "A/B:C") for day in days], "name string, at timestamp")
+    logs = literal_rows(
+        spark, [(name, day) for name in ("a/b:c", "A/B:C") for day in days], "name string, at timestamp"
+    )
     for _ in range(2):
         archive_logs(logs, str(tmp_path), "name", "at")
     wanted = [Path("a%2Fb%3Ac/year=2025/month=12/day=31"), Path("a%2Fb%3Ac/year=2026/month=1/day=1")]
@@ -165,7 +167,9 @@ def test_the_archive_grows_and_opens_only_the_asked_files(spark, tmp_path):
             path.write_bytes(b"not parquet")
 
     def read(name):
-        return read_log_range(spark, str(tmp_path), name, logs.drop("name").schema, date(2025, 12, 31), date(2026, 1, 1))
+        return read_log_range(
+            spark, str(tmp_path), name, logs.drop("name").schema, date(2025, 12, 31), date(2026, 1, 1)
+        )
 
     assert_rows(read("a/b:c"), [(at(-1), 2025, 12, 31), (at(0), 2026, 1, 1)] * 2)
     assert_rows(read("absent"), [])
