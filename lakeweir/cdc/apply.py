@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from lakeweir.cdc.envelope import DELETE, ChangeFeed
 from lakeweir.functions.keys import row_key
 from lakeweir.ingest.bronze import APPLIED_AT, ROW_KEY
+from lakeweir.operators.joins import measured_side
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
 from lakeweir.sources.message_log import LOG_ORDER, RECORD_ID
-from lakeweir.sources.scratch import materialize
+from lakeweir.sources.scratch import save
 from lakeweir.sources.table import DELETED, POSITION, Table
 
 REJECT_TABLE = "cdc.rejected_records"
@@ -52,9 +53,9 @@ def merge_changes(table: Table, changes: DataFrame, feed: ChangeFeed) -> None:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Return what source ``rows`` look like after ``changes``, without storing a table."""
-    net = materialize(net_changes(changes, feed).drop(APPLIED_AT, ROW_KEY, POSITION))
-    upserts = net.where(f"NOT {DELETED}").drop(DELETED)
-    return upserts.unionByName(rows.join(net, list(feed.keys), "left_anti"))
+    net = save(net_changes(changes, feed).drop(APPLIED_AT, ROW_KEY, POSITION))
+    upserts = net.rows.where(f"NOT {DELETED}").drop(DELETED)
+    return upserts.unionByName(rows.join(measured_side(net), list(feed.keys), "left_anti"))
 
 
 def quarantine(envelopes: Sequence[DataFrame], reject_table: Table, strict: bool = False) -> None:

@@ -16,6 +16,15 @@ SALTS = 1024
 ROWS_PER_CELL_SIDE = 5_000
 
 
+def measured_side(rows: DataFrame | Saved) -> DataFrame:
+    """Prepare one side of a join on unique keys: write it, and mark it for broadcast only if it proves small.
+
+    Left to adaptive execution, the other side would already be shuffling by the time the size is known.
+    """
+    saved = rows if isinstance(rows, Saved) else save(rows)
+    return F.broadcast(saved.rows) if _fits_broadcast(saved) else saved.rows.hint("merge")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame | Saved, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
 

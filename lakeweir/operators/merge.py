@@ -1,6 +1,7 @@
 """Row-level changes to keyed tables, as functions from the old rows to the new ones.
 
-Each reduces its source to one row per key before joining, so a hot key reaches the join only once.
+Each reduces its source to one row per key before joining, so a hot key reaches the join only once, and the
+target isn't shuffled at all if few keys remain.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import ColumnOrName, quoted
+from lakeweir.operators.joins import measured_side
+from lakeweir.sources.scratch import save
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -35,22 +38,20 @@ def upsert(
     Of several staged rows for a key the greatest by ``order`` counts; those with a null key are ignored.
     ``outcome_column`` names an added column that says ``updated``, ``inserted`` or ``kept``.
     """
-    key_names = [quoted(key) for key in keys]
-    row = F.struct(*map(quoted, target.columns))
-    winners = latest_per_key(staged.dropna(subset=key_names), keys, order)
-    paired = target.select(*key_names, row.alias("_old")).join(
-        winners.select(*key_names, row.alias("_new")), list(keys), "full"
-    )
-    merged = paired.withColumn("_row", F.coalesce("_new", "_old"))
+    key_names, columns = [quoted(key) for key in keys], [quoted(name) for name in target.columns]
+    winners = save(latest_per_key(staged.dropna(subset=key_names), keys, order).select(*columns))
+    kept = target.join(measured_side(winners), list(keys), "left_anti")
     if outcome_column is None:
-        return merged.select("_row.*")
-    outcome = F.when(F.isnull("_new"), "kept").when(F.isnull("_old"), "inserted").otherwise("updated")
-    return merged.select("_row.*", outcome.alias(outcome_column))
+        return winners.rows.unionByName(kept)
+    matched = target.selectExpr(*key_names, "true AS _matched").join(measured_side(winners), list(keys), "left_semi")
+    outcome = F.when(F.col("_matched"), "updated").otherwise("inserted").alias(outcome_column)
+    written = winners.rows.join(matched, list(keys), "left").select(*columns, outcome)
+    return written.unionByName(kept.withColumn(outcome_column, F.lit("kept")))
 
 
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the target rows whose key occurs in ``source``. Null and unknown keys delete nothing."""
-    doomed = source.select(*map(quoted, keys)).distinct()
+    doomed = measured_side(source.select(*map(quoted, keys)).distinct())
     return target.join(doomed, list(keys), "left_anti").select(*map(quoted, target.columns))
 
 
@@ -64,7 +65,7 @@ def update_matching(
     refused = [name for name in assignments if name in keys or name not in target.columns]
     if refused:
         raise ValueError(f"Only the target's non-key columns can be assigned, not {refused}")
-    matched = source.select(*map(quoted, keys)).distinct().withColumn("_matched", F.lit(True))
+    matched = measured_side(source.select(*map(quoted, keys)).distinct().withColumn("_matched", F.lit(True)))
     updates = {
         name: F.when(F.col("_matched"), value).otherwise(F.col(quoted(name))) for name, value in assignments.items()
     }

@@ -20,15 +20,14 @@ DATE_PARTS = ("year", "month", "day")
 def archive_logs(logs: DataFrame, root: str, table_column: str, time_column: str) -> None:
     """Add rows to the archive, under their table and the UTC date of their time.
 
-    All tables are written in one pass. Spark names its top folders ``<column>=<table>``, so it writes to
-    a hidden folder of the archive, from which the results are moved into place.
+    All tables are written in one pass and, as logs come in time order, without a shuffle. Spark names its top
+    folders ``<column>=<table>``, so it writes to a hidden folder, from which the results are moved into place.
     """
     archive = SharedPath(logs.sparkSession, root)
     staging = archive / f"_staging-{uuid.uuid4().hex}"
     day = utc_date(time_column)
     dated = logs.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
-    layout = (table_column, *DATE_PARTS)
-    dated.hint("rebalance", *layout).write.partitionBy(*layout).parquet(str(staging))
+    dated.write.partitionBy(table_column, *DATE_PARTS).parquet(str(staging))
     for folder in staging.children():
         if folder.name.startswith(f"{table_column}="):
             _move_into(folder, archive / folder.name.partition("=")[2])

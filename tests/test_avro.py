@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from lakeweir.sources import avro
 from lakeweir.sources.avro import decode_avro, parse_schema
 from lakeweir.sources.avro_batch import decode_batch
 from lakeweir.sources.scratch import literal_rows
@@ -127,10 +129,22 @@ def test_unusable_schemas_are_refused(text):
         parse_schema(text)
 
 
-def test_parsed_schemas_stay_valid_for_the_java_library(spark):
-    namespaced = EVERYTHING | {"namespace": "shop.orders"}
-    java_schema = spark._jvm.org.apache.avro.Schema.Parser().parse(json.dumps(parse_schema(json.dumps(namespaced))))
-    assert [field.name() for field in java_schema.getFields()] == [field["name"] for field in EVERYTHING["fields"]]
+def test_the_schema_given_to_from_avro_is_valid_and_has_the_same_spark_type(spark, monkeypatch):
+    """Spark's own schema converter is on the class path even where ``from_avro`` isn't."""
+
+    def typed_null(body, schema_json, options):
+        java_schema = spark._jvm.org.apache.avro.Schema.Parser().parse(schema_json)
+        converted = spark._jvm.org.apache.spark.sql.avro.SchemaConverters.toSqlType(java_schema)
+        return F.lit(None).cast(converted.dataType().catalogString())
+
+    price = {"type": "bytes", "logicalType": "decimal", "precision": 12, "scale": 8}
+    day, moment = {"type": "int", "logicalType": "date"}, {"type": "long", "logicalType": "timestamp-millis"}
+    declared = record("shop.Order", rest=EVERYTHING, price=["null", price], day=day, moment=moment)
+    schema, body = parse_schema(json.dumps(declared)), F.lit(b"")
+    in_arrow = spark.range(1).select(decode_avro(spark, body, schema).alias("datum"))
+    monkeypatch.setattr(avro, "has_native_avro", lambda spark: True)
+    monkeypatch.setattr(avro, "from_avro", typed_null)
+    assert spark.range(1).select(decode_avro(spark, body, schema).alias("datum")).dtypes == in_arrow.dtypes
 
 
 def test_bytes_from_the_java_library_decode_in_spark(spark):

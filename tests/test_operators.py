@@ -123,6 +123,7 @@ def test_exact_median(spark, either_join):
     assert_rows(exact_median(rows, ["key"], "value"), expected)
 
 
+@pytest.mark.usefixtures("either_join")
 class TestRowChanges:
     SCHEMA = "`the id` int, `a.b` string, version int"
 
