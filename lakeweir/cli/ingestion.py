@@ -33,7 +33,7 @@ def _snapshot_options(parser: ArgumentParser) -> None:
     options.add_tables(parser)
     options.add_lake(parser)
     add_setting(parser, "--db-host", "the source server, or its name in the exported catalog", required=True)
-    add_setting(parser, "--db-type", "mysql or mssql", default="mysql")
+    add_setting(parser, "--db-type", "the kind of server", choices=jdbc.DIALECTS, default="mysql")
     add_setting(parser, "--db-port", "the source server's port, if not the usual one", type=options.positive)
     add_setting(parser, "--db-user", f"the database user, whose password is read from {PASSWORD_VARIABLE}")
     options.add_pairs(parser, "--db-option", "a further connection property, such as encrypt=false")
@@ -50,8 +50,9 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     on_loaded = ColumnLineage(lake, args.lineage_job).record if args.lineage_job else None
     loads = discover_loads(source, args.tables)
     report = load_tables(source, lake, loads, datetime.now(UTC), on_loaded, args.tables_at_once)
-    print(report.summary())
+    report.to_frame(spark).drop("error_text").show(len(loads), truncate=False)
     report.raise_for_failures()
+    print(report.summary())
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:

@@ -131,8 +131,14 @@ def load_tables(
                 on_loaded(load, result.row_count)
         except Exception as error:
             log.warning("Could not load %s: %s", load.table.name, error)
-            return replace(result, status="failed", error_text=f"{type(error).__name__}: {error}")
+            return replace(result, status="failed", error_text=_one_line(error))
         log.info("Loaded %d rows of %s into %s", result.row_count, load.table.name, result.target)
         return result
 
     return SnapshotReport(tuple(run_concurrently(lake.spark, load_one, loads, tables_at_once)))
+
+
+def _one_line(error: Exception) -> str:
+    """Return an error's type and message, without the Java stack trace that follows it."""
+    message = str(error).partition("\n\tat ")[0]
+    return " ".join(f"{type(error).__name__}: {message}".split())

@@ -58,6 +58,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_rows: int | No
     files as stay within that limit, judging by the largest one present, but always at least one file.
     """
     location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"There is nothing to stream at {path}")
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{escape_glob(str(location.parent))}/{{{escape_glob(location.name)}}}"
     source = escape_glob(path) if location.is_folder() else pattern

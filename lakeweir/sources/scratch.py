@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -25,6 +27,8 @@ _ROW_OVERHEAD_BYTES = 48
 _FIELD_OVERHEAD_BYTES = 16
 _VARIABLE_SIZE_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+_temporary_folders: ContextVar[list[SharedPath]] = ContextVar("temporary_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -71,23 +75,38 @@ class Saved:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder."""
-    return _write(rows, new_folder(rows.sparkSession, "saved"))
+    return _write(rows)[0]
 
 
 def save(rows: DataFrame, **totals: Column) -> Saved:
     """Like ``materialize``, but also measure the rows and take the aggregates ``totals`` in the same pass."""
-    folder = SharedPath(rows.sparkSession, new_folder(rows.sparkSession, "saved"))
     size = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _memory_bytes")
     observation = Observation()
     observed = rows.observe(observation, size, *[total.alias(name) for name, total in totals.items()])
-    stored = _write(observed, str(folder))
+    stored, folder = _write(observed)
     measured = observation.get
     return Saved(stored, measured.pop("_memory_bytes"), measured, folder)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Free what is saved within the block when it ends, so that an endless stream doesn't fill the shared folder."""
+    made: list[SharedPath] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+    spark = rows.sparkSession
+    folder = SharedPath(spark, new_folder(spark, "saved"))
+    rows.write.parquet(str(folder))
+    _temporary_folders.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(str(folder))), folder
 
 
 def _row_bytes(schema: StructType) -> str:

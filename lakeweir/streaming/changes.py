@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -61,6 +62,8 @@ class ChangeSettings:
             raise ValueError("The change job needs tables, a topic prefix and a checkpoint location")
         if self.batch_limit < 1:
             raise ValueError(f"The batch limit must be positive, not {self.batch_limit}")
+        # An unknown zone would otherwise surface only at the first message with a timestamp.
+        ZoneInfo(self.source_zone)
 
 
 class ChangeJob:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeweir.sources.files import SharedPath
+from lakeweir.sources.scratch import temporary_results
 
 LEASE_SECONDS = 120
 _RENEWALS_PER_LEASE = 4
@@ -30,7 +31,8 @@ def run_batches(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}/{batch_id}")
+        with temporary_results():
+            handle(batch, f"{stream_id}/{batch_id}")
 
     run_writer(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint, interval, name)
 

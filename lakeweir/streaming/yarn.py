@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.labels import label_map
+from lakeweir.operators.joins import measured_side
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
@@ -93,39 +94,38 @@ class AppTracker:
         Both tables note the batch that wrote each row. A replay therefore still takes its own polls for
         new, and skips the applications that already include them.
         """
-        this_batch = F.col("batch_name") == batch_name
-        polls = responses.where(F.col("api_path") == yarn.APPS_PATH)
+        sightings = _sightings(responses)
         if self._counted.exists():
-            polls = polls.join(self._counted.read().where(~this_batch), list(SCRAPE), "left_anti")
-        with cached(polls):
-            states = _sightings(polls)
-            if self._apps.exists():
-                stored = self._apps.read().join(states.select(*_APP).distinct(), list(_APP), "left_semi")
-                states = states.unionByName(stored.drop("batch_name"))
-                updates = _combine(states).join(stored.where(this_batch), list(_APP), "left_anti")
-            else:
-                updates = _combine(states)
-            self._apps.merge(updates.withColumn("batch_name", F.lit(batch_name)), _APP)
-            self._counted.merge(polls.select(*SCRAPE).distinct().withColumn("batch_name", F.lit(batch_name)), SCRAPE)
+            counted = self._counted.read().where(F.col("batch_name") != batch_name)
+            sightings = sightings.join(counted, list(SCRAPE), "left_anti")
+        with cached(sightings):
+            stamp = F.lit(batch_name).alias("batch_name")
+            self._apps.merge(self._updated_states(sightings, batch_name).select("*", stamp), _APP)
+            self._counted.merge(sightings.select(*SCRAPE, stamp).distinct(), SCRAPE)
 
     def applications(self) -> DataFrame:
         """Return one row per application that was ever listed."""
         return self._apps.read().drop("batch_name")
 
-
-def _sightings(polls: DataFrame) -> DataFrame:
-    entries = yarn.app_entries(polls).where("app_id IS NOT NULL").withColumnRenamed("elapsed_time", "elapsed_ms")
-    listed = entries.select(*_APP, "scraped_at", "entry_no", *_APP_DETAILS)
-    return latest_per_key(listed, [*_APP, "scraped_at"], [-F.col("entry_no")]).selectExpr(
-        *_APP, *_APP_DETAILS, "scraped_at AS first_seen", "scraped_at AS last_seen", "1L AS sightings"
-    )
+    def _updated_states(self, sightings: DataFrame, batch_name: str) -> DataFrame:
+        states = sightings.selectExpr(
+            *_APP, *_APP_DETAILS, "scraped_at AS first_seen", "scraped_at AS last_seen", "1L AS sightings"
+        ).withColumn("batch_name", F.lit(None).cast("string"))
+        if self._apps.exists():
+            listed = measured_side(sightings.select(*_APP).distinct())
+            states = states.unionByName(self._apps.read().join(listed, list(_APP), "left_semi"))
+        combined = states.groupBy(*_APP).agg(
+            F.max_by(F.struct(*_APP_DETAILS), "last_seen").alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("sightings").alias("sightings"),
+            F.bool_or(F.col("batch_name").eqNullSafe(batch_name)).alias("already_added"),
+        )
+        return combined.where("NOT already_added").select(*_APP, "latest.*", "first_seen", "last_seen", "sightings")
 
 
-def _combine(states: DataFrame) -> DataFrame:
-    combined = states.groupBy(*_APP).agg(
-        F.max_by(F.struct(*_APP_DETAILS), "last_seen").alias("latest"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("sightings").alias("sightings"),
-    )
-    return combined.select(*_APP, "latest.*", "first_seen", "last_seen", "sightings")
+def _sightings(responses: DataFrame) -> DataFrame:
+    """Return each application's first entry in each poll that lists it."""
+    entries = yarn.app_entries(responses).where("app_id IS NOT NULL").withColumnRenamed("elapsed_time", "elapsed_ms")
+    listed = entries.select(*_APP, "scraped_at", "entry_no", *_APP_DETAILS)
+    return latest_per_key(listed, [*_APP, "scraped_at"], [-F.col("entry_no")])

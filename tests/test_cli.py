@@ -21,10 +21,10 @@ def run(lake, data_dir, tmp_path, monkeypatch):
     return lambda line: main(line.split())
 
 
-def test_snapshot_then_changes(spark, run, lake, data_dir, tmp_path, capsys):
+def test_snapshot_then_changes(spark, run, lake, data_dir, tmp_path, caplog):
     snapshot = "snapshot --db-host db-main --export store.tb_lower=src_single --lineage-job nightly --tables"
     assert run(f"{snapshot} store.tb_gone,store.tb_lower") == 1
-    assert "2 tables: 1 loaded, 1 failed" in capsys.readouterr().out
+    assert "2 tables: 1 loaded, 1 failed" in caplog.text
     source = f"--registry {data_dir}/schema_registry.parquet --source-zone Asia/Seoul --topic-prefix local"
     assert run(f"changes --tables store.tb_lower {source} --events {tmp_path}/events") == 0
     table = lake.table("store_bronze.tb_lower")
@@ -83,6 +83,7 @@ def test_mirror_and_plan_write_their_output(spark, run, tmp_path):
         ("plan --help", 0),
         ("plan unknown", 2),
         ("snapshot --db-host db --tables orders", 2),
+        ("snapshot --db-host db --tables a.b --db-type oracle", 2),
         ("changes --tables a.b --topic-prefix p --batch-limit 0", 2),
     ],
 )

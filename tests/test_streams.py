@@ -12,9 +12,10 @@ from lakeweir.plans.cdc import log
 from lakeweir.plans.listing import equivalent_sql
 from lakeweir.plans.telemetry import clusters, monitoring, pushed_metrics
 from lakeweir.sources import datasets
+from lakeweir.sources.files import SharedPath
 from lakeweir.sources.folder_table import FolderTable
 from lakeweir.sources.message_log import FileLog, KafkaLog, from_kafka_columns, to_kafka_columns
-from lakeweir.sources.scratch import literal_rows
+from lakeweir.sources.scratch import literal_rows, materialize
 from lakeweir.streaming import progress
 from lakeweir.streaming.runner import run_batches
 from lakeweir.streaming.topics import mirror_topics
@@ -30,7 +31,6 @@ def shuffled_thirds(data_dir, name):
     return [rows[start::3] for start in range(3)]
 
 
-@pytest.mark.parametrize("commits_before_stop", [1, 99], ids=["stopped between commits", "stopped after all commits"])
 @pytest.mark.parametrize(
     ("plan", "name"),
     [
@@ -42,26 +42,26 @@ def shuffled_thirds(data_dir, name):
         (search.ngram_index_stream, "asset_crawls"),
     ],
 )
-def test_late_rows_repeats_and_replays_do_not_matter(
-    spark, data_dir, tmp_path, monkeypatch, plan, name, commits_before_stop
-):
+def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path, monkeypatch, plan, name):
+    """Each batch is tried three times: stopped after its first commit, stopped after its last, and in full."""
     batches, real_merge = [], FolderTable.merge
 
     def run_with_replays(stream, checkpoint, handle):
-        def stop_then_replay(batch, batch_name):
-            allowed = iter(range(commits_before_stop))
+        def try_three_times(batch, batch_name):
+            first_commit = iter([True])
 
             def merge_until_stopped(table, changes, keys):
-                if next(allowed, None) is not None:
+                if next(first_commit, False):
                     real_merge(table, changes, keys)
 
             with monkeypatch.context() as first_attempt:
                 first_attempt.setattr(FolderTable, "merge", merge_until_stopped)
                 handle(batch, batch_name)
             handle(batch, batch_name)
+            handle(batch, batch_name)
             batches.append(batch_name)
 
-        run_batches(stream, checkpoint, stop_then_replay)
+        run_batches(stream, checkpoint, try_three_times)
 
     for rows in shuffled_thirds(data_dir, name):
         add_file(tmp_path, name, rows)
@@ -79,6 +79,15 @@ def test_the_catalog_takes_crawls_in_any_order_and_again(spark, data_dir, lake):
     assert_matches_sql(catalog.entries.read(), equivalent_sql(inventory.catalog_ingest), data_dir)
 
 
+def test_a_batch_frees_its_own_scratch_and_nothing_else(spark, tmp_path):
+    kept, folders = materialize(spark.range(3)), []
+    add_file(tmp_path, "change_records", [RECORD])
+    stream = datasets.stream_dataset(spark, str(tmp_path), "change_records")
+    run_batches(stream, str(tmp_path / "checkpoint"), lambda batch, _: folders.extend(materialize(batch).inputFiles()))
+    assert folders and not any(SharedPath(spark, path).exists() for path in folders)
+    assert kept.count() == 3
+
+
 def test_the_mirror_resumes_without_adding_or_losing_records(spark, tmp_path):
     source, copy = FileLog(str(tmp_path / "change_records.parquet")), FileLog(str(tmp_path / "copy"))
     arrivals = [
