@@ -40,7 +40,8 @@ def rebuild_index(index: Table, crawls: DataFrame) -> None:
     """
     fields = newest_rows(crawls, "description", "field_descriptions").selectExpr(
         "urn",
-        "stack(2, 'description', description, 'field_descriptions', array_join(field_descriptions, ' ')) (field, text)",
+        """stack(2, 'description', description,
+                    'field_descriptions', array_join(field_descriptions, ' ')) AS (field, text)""",
     )
     index.replace(gram_postings(fields, ["urn", "field"], "text").sortWithinPartitions("gram"))
 

@@ -95,8 +95,8 @@ def search(index: DataFrame, queries: Sequence[str], analyzer: TermAnalyzer, hit
 
     Assets rank by their ``matched_terms``, then by how rare those are, then by urn.
     """
-    texts = literal_rows(index.sparkSession, zip(set(queries)), "query_text string").selectExpr("*", "query_text text")
-    asked = term_postings(texts, ["query_text"], "text", analyzer)
+    texts = literal_rows(index.sparkSession, zip(set(queries)), "query_text string")
+    asked = term_postings(texts.withColumn("text", F.col("query_text")), ["query_text"], "text", analyzer)
     wanted = asked.groupBy("term").agg(F.collect_list("query_text").alias("queries"))
     scored = (
         lookup_join(index, wanted, ["term"])

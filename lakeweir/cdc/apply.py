@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.cdc.envelope import DELETE, ChangeFeed
 from lakeweir.functions.keys import row_key
-from lakeweir.ingest.bronze import APPLIED_AT, ROW_KEY
+from lakeweir.ingest.bronze import AUDIT, AuditColumns
 from lakeweir.operators.joins import measured_side
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
@@ -31,7 +31,7 @@ def flatten_changes(changes: DataFrame) -> DataFrame:
     return once.select(*RECORD_ID, *details, "row.*")
 
 
-def net_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+def net_changes(changes: DataFrame, feed: ChangeFeed, audit: AuditColumns = AUDIT) -> DataFrame:
     """Reduce changes to the last one per key, in the form that ``Table.merge`` takes for a bronze table.
 
     Deletes compete like any other change, so delete then insert leaves the row and the reverse leaves none.
@@ -39,21 +39,21 @@ def net_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     keyed = changes.select(F.struct(*feed.key_fields).alias("key"), "row", "op", "event_time", *LOG_ORDER)
     return latest_per_key(keyed, ["key"], LOG_ORDER).select(
         "row.*",
-        F.col("event_time").alias(APPLIED_AT),
-        row_key(*feed.key_fields).alias(ROW_KEY),
+        F.col("event_time").alias(audit.applied_at),
+        row_key(*feed.key_fields).alias(audit.row_key),
         (F.col("op") == DELETE).alias(DELETED),
         F.struct(*LOG_ORDER).alias(POSITION),
     )
 
 
-def merge_changes(table: Table, changes: DataFrame, feed: ChangeFeed) -> None:
+def merge_changes(table: Table, changes: DataFrame, feed: ChangeFeed, audit: AuditColumns = AUDIT) -> None:
     """Write the upserts and deletes of ``changes`` to a bronze table as one commit."""
-    table.merge(net_changes(changes, feed), feed.keys)
+    table.merge(net_changes(changes, feed, audit), feed.keys)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Return what source ``rows`` look like after ``changes``, without storing a table."""
-    net = save(net_changes(changes, feed).drop(APPLIED_AT, ROW_KEY, POSITION))
+    net = save(net_changes(changes, feed).drop(AUDIT.applied_at, AUDIT.row_key, POSITION))
     upserts = net.rows.where(f"NOT {DELETED}").drop(DELETED)
     return upserts.unionByName(rows.join(measured_side(net), list(feed.keys), "left_anti"))
 

@@ -34,7 +34,8 @@ def merge_effects(snapshot: DataFrame, changes: DataFrame, feed: ChangeFeed) ->
         "count_if(is_delete AND is_stored IS NULL) AS unknown_deletes",
         "count_if(is_delete IS NULL) AS untouched",
     )
-    return counts.select(F.lit(feed.topic).alias("topic"), "*", F.expr("snapshot_rows + inserted - deleted final_rows"))
+    final_rows = F.expr("snapshot_rows + inserted - deleted AS final_rows")
+    return counts.select(F.lit(feed.topic).alias("topic"), "*", final_rows)
 
 
 def changed_columns(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -70,4 +70,5 @@ def chain_breaks(changes: DataFrame, feed: ChangeFeed, version_column: str) -> D
     )
     remembered = ["offset_no", "op", "digest", "version"]
     breaks = with_previous(links, ["key"], LOG_ORDER, number_block("offset_no"), remembered, where=F.isnotnull(reason))
-    return breaks.select(*RECORD_ID, "key", "op", F.expr("previous.offset_no previous_offset"), reason.alias("reason"))
+    previous_offset = F.col("previous.offset_no").alias("previous_offset")
+    return breaks.select(*RECORD_ID, "key", "op", previous_offset, reason.alias("reason"))

@@ -16,6 +16,7 @@ from lakeweir.cdc.envelope import MessageFormat
 from lakeweir.cdc.json_format import JsonFormat
 from lakeweir.cli import options
 from lakeweir.cli.options import Command, add_setting
+from lakeweir.ingest.bronze import AUDIT, AuditColumns
 from lakeweir.ingest.column_lineage import ColumnLineage
 from lakeweir.ingest.connectors import ExportedSource, JdbcSource, Source
 from lakeweir.ingest.snapshot import discover_loads, load_tables
@@ -29,9 +30,19 @@ from lakeweir.streaming.topics import mirror_topics
 PASSWORD_VARIABLE = f"{options.ENVIRONMENT_PREFIX}DB_PASSWORD"
 
 
-def _snapshot_options(parser: ArgumentParser) -> None:
+def _bronze_options(parser: ArgumentParser) -> None:
     options.add_tables(parser)
     options.add_lake(parser)
+    add_setting(parser, "--applied-at-column", "the bronze column for a row's time", default=AUDIT.applied_at)
+    add_setting(parser, "--row-key-column", "the bronze column for a key's hash", default=AUDIT.row_key)
+
+
+def _audit_columns(args: Namespace) -> AuditColumns:
+    return AuditColumns(args.applied_at_column, args.row_key_column)
+
+
+def _snapshot_options(parser: ArgumentParser) -> None:
+    _bronze_options(parser)
     add_setting(parser, "--db-host", "the source server, or its name in the exported catalog", required=True)
     add_setting(parser, "--db-type", "the kind of server", choices=jdbc.DIALECTS, default="mysql")
     add_setting(parser, "--db-port", "the source server's port, if not the usual one", type=options.positive)
@@ -46,10 +57,10 @@ def _snapshot_options(parser: ArgumentParser) -> None:
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Copy source tables into the bronze layer; report on all of them, then fail if any failed."""
-    lake, source = options.open_lake(spark, args), _source(spark, args)
-    on_loaded = ColumnLineage(lake, args.lineage_job).record if args.lineage_job else None
+    lake, source, audit = options.open_lake(spark, args), _source(spark, args), _audit_columns(args)
+    on_loaded = ColumnLineage(lake, args.lineage_job, audit).record if args.lineage_job else None
     loads = discover_loads(source, args.tables)
-    report = load_tables(source, lake, loads, datetime.now(UTC), on_loaded, args.tables_at_once)
+    report = load_tables(source, lake, loads, datetime.now(UTC), on_loaded, args.tables_at_once, audit)
     report.to_frame(spark).drop("error_text").show(len(loads), truncate=False)
     report.raise_for_failures()
     print(report.summary())
@@ -65,8 +76,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _changes_options(parser: ArgumentParser) -> None:
-    options.add_tables(parser)
-    options.add_lake(parser)
+    _bronze_options(parser)
     options.add_log(parser)
     options.add_trigger(parser)
     add_setting(parser, "--topic-prefix", "what precedes a table's name in its topic", required=True)
@@ -94,6 +104,7 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
         checkpoint=args.checkpoint,
         batch_limit=args.batch_limit,
         source_zone=args.source_zone,
+        audit=_audit_columns(args),
         layouts=layouts,
         interval=args.interval,
         strict=args.strict,

@@ -1,13 +1,14 @@
 """The shape of a bronze table, shared by the snapshot job and the change job.
 
-It has the source's columns, ``applied_at`` (when the row was loaded or last changed) and, if the source
-has a key, ``row_key``. The ordered key is recorded with the table, so both jobs hash it the same way.
+It has the source's columns followed by the audit columns. The ordered key is recorded with the table, so
+that both jobs hash it the same way.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,6 @@ from lakeweir.functions.columns import quoted
 from lakeweir.functions.keys import row_key
 from lakeweir.sources.table import Table
 
-APPLIED_AT = "applied_at"
-ROW_KEY = "row_key"
 KEY_PROPERTY = "lakeweir.key-columns"
 # Iceberg table properties: the format with row-level deletes, and a history of 5 versions and 24 hours.
 FORMAT_PROPERTIES = {"format-version": "2"}
@@ -30,22 +29,40 @@ HISTORY_PROPERTIES = {
 }
 
 
-def with_audit_columns(rows: DataFrame, keys: Sequence[str], applied_at: Column) -> DataFrame:
-    """Add ``applied_at`` and, if there are keys, ``row_key``."""
+@dataclass(frozen=True)
+class AuditColumns:
+    """The names of the added columns: when a row was loaded or last changed and, in a keyed table, its key's hash."""
+
+    applied_at: str = "applied_at"
+    row_key: str = "row_key"
+
+    def __contains__(self, name: str) -> bool:
+        return name.lower() in (self.applied_at.lower(), self.row_key.lower())
+
+
+AUDIT = AuditColumns()
+
+
+def with_audit_columns(
+    rows: DataFrame, keys: Sequence[str], applied_at: Column, audit: AuditColumns = AUDIT
+) -> DataFrame:
+    """Add the time at which the rows were applied and, if there are keys, their row key."""
     missing = [key for key in keys if key not in rows.columns]
     if missing:
         raise ValueError(f"The rows lack the key columns {missing}")
-    taken = [name for name in rows.columns if name.lower() in (APPLIED_AT, ROW_KEY)]
+    taken = [name for name in rows.columns if name in audit]
     if taken:
         raise ValueError(f"The source's own columns {taken} would be overwritten by the audit columns")
-    stamped = rows.withColumn(APPLIED_AT, applied_at)
-    return stamped.withColumn(ROW_KEY, row_key(*map(quoted, keys))) if keys else stamped
+    stamped = rows.withColumn(audit.applied_at, applied_at)
+    return stamped.withColumn(audit.row_key, row_key(*map(quoted, keys))) if keys else stamped
 
 
-def write_snapshot(table: Table, rows: DataFrame, keys: Sequence[str], loaded_at: datetime) -> None:
+def write_snapshot(
+    table: Table, rows: DataFrame, keys: Sequence[str], loaded_at: datetime, audit: AuditColumns = AUDIT
+) -> None:
     """Replace a bronze table with ``rows`` in one commit. Keyed tables change often and get a short history."""
     keyed = {**HISTORY_PROPERTIES, KEY_PROPERTY: json.dumps(list(keys))} if keys else {}
-    table.replace(with_audit_columns(rows, keys, F.lit(loaded_at)), FORMAT_PROPERTIES | keyed)
+    table.replace(with_audit_columns(rows, keys, F.lit(loaded_at), audit), FORMAT_PROPERTIES | keyed)
 
 
 def recorded_keys(table: Table) -> tuple[str, ...]:
@@ -53,6 +70,6 @@ def recorded_keys(table: Table) -> tuple[str, ...]:
     return tuple(json.loads(table.properties().get(KEY_PROPERTY, "[]")))
 
 
-def source_schema(table: Table) -> StructType:
+def source_schema(table: Table, audit: AuditColumns = AUDIT) -> StructType:
     """Return the table's columns without the audit columns."""
-    return StructType([column for column in table.schema() if column.name not in (APPLIED_AT, ROW_KEY)])
+    return StructType([column for column in table.schema() if column.name not in audit])

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from lakeweir.functions.names import DATASET_SCHEME
-from lakeweir.ingest.bronze import ROW_KEY, source_schema
+from lakeweir.ingest.bronze import AUDIT, AuditColumns, source_schema
 from lakeweir.ingest.snapshot import TableLoad
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.scratch import literal_rows
@@ -21,17 +21,18 @@ _SCHEMA = """
 class ColumnLineage:
     """The lake's lineage table. It has one row per dataset, so a reload also forgets dropped columns."""
 
-    def __init__(self, lake: Lake, job_name: str) -> None:
+    def __init__(self, lake: Lake, job_name: str, audit: AuditColumns = AUDIT) -> None:
         self.lake = lake
         self.job_name = job_name
+        self.audit = audit
         self._table = lake.table(LINEAGE_TABLE)
         self._one_writer = Lock()
 
     def record(self, load: TableLoad, rows_written: int) -> None:
         """Store the lineage of a table that was just written; meant as the snapshot job's ``on_loaded``."""
         name = load.table.bronze_name
-        edges = [(column, column, "copied") for column in source_schema(self.lake.table(name)).names]
-        edges += [(key, ROW_KEY, "hashed") for key in load.keys]
+        edges = [(column, column, "copied") for column in source_schema(self.lake.table(name), self.audit).names]
+        edges += [(key, self.audit.row_key, "hashed") for key in load.keys]
         row = (DATASET_SCHEME + self.lake.full_name(name), self.job_name, load.table.name, rows_written, edges)
         with self._one_writer:
             self._table.merge(literal_rows(self.lake.spark, [row], _SCHEMA), ["dataset_uri"])

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.ingest import metadata
-from lakeweir.ingest.bronze import write_snapshot
+from lakeweir.ingest.bronze import AUDIT, AuditColumns, write_snapshot
 from lakeweir.ingest.connectors import Source
 from lakeweir.ingest.source_table import SourceTable
 from lakeweir.session import run_concurrently
@@ -110,6 +110,7 @@ def load_tables(
     loaded_at: datetime,
     on_loaded: Callable[[TableLoad, int], None] | None = None,
     tables_at_once: int = 4,
+    audit: AuditColumns = AUDIT,
 ) -> SnapshotReport:
     """Replace the bronze table of every load. A table that fails keeps its old contents and stops no other.
 
@@ -124,7 +125,7 @@ def load_tables(
             if load.problem:
                 raise load.problem
             bronze = lake.table(name)
-            write_snapshot(bronze, source.read(load.table, load.split_column), load.keys, loaded_at)
+            write_snapshot(bronze, source.read(load.table, load.split_column), load.keys, loaded_at, audit)
             written = bronze.read()
             result = replace(result, row_count=written.count(), column_count=len(written.columns))
             if on_loaded:

@@ -23,7 +23,8 @@ def column_bounds(rows: DataFrame, columns: Sequence[str], ranges: int = DEFAULT
 
     def statistics(name: str) -> str:
         value = _as_integer(quoted(name), rows.schema[name].dataType)
-        return f"struct(min({value}) AS lower_bound, max({value}) AS upper_bound, count_if({value} IS NULL) null_rows)"
+        return f"""struct(
+            min({value}) AS lower_bound, max({value}) AS upper_bound, count_if({value} IS NULL) AS null_rows)"""
 
     by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*[F.expr(statistics(name)) for name in columns]))
     found = rows.agg(by_column.alias("by_column")).selectExpr("explode(by_column) AS (column_name, found)")
@@ -47,4 +48,5 @@ def balanced_cuts(rows: DataFrame, column: str, ranges: int = DEFAULT_RANGES) ->
 def _as_integer(column: str, data_type: DataType) -> str:
     if isinstance(data_type, TimestampType):
         return f"unix_micros({column})"
-    return f"CAST({f'unix_date({column})' if isinstance(data_type, DateType) else column} AS BIGINT)"
+    number = f"unix_date({column})" if isinstance(data_type, DateType) else column
+    return f"CAST({number} AS BIGINT)"

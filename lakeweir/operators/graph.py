@@ -32,7 +32,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while True:
         heads = found.where(f"hops = {reach}").select("src", F.col("dst").alias("via"))
         tails = known.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
-        longer = grid_join(heads, tails, "via").where("src <> dst").groupBy("src", "dst").agg(F.expr("min(hops) hops"))
+        joined = grid_join(heads, tails, "via").where("src <> dst")
+        longer = joined.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         found = save(longer.join(known, ["src", "dst"], "left_anti"), longest=F.max("hops"))
         known, reach = known.unionByName(found.rows), 2 * reach
         if found.totals["longest"] != reach:

@@ -84,9 +84,7 @@ class FolderTable:
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Apply one change per key, as ``Table.merge`` describes. Deleted keys keep a hidden marker row."""
         version = self.version() + 1
-        for name, default in ((DELETED, "false"), (POSITION, f"{version}L")):
-            if name not in changes.columns:
-                changes = changes.withColumn(name, F.expr(default))
+        changes = _as_stored(changes, keys, version)
         if version == 1:
             base = self._write(changes)
             self._publish(_Commit(version, changes.schema.jsonValue(), base, keys=list(keys), base_has_positions=True))
@@ -155,3 +153,15 @@ class FolderTable:
 
     def _publish(self, commit: _Commit) -> None:
         self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
+
+
+def _as_stored(changes: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """Give every change a position, by default its commit's number, and strip deletes down to their key."""
+    deleted = DELETED if DELETED in changes.columns else "false"
+    position = POSITION if POSITION in changes.columns else f"{version}L"
+    columns = [
+        quoted(name) if name in keys else f"IF({deleted}, NULL, {quoted(name)}) AS {quoted(name)}"
+        for name in changes.columns
+        if name not in (DELETED, POSITION)
+    ]
+    return changes.selectExpr(*columns, f"{deleted} AS {DELETED}", f"{position} AS {POSITION}")

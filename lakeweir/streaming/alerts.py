@@ -53,7 +53,9 @@ class AlertWatcher:
             "IF(scraped_at BETWEEN first AND last, scraped_at, NULL) AS slot",
             "-abs(unix_micros(scraped_at) - unix_micros(first)) AS nearness",
         )
-        nearest = placed.groupBy(*_SERIES, "open", "slot").agg(F.expr("max(struct(nearness, value, scraped_at)) point"))
+        # Outside the span the slot is null, so each side is one group, of which the nearest point remains.
+        point = F.max(F.struct("nearness", "value", "scraped_at")).alias("point")
+        nearest = placed.groupBy(*_SERIES, "open", "slot").agg(point)
         return nearest.select(*_SERIES, "point.scraped_at", "point.value", "open")
 
     def _revisions(self, stretch: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine
 from lakeweir.cdc.envelope import ChangeFeed, MessageFormat, only_changes
-from lakeweir.ingest.bronze import recorded_keys, source_schema, write_snapshot
+from lakeweir.ingest.bronze import AUDIT, AuditColumns, recorded_keys, source_schema, write_snapshot
 from lakeweir.ingest.source_table import SourceTable
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
@@ -51,6 +52,7 @@ class ChangeSettings:
     checkpoint: str
     batch_limit: int = DEFAULT_BATCH_LIMIT
     source_zone: str = "UTC"
+    audit: AuditColumns = AUDIT
     layouts: Mapping[str, TableLayout] = field(default_factory=dict)
     interval: str | None = None
     strict: bool = False
@@ -100,18 +102,22 @@ class ChangeJob:
                 feed.topic: caches.enter_context(cached(_for_merging(decoded)))
                 for feed, decoded in zip(feeds, self.message_format.decode(records, feeds), strict=True)
             }
-            kinds = union_all(rows.selectExpr("topic", "reject_reason IS NULL usable") for rows in envelopes.values())
-            counts = {(topic, usable): n for topic, usable, n in kinds.groupBy("topic", "usable").count().collect()}
+            self._store(envelopes, batch_name)
 
-            rejected = [rows for topic, rows in envelopes.items() if (topic, False) in counts]
-            if rejected:
-                quarantine(rejected, self.lake.table(self.settings.reject_table), self.settings.strict)
+    def _store(self, envelopes: Mapping[str, DataFrame], batch_name: str) -> None:
+        outcomes = union_all(rows.select("topic", "reject_reason") for rows in envelopes.values()).groupBy("topic")
+        tallies = outcomes.agg(
+            F.count_if(F.isnull("reject_reason")).alias("changes"), F.count("reject_reason").alias("rejects")
+        ).collect()
+        if rejected := [envelopes[tally.topic] for tally in tallies if tally.rejects]:
+            quarantine(rejected, self.lake.table(self.settings.reject_table), self.settings.strict)
 
-            def merge(feed: ChangeFeed) -> None:
-                merge_changes(self._tables[feed.topic], only_changes(envelopes[feed.topic]), feed)
-                log.info("Batch %s: merged %d changes of %s", batch_name, counts[feed.topic, True], feed.topic)
+        def merge(topic: str) -> None:
+            merge_changes(self._tables[topic], only_changes(envelopes[topic]), self._feeds[topic], self.settings.audit)
 
-            run_concurrently(self.lake.spark, merge, [feed for feed in feeds if (feed.topic, True) in counts])
+        run_concurrently(self.lake.spark, merge, [tally.topic for tally in tallies if tally.changes])
+        for tally in tallies:
+            log.info("Batch %s of %s: %d changes, %d rejects", batch_name, tally.topic, tally.changes, tally.rejects)
 
     def _bronze_table(self, source: SourceTable) -> Table:
         table = self.lake.table(source.bronze_name)
@@ -119,7 +125,8 @@ class ChangeJob:
             if source.name not in self.settings.layouts:
                 raise LookupError(f"{source.name} has no bronze table yet: load a snapshot, or give its layout")
             layout = self.settings.layouts[source.name]
-            write_snapshot(table, literal_rows(self.lake.spark, [], layout.row_schema), layout.keys, datetime.now(UTC))
+            no_rows = literal_rows(self.lake.spark, [], layout.row_schema)
+            write_snapshot(table, no_rows, layout.keys, datetime.now(UTC), self.settings.audit)
         return table
 
     def _feed(self, topic: str, declared_keys: tuple[str, ...]) -> ChangeFeed:
@@ -128,7 +135,8 @@ class ChangeJob:
         snapshot_keys = recorded_keys(table)
         if declared_keys and snapshot_keys and set(declared_keys) != set(snapshot_keys):
             raise ValueError(f"{topic} is keyed by {declared_keys}, but its snapshot by {snapshot_keys}")
-        return ChangeFeed(topic, snapshot_keys or declared_keys, source_schema(table), self.settings.source_zone)
+        columns = source_schema(table, self.settings.audit)
+        return ChangeFeed(topic, snapshot_keys or declared_keys, columns, self.settings.source_zone)
 
 
 def _for_merging(envelopes: DataFrame) -> DataFrame:

@@ -54,4 +54,4 @@ def _posting_changes(updates: DataFrame) -> DataFrame:
         .groupBy("gram", "urn")
         .agg(F.expr("count_if(is_new) AS occurrences"), F.expr("count_if(NOT is_new) AS indexed"))
     )
-    return counts.where("occurrences <> indexed").selectExpr("gram", "urn", "occurrences", f"occurrences = 0 {DELETED}")
+    return counts.where("occurrences <> indexed").drop("indexed").withColumn(DELETED, F.col("occurrences") == 0)

@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping
 from typing import Any
 
-from lakeweir.telemetry.jmx import BeanFilter, RuleSet
+from lakeweir.telemetry.jmx import BeanFilter, RuleSet, Subject
 from lakeweir.telemetry.rules import Rule
 
 
@@ -40,7 +40,7 @@ def graphite_rules(config: Mapping[str, Any]) -> list[Rule]:
             pattern = f".*?(?:{entry['match']}).*"
         else:
             pattern = "([^.]*)".join(map(re.escape, entry["match"].split("*")))
-        rules.append(Rule(pattern, _template(entry["name"]), _labels(entry), "gauge", subject="path"))
+        rules.append(Rule(pattern, _template(entry["name"]), _labels(entry), "gauge"))
     return rules
 
 
@@ -55,7 +55,7 @@ def _jmx_rule(entry: Mapping[str, Any]) -> Rule:
         kind=entry.get("type", "untyped").lower(),
         value=None if "$" in value else value,
         factor=float(entry.get("valueFactor", 1)),
-        subject="snake_case_exporter_subject" if entry.get("attrNameSnakeCase") else "exporter_subject",
+        subject=Subject.EXPORTER_SNAKE_CASE if entry.get("attrNameSnakeCase") else Subject.EXPORTER,
     )
 
 

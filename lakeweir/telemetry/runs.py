@@ -37,7 +37,8 @@ def failed_run_links(runs: DataFrame, responses: DataFrame) -> DataFrame:
         "run_id",
         "dag_id",
         "task_id",
-        "CASE WHEN scraped_at IS NULL THEN 'no_response' WHEN place IS NULL THEN 'not_found' ELSE 'found' END status",
+        """CASE WHEN scraped_at IS NULL THEN 'no_response' WHEN place IS NULL THEN 'not_found'
+                ELSE 'found' END AS status""",
         "scraped_at AS looked_up_at",
         "app_id",
         "tracking_url",
