@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -12,11 +13,12 @@ from lakeweir.functions.clock import step_start
 from lakeweir.functions.columns import look_up
 from lakeweir.functions.frames import frame_body, frame_schema_id
 from lakeweir.ingest.source_table import SourceTable
-from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.ordered import number_block, with_previous
 from lakeweir.sources.message_log import LOG_ORDER, RECORD_ID
 
+_TRACKED_PER_KEY = 100
+
 
 def unframe(records: DataFrame) -> DataFrame:
     """Add the ``key_schema_id``, ``key_body``, ``value_schema_id`` and ``value_body``; null where not framed."""
@@ -110,9 +112,20 @@ def key_order(records: DataFrame) -> DataFrame:
 
 
 def hot_keys(records: DataFrame, share: float) -> DataFrame:
-    """Find the keys that hold at least ``share`` of their topic's keyed rows, with exact counts."""
-    keyed = records.where("msg_key IS NOT NULL")
-    per_key = keyed.groupBy("topic", "msg_key").agg(F.count("*").alias("key_rows"))
-    per_topic = keyed.groupBy("topic").agg(F.count("*").alias("keyed_rows"))
-    threshold = F.col("keyed_rows") * F.lit(Decimal(str(share)))
-    return lookup_join(per_key, per_topic, ["topic"]).where(F.col("key_rows") >= threshold)
+    """Find the keys that hold at least ``share`` of their topic's ``keyed_rows``, in one pass.
+
+    Only a frequent-items sketch per topic is shuffled. It never counts too few, so no such key is missed,
+    and it counts too many by less than a fiftieth of the share.
+    """
+    most_keys = 2 * math.ceil(1 / share)
+    per_topic = (
+        records.where("msg_key IS NOT NULL")
+        .groupBy("topic")
+        .agg(
+            F.expr(f"approx_top_k(hex(msg_key), {most_keys}, {_TRACKED_PER_KEY * most_keys}) AS leaders"),
+            F.count("*").alias("keyed_rows"),
+        )
+    )
+    leaders = per_topic.selectExpr("topic", "inline(leaders) AS (key_hex, estimated_rows)", "keyed_rows")
+    hot = leaders.where(F.col("estimated_rows") >= F.col("keyed_rows") * F.lit(Decimal(str(share))))
+    return hot.withColumn("key_hex", F.lower("key_hex"))

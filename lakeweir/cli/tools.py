@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeweir.cli import options
 from lakeweir.cli.options import Command, add_setting
 from lakeweir.ingest.connectors import ExportedSource
-from lakeweir.plans.listing import all_plans
+from lakeweir.plans.listing import all_plans, summary
 from lakeweir.sources.folder_table import FolderTable
 from lakeweir.synthetic.tables import ChangeRates, generate_changes, generate_table
 from lakeweir.synthetic.values import column_specs
@@ -29,7 +29,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _plan_options(parser: ArgumentParser) -> None:
     plans = all_plans()
     parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(["plans:", *[f"  {name}\n      {plan.__doc__}" for name, plan in plans.items()]])
+    parser.epilog = "\n".join(["plans:", *[f"  {name}\n      {summary(plan)}" for name, plan in plans.items()]])
     parser.add_argument("name", choices=plans, metavar="name", help="one of the plans below")
     options.add_data_dir(parser)
     _output_options(parser)

@@ -14,35 +14,38 @@ REPORT_TIME = datetime(2026, 1, 3, tzinfo=UTC)
 
 
 def bronze_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every run's table list into bronze names, locations and topics, flagging malformed entries."""
+    """Show what every entry of every run's table list resolves to: bronze table, folder and topic.
+
+    Entries that aren't ``well_formed`` resolve to nothing, and need fixing in the job's settings.
+    """
     return job_lineage.bronze_names(read_dataset(spark, data_dir, "job_runs"), LAKE_ROOT)
 
 
 def lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the runs which job feeds which bronze dataset from which source table."""
+    """Connect source tables to bronze datasets through the jobs whose runs have listed them."""
     return job_lineage.job_edges(read_dataset(spark, data_dir, "job_runs"))
 
 
 def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each bronze dataset when it was last loaded, and how many loads have failed since."""
+    """Report how stale each bronze dataset is: its last good load, its age, and the failures since."""
     return job_lineage.freshness(read_dataset(spark, data_dir, "job_runs"), REPORT_TIME)
 
 
 def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything that each asset feeds, directly or through others, for impact and root-cause analysis."""
+    """Pair every asset with all assets downstream of it, however far, and give their distance."""
     return lineage.closure(read_dataset(spark, data_dir, "asset_crawls"))
 
 
 def lineage_removed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the live assets that depend on a removed asset, and the nearest such cause."""
+    """List the assets still in use that are built on one that is gone, each with the closest culprit."""
     return lineage.removed_impact(read_dataset(spark, data_dir, "asset_crawls"))
 
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the assets that lineage connects, to see what has to be migrated or reloaded together."""
+    """Sort the assets into islands that no lineage crosses, each of which can be moved on its own."""
     return lineage.components(read_dataset(spark, data_dir, "asset_crawls"))
 
 
 def lineage_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the assets into levels for a full rebuild, and flag those that a lineage loop blocks."""
+    """Schedule a rebuild of all assets: each level needs only lower ones, and loops block what follows them."""
     return lineage.build_levels(read_dataset(spark, data_dir, "asset_crawls"))

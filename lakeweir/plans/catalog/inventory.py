@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeweir.catalog import assets
 from lakeweir.catalog.assets import NamePatterns, PlatformFilter
 from lakeweir.operators.projection import union_all
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.sources.datasets import dataset_path, read_dataset
 
 PLATFORM_FILTERS = {
@@ -21,22 +21,25 @@ PROFILED_DATASETS = (*store.EXPORTS.values(), "change_records")
 
 
 def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all crawls into the catalog: filter them, upsert what was seen, and mark what vanished as removed."""
-    catalog = assets.AssetCatalog(store.new_lake(spark), PLATFORM_FILTERS)
+    """Build the asset catalog from all crawls, and return it with one row per recipe and asset.
+
+    Only assets that pass their platform's filter enter it, and those that a later crawl missed are ``removed``.
+    """
+    catalog = assets.AssetCatalog(workspace.new_lake(spark), PLATFORM_FILTERS)
     catalog.ingest(read_dataset(spark, data_dir, "asset_crawls"))
     return catalog.entries.read()
 
 
 def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every time an asset vanished between two crawls of a recipe, and whether it came back."""
+    """Show each disappearance of an asset from a recipe's crawls, and its return if there was one."""
     return assets.stale_assets(read_dataset(spark, data_dir, "asset_crawls"))
 
 
 def path_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the assets in and below every folder of the catalog's browse tree."""
+    """Return the browse tree, one row per folder, with the counts that a catalog shows beside it."""
     return assets.folder_counts(assets.newest_rows(read_dataset(spark, data_dir, "asset_crawls"), "browse_path"))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the stored snapshots and the change log for the catalog: rows, columns and size."""
+    """Measure the snapshots and the change log as stored: their rows, columns and bytes."""
     return union_all(assets.profile_table(spark, name, dataset_path(data_dir, name)) for name in PROFILED_DATASETS)

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.catalog import grams, terms
 from lakeweir.catalog.assets import newest_rows
-from lakeweir.plans import store
-from lakeweir.sources.datasets import read_dataset, stream_dataset
+from lakeweir.plans import workspace
+from lakeweir.sources.datasets import read_dataset
 from lakeweir.streaming.gram_index import GramIndexer
-from lakeweir.streaming.runner import run_batches
 
 SEARCHES = ("ship", "refund ledger", "Order", "ware-house", "주문", "고객 정산", "x")
 WORD_SEARCHES = ("Refunded orders", "stg ledgers", "customer acquisition cost", "CAFÉ", "주문", "the")
@@ -19,38 +18,44 @@ _QUALIFIED_NAME = "concat_ws('.', database_name, table_name)"
 
 
 def search_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the index of character 2- and 3-grams of all descriptions, so that pieces of words can be found."""
-    index = store.new_lake(spark).table(grams.INDEX_TABLE)
+    """Build the gram index of asset and field descriptions anew, and return its postings."""
+    index = workspace.new_lake(spark).table(grams.INDEX_TABLE)
     grams.rebuild_index(index, read_dataset(spark, data_dir, "asset_crawls"))
     return index.read()
 
 
 def ngram_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the descriptions by pieces of words, in any script, and return each search's ten best hits."""
+    """Return the ten best assets for each sample search, matching on two- and three-character pieces.
+
+    This finds parts of words, and works for scripts that don't put spaces between words.
+    """
     return grams.search_texts(_assets(spark, data_dir, "description"), "description", SEARCHES, HITS)
 
 
 def ngram_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the gram index current as crawls stream in, and return each gram's totals in the final index."""
-    lake = store.new_lake(spark)
+    """Run the gram indexer over all crawls, and return how common each gram is in the final index."""
+    lake = workspace.new_lake(spark)
     indexer = GramIndexer(lake)
-    run_batches(stream_dataset(spark, data_dir, "asset_crawls"), lake.checkpoint("grams"), indexer.apply_batch)
+    workspace.drain(lake, data_dir, "asset_crawls", indexer.apply_batch)
     return indexer.gram_totals()
 
 
 def term_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the descriptions by normalized whole words, with synonyms and without stop words."""
+    """Build the word index of descriptions, in which case, accents and synonyms make no difference."""
     postings = terms.term_postings(_assets(spark, data_dir, "description"), ["urn"], "description", terms.PLAIN)
-    return store.stored(terms.with_asset_counts(postings), "catalog.term_index")
+    return workspace.stored(terms.with_asset_counts(postings), "catalog.term_index")
 
 
 def term_index_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index names, urns and descriptions, as three fields, with phrase synonyms, stem overrides and stemming."""
+    """Build the word index of names, urns and descriptions, with stems and synonyms of several words.
+
+    One row per term, asset and field, with the number of assets that have the term.
+    """
     fields = _assets(spark, data_dir, "database_name", "table_name", "description").selectExpr(
         "urn", f"stack(3, 'name', {_QUALIFIED_NAME}, 'urn', urn, 'description', description) AS (field, text)"
     )
     postings = terms.term_postings(fields, ["urn", "field"], "text", terms.STEMMED)
-    return store.stored(terms.with_asset_counts(postings), "catalog.stemmed_term_index")
+    return workspace.stored(terms.with_asset_counts(postings), "catalog.stemmed_term_index")
 
 
 def term_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +66,13 @@ def term_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_part_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index table names by their word and number parts, so that ``orderitems`` and ``2`` find ``order_items2``."""
     postings = terms.term_postings(_assets(spark, data_dir, "table_name"), ["urn"], "table_name", terms.NAME_PARTS)
-    return store.stored(postings, "catalog.name_part_index")
+    return workspace.stored(postings, "catalog.name_part_index")
 
 
 def shingle_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the qualified names by runs of two to four words, for phrase search."""
+    """Build the phrase index of ``database.table`` names, from their runs of two to four words."""
     names = _assets(spark, data_dir, "database_name", "table_name").selectExpr("urn", f"{_QUALIFIED_NAME} AS name")
-    return store.stored(terms.shingle_postings(names, "name"), "catalog.shingle_index")
+    return workspace.stored(terms.shingle_postings(names, "name"), "catalog.shingle_index")
 
 
 def _assets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

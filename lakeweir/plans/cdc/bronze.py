@@ -11,7 +11,7 @@ from lakeweir.cdc.envelope import ChangeFeed, only_changes
 from lakeweir.ingest.bronze import recorded_keys, source_schema
 from lakeweir.ingest.snapshot import TableLoad
 from lakeweir.operators.projection import union_all
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.session import run_concurrently
 from lakeweir.sources.datasets import dataset_path, read_dataset
 from lakeweir.sources.message_log import FileLog
@@ -19,18 +19,27 @@ from lakeweir.streaming.changes import ChangeJob, ChangeSettings, TableLayout
 
 
 def cdc_apply_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the keyed bronze table after all inserts, updates and deletes of its topic, merged as one commit."""
+    """Return the keyed bronze table after its whole topic has been merged into it as one commit.
+
+    Only each id's last change in the log counts, whatever its schema version.
+    """
     return _snapshot_then_merge(spark, data_dir, store.SINGLE)
 
 
 def snapshot_then_cdc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain snapshot and merge on a composite key, where changes must find the very rows that the snapshot wrote."""
+    """Snapshot the table with the four-column key, merge its topic into it, and return the result.
+
+    The merge takes columns and key from the stored table, so a date in the key matches however it was encoded.
+    """
     return _snapshot_then_merge(spark, data_dir, store.COMPOSITE)
 
 
 def cdc_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the Avro topics of both keyed tables into their bronze tables, and return the two, told by ``target``."""
-    lake, loads = store.new_lake(spark), [store.SINGLE, store.COMPOSITE]
+    """Run the change job on the Avro topics of both keyed tables until the log is drained.
+
+    Returns both bronze tables, told apart by ``target``. Unusable messages go to the lake's reject table.
+    """
+    lake, loads = workspace.new_lake(spark), [store.SINGLE, store.COMPOSITE]
     tables = run_concurrently(spark, lambda load: store.load_bronze(lake, data_dir, load), loads)
     settings = ChangeSettings(
         [load.table for load in loads], store.AVRO_PREFIX, lake.checkpoint("changes"), source_zone=store.SOURCE_ZONE
@@ -43,8 +52,8 @@ def cdc_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_json_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a bronze table from nothing but a JSON topic that begins with snapshot reads."""
-    lake, table = store.new_lake(spark), store.UPPER.table
+    """Run the change job on the JSON topic, whose table has no snapshot and is created empty."""
+    lake, table = workspace.new_lake(spark), store.UPPER.table
     settings = ChangeSettings(
         [table],
         store.JSON_PREFIX,
@@ -57,7 +66,7 @@ def cdc_json_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot_then_merge(spark: SparkSession, data_dir: str, load: TableLoad) -> DataFrame:
-    lake = store.new_lake(spark)
+    lake = workspace.new_lake(spark)
     store.load_bronze(lake, data_dir, load)
     table = lake.table(load.table.bronze_name)
     topic = load.table.topic(store.AVRO_PREFIX)

@@ -13,7 +13,7 @@ from lakeweir.cdc import audit, history
 from lakeweir.cdc.apply import REJECT_TABLE, apply_changes, flatten_changes, quarantine
 from lakeweir.cdc.envelope import ChangeFeed, only_changes
 from lakeweir.operators.projection import union_all
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.message_log import RECORD_ID
 
@@ -24,25 +24,31 @@ VERSION_COLUMN = "update_timestamp"
 
 
 def decode_avro_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the topics that mix Avro schema versions into one flat, typed change log."""
+    """Return the Avro topics as plain rows: one per change, typed like the source's columns.
+
+    A record that was delivered twice comes once. Tombstones and unusable messages are left out.
+    """
     return flatten_changes(union_all(_changes(spark, data_dir, [store.feed(load) for load in AVRO_TABLES])))
 
 
 def decode_json_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the JSON topic, whose messages come with and without an embedded schema, into a typed change log."""
+    """Return the JSON topic as plain rows: one per change, typed like the source's columns."""
     [envelopes] = store.JSON_FORMAT.decode(_records(spark, data_dir), [store.feed(store.UPPER, store.JSON_PREFIX)])
     return flatten_changes(only_changes(envelopes)).drop("topic", "schema_id")
 
 
 def cdc_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the Avro messages that can't be applied, and return them with their reasons."""
-    rejects = store.new_lake(spark).table(REJECT_TABLE)
+    """Store the Avro messages that no merge could use, and return them with what is wrong with each."""
+    rejects = workspace.new_lake(spark).table(REJECT_TABLE)
     quarantine(store.avro_format(spark, data_dir).decode(_records(spark, data_dir), _narrow_feeds()), rejects)
     return rejects.read().select(*RECORD_ID, "reason", "schema_id", "msg_value")
 
 
 def cdc_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the keyed table as it stood at the turn of the year, from its snapshot and the commits before then."""
+    """Return the keyed table as the source had it at the turn of the year.
+
+    The source's commit times decide which changes count, not when they reached the log.
+    """
     feed = store.feed(store.SINGLE)
     [changes] = _changes(spark, data_dir, [feed])
     committed = changes.where(F.col("commit_time") < AS_OF)
@@ -50,15 +56,18 @@ def cdc_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of the keyed table's rows with the period in which it was valid."""
+    """Store every version that the keyed table's rows have had, and when each was valid.
+
+    This is a type 2 slowly changing dimension over the tracked columns.
+    """
     feed = store.feed(store.SINGLE).narrowed(*TRACKED_COLUMNS)
     [changes] = _changes(spark, data_dir, [feed])
     versions = history.row_history(store.snapshot(spark, data_dir, store.SINGLE), store.SNAPSHOT_TIME, changes, feed)
-    return store.stored(versions, f"{store.SINGLE.table.bronze_name}_history")
+    return workspace.stored(versions, f"{store.SINGLE.table.bronze_name}_history")
 
 
 def cdc_merge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile snapshots and change log: count per table what the merge inserts, updates, deletes and keeps."""
+    """Account for every change and snapshot row of each keyed table, to check a merge's row counts."""
     feeds = _narrow_feeds()
     return union_all(
         audit.merge_effects(store.snapshot(spark, data_dir, load), changes, feed)
@@ -67,13 +76,13 @@ def cdc_merge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per table and column how often updates really change it."""
+    """Show which columns updates actually touch, by comparing their before and after images."""
     feeds = [store.feed(load) for load in AVRO_TABLES]
     return union_all(map(audit.changed_columns, _changes(spark, data_dir, feeds), feeds))
 
 
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the changes that don't follow from their key's previous change, which reveals lost or resent messages."""
+    """List the changes that contradict their key's previous one, a sign that messages were lost or resent."""
     feeds = _narrow_feeds(VERSION_COLUMN)
     shown = (*RECORD_ID, "key.id", "op", "previous_offset", "reason")
     return union_all(
@@ -83,13 +92,16 @@ def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the source fields that the bronze schema silently drops, and the columns that a source stopped sending."""
+    """Show, per schema version, where the messages and the bronze columns have drifted apart.
+
+    ``values_lost`` counts the data that merges have dropped for want of a column.
+    """
     comparing = store.avro_format(spark, data_dir, compare_with=StructType.fromDDL(store.COLUMNS).names)
     return audit.schema_drift(_without_rows(comparing.decode(_records(spark, data_dir), _narrow_feeds())))
 
 
 def cdc_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per table and day how long changes take from the source's commit to the log."""
+    """Report how far each connector ran behind its source on each day: median, tail and worst case."""
     return audit.lag_quantiles(_without_rows(_changes(spark, data_dir, _narrow_feeds())))
 
 

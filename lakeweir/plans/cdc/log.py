@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.cdc import schemas, topics
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.sources.datasets import dataset_path, read_dataset, stream_dataset
 from lakeweir.sources.log_archive import DATE_PARTS, archive_logs, read_log_range
 from lakeweir.sources.message_log import FileLog
 from lakeweir.sources.scratch import new_folder
 from lakeweir.streaming import progress
 from lakeweir.streaming import topics as topic_streams
-from lakeweir.streaming.runner import run_batches, run_writer
+from lakeweir.streaming.runner import run_writer
 
 CONFIGURED_TABLES = (store.SINGLE.table, store.COMPOSITE.table)
 MIRRORED_TOPICS = "json.*"
@@ -23,23 +23,29 @@ HOT_KEY_SHARE = 0.02
 
 
 def mirror_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the JSON topics to another log with names and bytes unchanged, and return the copy."""
+    """Replicate the topics whose names begin with ``json`` to a second log, and return the replica.
+
+    Nothing is decoded or deduplicated, so the replica has exactly the source's records.
+    """
     source, copy = FileLog(dataset_path(data_dir, "change_records")), FileLog(new_folder(spark, "mirror"))
     topic_streams.mirror_topics(spark, source, copy, MIRRORED_TOPICS, new_folder(spark, "checkpoint"))
     return copy.read(spark)
 
 
 def topic_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stream per topic and five minutes, showing which of the configured tables have work."""
-    lake = store.new_lake(spark)
+    """Stream the log into traffic figures per topic and five minutes.
+
+    ``source_table`` is null for topics that no configured table follows.
+    """
+    lake = workspace.new_lake(spark)
     counter = topic_streams.TopicCounter(lake)
-    run_batches(stream_dataset(spark, data_dir, "change_records"), lake.checkpoint("counts"), counter.apply_batch)
+    workspace.drain(lake, data_dir, "change_records", counter.apply_batch)
     routed = topics.route_topics(counter.counts(), store.AVRO_PREFIX, CONFIGURED_TABLES)
     return routed.select("topic", "window_start", "source_table", "row_count", "tombstones", "value_bytes")
 
 
 def cdc_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the log while recording the stream's lifecycle, and summarize its start, progress and end."""
+    """Drain the log under a listener, and return one summary row each for start, progress and end."""
     name, events = "cdc_progress", new_folder(spark, "events")
     writer = stream_dataset(spark, data_dir, "change_records").writeStream.format("noop")
     with progress.record_events(spark, name, events):
@@ -48,12 +54,12 @@ def cdc_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the log reduced to the latest record per key, so that a table can be rebuilt without its history."""
-    return store.stored(topics.compact(_records(spark, data_dir)), "cdc.compacted_log")
+    """Store a compacted copy of the log: each key's last record, unless that is a tombstone."""
+    return workspace.stored(topics.compact(_records(spark, data_dir)), "cdc.compacted_log")
 
 
 def partitioned_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the log in folders by topic and date, and read back one topic's days around the year's end."""
+    """File the log away by topic and day, then fetch two days of one topic without opening other files."""
     records, root = _records(spark, data_dir), new_folder(spark, "archive")
     archive_logs(records, root, "topic", "produced_at")
     topic = store.SINGLE.table.topic(store.AVRO_PREFIX)
@@ -62,7 +68,7 @@ def partitioned_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the configured tables their records, each split into schema ids and Avro bodies, for other consumers."""
+    """Hand each configured table its records, split into schema ids and Avro bodies, for other consumers."""
     routed = topics.route_topics(_records(spark, data_dir), store.AVRO_PREFIX, CONFIGURED_TABLES)
     return topics.unframe(routed.where("source_table IS NOT NULL")).select(
         "source_table", "partition_no", "offset_no", "key_schema_id", "key_body", "value_schema_id", "value_body"
@@ -70,12 +76,15 @@ def route_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_versions_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which pairs of key and value schema each topic's messages use, and when."""
+    """Show when each combination of key and value schema was in use on each topic.
+
+    A null ``value_version`` marks a schema id that the registry doesn't know.
+    """
     return topics.schema_versions(_records(spark, data_dir), read_dataset(spark, data_dir, "schema_registry"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offsets missing from each partition, since the change job passes over lost data silently."""
+    """Show the holes in each partition's offsets, which the change job would pass over without a word."""
     return topics.offset_gaps(_records(spark, data_dir))
 
 
@@ -85,18 +94,17 @@ def topic_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that hold at least 2% of their topic and so skew its merges."""
-    hot = topics.hot_keys(_records(spark, data_dir), HOT_KEY_SHARE)
-    return hot.selectExpr("topic", "lower(hex(msg_key)) AS key_hex", "key_rows AS estimated_rows", "keyed_rows")
+    """Name the keys that make up 2% or more of their topic, and so overload one partition."""
+    return topics.hot_keys(_records(spark, data_dir), HOT_KEY_SHARE)
 
 
 def registry_logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the logical type of each row column in every registered message schema."""
+    """Flatten the registry into one row per schema and row field, with the field's wire encoding."""
     return schemas.logical_types(read_dataset(spark, data_dir, "schema_registry"))
 
 
 def registry_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns each new schema version adds, drops or retypes."""
+    """Write the registry's change log: the columns added, dropped or retyped by each version."""
     return schemas.schema_changes(read_dataset(spark, data_dir, "schema_registry"))
 
 

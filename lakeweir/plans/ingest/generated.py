@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeweir.operators import ranking
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.synthetic import tables
 from lakeweir.synthetic.values import ColumnSpec, column_specs
 
@@ -19,19 +19,25 @@ CHANGED_COLUMNS = (
 
 
 def generate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a stand-in for the keyed table from its column catalog, with values that fit each declared type."""
+    """Make up a table with the keyed table's columns and row count, for tests that mustn't see real data.
+
+    The column catalog decides the types, lengths and nulls, and the seed decides everything else.
+    """
     specs = column_specs(store.source(spark, data_dir).columns([store.SINGLE.table]), store.SINGLE.keys)
     rows = store.snapshot(spark, data_dir, store.SINGLE).count()
-    return store.stored(tables.generate_table(spark, specs, rows, SEED), "generated.rows")
+    return workspace.stored(tables.generate_table(spark, specs, rows, SEED), "generated.rows")
 
 
 def generate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate a valid log of inserts, updates and deletes for the keyed table, about one per row."""
+    """Make up a change log for the keyed table, about as long as the table, to put load on the change job.
+
+    Replayed by ``seq``, no insert reuses an id and no update or delete misses its row.
+    """
     table = store.snapshot(spark, data_dir, store.SINGLE)
-    return store.stored(tables.generate_changes(table, CHANGED_COLUMNS, table.count(), SEED), "generated.changes")
+    return workspace.stored(tables.generate_changes(table, CHANGED_COLUMNS, table.count(), SEED), "generated.changes")
 
 
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick composite keys uniformly and repeatably, as targets for test updates or spot checks."""
+    """Draw 50 composite keys for spot checks; every run draws the same ones."""
     table = store.snapshot(spark, data_dir, store.COMPOSITE)
     return ranking.sample_keys(table, store.COMPOSITE.keys, SAMPLE_SIZE, SEED)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.clock import utc_month
 from lakeweir.operators import merge
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.sources.catalog_table import CatalogTable
 from lakeweir.sources.scratch import new_folder
 
@@ -21,27 +21,33 @@ UPDATE_TIME = datetime(2026, 1, 3, tzinfo=UTC)
 
 
 def upsert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged rows into the keyed table, and say of each row whether it was updated, inserted or kept."""
+    """Upsert the staging table into the keyed table, and mark each row as updated, inserted or kept.
+
+    Of several staged rows for an id the newest counts. Staged rows without an id are ignored.
+    """
     target, staged = [rows.select(*STAGED_COLUMNS) for rows in _target_and_staged(spark, data_dir)]
     merged = merge.upsert(target, staged, store.SINGLE.keys, STAGED_ORDER, outcome_column="outcome")
-    return store.stored(merged, store.SINGLE.table.name)
+    return workspace.stored(merged, store.SINGLE.table.name)
 
 
 def delete_matching_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from the keyed table every row whose id is staged."""
+    """Return the keyed table without the ids that the staging table names."""
     remaining = merge.delete_matching(*_target_and_staged(spark, data_dir), store.SINGLE.keys)
-    return store.stored(remaining, store.SINGLE.table.name)
+    return workspace.stored(remaining, store.SINGLE.table.name)
 
 
 def update_matching_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add one to ``integer1`` and refresh the change time of every row whose id is staged."""
+    """Return the keyed table with ``integer1`` raised by one and a new change time wherever the id is staged.
+
+    The column widens to bigint, so that the largest int can be raised too.
+    """
     assignments = {"integer1": F.col("integer1").cast("bigint") + 1, "update_timestamp": F.lit(UPDATE_TIME)}
     updated = merge.update_matching(*_target_and_staged(spark, data_dir), store.SINGLE.keys, assignments)
-    return store.stored(updated, store.SINGLE.table.name)
+    return workspace.stored(updated, store.SINGLE.table.name)
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a catalog table by appending to it, then append rows whose int ids widen to its bigint."""
+    """Fill a new catalog table with two appends, the second of which has narrower ids, and read it by name."""
     first, second = _target_and_staged(spark, data_dir)
     table = _new_catalog_table(spark, "appended")
     table.append(first.selectExpr("id", "char36 AS data"))
@@ -50,7 +56,7 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the keyed table by month of creation, then replace only the months that the staged rows fall into."""
+    """Store the keyed table by month of creation, then let the staging table replace the months it has."""
     month = F.coalesce(utc_month("create_datetime"), F.lit("none"))
     initial, incoming = [rows.withColumn("created_month", month) for rows in _target_and_staged(spark, data_dir)]
     table = _new_catalog_table(spark, "by_month")

@@ -12,7 +12,7 @@ from lakeweir.ingest.column_lineage import ColumnLineage
 from lakeweir.ingest.snapshot import discover_loads, load_tables
 from lakeweir.ingest.source_table import parse_table_list
 from lakeweir.operators.projection import union_all
-from lakeweir.plans import store
+from lakeweir.plans import store, workspace
 from lakeweir.sources.datasets import read_dataset
 
 # As an operator typed it: padded, with a blank, and naming a table that has been dropped.
@@ -30,25 +30,38 @@ SPLIT_CANDIDATES = (
 
 
 def snapshot_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy every listed table into the bronze layer, carry on past failures, and report on each."""
+    """Run the snapshot job on the store's table list, and return its report.
+
+    One row per listed table, with its discovered key and split column. The dropped table shows as failed, and the
+    others are loaded all the same.
+    """
     source = store.source(spark, data_dir)
     loads = discover_loads(source, parse_table_list(TABLE_LIST))
-    return load_tables(source, store.new_lake(spark), loads, store.SNAPSHOT_TIME).to_frame(spark)
+    return load_tables(source, workspace.new_lake(spark), loads, store.SNAPSHOT_TIME).to_frame(spark)
 
 
 def snapshot_load_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the table with a composite key, and return its bronze table with load time and row key."""
-    return store.load_bronze(store.new_lake(spark), data_dir, store.COMPOSITE).read()
+    """Return the bronze copy of the table with a four-column key.
+
+    Its rows gain the load time and a hash of their key, which gives readers one column to join on.
+    """
+    return store.load_bronze(workspace.new_lake(spark), data_dir, store.COMPOSITE).read()
 
 
 def snapshot_load_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the table without a key, repeated rows included, and return its bronze table."""
-    return store.load_bronze(store.new_lake(spark), data_dir, store.KEYLESS).read()
+    """Return the bronze copy of the table without a key.
+
+    Nothing identifies its rows, so repeats all stay and there is no row key.
+    """
+    return store.load_bronze(workspace.new_lake(spark), data_dir, store.KEYLESS).read()
 
 
 def snapshot_load_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the keyed tables, and return the recorded source of every bronze column."""
-    lake = store.new_lake(spark)
+    """Load both keyed tables, and return the column lineage that the load recorded.
+
+    Every source column is ``copied`` to its namesake, and key columns are also ``hashed`` into the row key.
+    """
+    lake = workspace.new_lake(spark)
     lineage = ColumnLineage(lake, "snapshot_with_lineage")
     loads = [store.SINGLE, store.COMPOSITE]
     load_tables(store.source(spark, data_dir), lake, loads, store.SNAPSHOT_TIME, lineage.record).raise_for_failures()
@@ -56,12 +69,15 @@ def snapshot_load_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bounds of every column that could split a source table for parallel reading."""
+    """Show how each candidate column would serve for cutting a table into parallel reads.
+
+    One row per export and column, with its extremes as integers and the null rows that the first range would get.
+    """
     return _for_each_export(spark, data_dir, lambda rows: splits.column_bounds(rows, SPLIT_CANDIDATES))
 
 
 def split_ranges_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the ids that cut each source table into 20 ranges of about equal rows."""
+    """Suggest 19 cut points per export, so that 20 readers get similar shares even where ids cluster."""
     cuts = _for_each_export(spark, data_dir, lambda rows: splits.balanced_cuts(rows, "id"))
     return cuts.withColumnsRenamed({"cut_value": "cut_id", "value_count": "id_rows"})
 

@@ -10,7 +10,10 @@ from lakeweir.sources.datasets import read_dataset
 
 
 def primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ordered primary key of every source table that has one."""
+    """List each keyed source table with its key columns in key order.
+
+    A declared constraint is trusted over the columns' own flags, and ``found_in`` says which was used.
+    """
     keys = metadata.primary_keys(_columns(spark, data_dir), read_dataset(spark, data_dir, "key_usage"))
     return keys.selectExpr(
         *TABLE_ID, "array_join(key_columns, ',') AS key_columns", "size(key_columns) AS key_size", "found_in"
@@ -18,7 +21,7 @@ def primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every source table's columns and declared types in order."""
+    """Write out each source table's definition on one line, for comparing tables across servers."""
     return metadata.table_schemas(_columns(spark, data_dir)).selectExpr(
         *TABLE_ID,
         "size(columns) AS column_count",
@@ -27,23 +30,26 @@ def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose for every source table the column that splits it for parallel reading."""
+    """Show the column by which the snapshot job would cut each source table, and why.
+
+    Tables that are absent have no suitable column and are read over a single connection.
+    """
     return metadata.split_columns(_columns(spark, data_dir))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every source column: type, length, nullability, default, identity and key membership."""
+    """Document the columns of MySQL and SQL Server sources in one common form, a row per column."""
     return metadata.data_dictionary(_columns(spark, data_dir), read_dataset(spark, data_dir, "key_usage"))
 
 
 def map_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every MySQL and SQL Server column its type in the lake."""
+    """Show the Spark type that each source column gets; what Spark can't hold exactly is kept as text."""
     typed = metadata.with_lake_types(_columns(spark, data_dir))
     return typed.select(*TABLE_ID, "ordinal_position", "column_name", "spark_type")
 
 
 def bronze_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the source tables that would overwrite each other because bronze names are lower-cased."""
+    """Warn of tables on one server whose names differ only in case, as they would share a bronze table."""
     return metadata.bronze_name_clashes(_columns(spark, data_dir))
 
 

@@ -43,6 +43,11 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def summary(plan: Plan) -> str:
+    """Return the first line of a plan's description."""
+    return plan.__doc__.partition("\n")[0]
+
+
 def equivalent_sql(plan: Plan) -> str | None:
     """Return the DuckDB query that states a plan's result over views named like the datasets, if there is one."""
     statement = resources.files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"

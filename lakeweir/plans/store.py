@@ -1,4 +1,4 @@
-"""The ``store`` database that the plans copy into the lake, and the lake that they write to."""
+"""The ``store`` database that the plans copy into the lake: its tables, keys and message formats."""
 
 from __future__ import annotations
 
@@ -18,13 +18,11 @@ from lakeweir.ingest.snapshot import TableLoad
 from lakeweir.ingest.source_table import SourceTable
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.lake import Lake
-from lakeweir.sources.scratch import new_folder
 from lakeweir.sources.table import Table
 
 SERVER = "db-main"
 SOURCE_ZONE = "Asia/Seoul"
 SNAPSHOT_TIME = datetime(2025, 12, 29, tzinfo=UTC)
-CATALOG = "lake"
 AVRO_PREFIX = "local"
 JSON_PREFIX = "json"
 
@@ -71,20 +69,8 @@ def avro_format(spark: SparkSession, data_dir: str, compare_with: Sequence[str]
     return AvroFormat(lambda: read_dataset(spark, data_dir, "schema_registry"), compare_with)
 
 
-def new_lake(spark: SparkSession) -> Lake:
-    """Return an empty lake of folder tables, so that a plan never touches a table of a real catalog."""
-    return Lake(spark, CATALOG, new_folder(spark, "lake"), use_catalog=False)
-
-
 def load_bronze(lake: Lake, data_dir: str, load: TableLoad) -> Table:
     """Load one table's snapshot into the lake, and return its bronze table."""
     table = lake.table(load.table.bronze_name)
     write_snapshot(table, snapshot(lake.spark, data_dir, load), load.keys, SNAPSHOT_TIME)
     return table
-
-
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as the table ``name`` of a new lake, in one commit, and return the stored table."""
-    table = new_lake(rows.sparkSession).table(name)
-    table.replace(rows)
-    return table.read()

@@ -6,9 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.plans import store
-from lakeweir.sources.datasets import read_dataset, stream_dataset
-from lakeweir.streaming.runner import run_batches
+from lakeweir.plans import workspace
+from lakeweir.sources.datasets import read_dataset
 from lakeweir.streaming.yarn import AppTracker, YarnExporter
 from lakeweir.telemetry import runs, yarn
 
@@ -17,63 +16,69 @@ LEARN_DURATIONS_UNTIL = datetime(2026, 1, 2, tzinfo=UTC)
 
 
 def yarn_cluster_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each cluster info response into one gauge labelled with the cluster's state and versions."""
+    """Return a constant gauge per poll whose labels carry the cluster's state and software versions."""
     return yarn.info_samples(_responses(spark, data_dir))
 
 
 def yarn_cluster_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each cluster metrics response into 23 named gauges and counters."""
+    """Return each poll's application, memory, core, container and node figures as named samples."""
     return yarn.metric_samples(_responses(spark, data_dir))
 
 
 def yarn_running_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each application list into one labelled gauge per running application."""
+    """Return a constant gauge for every application that was running at a poll, labelled with its details."""
     return yarn.running_app_samples(_responses(spark, data_dir))
 
 
 def yarn_running_apps_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the running applications of each watched name at every scrape."""
+    """Show how many copies of each watched application were running at every poll that saw one."""
     return yarn.running_apps_by_name(_responses(spark, data_dir), WATCHED_APPS)
 
 
 def yarn_apps_by_start_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the applications started on each reporting day, which begins five minutes before midnight UTC."""
+    """File every started application under its reporting day, with the last state that a poll showed.
+
+    Reporting days begin at 23:55 UTC.
+    """
     return yarn.apps_by_start_day(_responses(spark, data_dir))
 
 
 def yarn_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize per cluster and day how much memory was in use and how often containers had to wait."""
+    """Report each cluster's days for capacity planning: memory in use, queueing and sick nodes."""
     return yarn.daily_utilization(_responses(spark, data_dir))
 
 
 def yarn_export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the polls into a table of labelled samples, and account for what each scrape stored."""
-    lake = store.new_lake(spark)
+    """Run the YARN exporter over all polls, and return how many samples and bad responses each scrape gave."""
+    lake = workspace.new_lake(spark)
     exporter = YarnExporter(lake)
-    run_batches(stream_dataset(spark, data_dir, "yarn_responses"), lake.checkpoint("export"), exporter.apply_batch)
+    workspace.drain(lake, data_dir, "yarn_responses", exporter.apply_batch)
     return exporter.scrape_report()
 
 
 def yarn_app_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the polls into a table of every application's latest state."""
-    lake = store.new_lake(spark)
+    """Run the application tracker over all polls, and return its table of one row per application."""
+    lake = workspace.new_lake(spark)
     tracker = AppTracker(lake)
-    run_batches(stream_dataset(spark, data_dir, "yarn_responses"), lake.checkpoint("apps"), tracker.apply_batch)
+    workspace.drain(lake, data_dir, "yarn_responses", tracker.apply_batch)
     return tracker.applications()
 
 
 def failed_run_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every failed run the log link of its cluster application, for the failure notice."""
+    """Look up where the logs of each failed run are, so that its failure notice can link to them."""
     return runs.failed_run_links(read_dataset(spark, data_dir, "job_runs"), _responses(spark, data_dir))
 
 
 def failed_run_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the cluster's last known load before each failed run, to tell resource trouble from job faults."""
+    """Put each failed run next to the last load reading of its cluster, to show if resources were short."""
     return runs.failed_run_cluster_load(read_dataset(spark, data_dir, "job_runs"), _responses(spark, data_dir))
 
 
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from past runs how long the recent ones take, to plan schedules and notice overdue runs."""
+    """Predict the duration of the runs since 2 January from the runs before, next to what they really took.
+
+    A run that takes far longer than predicted deserves a look.
+    """
     return runs.predict_durations(read_dataset(spark, data_dir, "job_runs"), LEARN_DURATIONS_UNTIL)
 
 

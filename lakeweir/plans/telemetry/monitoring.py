@@ -6,10 +6,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.plans import store
-from lakeweir.sources.datasets import read_dataset, stream_dataset
+from lakeweir.plans import workspace
+from lakeweir.sources.datasets import read_dataset
 from lakeweir.streaming.alerts import AlertWatcher
-from lakeweir.streaming.runner import run_batches
 from lakeweir.telemetry import alerts, forecasts, health, series
 
 RATE_WINDOW_SECONDS = 300
@@ -17,63 +16,72 @@ LEARN_CONNECTIONS_UNTIL = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def gc_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each process's garbage collection milliseconds per second over a sliding five minutes."""
+    """Give every garbage collection reading its rate over the last five minutes, in milliseconds per second.
+
+    A counter that falls is taken to have restarted.
+    """
     counter = series.points(_readings(spark, data_dir), "GcTimeMillis")
     return series.sliding_rate(counter, series.TARGET, "scraped_at", RATE_WINDOW_SECONDS)
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum the brokers' message counters into messages per topic and five minutes."""
+    """Report the messages that each Kafka topic received per five minutes, over all brokers of its cluster."""
     return health.topic_throughput(_readings(spark, data_dir), RATE_WINDOW_SECONDS)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade RPC queue time, failed volumes and missing blocks against the operating thresholds."""
+    """List the points at which RPC queueing, failed volumes or missing blocks crossed a limit, and how badly."""
     return alerts.threshold_alerts(_readings(spark, data_dir), alerts.THRESHOLDS)
 
 
 def capacity_ratio_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert whenever a file system is over 85% used or has under 10% remaining."""
+    """List the scrapes at which a file system was more than 85% full, or had less than 10% left."""
     firing = alerts.condition_alerts(_readings(spark, data_dir), [alerts.CAPACITY_USED, alerts.CAPACITY_REMAINING])
     return firing.withColumnRenamed("level", "percentage")
 
 
 def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which heap use stays at 90% or more, or blocks stay under-replicated."""
+    """List the stretches of two minutes or more with a nearly full heap or under-replicated blocks.
+
+    Either is harmless for a moment, so single readings don't count.
+    """
     return alerts.sustained_alerts(_readings(spark, data_dir), [alerts.HEAP_HIGH, alerts.UNDER_REPLICATED])
 
 
 def alert_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch RPC queue time as a stream, and keep one notice per change of severity, recoveries included."""
-    lake = store.new_lake(spark)
+    """Run the alert watcher on RPC queue time, and return the points where its severity changed."""
+    lake = workspace.new_lake(spark)
     watcher = AlertWatcher(lake, alerts.RPC_QUEUE_THRESHOLDS)
-    run_batches(stream_dataset(spark, data_dir, "bean_readings"), lake.checkpoint("alerts"), watcher.apply_batch)
+    workspace.drain(lake, data_dir, "bean_readings", watcher.apply_batch)
     return watcher.transitions.read().drop("attribute_name")
 
 
 def active_controller_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the moments at which a Kafka cluster has no active controller, or more than one."""
+    """List the 15-second steps in which a Kafka cluster didn't have exactly one active controller."""
     return alerts.active_controller_alerts(_readings(spark, data_dir))
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the outages in which a monitored process missed its 15-second scrapes."""
+    """List the silences of each monitored process, with the number of scrapes that they cost."""
     return health.scrape_gaps(_readings(spark, data_dir))
 
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many series each scrape job and bean domain produces, to find what overloads the metric store."""
+    """Show which scrape jobs and bean domains create the most series, counted with sketches."""
     return health.series_cardinality(_readings(spark, data_dir))
 
 
 def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each file system's growth, and forecast when it crosses the 85% capacity alert."""
+    """Extend each file system's usage along a straight line, and say in how many hours it will be 85% full."""
     trends = forecasts.trend_to_limit(_readings(spark, data_dir), alerts.CAPACITY_USED)
     return trends.withColumnRenamed("fitted_level", "fitted_percentage")
 
 
 def connection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag surges in an RPC port's open connections, which suggest a leak or too many executors."""
+    """List the moments in the new year when an RPC port had far more connections than it used to.
+
+    Such surges point to a connection leak or to a job with too many executors.
+    """
     return forecasts.spikes(_readings(spark, data_dir), "NumOpenConnections", LEARN_CONNECTIONS_UNTIL)
 
 

@@ -6,7 +6,6 @@ transactional format such as Iceberg.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -133,8 +132,9 @@ class CatalogTable:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {'.'.join(map(quoted, self.name_parts[:-1]))}"
         if self.location and self.table_format in _FILE_FORMATS:
             # Without a location, the session catalog would make a folder on the submitting machine.
-            statement += f" LOCATION {json.dumps(self.location.rpartition('/')[0])}"
-        self.spark.sql(statement)
+            self.spark.sql(f"{statement} LOCATION :folder", {"folder": self.location.rpartition("/")[0]})
+        else:
+            self.spark.sql(statement)
 
     def _definition(self, rows: DataFrame, properties: Mapping[str, str] | None) -> DataFrameWriterV2:
         self._create_namespace()

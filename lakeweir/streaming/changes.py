@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -65,7 +66,8 @@ class ChangeSettings:
         if self.batch_limit < 1:
             raise ValueError(f"The batch limit must be positive, not {self.batch_limit}")
         # An unknown zone would otherwise surface only at the first message with a timestamp.
-        ZoneInfo(self.source_zone)
+        if not re.fullmatch(r"[-+]\d\d:\d\d", self.source_zone):
+            ZoneInfo(self.source_zone)
 
 
 class ChangeJob:

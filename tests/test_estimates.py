@@ -3,11 +3,13 @@
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from lakeweir.cdc.topics import hot_keys
 from lakeweir.ingest.splits import balanced_cuts
+from lakeweir.plans.cdc.log import topic_hot_keys
 from lakeweir.plans.ingest.snapshots import split_ranges_balanced
 from lakeweir.plans.telemetry.clusters import LEARN_DURATIONS_UNTIL, run_duration_model
 from lakeweir.plans.telemetry.monitoring import series_cardinality
@@ -42,6 +44,29 @@ def test_a_column_without_values_has_no_cuts(spark):
     assert balanced_cuts(spark.range(3).selectExpr("bigint(NULL) AS id"), "id").isEmpty()
 
 
+def assert_hot_keys(report, counts):
+    totals = Counter()
+    for (topic, _), count in counts.items():
+        totals[topic] += count
+    found = {(row["topic"], bytes.fromhex(row["key_hex"])): row for row in dicts(report)}
+    assert found and found.keys() >= {key for key, count in counts.items() if count * 50 >= totals[key[0]]}
+    for (topic, key), row in found.items():
+        assert (row["key_hex"], row["keyed_rows"]) == (key.hex(), totals[topic])
+        assert row["estimated_rows"] * 50 >= totals[topic]
+        assert 0 <= row["estimated_rows"] - counts[topic, key] <= totals[topic] * 0.02 / 50
+
+
+def test_hot_keys_of_the_sample_log(spark, data_dir):
+    keyed = [(row["topic"], row["msg_key"]) for row in load(data_dir, "change_records") if row["msg_key"] is not None]
+    assert_hot_keys(topic_hot_keys(spark, data_dir), Counter(keyed))
+
+
+def test_a_key_of_exactly_the_share_is_found_among_more_keys_than_the_sketch_holds(spark):
+    key = "CASE WHEN id % 50 = 0 THEN '' WHEN id % 100 = 1 THEN 'warm' WHEN id % 5 = 2 THEN 'hot' ELSE string(id) END"
+    records = spark.range(200_000, numPartitions=5).selectExpr("'orders' AS topic", f"binary({key}) AS msg_key")
+    assert_hot_keys(hot_keys(records, 0.02), Counter(tuple(row.values()) for row in dicts(records)))
+
+
 def test_series_estimates_are_close(spark, data_dir):
     groups = defaultdict(list)
     for row in load(data_dir, "bean_readings"):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeweir.catalog.assets import AssetCatalog
+from lakeweir.plans import workspace
 from lakeweir.plans.catalog import inventory, search
 from lakeweir.plans.cdc import log
 from lakeweir.plans.listing import equivalent_sql
@@ -66,7 +67,7 @@ def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path,
     for rows in shuffled_thirds(data_dir, name):
         add_file(tmp_path, name, rows)
     monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
-    monkeypatch.setattr(f"{plan.__module__}.run_batches", run_with_replays)
+    monkeypatch.setattr(workspace, "run_batches", run_with_replays)
     assert_matches_sql(plan(spark, str(tmp_path)), equivalent_sql(plan), str(tmp_path))
     assert len(set(batches)) == 3
 
