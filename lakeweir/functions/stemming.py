@@ -44,9 +44,9 @@ _IRREGULAR = _EXCEPTIONS | {word + plural: word for word in _WHOLE_WORDS for plu
 # Plurals, -ed and -ing. A "#" stands where an ending was cut, until the stem has been repaired.
 _INFLECTIONS = (
     (f"(^|{_V})y", "$1Y"),
-    (f"(?<=ss)es$|(?<=..i)e[ds]$|(?<=^.?ie)[ds]$|({_V}.*[^us])(?<!ie|sse)s$", "$1"),
+    (f"(?<=ss)es$|(?<=..i)e[ds]$|(?<=^.?ie)[ds]$|^({_C}*+{_V}.*[^us])(?<!ie|sse)s$", "$1"),
     (f"^({_BEFORE_R1}.*ee)d(?:ly)?$", "$1"),
-    (f"^(?!.*eed(?:ly)?$)(.*{_V}.*)(?:ed|ing)(?:ly)?$", "$1#"),
+    (f"^(?!.*eed(?:ly)?$)({_C}*+{_V}.*)(?:ed|ing)(?:ly)?$", "$1#"),
     (f"(at|bl|iz|^{_BEFORE_R1}(?<={_SHORT_SYLLABLE}))#$", "$1e"),
     (r"(?:([bdfgmnprt])\1)?#$", "$1"),
     (f"(?<=.{_C})[yY]$", "i"),

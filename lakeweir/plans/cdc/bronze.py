@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeweir.cdc.apply import merge_changes
 from lakeweir.cdc.envelope import ChangeFeed, only_changes
@@ -15,7 +14,7 @@ from lakeweir.plans import store, workspace
 from lakeweir.session import run_concurrently
 from lakeweir.sources.datasets import dataset_path, read_dataset
 from lakeweir.sources.message_log import FileLog
-from lakeweir.streaming.changes import ChangeJob, ChangeSettings, TableLayout
+from lakeweir.streaming.changes import ChangeJob
 
 
 def cdc_apply_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,7 @@ def cdc_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, loads = workspace.new_lake(spark), [store.SINGLE, store.COMPOSITE]
     tables = run_concurrently(spark, lambda load: store.load_bronze(lake, data_dir, load), loads)
-    settings = ChangeSettings(
-        [load.table for load in loads], store.AVRO_PREFIX, lake.checkpoint("changes"), source_zone=store.SOURCE_ZONE
-    )
+    settings = store.catch_up_settings(lake, store.AVRO_PREFIX, loads)
     ChangeJob(lake, store.avro_format(spark, data_dir), settings).run(_change_log(data_dir))
     return union_all(
         table.read().select(F.lit(load.table.table.lower()).alias("target"), "*")
@@ -53,16 +50,10 @@ def cdc_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_json_stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change job on the JSON topic, whose table has no snapshot and is created empty."""
-    lake, table = workspace.new_lake(spark), store.UPPER.table
-    settings = ChangeSettings(
-        [table],
-        store.JSON_PREFIX,
-        lake.checkpoint("changes"),
-        source_zone=store.SOURCE_ZONE,
-        layouts={table.name: TableLayout(StructType.fromDDL(store.COLUMNS), store.UPPER.keys)},
-    )
+    lake = workspace.new_lake(spark)
+    settings = store.catch_up_settings(lake, store.JSON_PREFIX, [store.UPPER])
     ChangeJob(lake, store.JSON_FORMAT, settings).run(_change_log(data_dir))
-    return lake.table(table.bronze_name).read()
+    return lake.table(store.UPPER.table.bronze_name).read()
 
 
 def _snapshot_then_merge(spark: SparkSession, data_dir: str, load: TableLoad) -> DataFrame:

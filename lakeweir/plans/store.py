@@ -19,6 +19,7 @@ from lakeweir.ingest.source_table import SourceTable
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.table import Table
+from lakeweir.streaming.changes import DEFAULT_BATCH_LIMIT, ChangeSettings, TableLayout
 
 SERVER = "db-main"
 SOURCE_ZONE = "Asia/Seoul"
@@ -69,6 +70,18 @@ def avro_format(spark: SparkSession, data_dir: str, compare_with: Sequence[str]
     return AvroFormat(lambda: read_dataset(spark, data_dir, "schema_registry"), compare_with)
 
 
+def catch_up_settings(lake: Lake, prefix: str, loads: Sequence[TableLoad]) -> ChangeSettings:
+    """Return the change job's settings for working through a whole log, with one default batch per core."""
+    return ChangeSettings(
+        tables=[load.table for load in loads],
+        topic_prefix=prefix,
+        checkpoint=lake.checkpoint("changes"),
+        batch_limit=DEFAULT_BATCH_LIMIT * lake.spark.sparkContext.defaultParallelism,
+        source_zone=SOURCE_ZONE,
+        layouts={UPPER.table.name: TableLayout(StructType.fromDDL(COLUMNS), UPPER.keys)},
+    )
+
+
 def load_bronze(lake: Lake, data_dir: str, load: TableLoad) -> Table:
     """Load one table's snapshot into the lake, and return its bronze table."""
     table = lake.table(load.table.bronze_name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
@@ -21,7 +22,7 @@ from lakeweir.ingest.source_table import SourceTable
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
 from lakeweir.sources.lake import Lake
-from lakeweir.sources.message_log import MessageLog
+from lakeweir.sources.message_log import RECORD_ID, MessageLog
 from lakeweir.sources.scratch import literal_rows
 from lakeweir.sources.table import Table
 from lakeweir.streaming.runner import cached, run_batches
@@ -93,18 +94,22 @@ class ChangeJob:
         run_batches(stream, settings.checkpoint, self.apply_batch, settings.interval, settings.stream_name)
 
     def apply_batch(self, records: DataFrame, batch_name: str) -> None:
-        """Set a batch's unusable records aside, and make one commit in each table that it has changes for."""
-        with ExitStack() as caches:
-            records = caches.enter_context(cached(records))
-            topics = {row.topic for row in records.select("topic").distinct().collect()}
-            feeds = [feed for topic, feed in self._feeds.items() if topic in topics]
-            if not feeds:
-                return
-            envelopes = {
-                feed.topic: caches.enter_context(cached(_for_merging(decoded)))
-                for feed, decoded in zip(feeds, self.message_format.decode(records, feeds), strict=True)
-            }
-            self._store(envelopes, batch_name)
+        """Set a batch's unusable records aside, and make one commit in each table that it has changes for.
+
+        A log in files can't cut a file. If it delivers more than the limit, that is dealt into several batches here.
+        """
+        with cached(records):
+            topic_sizes = dict(records.groupBy("topic").count().collect())
+            feeds = [feed for topic, feed in self._feeds.items() if topic in topic_sizes]
+            parts = math.ceil(sum(topic_sizes[feed.topic] for feed in feeds) / self.settings.batch_limit)
+            for part in range(parts):
+                share = records.where(F.pmod(F.xxhash64(*RECORD_ID), F.lit(parts)) == part)
+                with ExitStack() as caches:
+                    envelopes = {
+                        feed.topic: caches.enter_context(cached(_for_merging(decoded)))
+                        for feed, decoded in zip(feeds, self.message_format.decode(share, feeds), strict=True)
+                    }
+                    self._store(envelopes, batch_name)
 
     def _store(self, envelopes: Mapping[str, DataFrame], batch_name: str) -> None:
         outcomes = union_all(rows.select("topic", "reject_reason") for rows in envelopes.values()).groupBy("topic")

@@ -29,7 +29,7 @@ INTEGER_BITS = {"tinyint": 7, "smallint": 15, "int": 31, "bigint": 63}
 FLOAT_DIGITS = {"float": (4, 2), "real": (4, 2), "double": (6, 3)}
 
 _UUID_LENGTH = 36
-_AES_BLOCK_BYTES = 16
+_DIGEST_BYTES = 64
 _EPOCH = date(1970, 1, 1)
 
 
@@ -111,7 +111,7 @@ class Draws:
             return self._decimal(name, *map(int, re.findall(r"\d+", spark_type)))
         if spark_type == "binary":
             longest = min(spec.length or MAX_BINARY_BYTES, MAX_BINARY_BYTES)
-            return self._bytes(name, f"1 + int({self.below(name, longest)})")
+            return self._bytes(name, self._length(name, longest))
         if spark_type in ("date", "timestamp"):
             return self._moment(spec)
         return self._text(spec)
@@ -139,13 +139,16 @@ class Draws:
         if spec.source_type == "uniqueidentifier" or (spec.is_key and longest >= _UUID_LENGTH):
             digits = f"md5(concat({self.bits(spec.name)}, '/', {self.row_number}))"
             return f"regexp_replace({digits}, '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})', '$1-$2-4$3-a$4-')"
-        encoded = f"base64({self._bytes(spec.name, math.ceil(longest * 3 / 4) + 2)})"
+        length = self._length(spec.name, longest)
+        encoded = f"base64({self._bytes(spec.name, length)})"
         letters = f"replace(replace(replace({encoded}, '\\r\\n'), '+', 'e'), '/', 't')"
-        return f"left({letters}, 1 + int({self.below(spec.name, longest)}))"
-
-    def _bytes(self, name: str, count: int | str) -> str:
-        """Stretch one draw to any length. Chained AES blocks serve as a fast mixer here, not for secrecy."""
-        zeros = f"X'{'00' * _AES_BLOCK_BYTES}'"
-        padded = f"rpad(hex({self.bits(name)}), {_AES_BLOCK_BYTES} + {count})"
-        mixed = f"aes_encrypt({padded}, {zeros}, 'CBC', 'PKCS', {zeros})"
-        return f"substring({mixed}, {_AES_BLOCK_BYTES + 1}, {count})"
+        return f"left({letters}, {length})"
+
+    def _length(self, name: str, longest: int) -> str:
+        return f"(1 + int({self.below(name, longest)}))"
+
+    def _bytes(self, name: str, count: str) -> str:
+        """Stretch one draw to ``count`` bytes, hashing only as many blocks as the row needs."""
+        digest = f"sha2(concat({self.bits(name)}, '/', _n), {8 * _DIGEST_BYTES})"
+        blocks = f"transform(sequence(0, {count} div {_DIGEST_BYTES}), _n -> {digest})"
+        return f"substring(unhex(array_join({blocks}, '')), 1, {count})"

@@ -158,7 +158,7 @@ def test_stemmer_gives_the_published_sample_stems(spark):
 def test_stemmer_agrees_with_the_stepwise_algorithm(spark):
     chance = random.Random(7)
     starts = ["".join(chance.choices("aeiouyybcdlnrstwx", k=chance.randrange(7))) for _ in range(30_000)]
-    starts += ["gener", "commun", "arsen", "inn", "proc", "succ"] * 200
+    starts += ["gener", "commun", "arsen", "inn", "proc", "succ"] * 200 + ["ab" * 100_000] * 3
     words = {start + "".join(chance.choices(snowball.SUFFIXES, k=chance.randrange(3))) for start in starts}
     stemmed = literal_rows(spark, [[word] for word in words], "word string").withColumn("stem", stem("word"))
     assert_rows(stemmed, [(word, snowball.stem(word)) for word in words])

@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -15,7 +16,7 @@ from lakeweir.sources.files import SharedPath
 from lakeweir.sources.folder_table import FolderTable
 from lakeweir.sources.lake import Lake, iceberg_catalog_config
 from lakeweir.sources.log_archive import archive_logs, read_log_range
-from lakeweir.sources.scratch import literal_rows, save
+from lakeweir.sources.scratch import literal_rows, save, shared_folder
 from tests.support.frames import assert_rows, at, physical_plan, session_settings
 
 ROWS = "id int, value string"
@@ -153,6 +154,12 @@ def test_saved_rows_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.rows.inputFiles())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_the_archive_grows_and_opens_only_the_asked_files(spark, tmp_path):
     days = [at(-86_401), at(-1), at(0), at(86_400)]
     logs = literal_rows(
