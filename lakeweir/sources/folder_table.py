@@ -118,17 +118,21 @@ class FolderTable:
         return replace(commit, base=base, base_has_positions=True, changes=[])
 
     def _with_changes(self, commit: _Commit, pending: DataFrame | None) -> DataFrame:
-        """Return each key's row with the highest position, marker rows included."""
-        base = self._scan(commit, [commit.base])
+        """Return each key's row with the highest position, marker rows included.
+
+        The base is only ever filtered by the pending keys, so it isn't shuffled while those can be broadcast.
+        """
+        base = self._scan(commit, [commit.base]).alias("old")
         if pending is None:
             return base
-        old, new = base.alias("old"), latest_per_key(pending, commit.keys, [POSITION]).alias("new")
-        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, commit.keys))
+        pending, latest = pending.alias("new"), latest_per_key(pending, commit.keys, [POSITION]).alias("new")
+        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, commit.keys)))
         if not commit.base_has_positions:
-            return old.join(pending.alias("new"), F.expr(same_key), "left_anti").unionByName(new)
-        late = f"(old.{POSITION} > new.{POSITION})"
-        kept = old.join(pending.alias("new"), F.expr(f"{same_key} AND {late} IS NOT TRUE"), "left_anti")
-        return kept.unionByName(new.join(old, F.expr(f"{same_key} AND {late}"), "left_anti"))
+            return base.join(pending, same_key, "left_anti").unionByName(latest)
+        late = F.expr(f"(old.{POSITION} > new.{POSITION}) IS TRUE")
+        kept = base.join(pending, same_key & ~late, "left_anti")
+        newer_in_base = base.join(pending, same_key & late, "left_semi")
+        return kept.unionByName(latest.join(newer_in_base, same_key & late, "left_anti"))
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         paths = [escape_glob(str(self.location / folder)) for folder in folders]

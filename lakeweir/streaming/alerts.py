@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lakeweir.functions.clock import epoch_hour
 from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.ordered import with_previous
+from lakeweir.operators.projection import union_all
 from lakeweir.sources.lake import Lake
+from lakeweir.sources.scratch import save
 from lakeweir.sources.table import DELETED, POSITION
 from lakeweir.streaming.runner import cached
 from lakeweir.telemetry.alerts import NORMAL, RPC_QUEUE_THRESHOLDS, Condition, severity
@@ -41,12 +43,16 @@ class AlertWatcher:
     def _with_surroundings(self, arrived: DataFrame) -> DataFrame:
         """Add the stored points amid the arrived ones, and the nearest on each side.
 
-        All are ``open`` to revision except the one before, which only supplies the previous severity.
+        All are ``open`` to revision except the one before, which only supplies the previous severity. The
+        series' last notice has that same severity, so points older than the batch needn't be read.
         """
         if not self._points.exists():
             return arrived.withColumn("open", F.lit(True))
-        spans = arrived.groupBy(*_SERIES).agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
-        placed = lookup_join(self._points.read().unionByName(arrived), spans, _SERIES).selectExpr(
+        ends = arrived.groupBy(*_SERIES).agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
+        spans = save(ends, earliest=F.min(F.unix_micros("first")))
+        recent = self._points.read().where(F.col("scraped_at") >= F.timestamp_micros(F.lit(spans.totals["earliest"])))
+        known = union_all([arrived, recent, self.transitions.read().select(*_POINT, "value")])
+        placed = lookup_join(known, spans, _SERIES).selectExpr(
             *_POINT,
             "value",
             "scraped_at >= first AS open",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.catalog.assets import CRAWL_ORDER, newest_rows
 from lakeweir.catalog.grams import gram_occurrences
+from lakeweir.operators.joins import measured_side
 from lakeweir.operators.projection import spread
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.table import DELETED
@@ -41,7 +42,8 @@ class GramIndexer:
         if not self._texts.exists():
             return arrived.selectExpr("*", "string(NULL) AS indexed")
         crawl = F.struct(*CRAWL_ORDER)
-        stored = self._texts.read().select("urn", crawl.alias("indexed_crawl"), F.col("description").alias("indexed"))
+        touched = self._texts.read().join(measured_side(crawls.select("urn").distinct()), "urn", "left_semi")
+        stored = touched.select("urn", crawl.alias("indexed_crawl"), F.col("description").alias("indexed"))
         newer = F.isnull("indexed_crawl") | (crawl > F.col("indexed_crawl"))
         return arrived.join(stored, "urn", "left").where(newer).drop("indexed_crawl")
 

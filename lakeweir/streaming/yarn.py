@@ -15,6 +15,7 @@ from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
 from lakeweir.sources.lake import Lake
+from lakeweir.sources.scratch import save
 from lakeweir.streaming.runner import cached
 from lakeweir.telemetry import yarn
 from lakeweir.telemetry.yarn import SCRAPE
@@ -94,14 +95,15 @@ class AppTracker:
         Both tables note the batch that wrote each row. A replay therefore still takes its own polls for
         new, and skips the applications that already include them.
         """
-        sightings = _sightings(responses)
+        arrived = save(_sightings(responses), earliest=F.min(F.unix_micros("scraped_at")))
+        sightings = arrived.rows
         if self._counted.exists():
-            counted = self._counted.read().where(F.col("batch_name") != batch_name)
+            recent = F.col("scraped_at") >= F.timestamp_micros(F.lit(arrived.totals["earliest"]))
+            counted = self._counted.read().where(recent & (F.col("batch_name") != batch_name))
             sightings = sightings.join(counted, list(SCRAPE), "left_anti")
-        with cached(sightings):
-            stamp = F.lit(batch_name).alias("batch_name")
-            self._apps.merge(self._updated_states(sightings, batch_name).select("*", stamp), _APP)
-            self._counted.merge(sightings.select(*SCRAPE, stamp).distinct(), SCRAPE)
+        stamp = F.lit(batch_name).alias("batch_name")
+        self._apps.merge(self._updated_states(sightings, batch_name).select("*", stamp), _APP)
+        self._counted.merge(sightings.select(*SCRAPE, stamp).distinct(), SCRAPE)
 
     def applications(self) -> DataFrame:
         """Return one row per application that was ever listed."""

@@ -18,6 +18,7 @@ from lakeweir.sources.folder_table import FolderTable
 from lakeweir.sources.message_log import FileLog, KafkaLog, from_kafka_columns, to_kafka_columns
 from lakeweir.sources.scratch import literal_rows, materialize
 from lakeweir.streaming import progress
+from lakeweir.streaming.alerts import AlertWatcher
 from lakeweir.streaming.runner import run_batches
 from lakeweir.streaming.topics import mirror_topics
 from tests.support.frames import add_file, assert_matches_sql, assert_rows, at, dataset, load, session_settings
@@ -72,6 +73,24 @@ def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path,
     assert len(set(batches)) == 3
 
 
+def test_late_readings_add_and_withdraw_notices(spark, lake):
+    watcher = AlertWatcher(lake)
+    series = {"instance_name": "namenode", "bean": "rpc", "attribute_name": "RpcQueueTimeAvgTime"}
+    day = 86_400
+    steps = [
+        ({0: 2000, 15: 2500}, [(0, "warning")]),
+        ({}, [(0, "warning")]),
+        ({9 * day: 1500, 10 * day: 5}, [(0, "warning"), (10 * day, "normal")]),
+        ({day: 1}, [(0, "warning"), (day, "normal"), (9 * day, "warning"), (10 * day, "normal")]),
+        ({day: 1001, -15: 3000}, [(-15, "warning"), (10 * day, "normal")]),
+    ]
+    for number, (values, notices) in enumerate(steps):
+        readings = [series | {"scraped_at": at(second), "number_value": value} for second, value in values.items()]
+        watcher.apply_batch(dataset(spark, "bean_readings", readings), str(number))
+        stored = watcher.transitions.read().select("scraped_at", "severity")
+        assert_rows(stored, [(at(second), severity) for second, severity in notices])
+
+
 def test_the_catalog_takes_crawls_in_any_order_and_again(spark, data_dir, lake):
     parts = [dataset(spark, "asset_crawls", rows) for rows in shuffled_thirds(data_dir, "asset_crawls")]
     for crawls in [*parts, parts[0]]:
