@@ -2,15 +2,20 @@
 
 import io
 import json
+import re
+from pathlib import Path
 
 import pytest
 
 from lakeweir.cli.main import main
+from lakeweir.plans.listing import all_plans
 from lakeweir.sources import registry
 from lakeweir.streaming.progress import read_events
 from tests.support import change_model
 from tests.support.frames import assert_rows
 
+DOCS = Path(__file__).parent.parent / "docs"
+
 
 @pytest.fixture
 def run(lake, data_dir, tmp_path, monkeypatch):
@@ -65,6 +70,25 @@ def test_catalog_filters_come_from_a_file(run, lake, tmp_path):
     assert platforms and "mysql" not in platforms
 
 
+def test_the_documented_settings_files_work(run, lake, tmp_path):
+    examples = re.findall(r"```yaml\n(.*?)```", (DOCS / "operations.md").read_text(), re.DOTALL)
+    commands = (
+        "changes --tables shop.Orders --topic-prefix cdc --layouts",
+        "ingest-catalog --filters",
+        "watch-alerts --thresholds",
+    )
+    for number, (command, example) in enumerate(zip(commands, examples, strict=True)):
+        (tmp_path / f"{number}.yml").write_text(example)
+        assert run(f"{command} {tmp_path}/{number}.yml --checkpoint {tmp_path}/checkpoint{number}") == 0
+    assert lake.table("shop_bronze.orders").read().columns == ["id", "placed_on", "total", "applied_at", "row_key"]
+    severities = {row.severity for row in lake.table("telemetry.alert_transitions").read().collect()}
+    assert severities and severities <= {"critical", "warning", "normal"}
+
+
+def test_every_plan_is_documented():
+    assert re.findall(r"^\| `(\w+)`", (DOCS / "plans.md").read_text(), re.MULTILINE) == list(all_plans())
+
+
 def test_reindex_then_search(run, capsys):
     assert run("reindex") == run("search ship --hits 2") == 0
     assert capsys.readouterr().out.count("|ship ") == 2
