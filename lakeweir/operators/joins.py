@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lakeweir.functions.columns import quoted
-from lakeweir.sources.scratch import Saved, materialize, save
+from lakeweir.sources.scratch import Saved, save
 
 BROADCAST_LIMIT_SETTING = "spark.lakeweir.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-SALTS = 1024
+MIN_HOT_ROWS = 1_000
+SALTS_PER_SHARE = 4
 ROWS_PER_CELL_SIDE = 5_000
 
 
@@ -29,20 +31,49 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Saved, keys: Sequence[str],
     """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
 
     The lookup is written and measured first. Within the broadcast limit it is sent to the rows, which
-    then aren't shuffled at all. Beyond it, the rows of each key are salted over up to ``SALTS`` tasks
-    and the lookup row is copied only to the salts that occur, so rare keys aren't multiplied.
+    then aren't shuffled at all. Beyond it, the keys of ``rows`` are counted. A hot key is salted in
+    proportion to its rows, with a copy of its lookup row for each salt, and all others are joined plainly.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
     measured = lookup if isinstance(lookup, Saved) else save(lookup)
     if _fits_broadcast(measured):
         return rows.join(F.broadcast(measured.rows), list(keys), how)
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return rows.join(measured.rows.hint("merge"), list(keys), how)
 
-    # Identical rows need different salts, so the salt is a row's place; writing it makes it stable on retries.
-    salted = materialize(rows.withColumn("_salt", F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {SALTS})")))
-    requests = salted.select(*map(quoted, keys), "_salt").distinct()
-    answers = requests.join(measured.rows.hint("merge"), list(keys))
-    return salted.join(answers.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    def with_salts(side: DataFrame) -> DataFrame:
+        key_hash = F.xxhash64(*[F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys])
+        return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+
+    # A salt must be the same when a task runs again, so it comes from a row's content and partition, not its place.
+    content = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salt = f"IF(_salts IS NULL, 0, pmod(xxhash64(spark_partition_id(), {content or 0}), _salts))"
+    salted = with_salts(rows).withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+    copies = with_salts(measured.rows).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return salted.join(copies.drop("_key_hash", "_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Return ``(_key_hash, _salts)`` of the keys that would fill over half of an even shuffle partition, if any.
+
+    There are fewer such keys than twice the number of partitions, whatever the number of rows.
+    """
+    counts = rows.groupBy(F.xxhash64(*map(quoted, keys)).alias("_key_hash")).agg(F.expr("count(*) AS n"))
+    frequent = counts.selectExpr(f"IF(n > {MIN_HOT_ROWS}, _key_hash, NULL) AS _key_hash", "n")
+    sizes = save(
+        frequent.groupBy("_key_hash").agg(F.sum("n").alias("n")),
+        total=F.expr("coalesce(sum(n), 0)"),
+        largest=F.expr("coalesce(max(IF(_key_hash IS NULL, 0, n)), 0)"),
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(MIN_HOT_ROWS, sizes.totals["total"] // (2 * partitions))
+    if sizes.totals["largest"] <= share:
+        sizes.discard()
+        return None
+    hot = sizes.rows.where(f"_key_hash IS NOT NULL AND n > {share}")
+    return hot.selectExpr("_key_hash", f"{SALTS_PER_SHARE} * ceil(n / {share}) AS _salts")
 
 
 def grid_join(left: Saved, right: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from lakeweir.functions.columns import ColumnOrName, quoted
 from lakeweir.sources.files import SharedPath, escape_glob
@@ -110,11 +110,17 @@ def _write(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
 
 
 def _row_bytes(schema: StructType) -> str:
-    variable = [field.name for field in schema if isinstance(field.dataType, _VARIABLE_SIZE_TYPES)]
-    contents = [f"coalesce(octet_length(CAST({quoted(name)} AS STRING)), 0)" for name in variable]
+    variable = [field for field in schema if isinstance(field.dataType, _VARIABLE_SIZE_TYPES)]
+    contents = [f"coalesce({_content_bytes(field)}, 0)" for field in variable]
     return " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)}L", *contents])
 
 
+def _content_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"{_FIELD_OVERHEAD_BYTES}L * array_size({quoted(field.name)})"
+    return f"octet_length(CAST({quoted(field.name)} AS STRING))"
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Turn a few rows of settings or job results into a DataFrame, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
