@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -47,14 +47,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Saved, keys: Sequence[str],
         key_hash = F.xxhash64(*[F.col(quoted(key)).try_cast(rows.schema[key].dataType) for key in keys])
         return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
 
-    # A salt must be the same when a task runs again, so it comes from a row's content and partition, not its place.
-    content = ", ".join(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salt = f"IF(_salts IS NULL, 0, pmod(xxhash64(spark_partition_id(), {content or 0}), _salts))"
-    salted = with_salts(rows).withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+    # Salts are dealt in turn, so that identical rows spread too. Sorting first makes a repeated task deal alike.
+    in_order = with_salts(rows).sortWithinPartitions(F.when(F.isnotnull("_salts"), _content_hash(rows)))
+    salt = F.expr("coalesce(pmod(xxhash64(monotonically_increasing_id()), _salts), 0)")
+    salted = in_order.withColumn("_salt", salt).drop("_key_hash", "_salts")
     copies = with_salts(measured.rows).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
     return salted.join(copies.drop("_key_hash", "_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    types = {quoted(field.name): field.dataType for field in rows.schema}
+    return F.xxhash64(*[c if isinstance(kind, AtomicType) else F.col(c).cast("string") for c, kind in types.items()])
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Return ``(_key_hash, _salts)`` of the keys that would fill over half of an even shuffle partition, if any.
 

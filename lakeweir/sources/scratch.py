@@ -59,10 +59,16 @@ class Saved:
     memory_bytes: int
     totals: Mapping[str, Any]
     _folder: SharedPath
+    _column_bytes: Mapping[str, int]
 
     def select(self, *columns: ColumnOrName) -> Saved:
-        """Pick or rename columns. The measured size remains an upper bound."""
-        return replace(self, rows=self.rows.select(*columns))
+        """Pick or rename columns. The measured size remains an upper bound, and shrinks if they are only picked."""
+        rows = self.rows.select(*columns)
+        if not all(isinstance(column, str) for column in columns) or not {*rows.columns} <= self._column_bytes.keys():
+            return replace(self, rows=rows, _column_bytes={})
+        sizes = {name: self._column_bytes[name] for name in rows.columns}
+        freed = sum(self._column_bytes.values()) - sum(sizes.values())
+        return replace(self, rows=rows, memory_bytes=self.memory_bytes - freed, _column_bytes=sizes)
 
     def where(self, condition: str) -> Saved:
         """Keep some rows. The measured size remains an upper bound."""
@@ -80,12 +86,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, **totals: Column) -> Saved:
     """Like ``materialize``, but also measure the rows and take the aggregates ``totals`` in the same pass."""
-    size = F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS _memory_bytes")
+    variable = [field for field in rows.schema if isinstance(field.dataType, _VARIABLE_SIZE_TYPES)]
+    sums = ["count(*)", *[f"coalesce(sum({_content_bytes(field)}), 0)" for field in variable]]
+    size = F.expr(f"array({', '.join(sums)}) AS _sizes")
     observation = Observation()
     observed = rows.observe(observation, size, *[total.alias(name) for name, total in totals.items()])
     stored, folder = _write(observed)
     measured = observation.get
-    return Saved(stored, measured.pop("_memory_bytes"), measured, folder)
+    count, *contents = measured.pop("_sizes")
+    sizes = dict.fromkeys(rows.columns, count * _FIELD_OVERHEAD_BYTES)
+    for field, content in zip(variable, contents):
+        sizes[field.name] += content
+    return Saved(stored, count * _ROW_OVERHEAD_BYTES + sum(sizes.values()), measured, folder, sizes)
 
 
 @contextmanager
@@ -109,12 +121,6 @@ def _write(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
     return spark.read.schema(rows.schema).parquet(escape_glob(str(folder))), folder
 
 
-def _row_bytes(schema: StructType) -> str:
-    variable = [field for field in schema if isinstance(field.dataType, _VARIABLE_SIZE_TYPES)]
-    contents = [f"coalesce({_content_bytes(field)}, 0)" for field in variable]
-    return " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(schema)}L", *contents])
-
-
 def _content_bytes(field: StructField) -> str:
     if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
         return f"{_FIELD_OVERHEAD_BYTES}L * array_size({quoted(field.name)})"
