@@ -15,7 +15,7 @@ from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
 from lakeweir.sources.message_log import LOG_ORDER, RECORD_ID
 from lakeweir.sources.scratch import save
-from lakeweir.sources.table import DELETED, POSITION, Table
+from lakeweir.sources.table import DELETED, POSITION, Table, by_day
 
 REJECT_TABLE = "cdc.rejected_records"
 
@@ -63,8 +63,21 @@ def quarantine(envelopes: Sequence[DataFrame], reject_table: Table, strict: bool
 
     With ``strict``, a rejected record raises ``RejectedRecordError`` instead.
     """
-    columns = (*RECORD_ID, "produced_at", "reject_reason AS reason", "schema_id", "msg_key", "msg_value")
-    rejects = union_all(part.where("reject_reason IS NOT NULL").selectExpr(*columns) for part in envelopes)
-    if strict and (bad := rejects.select(*RECORD_ID, "reason").first()):
+    if strict:
+        refuse_flaws(envelopes)
+    once = _rejects(envelopes).dropDuplicates(list(RECORD_ID))
+    reject_table.merge(once, [*RECORD_ID, "produced_at"], by_day("produced_at"))
+
+
+def refuse_flaws(envelopes: Sequence[DataFrame], losses: Sequence[tuple[str, str, int]] = ()) -> None:
+    """Raise ``RejectedRecordError`` for any rejected record, or any ``(topic, column, count)`` of lost values."""
+    if envelopes and (bad := _rejects(envelopes).select(*RECORD_ID, "reason").first()):
         raise RejectedRecordError(f"{bad.reason} in {bad.topic}, partition {bad.partition_no}, offset {bad.offset_no}")
-    reject_table.merge(rejects.dropDuplicates(list(RECORD_ID)), RECORD_ID)
+    if losses:
+        listed = ", ".join(f"{count} for {column} in {topic}" for topic, column, count in sorted(losses))
+        raise RejectedRecordError(f"Values don't fit their columns: {listed}")
+
+
+def _rejects(envelopes: Sequence[DataFrame]) -> DataFrame:
+    columns = (*RECORD_ID, "produced_at", "reject_reason AS reason", "schema_id", "msg_key", "msg_value")
+    return union_all(part.where("reject_reason IS NOT NULL").selectExpr(*columns) for part in envelopes)

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.cdc.envelope import ChangeFeed, WireField, to_envelopes, topic_values, typed_image
+from lakeweir.cdc.envelope import ChangeFeed, WireField, sent_values, to_envelopes, topic_values, typed_image
 from lakeweir.functions.frames import frame_body, frame_header, frame_schema_id, header_bytes
 from lakeweir.operators.projection import evaluate_once
 from lakeweir.sources.avro import decode_avro, parse_schema, spark_type, value_branch
+from lakeweir.sources.registry import SchemaRegistry
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +37,13 @@ class _Branch:
 
 
 class AvroFormat:
-    """A ``MessageFormat``. ``registry`` is asked on every use, so a running job sees new schema versions.
+    """A ``MessageFormat`` that asks a ``registry`` for the schemas which the messages name.
 
     Given ``compare_with``, the names of a table's columns, envelopes also have ``drift``: an entry for each row
     field that is ``not_in_target``, saying whether its value is lost, and for each column ``not_in_source``.
     """
 
-    def __init__(self, registry: Callable[[], DataFrame], compare_with: Sequence[str] = ()) -> None:
+    def __init__(self, registry: SchemaRegistry, compare_with: Sequence[str] = ()) -> None:
         self._registry = registry
         self._compare_with = compare_with
         self._branches: dict[tuple[ChangeFeed, str, int], _Branch | None] = {}
@@ -50,26 +51,29 @@ class AvroFormat:
     def key_columns(self, topics: Sequence[str]) -> dict[str, tuple[str, ...]]:
         """Return the fields of each topic's newest key schema."""
         subjects = {f"{topic}-key": topic for topic in topics}
-        versions = self._registry().where(F.col("subject").isin(*subjects)).groupBy("subject")
-        newest = versions.agg(F.max_by("schema_json", "version_no")).collect()
-        return {subjects[subject]: tuple(_fields(_parsed(text))) for subject, text in newest}
+        newest = self._registry.newest(subjects)
+        return {subjects[subject]: tuple(_fields(_parsed(text))) for subject, text in newest.items()}
 
     def decode(self, records: DataFrame, feeds: Sequence[ChangeFeed]) -> list[DataFrame]:
-        """Return the envelopes of each feed's topic."""
+        """Return the envelopes of each feed's topic. Those of a topic without records cost no further scan."""
         schemas = self._schemas_in_use(topic_values(records, *[feed.topic for feed in feeds]))
+        sources = {feed: records.where(F.lit((feed.topic, "value") in schemas)) for feed in feeds}
         return [
-            self._decode_topic(records, feed, schemas[feed.topic, "value"], schemas[feed.topic, "key"])
+            self._decode_topic(sources[feed], feed, schemas[feed.topic, "value"], schemas[feed.topic, "key"])
             for feed in feeds
         ]
 
     def _schemas_in_use(self, records: DataFrame) -> dict[tuple[str, str], dict[int, str]]:
-        """Fetch the registered schemas that the records name. Garbage ids find no partner and aren't fetched."""
+        """Fetch the registered schemas that each topic's keys and values name. Its garbage ids become one row."""
         headers = records.select("topic", *[frame_header(f"msg_{part}").alias(part) for part in ("value", "key")])
         parts = headers.unpivot("topic", None, "part", "header").distinct()
         named = evaluate_once(parts, schema_id=frame_schema_id("header"))
+        found = named.join(self._registry.schemas(named), "schema_id", "left").selectExpr(
+            "topic", "part", "IF(schema_json IS NULL, NULL, schema_id)", "schema_json"
+        )
         schemas: dict[tuple[str, str], dict[int, str]] = defaultdict(dict)
-        for row in named.join(self._registry().select("schema_id", "schema_json"), "schema_id").collect():
-            schemas[row.topic, row.part][row.schema_id] = row.schema_json
+        for topic, part, schema_id, text in found.distinct().collect():
+            schemas[topic, part] |= {} if text is None else {schema_id: text}
         return schemas
 
     def _decode_topic(
@@ -132,17 +136,21 @@ def _typed_envelope(
         op=f"{path}.op" if "op" in parts else "NULL",
         event=f"{path}.ts_ms" if "ts_ms" in parts else "NULL",
         commit=f"{path}.source.ts_ms" if "ts_ms" in _fields(parts.get("source")) else "NULL",
+        sent=sent_values(f"{path}.after", images["after"], feed),
     )
     return F.when(F.isnotnull(path), envelope)
 
 
-def _envelope(before: Column, after: Column, op: str = "NULL", event: str = "NULL", commit: str = "NULL") -> Column:
+def _envelope(
+    before: Column, after: Column, op: str = "NULL", event: str = "NULL", commit: str = "NULL", sent: str = "NULL"
+) -> Column:
     return F.struct(
         before.alias("before"),
         after.alias("after"),
         F.expr(f"CAST({op} AS STRING) AS op"),
         F.expr(f"TRY_CAST({event} AS BIGINT) AS event_ms"),
         F.expr(f"TRY_CAST({commit} AS BIGINT) AS commit_ms"),
+        F.expr(f"CAST({sent} AS ARRAY<BOOLEAN>) AS sent"),
     )
 
 

@@ -7,6 +7,7 @@ Decoding a topic gives one *envelope* per record that has a value. It has the re
 - ``event_time`` (when the connector saw the change) and ``commit_time`` (when the source committed it);
 - ``before`` and ``after``: the row images, typed like the target table;
 - ``row``: ``after``, or for a delete ``before``, or just the message's key if that is missing too;
+- ``unconverted``: the columns of an inserted or updated row that are null because they can't hold the value sent;
 - ``reject_reason``: why it can't be applied. Envelopes without one are the *changes*.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeweir.functions import wire
-from lakeweir.functions.columns import ColumnOrName, as_column, quoted
+from lakeweir.functions.columns import ColumnOrName, as_column, quoted, sql_text
 from lakeweir.operators.projection import evaluate_once
 
 DELETE = "d"
@@ -91,10 +92,17 @@ def typed_image(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -
     return F.when(F.isnotnull(image), F.struct(*values).try_cast(feed.row_type))
 
 
+def sent_values(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -> str:
+    """Return the SQL of an array that tells for each of the feed's columns whether ``image`` has a value for it."""
+    names = feed.row_schema.names
+    tests = [f"isnotnull({image}.{quoted(fields[name].name)})" if name in fields else "false" for name in names]
+    return f"array({', '.join(tests)})"
+
+
 def to_envelopes(parsed: DataFrame, feed: ChangeFeed, value: Column, key: Column, unreadable: Column) -> DataFrame:
     """Finish decoding, for any format.
 
-    ``value`` is a struct of ``before, after, op, event_ms, commit_ms``, or null for the reason ``unreadable``.
+    ``value`` is a struct of ``before, after, op, event_ms, commit_ms, sent``, or null for the reason ``unreadable``.
     ``key`` is the message key as a row image. ``parsed`` must have a ``schema_id``.
     """
     needs_key = F.expr(f"_value.op = '{DELETE}' AND _value.before IS NULL")
@@ -103,6 +111,10 @@ def to_envelopes(parsed: DataFrame, feed: ChangeFeed, value: Column, key: Column
         parsed.withColumn("_value", value), _value=F.col("_value"), row=F.when(needs_key, key).otherwise(sent_row)
     )
     incomplete = " OR ".join(f"{field} IS NULL" for field in ["_value.op", *feed.key_fields])
+    lost = ", ".join(
+        f"IF(row.{quoted(name)} IS NULL AND _value.sent[{place}] AND _value.op <> '{DELETE}', {sql_text(name)}, NULL)"
+        for place, name in enumerate(feed.row_schema.names)
+    )
     return opened.select(
         *[name for name in parsed.columns if not name.startswith("_")],
         "_value.op",
@@ -111,6 +123,7 @@ def to_envelopes(parsed: DataFrame, feed: ChangeFeed, value: Column, key: Column
         "_value.before",
         "_value.after",
         "row",
+        F.expr(f"array_except(array({lost}), array(NULL)) AS unconverted"),
         F.when(F.isnull("_value"), unreadable).when(F.expr(incomplete), "no_row").alias("reject_reason"),
     )
 

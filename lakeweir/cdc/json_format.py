@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeweir.cdc.envelope import ChangeFeed, WireField, to_envelopes, topic_values, typed_image
+from lakeweir.cdc.envelope import ChangeFeed, WireField, sent_values, to_envelopes, topic_values, typed_image
 from lakeweir.functions import wire
-from lakeweir.functions.columns import quoted
-from lakeweir.functions.json_text import parse_object, parsed_cleanly
+from lakeweir.functions.columns import quoted, sql_text
+from lakeweir.functions.json_text import is_json_object, parse_object, parsed_cleanly, parsed_fields
 from lakeweir.operators.projection import evaluate_once
 
 
@@ -33,30 +33,37 @@ class JsonFormat:
         return {}
 
     def decode(self, records: DataFrame, feeds: Sequence[ChangeFeed]) -> list[DataFrame]:
-        """Return the envelopes of each feed's topic. A field of the wrong JSON type makes a ``bad_body``."""
+        """Return the envelopes of each feed's topic. A field of the wrong JSON type is null, and spoils no other."""
         return [self._decode_topic(topic_values(records, feed.topic), feed) for feed in feeds]
 
     def _decode_topic(self, records: DataFrame, feed: ChangeFeed) -> DataFrame:
         fields = {column.name: self._wire_field(column) for column in feed.row_schema}
         key_fields = {key: fields[key] for key in feed.keys}
-        image = f"struct<{_field_types(fields)}>"
-        envelope = f"before: {image}, after: {image}, op: string, ts_ms: bigint, source: struct<ts_ms: bigint>"
+        image = f"struct<{_as_text(fields)}>"
+        envelope = f"before: {image}, after: {image}, op: string, ts_ms: string, source: struct<ts_ms: string>"
 
         documents = records.withColumns(
-            {"_json": _parse("msg_value", envelope), "_key_json": _parse("msg_key", _field_types(key_fields))}
+            {"_json": _parse("msg_value", envelope), "_key_json": _parse("msg_key", _as_text(key_fields))}
         )
         parsed = evaluate_once(
             documents,
-            _message=_unwrapped("_json"),
-            _key=_unwrapped("_key_json"),
+            _message=_unwrapped("_json", "msg_value"),
+            _sent_key=_unwrapped("_key_json", "msg_key"),
             schema_id=F.lit(None).cast("bigint"),
+        ).withColumns(
+            {
+                "_before": _in_wire_types("_message.before", fields),
+                "_after": _in_wire_types("_message.after", fields),
+                "_key": _in_wire_types("_sent_key", key_fields),
+            }
         )
         value = F.struct(
-            typed_image("_message.before", fields, feed).alias("before"),
-            typed_image("_message.after", fields, feed).alias("after"),
+            typed_image("_before", fields, feed).alias("before"),
+            typed_image("_after", fields, feed).alias("after"),
             "_message.op",
-            F.expr("_message.ts_ms AS event_ms"),
-            F.expr("_message.source.ts_ms AS commit_ms"),
+            F.expr("TRY_CAST(_message.ts_ms AS BIGINT) AS event_ms"),
+            F.expr("TRY_CAST(_message.source.ts_ms AS BIGINT) AS commit_ms"),
+            F.expr(f"{sent_values('_message.after', fields, feed)} AS sent"),
         )
         key = typed_image("_key", key_fields, feed)
         return to_envelopes(parsed, feed, F.when(F.isnotnull("_message"), value), key, F.lit("bad_body"))
@@ -70,12 +77,28 @@ class JsonFormat:
             return WireField(name, T.StringType() if encoding == wire.ZONED_TIMESTAMP else T.LongType(), encoding)
         if isinstance(column.dataType, T.DecimalType):
             return WireField(name, T.BinaryType())
-        # A boolean arrives as true and false from some sources, and as a small integer from others.
-        return WireField(name, T.VariantType() if isinstance(column.dataType, T.BooleanType) else column.dataType)
+        return WireField(name, column.dataType)
+
+
+def _as_text(fields: Mapping[str, WireField]) -> str:
+    """Any JSON value parses as text, with integers exact, and can then be converted on its own."""
+    return ", ".join(f"{quoted(sent.name)}: string" for sent in fields.values())
 
 
-def _field_types(fields: Mapping[str, WireField]) -> str:
-    return ", ".join(f"{quoted(sent.name)}: {sent.data_type.simpleString()}" for sent in fields.values())
+def _in_wire_types(image: str, fields: Mapping[str, WireField]) -> Column:
+    def converted(text: str, data_type: T.DataType) -> str:
+        if isinstance(data_type, T.BinaryType):
+            return f"try_to_binary({text}, 'base64')"
+        # A boolean arrives as true and false from some sources, and as a small integer from others.
+        if isinstance(data_type, T.BooleanType):
+            return f"coalesce(TRY_CAST({text} AS BOOLEAN), TRY_CAST({text} AS BIGINT) <> 0)"
+        if isinstance(data_type, T.AtomicType):
+            return f"TRY_CAST({text} AS {data_type.simpleString()})"
+        return f"from_json({text}, {sql_text(data_type.simpleString())})"
+
+    names = {quoted(sent.name): sent.data_type for sent in fields.values()}
+    values = ", ".join(f"{converted(f'{image}.{name}', data_type)} AS {name}" for name, data_type in names.items())
+    return F.expr(f"IF({image} IS NULL, NULL, struct({values}))")
 
 
 def _parse(message: str, field_types: str) -> Column:
@@ -84,6 +107,7 @@ def _parse(message: str, field_types: str) -> Column:
     return parse_object(text, f"{field_types}, payload: struct<{field_types}>", allow_nan=True)
 
 
-def _unwrapped(parsed: str) -> Column:
-    content = F.coalesce(f"{parsed}.document.payload", F.col(f"{parsed}.document").dropFields("payload"))
-    return F.when(parsed_cleanly(parsed), content)
+def _unwrapped(parsed: str, message: str) -> Column:
+    fields = parsed_fields(parsed)
+    is_sound = parsed_cleanly(parsed) | is_json_object(F.col(message).cast("string"), allow_nan=True)
+    return F.when(is_sound, F.coalesce(fields["payload"], fields.dropFields("payload")))

@@ -21,7 +21,7 @@ from lakeweir.ingest.column_lineage import ColumnLineage
 from lakeweir.ingest.connectors import ExportedSource, JdbcSource, Source
 from lakeweir.ingest.snapshot import discover_loads, load_tables
 from lakeweir.sources import jdbc
-from lakeweir.sources.registry import read_registry
+from lakeweir.sources.registry import open_registry
 from lakeweir.streaming.changes import DEFAULT_BATCH_LIMIT, ChangeJob, ChangeSettings, TableLayout
 from lakeweir.streaming.progress import record_events
 from lakeweir.streaming.topics import mirror_topics
@@ -118,7 +118,7 @@ def _changes(spark: SparkSession, args: Namespace) -> None:
 
 def _message_format(spark: SparkSession, args: Namespace) -> MessageFormat:
     if args.registry:
-        return AvroFormat(lambda: read_registry(spark, args.registry))
+        return AvroFormat(open_registry(spark, args.registry))
     return JsonFormat(dict(args.time_encoding), args.upper_case_fields)
 
 

@@ -1,4 +1,4 @@
-"""Commands for running plans, generating test data and looking after lake tables."""
+"""Commands for running plans, generating test data and showing lake tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from lakeweir.cli import options
 from lakeweir.cli.options import Command, add_setting
 from lakeweir.ingest.connectors import ExportedSource
 from lakeweir.plans.listing import all_plans, summary
-from lakeweir.sources.folder_table import FolderTable
 from lakeweir.synthetic.tables import ChangeRates, generate_changes, generate_table
 from lakeweir.synthetic.values import column_specs
 
@@ -63,13 +62,9 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
             lake.table(f"{name}_changes").replace(log)
 
 
-def _table_options(parser: ArgumentParser) -> None:
+def _show_options(parser: ArgumentParser) -> None:
     options.add_lake(parser)
     parser.add_argument("table", help="a lake table, as namespace.table")
-
-
-def _show_options(parser: ArgumentParser) -> None:
-    _table_options(parser)
     _output_options(parser)
 
 
@@ -78,17 +73,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(options.open_lake(spark, args).table(args.table).read(), args)
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a Parquet lake table with its merged changes, so that reading it is a plain scan."""
-    table = options.open_lake(spark, args).table(args.table)
-    if not isinstance(table, FolderTable):
-        raise ValueError("Iceberg tables are compacted by Iceberg's own procedures")
-    table.compact()
-
-
 COMMANDS = (
     Command("plan", _plan_options, _plan),
     Command("generate", _generate_options, _generate),
     Command("show", _show_options, _show),
-    Command("compact", _table_options, _compact),
 )

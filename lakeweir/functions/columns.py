@@ -29,3 +29,8 @@ def look_up(table: Mapping[str, object], key: ColumnOrName, value_type: str = "s
 def quoted(name: str) -> str:
     """Quote an identifier, so that dots and spaces in a source's names aren't read as syntax."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Write text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,6 +12,13 @@ def row_key(*key_values: ColumnOrName) -> Column:
     """Return the hex MD5 of the key values joined by ``|``.
 
     It lets readers join on one column. Pipes inside values aren't escaped, so two keys can share a
-    row key; merges therefore always match on the real key columns.
+    row key; merges therefore always match on the real key columns. Timestamps are written in UTC.
     """
-    return F.md5(F.concat_ws("|", *[as_column(value).cast("string") for value in key_values]))
+    return F.md5(F.concat_ws("|", *[_as_text(as_column(value)) for value in key_values]))
+
+
+def _as_text(value: Column) -> Column:
+    """A cast would use the session's zone. JSON takes a zone and any type, and the planner drops the unused branch."""
+    in_utc = F.to_json(F.array(value), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    timestamp = F.regexp_replace(in_utc, r'^\["|\.?0{0,6}"]$', "")
+    return F.when(F.typeof(value) == "timestamp", F.when(value.isNotNull(), timestamp)).otherwise(value.cast("string"))

@@ -61,7 +61,7 @@ def decode_temporal(value: ColumnOrName, encoding: str, source_zone: str) -> Col
 
 
 def unscaled_bytes_to_decimal(unscaled: ColumnOrName, decimal_type: DecimalType) -> Column:
-    """Read a big-endian two's complement integer of up to 16 bytes as a decimal; null if it doesn't fit."""
+    """Read a big-endian two's complement integer as a decimal; null if it doesn't fit."""
     digits = F.hex(unscaled)
     negative = digits >= "8"
     # A negative number's magnitude is its inverted bits plus one.
@@ -70,4 +70,4 @@ def unscaled_bytes_to_decimal(unscaled: ColumnOrName, decimal_type: DecimalType)
     high, low = [F.conv(F.substring(padded, start, 16), 16, 10).cast("decimal(20,0)") for start in (-32, -16)]
     magnitude = F.try_add(F.try_multiply(high, F.expr(f"{2**64}BD")), low + negative.cast("int"))
     text = F.concat(F.when(negative, "-").otherwise(""), magnitude.cast("string"), F.lit(f"E-{decimal_type.scale}"))
-    return text.try_cast(decimal_type)
+    return F.when(F.length(F.ltrim(padded, F.lit("0"))) <= 32, text.try_cast(decimal_type))

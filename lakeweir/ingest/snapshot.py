@@ -132,7 +132,7 @@ def load_tables(
                 on_loaded(load, result.row_count)
         except Exception as error:
             log.warning("Could not load %s: %s", load.table.name, error)
-            return replace(result, status="failed", error_text=_one_line(error))
+            return replace(result, status="failed", row_count=None, column_count=None, error_text=_one_line(error))
         log.info("Loaded %d rows of %s into %s", result.row_count, load.table.name, result.target)
         return result
 

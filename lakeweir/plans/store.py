@@ -18,8 +18,9 @@ from lakeweir.ingest.snapshot import TableLoad
 from lakeweir.ingest.source_table import SourceTable
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.lake import Lake
+from lakeweir.sources.registry import ExportedRegistry
 from lakeweir.sources.table import Table
-from lakeweir.streaming.changes import DEFAULT_BATCH_LIMIT, ChangeSettings, TableLayout
+from lakeweir.streaming.changes import ChangeSettings, TableLayout
 
 SERVER = "db-main"
 SOURCE_ZONE = "Asia/Seoul"
@@ -67,16 +68,15 @@ def feed(load: TableLoad, prefix: str = AVRO_PREFIX) -> ChangeFeed:
 
 def avro_format(spark: SparkSession, data_dir: str, compare_with: Sequence[str] = ()) -> AvroFormat:
     """Return the Avro format with the data folder's schema registry."""
-    return AvroFormat(lambda: read_dataset(spark, data_dir, "schema_registry"), compare_with)
+    return AvroFormat(ExportedRegistry(lambda: read_dataset(spark, data_dir, "schema_registry")), compare_with)
 
 
 def catch_up_settings(lake: Lake, prefix: str, loads: Sequence[TableLoad]) -> ChangeSettings:
-    """Return the change job's settings for working through a whole log, with one default batch per core."""
+    """Return the change job's settings for working through a whole log."""
     return ChangeSettings(
         tables=[load.table for load in loads],
         topic_prefix=prefix,
         checkpoint=lake.checkpoint("changes"),
-        batch_limit=DEFAULT_BATCH_LIMIT * lake.spark.sparkContext.defaultParallelism,
         source_zone=SOURCE_ZONE,
         layouts={UPPER.table.name: TableLayout(StructType.fromDDL(COLUMNS), UPPER.keys)},
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriterV2, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriterV2, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,8 +83,8 @@ class CatalogTable:
         if positions.exists():
             positions.replace(positions.read().limit(0))
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Apply one change per key with a single ``MERGE``, as ``Table.merge`` describes.
+    def merge(self, changes: DataFrame, keys: Sequence[str], partition: Column | None = None) -> None:
+        """Apply one change per key with a single ``MERGE``, which finds the files to change without a ``partition``.
 
         Positions live in a side table, so that other engines see only the real rows and columns. It is
         written second: a stop between the two commits just makes the replay merge the same rows again.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeweir.sources.files import SharedPath, escape_glob
 
@@ -32,7 +31,8 @@ SCHEMAS = {
         asset_type string, description string, field_descriptions array<string>, browse_path string,
         upstreams array<string>""",
 }
-BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+SCHEMAS["kafka_readings"] = SCHEMAS["bean_readings"]
+DEFAULT_BATCH_BYTES = 8 * 1024**3
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -46,16 +46,16 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(escape_glob(dataset_path(data_dir, name)))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_rows: int | None = None) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """Read a dataset as a stream of its files; see ``stream_files``."""
-    return stream_files(spark, dataset_path(data_dir, name), SCHEMAS[name], max_rows)
+    return stream_files(spark, dataset_path(data_dir, name), SCHEMAS[name], max_bytes)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, max_rows: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, max_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``, oldest first, in bounded batches of whole files.
 
-    By default a batch gives every core of the cluster a few splits. With ``max_rows`` it takes as many
-    files as stay within that limit, judging by the largest one present, but always at least one file.
+    A batch takes as many files as stay within ``max_bytes``, by default ``DEFAULT_BATCH_BYTES``, but always at
+    least one. Only the listing decides this, so a restart opens no finished file.
     """
     location = SharedPath(spark, path)
     if not location.exists():
@@ -65,9 +65,4 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_rows: int | No
     source = escape_glob(path) if location.is_folder() else pattern
     # By default the source would ignore a late file that is a week older than the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if max_rows is None:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source)
-    file_rows = spark.read.schema(schema).parquet(source).groupBy("_metadata.file_path").count()
-    largest = file_rows.agg(F.max("count")).first()[0] or max_rows
-    return reader.option("maxFilesPerTrigger", max(1, max_rows // largest)).parquet(source)
+    return reader.option("maxBytesPerTrigger", max_bytes or DEFAULT_BATCH_BYTES).parquet(source)

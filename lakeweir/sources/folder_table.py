@@ -1,50 +1,49 @@
 """Tables as plain Parquet folders, for clusters that have no transactional table format.
 
-A write goes to a new data folder and becomes visible when a small numbered commit file names it. Nothing
-is overwritten or removed, so a failed write harms no reader and earlier versions stay readable. A table
-takes one writer at a time.
+A write goes to a new folder and becomes visible when a small numbered pointer file names it, so reading is always
+one plain scan. Nothing is overwritten or removed, and a failed write harms no reader. A table takes one writer at a
+time. Every merge rewrites the partitions that it touches, so large tables that change all over belong in Iceberg.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions.columns import quoted
-from lakeweir.operators.merge import latest_per_key
+from lakeweir.operators.joins import measured_side
 from lakeweir.operators.projection import conform_to_schema
+from lakeweir.session import run_concurrently
 from lakeweir.sources.files import SharedPath, escape_glob
+from lakeweir.sources.scratch import literal_rows, save, temporary_results
 from lakeweir.sources.table import DELETED, POSITION
 
-# A merge writes only its changes. The whole table is rewritten once they add up to this share of it,
-# which keeps the cost of merging proportional to the changes and not to the table.
-REWRITE_SHARE = 0.25
-MAX_CHANGE_FOLDERS = 30
+_PARTITION = "_partition"
+_WHOLE_TABLE = "all"
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """One version: a folder with the whole table, and folders with the changes merged since."""
+class _Pointer:
+    """What a table consists of: per partition a folder of ``rows``, and one of keys with their merged ``positions``."""
 
     version: int
-    stored_schema: dict[str, Any]
-    base: str
+    columns: dict[str, Any]
+    rows: dict[str, str] = field(default_factory=dict)
     properties: dict[str, str] = field(default_factory=dict)
+    positions: dict[str, str] = field(default_factory=dict)
     keys: list[str] = field(default_factory=list)
-    base_has_positions: bool = False
-    changes: list[str] = field(default_factory=list)
+    partitioning: str | None = None
 
     @property
     def schema(self) -> StructType:
-        stored = StructType.fromJson(self.stored_schema)
-        return StructType([column for column in stored if column.name not in (DELETED, POSITION)])
+        return StructType.fromJson(self.columns)
 
 
 class FolderTable:
@@ -65,107 +64,92 @@ class FolderTable:
 
     def schema(self) -> StructType:
         """Return the table's columns."""
-        return self._commit().schema
+        return self._pointer().schema
 
     def properties(self) -> dict[str, str]:
         """Return the settings recorded with the table."""
-        return self._commit().properties
+        return self._pointer().properties
 
     def read(self, version: int | None = None) -> DataFrame:
-        """Return the rows of a version, by default the current one. Later commits don't affect the result."""
-        commit = self._commit(version)
-        rows = self._with_changes(commit, self._scan(commit, commit.changes) if commit.changes else None)
-        return rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED, POSITION) if commit.keys else rows
+        """Return the rows that the newest pointer names, or an earlier one's as a backup."""
+        pointer = self._pointer(version)
+        return self._scan(pointer.rows.values(), pointer.schema)
 
     def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Create the table, or replace its rows, columns and settings."""
-        self._publish(_Commit(self.version() + 1, rows.schema.jsonValue(), self._write(rows), dict(properties or {})))
-
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Apply one change per key, as ``Table.merge`` describes. Deleted keys keep a hidden marker row."""
-        version = self.version() + 1
-        changes = _as_stored(changes, keys, version)
-        if version == 1:
-            base = self._write(changes)
-            self._publish(_Commit(version, changes.schema.jsonValue(), base, keys=list(keys), base_has_positions=True))
+        self._publish(_Pointer(self.version() + 1, rows.schema.jsonValue(), self._write(rows), dict(properties or {})))
+
+    def merge(self, changes: DataFrame, keys: Sequence[str], partition: Column | None = None) -> None:
+        """Write anew the partitions that the changes fall into, as ``Table.merge`` describes."""
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        marks = [name for name in (DELETED, POSITION) if name in changes.columns]
+        before = self._pointer() if self.exists() else _Pointer(0, changes.drop(*marks).schema.jsonValue())
+        if before.keys and before.keys != list(keys):
+            raise ValueError(f"{self.location} is merged by {before.keys}, not by {list(keys)}")
+        after = replace(before, version=before.version + 1, keys=list(keys), partitioning=str(partition))
+        changes = conform_to_schema(changes, before.schema, keep=marks)
+        if not before.rows and POSITION not in marks:
+            self._publish(replace(after, rows=self._write(changes.where(f"NOT {DELETED}").drop(DELETED), partition)))
             return
 
-        previous = self._commit(version - 1)
-        if previous.keys and previous.keys != list(keys):
-            raise ValueError(f"{self.location} is merged by {previous.keys}, not by {list(keys)}")
-        changes = conform_to_schema(changes, previous.schema, keep=(DELETED, POSITION))
-        commit = replace(previous, version=version, stored_schema=changes.schema.jsonValue(), keys=list(keys))
-        self._publish(self._store_changes(commit, changes))
-
-    def compact(self) -> None:
-        """Rewrite the table with all merged changes, so that reading it is a plain scan."""
-        commit = self._commit()
-        if commit.changes:
-            pending = self._scan(commit, commit.changes)
-            self._publish(self._rewrite(replace(commit, version=commit.version + 1), pending))
-
-    def _store_changes(self, commit: _Commit, changes: DataFrame) -> _Commit:
-        if commit.changes:
-            pending = self._scan(commit, commit.changes).unionByName(changes)
-            if self._size(commit.changes) >= REWRITE_SHARE * self._size([commit.base]):
-                return self._rewrite(commit, pending)
-            if len(commit.changes) >= MAX_CHANGE_FOLDERS:
-                return replace(commit, changes=[self._write(latest_per_key(pending, commit.keys, [POSITION]))])
-        return replace(commit, changes=[*commit.changes, self._write(changes)])
-
-    def _rewrite(self, commit: _Commit, pending: DataFrame) -> _Commit:
-        base = self._write(self._with_changes(commit, pending))
-        return replace(commit, base=base, base_has_positions=True, changes=[])
-
-    def _with_changes(self, commit: _Commit, pending: DataFrame | None) -> DataFrame:
-        """Return each key's row with the highest position, marker rows included.
-
-        The base is only ever filtered by the pending keys, so it isn't shuffled while those can be broadcast.
-        """
-        base = self._scan(commit, [commit.base]).alias("old")
-        if pending is None:
-            return base
-        pending, latest = pending.alias("new"), latest_per_key(pending, commit.keys, [POSITION]).alias("new")
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, commit.keys)))
-        if not commit.base_has_positions:
-            return base.join(pending, same_key, "left_anti").unionByName(latest)
-        late = F.expr(f"(old.{POSITION} > new.{POSITION}) IS TRUE")
-        kept = base.join(pending, same_key & ~late, "left_anti")
-        newer_in_base = base.join(pending, same_key & late, "left_semi")
-        return kept.unionByName(latest.join(newer_in_base, same_key & late, "left_anti"))
-
-    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+        with temporary_results():
+            staged = save(changes, partitions=F.collect_set(_partition_name(partition)))
+            touched = {*staged.totals["partitions"]}
+            if before.partitioning != after.partitioning:
+                touched |= {*before.rows, *before.positions}
+            same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys)))
+            key_columns = [quoted(key) for key in keys]
+
+            def stored(folders: Mapping[str, str], like: DataFrame) -> DataFrame:
+                return self._scan([folders[name] for name in touched & folders.keys()], like.schema).alias("old")
+
+            def rewritten(folders: Mapping[str, str], added: DataFrame) -> dict[str, str]:
+                replaced = measured_side(staged.select(*key_columns)).alias("new")
+                merged = stored(folders, added).join(replaced, same_key, "left_anti").unionByName(added)
+                untouched = {name: folder for name, folder in folders.items() if name not in touched}
+                return untouched | (self._write(merged, partition) if touched else {})
+
+            if POSITION in marks and touched & before.positions.keys():
+                arrived = staged.select(*key_columns, POSITION)
+                is_late = same_key & F.expr(f"old.{POSITION} > new.{POSITION}")
+                merged_before = stored(before.positions, arrived.rows)
+                ahead = merged_before.join(measured_side(arrived).alias("new"), is_late, "left_semi")
+                staged = save(staged.rows.alias("new").join(ahead, same_key, "left_anti"))
+            writes = {"rows": (before.rows, staged.rows.where(f"NOT {DELETED}").drop(*marks))}
+            if POSITION in marks:
+                writes["positions"] = (before.positions, staged.rows.select(*key_columns, POSITION))
+            written = run_concurrently(self.spark, lambda write: rewritten(*write), writes.values())
+        self._publish(replace(after, **dict(zip(writes, written))))
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [escape_glob(str(self.location / folder)) for folder in folders]
-        return self.spark.read.schema(StructType.fromJson(commit.stored_schema)).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+
+    def _write(self, rows: DataFrame, partition: Column | None = None) -> dict[str, str]:
+        """Write rows to a new folder, and return where each of their partitions lies."""
+        folder = self.location / f"data-{uuid.uuid4().hex}"
+        if partition is None:
+            rows.write.parquet(str(folder))
+            return {_WHOLE_TABLE: folder.name}
+        clustered = rows.withColumn(_PARTITION, _partition_name(partition)).hint("rebalance", _PARTITION)
+        clustered.write.partitionBy(_PARTITION).parquet(str(folder))
+        names = [child.name for child in folder.children() if child.name.startswith(f"{_PARTITION}=")]
+        return {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
+
+    def _pointer_file(self, version: int) -> SharedPath:
+        return self.location / "_commits" / f"{version:012d}"
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum((self.location / folder).size_bytes() for folder in folders)
+    def _pointer(self, version: int | None = None) -> _Pointer:
+        if not (version := version or self.version()):
+            raise FileNotFoundError(f"There is no table at {self.location}")
+        return _Pointer(**json.loads(self._pointer_file(version).read_text()))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(str(self.location / folder))
-        return folder
+    def _publish(self, pointer: _Pointer) -> None:
+        self._pointer_file(pointer.version).publish_text(json.dumps(asdict(pointer)))
 
-    def _commit_file(self, version: int) -> SharedPath:
-        return self.location / "_commits" / f"{version:012d}"
 
-    def _commit(self, version: int | None = None) -> _Commit:
-        commit_file = self._commit_file(self.version() if version is None else version)
-        if not commit_file.exists():
-            raise FileNotFoundError(f"There is no such table or version: {commit_file}")
-        return _Commit(**json.loads(commit_file.read_text()))
-
-    def _publish(self, commit: _Commit) -> None:
-        self._commit_file(commit.version).publish_text(json.dumps(asdict(commit)))
-
-
-def _as_stored(changes: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
-    """Give every change a position, by default its commit's number, and strip deletes down to their key."""
-    deleted = DELETED if DELETED in changes.columns else "false"
-    position = POSITION if POSITION in changes.columns else f"{version}L"
-    columns = [
-        quoted(name) if name in keys else f"IF({deleted}, NULL, {quoted(name)}) AS {quoted(name)}"
-        for name in changes.columns
-        if name not in (DELETED, POSITION)
-    ]
-    return changes.selectExpr(*columns, f"{deleted} AS {DELETED}", f"{position} AS {POSITION}")
+def _partition_name(partition: Column | None) -> Column:
+    if partition is None:
+        return F.lit(_WHOLE_TABLE)
+    return F.coalesce(partition.cast("long").cast("string"), F.lit("null"))

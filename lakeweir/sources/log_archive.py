@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 from urllib.parse import unquote
 
@@ -11,26 +10,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeweir.functions.clock import utc_date
+from lakeweir.session import run_concurrently
 from lakeweir.sources.files import SharedPath, escape_glob
-from lakeweir.sources.scratch import literal_rows
+from lakeweir.sources.scratch import literal_rows, new_folder
 
 DATE_PARTS = ("year", "month", "day")
+TABLES_AT_ONCE = 8
 
 
 def archive_logs(logs: DataFrame, root: str, table_column: str, time_column: str) -> None:
     """Add rows to the archive, under their table and the UTC date of their time.
 
-    All tables are written in one pass and, as logs come in time order, without a shuffle. Spark names its top
-    folders ``<column>=<table>``, so it writes to a hidden folder, from which the results are moved into place.
+    One shuffle brings the rows of each table and day together, and splits large ones, so the number of files doesn't
+    depend on the order of the rows. Spark would name the top folders ``<column>=<table>``, so the result goes to
+    scratch space first, from where the executors write each table to its own folder.
     """
-    archive = SharedPath(logs.sparkSession, root)
-    staging = archive / f"_staging-{uuid.uuid4().hex}"
-    day = utc_date(time_column)
+    spark, day = logs.sparkSession, utc_date(time_column)
     dated = logs.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
-    dated.write.partitionBy(table_column, *DATE_PARTS).parquet(str(staging))
-    for folder in staging.children():
-        if folder.name.startswith(f"{table_column}="):
-            _move_into(folder, archive / folder.name.partition("=")[2])
+    staging, schema = SharedPath(spark, new_folder(spark, "archive")), dated.drop(table_column).schema
+    dated.hint("rebalance", table_column, *DATE_PARTS).write.partitionBy(table_column).parquet(str(staging))
+
+    def add(folder: SharedPath) -> None:
+        rows = spark.read.schema(schema).parquet(escape_glob(str(folder)))
+        rows.write.partitionBy(*DATE_PARTS).mode("append").parquet(f"{root}/{folder.name.partition('=')[2]}")
+
+    tables = [folder for folder in staging.children() if folder.name.startswith(f"{table_column}=")]
+    run_concurrently(spark, add, tables, TABLES_AT_ONCE)
     staging.remove()
 
 
@@ -47,11 +52,3 @@ def read_log_range(
         return literal_rows(spark, [], dated_schema)
     rows = spark.read.schema(dated_schema).parquet(escape_glob(str(folders[0])))
     return rows.where(F.make_date(*DATE_PARTS).between(first_day, last_day))
-
-
-def _move_into(written: SharedPath, destination: SharedPath) -> None:
-    if not destination.exists():
-        written.move_to(destination)
-        return
-    for child in written.children():
-        _move_into(child, destination / child.name)

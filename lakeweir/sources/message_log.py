@@ -36,18 +36,22 @@ class MessageLog(Protocol):
 
 @dataclass(frozen=True)
 class FileLog:
-    """A ``MessageLog`` in Parquet files. Its batches consist of whole files."""
+    """A ``MessageLog`` in Parquet files.
+
+    Its batches consist of whole files, and a limit on their records is kept by size, at ``record_bytes`` each.
+    """
 
     path: str
+    record_bytes: int = 100
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], max_records: int | None = None) -> DataFrame:
         """Stream the records of the named topics."""
-        return stream_files(spark, self.path, RECORD_SCHEMA, max_records).where(F.col("topic").isin(list(topics)))
+        return self._stream(spark, max_records).where(F.col("topic").isin(list(topics)))
 
     def subscribe_pattern(self, spark: SparkSession, pattern: str, max_records: int | None = None) -> DataFrame:
         """Stream the records of the matching topics."""
         matches = F.col("topic").rlike(rf"\A(?:{pattern})\z")
-        return stream_files(spark, self.path, RECORD_SCHEMA, max_records).where(matches)
+        return self._stream(spark, max_records).where(matches)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Write one folder per topic. The file sink's own log makes every batch appear exactly once."""
@@ -58,6 +62,9 @@ class FileLog:
         stored = spark.read.schema(RECORD_SCHEMA).parquet(self.path)
         return stored.select(*RECORD_ID, "produced_at", "msg_key", "msg_value")
 
+    def _stream(self, spark: SparkSession, max_records: int | None) -> DataFrame:
+        return stream_files(spark, self.path, RECORD_SCHEMA, max_records and max_records * self.record_bytes)
+
 
 @dataclass(frozen=True)
 class KafkaLog:

@@ -1,34 +1,84 @@
-"""A schema registry's contents as a table of ``schema_id, subject, version_no, schema_json``."""
+"""Where Avro schemas come from: a schema registry's HTTP interface, or an export of its contents."""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from http import HTTPStatus
+from typing import Protocol
+from urllib.error import HTTPError
+from urllib.parse import quote
 from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweir.sources.datasets import SCHEMAS
 from lakeweir.sources.scratch import literal_rows
 
-PAGE_SIZE = 500
 TIMEOUT_SECONDS = 30
 
 
-def read_registry(spark: SparkSession, location: str) -> DataFrame:
-    """Read the Avro schemas of the registry at an HTTP(S) address, or of its export in Parquet."""
-    if not location.startswith(("http://", "https://")):
-        return spark.read.schema(SCHEMAS["schema_registry"]).parquet(location)
-    entries: list[dict] = []
-    while page := _fetch_page(location, len(entries)):
-        entries += page
-        if len(page) != PAGE_SIZE:
-            break
-    avro = [entry for entry in entries if entry.get("schemaType", "AVRO") == "AVRO"]
-    rows = [(entry["id"], entry["subject"], entry["version"], entry["schema"]) for entry in avro]
-    return literal_rows(spark, rows, SCHEMAS["schema_registry"])
-
-
-def _fetch_page(address: str, offset: int) -> list[dict]:
-    url = f"{address.rstrip('/')}/schemas?deleted=true&offset={offset}&limit={PAGE_SIZE}"
-    with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-        return json.load(response)
+class SchemaRegistry(Protocol):
+    """A registry that is asked as messages arrive, so that a running job sees new schema versions."""
+
+    def schemas(self, wanted: DataFrame) -> DataFrame:
+        """Return ``(schema_id, schema_json)`` for at least those ``schema_id`` values of ``wanted`` that exist."""
+
+    def newest(self, subjects: Collection[str]) -> dict[str, str]:
+        """Return the latest schema of each of the subjects that exist."""
+
+
+@dataclass(frozen=True)
+class ExportedRegistry:
+    """A ``SchemaRegistry`` whose ``schema_id, subject, version_no, schema_json`` rows are read anew on every use."""
+
+    read: Callable[[], DataFrame]
+
+    def schemas(self, wanted: DataFrame) -> DataFrame:
+        """Return all schemas, for Spark to join."""
+        return self.read().select("schema_id", "schema_json")
+
+    def newest(self, subjects: Collection[str]) -> dict[str, str]:
+        """Return the latest schema of each of the subjects that exist."""
+        versions = self.read().where(F.col("subject").isin(*subjects)).groupBy("subject")
+        return dict(versions.agg(F.max_by("schema_json", "version_no")).collect())
+
+
+class HttpRegistry:
+    """A live ``SchemaRegistry``. A registered schema never changes, so it is fetched once."""
+
+    def __init__(self, address: str) -> None:
+        self._address = address.rstrip("/")
+        self._known: dict[int, str] = {}
+
+    def schemas(self, wanted: DataFrame) -> DataFrame:
+        """Return the wanted schemas. An id that the registry doesn't know is asked for again when it recurs."""
+        found = []
+        for [schema_id] in wanted.select("schema_id").dropna().distinct().toLocalIterator():
+            if text := self._known.get(schema_id) or self._fetch(f"schemas/ids/{schema_id}"):
+                found.append((schema_id, self._known.setdefault(schema_id, text)))
+        return literal_rows(wanted.sparkSession, found, "schema_id bigint, schema_json string")
+
+    def newest(self, subjects: Collection[str]) -> dict[str, str]:
+        """Return the latest schema of each of the subjects that exist."""
+        texts = {subject: self._fetch(f"subjects/{quote(subject, safe='')}/versions/latest") for subject in subjects}
+        return {subject: text for subject, text in texts.items() if text}
+
+    def _fetch(self, resource: str) -> str | None:
+        try:
+            with urlopen(f"{self._address}/{resource}", timeout=TIMEOUT_SECONDS) as response:
+                entry = json.load(response)
+        except HTTPError as error:
+            if error.code == HTTPStatus.NOT_FOUND:
+                return None
+            raise
+        return entry["schema"] if entry.get("schemaType", "AVRO") == "AVRO" else None
+
+
+def open_registry(spark: SparkSession, location: str) -> SchemaRegistry:
+    """Return the registry at an HTTP(S) address, or the one exported as Parquet to a path."""
+    if location.startswith(("http://", "https://")):
+        return HttpRegistry(location)
+    return ExportedRegistry(lambda: spark.read.schema(SCHEMAS["schema_registry"]).parquet(location))

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeweir.functions.clock import DAY_SECONDS, step_number
+
+KEY_BUCKETS = 16
 DELETED = "_deleted"
 POSITION = "_position"
 
@@ -30,11 +34,24 @@ class Table(Protocol):
     def replace(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Create the table, or replace its rows, columns and settings."""
 
-    def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], partition: Column | None = None) -> None:
         """Apply one change per key, creating the table if it is absent.
 
         ``changes`` has the table's columns and may have two more. Where ``DELETED`` is true the key's row
         is removed; otherwise it is inserted or replaced. With a ``POSITION``, a change only counts if no
         higher position was merged for its key before, so late and replayed changes do no harm. Without
         one, the later merge wins. A table is merged either always with positions or always without.
+
+        ``partition`` is an integer that follows from the key, such as ``by_day`` of a time in it. A format
+        that can't change single files rewrites only the partitions that the changes fall into.
         """
+
+
+def by_day(time_column: str) -> Column:
+    """Partition a time series by UTC day, so that a batch of recent rows leaves its history alone."""
+    return step_number(time_column, DAY_SECONDS)
+
+
+def by_bucket(column: str, buckets: int = KEY_BUCKETS) -> Column:
+    """Partition keyed state by a hash of a key column of which a batch holds few values."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))

@@ -13,7 +13,7 @@ from lakeweir.operators.ordered import with_previous
 from lakeweir.operators.projection import union_all
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.scratch import save
-from lakeweir.sources.table import DELETED, POSITION
+from lakeweir.sources.table import DELETED, POSITION, by_day
 from lakeweir.streaming.runner import cached
 from lakeweir.telemetry.alerts import NORMAL, RPC_QUEUE_THRESHOLDS, Condition, severity
 from lakeweir.telemetry.series import TARGET, points
@@ -37,8 +37,8 @@ class AlertWatcher:
     def apply_batch(self, readings: DataFrame, batch_name: str) -> None:
         """Revise the notices that a batch affects, then store its points; doing either twice changes nothing."""
         with cached(points(readings, *{threshold.attribute for threshold in self.thresholds})) as arrived:
-            self.transitions.merge(self._revisions(self._with_surroundings(arrived)), _POINT)
-            self._points.merge(arrived.withColumn(POSITION, F.col("value")), _POINT)
+            self.transitions.merge(self._revisions(self._with_surroundings(arrived)), _POINT, by_day("scraped_at"))
+            self._points.merge(arrived.withColumn(POSITION, F.col("value")), _POINT, by_day("scraped_at"))
 
     def _with_surroundings(self, arrived: DataFrame) -> DataFrame:
         """Add the stored points amid the arrived ones, and the nearest on each side.

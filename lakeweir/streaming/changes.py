@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import logging
-import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine
+from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine, refuse_flaws
 from lakeweir.cdc.envelope import ChangeFeed, MessageFormat, only_changes
 from lakeweir.ingest.bronze import AUDIT, AuditColumns, recorded_keys, source_schema, write_snapshot
 from lakeweir.ingest.source_table import SourceTable
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
 from lakeweir.sources.lake import Lake
-from lakeweir.sources.message_log import RECORD_ID, MessageLog
+from lakeweir.sources.message_log import MessageLog
 from lakeweir.sources.scratch import literal_rows
 from lakeweir.sources.table import Table
 from lakeweir.streaming.runner import cached, run_batches
@@ -31,6 +30,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_LIMIT = 100_000
 
+_LOSSES = "batch_name string, topic string, column_name string, unconverted_values bigint"
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -46,7 +47,8 @@ class ChangeSettings:
 
     ``layouts`` describes, by source table name, the tables to create if they are absent. ``interval`` keeps
     the job running instead of stopping when the log is drained. ``strict`` makes it fail on a message that
-    it would otherwise put in the ``reject_table``; jobs that run side by side need one such table each.
+    it would otherwise put in the ``reject_table``, and on a value that it would otherwise store as null and count
+    in the ``loss_table``. Jobs that run side by side need a reject table each.
     """
 
     tables: Sequence[SourceTable]
@@ -70,6 +72,11 @@ class ChangeSettings:
         if not re.fullmatch(r"[-+]\d\d:\d\d", self.source_zone):
             ZoneInfo(self.source_zone)
 
+    @property
+    def loss_table(self) -> str:
+        """The table that counts, per batch and column, the values that the column couldn't hold."""
+        return f"{self.reject_table}_unconverted"
+
 
 class ChangeJob:
     """Keeps bronze tables in step with their topics.
@@ -96,35 +103,33 @@ class ChangeJob:
     def apply_batch(self, records: DataFrame, batch_name: str) -> None:
         """Set a batch's unusable records aside, and make one commit in each table that it has changes for.
 
-        A log in files can't cut a file. If it delivers more than the limit, that is dealt into several batches here.
+        The whole batch is judged before anything is written, so in strict mode a bad one leaves no trace.
         """
-        with cached(records):
-            topic_sizes = dict(records.groupBy("topic").count().collect())
-            feeds = [feed for topic, feed in self._feeds.items() if topic in topic_sizes]
-            parts = math.ceil(sum(topic_sizes[feed.topic] for feed in feeds) / self.settings.batch_limit)
-            for part in range(parts):
-                share = records.where(F.pmod(F.xxhash64(*RECORD_ID), F.lit(parts)) == part)
-                with ExitStack() as caches:
-                    envelopes = {
-                        feed.topic: caches.enter_context(cached(_for_merging(decoded)))
-                        for feed, decoded in zip(feeds, self.message_format.decode(share, feeds), strict=True)
-                    }
-                    self._store(envelopes, batch_name)
-
-    def _store(self, envelopes: Mapping[str, DataFrame], batch_name: str) -> None:
-        outcomes = union_all(rows.select("topic", "reject_reason") for rows in envelopes.values()).groupBy("topic")
-        tallies = outcomes.agg(
-            F.count_if(F.isnull("reject_reason")).alias("changes"), F.count("reject_reason").alias("rejects")
-        ).collect()
-        if rejected := [envelopes[tally.topic] for tally in tallies if tally.rejects]:
-            quarantine(rejected, self.lake.table(self.settings.reject_table), self.settings.strict)
-
-        def merge(topic: str) -> None:
-            merge_changes(self._tables[topic], only_changes(envelopes[topic]), self._feeds[topic], self.settings.audit)
-
-        run_concurrently(self.lake.spark, merge, [tally.topic for tally in tallies if tally.changes])
-        for tally in tallies:
-            log.info("Batch %s of %s: %d changes, %d rejects", batch_name, tally.topic, tally.changes, tally.rejects)
+        with cached(records), ExitStack() as caches:
+            decoded = self.message_format.decode(records, list(self._feeds.values()))
+            envelopes = {
+                topic: caches.enter_context(cached(_for_merging(rows))) for topic, rows in zip(self._feeds, decoded)
+            }
+            outcomes = _count_outcomes(envelopes.values())
+            rejected = [envelopes[topic] for topic, kind, _, _ in outcomes if kind == "rejected"]
+            losses = [(topic, column, count) for topic, kind, column, count in outcomes if kind == "unconverted"]
+            if self.settings.strict:
+                refuse_flaws(rejected, losses)
+            writes = [partial(self._merge, envelopes, topic) for topic, kind, _, _ in outcomes if kind == "applied"]
+            if rejected:
+                writes.append(partial(quarantine, rejected, self.lake.table(self.settings.reject_table)))
+            if losses:
+                writes.append(partial(self._record_losses, losses, batch_name))
+            run_concurrently(self.lake.spark, lambda write: write(), writes)
+        for topic, kind, column, count in outcomes:
+            log.info("Batch %s of %s: %d %s %s", batch_name, topic, count, column or "records", kind)
+
+    def _merge(self, envelopes: Mapping[str, DataFrame], topic: str) -> None:
+        merge_changes(self._tables[topic], only_changes(envelopes[topic]), self._feeds[topic], self.settings.audit)
+
+    def _record_losses(self, losses: Sequence[tuple[str, str, int]], batch_name: str) -> None:
+        rows = literal_rows(self.lake.spark, [(batch_name, *loss) for loss in losses], _LOSSES)
+        self.lake.table(self.settings.loss_table).merge(rows, ["batch_name", "topic", "column_name"])
 
     def _bronze_table(self, source: SourceTable) -> Table:
         table = self.lake.table(source.bronze_name)
@@ -146,6 +151,14 @@ class ChangeJob:
         return ChangeFeed(topic, snapshot_keys or declared_keys, columns, self.settings.source_zone)
 
 
+def _count_outcomes(envelopes: Iterable[DataFrame]) -> list[Row]:
+    """Count per topic the records that are ``applied`` and ``rejected``, and each column's ``unconverted`` values."""
+    judged = union_all(rows.selectExpr("topic", "reject_reason IS NULL AS sound", "unconverted") for rows in envelopes)
+    facts = judged.selectExpr("*", "explode(IF(sound, concat(unconverted, array(NULL)), array(NULL))) AS column")
+    kind = "CASE WHEN column IS NOT NULL THEN 'unconverted' WHEN sound THEN 'applied' ELSE 'rejected' END AS kind"
+    return facts.selectExpr("topic", kind, "column").groupBy("topic", "kind", "column").count().collect()
+
+
 def _for_merging(envelopes: DataFrame) -> DataFrame:
     """Drop what neither a merge nor the reject table needs, to keep the cached batch small."""
     return envelopes.selectExpr(

@@ -10,7 +10,7 @@ from lakeweir.catalog.grams import gram_occurrences
 from lakeweir.operators.joins import measured_side
 from lakeweir.operators.projection import spread
 from lakeweir.sources.lake import Lake
-from lakeweir.sources.table import DELETED
+from lakeweir.sources.table import DELETED, KEY_BUCKETS, by_bucket
 from lakeweir.streaming.runner import cached
 
 
@@ -18,18 +18,19 @@ class GramIndexer:
     """Indexes each asset's newest description, and rewrites only the postings that a new description changes.
 
     The indexed text is stored beside the postings. The grams to withdraw are cut from it again, so the
-    much larger postings table never has to be searched by asset.
+    much larger postings table never has to be searched by asset. Both are kept in ``buckets`` by asset.
     """
 
-    def __init__(self, lake: Lake) -> None:
+    def __init__(self, lake: Lake, buckets: int = KEY_BUCKETS) -> None:
+        self._bucket = by_bucket("urn", buckets)
         self.postings = lake.table("catalog.description_grams")
         self._texts = lake.table("catalog.indexed_descriptions")
 
     def apply_batch(self, crawls: DataFrame, batch_name: str) -> None:
         """Update the postings and then the texts, so that a replay after a stop between them finds the same work."""
         with cached(self._newer_rows(crawls)) as updates:
-            self.postings.merge(_posting_changes(updates), ["gram", "urn"])
-            self._texts.merge(updates.drop("indexed"), ["urn"])
+            self.postings.merge(_posting_changes(updates), ["gram", "urn"], self._bucket)
+            self._texts.merge(updates.drop("indexed"), ["urn"], self._bucket)
 
     def gram_totals(self) -> DataFrame:
         """Return per gram the number of ``assets`` that have it, and its ``occurrences`` in them."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.sources.lake import Lake
-from lakeweir.sources.table import POSITION
+from lakeweir.sources.table import POSITION, by_day
 from lakeweir.streaming.runner import cached
 from lakeweir.telemetry.graphite import name_paths, parse_lines, valid_lines
 from lakeweir.telemetry.rules import Rule
@@ -35,6 +35,7 @@ class GraphiteExporter:
         """Merge a batch's samples by their own time and value, and set its invalid lines aside."""
         with cached(align(valid_lines(lines), ["path"], "sample_time", self.step_seconds)) as points:
             samples = name_paths(points, self.rules, self.added_labels)
-            self.samples.merge(samples.withColumn(POSITION, F.struct("sample_time", "value")), ["path", "step_start"])
+            ordered = samples.withColumn(POSITION, F.struct("sample_time", "value"))
+            self.samples.merge(ordered, ["path", "step_start"], by_day("step_start"))
         invalid = parse_lines(lines).where("NOT valid").select("received_at", "raw_line").distinct()
-        self.invalid_lines.merge(invalid, invalid.columns)
+        self.invalid_lines.merge(invalid, invalid.columns, by_day("received_at"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import listener
 
 from lakeweir.sources.scratch import literal_rows
 
+log = logging.getLogger(__name__)
+
 FLUSH_SECONDS = 60
 # Spark reports a stream's end a moment after ``awaitTermination`` returns.
 _LAST_EVENT_WAIT_SECONDS = 60
@@ -74,7 +77,8 @@ class _Recorder(listener.StreamingQueryListener):
 
     def wait_until_ended(self) -> None:
         with self._changed:
-            self._changed.wait_for(lambda: not self._active_runs, _LAST_EVENT_WAIT_SECONDS)
+            if not self._changed.wait_for(lambda: not self._active_runs, _LAST_EVENT_WAIT_SECONDS):
+                log.warning("The events of %s lack its end, which Spark didn't report in time", self._query_name)
 
     def _record(self, run_id: str, kind: str, **details: object) -> None:
         with self._changed:

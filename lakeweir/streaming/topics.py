@@ -37,9 +37,9 @@ class TopicCounter:
         self._counts = lake.table("cdc.topic_counts")
 
     def apply_batch(self, records: DataFrame, batch_name: str) -> None:
-        """Store a batch's counts under its name, so that a replay replaces them."""
+        """Store a batch's counts in a partition of their own, so that a replay replaces them."""
         counts = count_records(records, self.window_seconds).withColumn("batch_name", F.lit(batch_name))
-        self._counts.merge(counts, ["topic", "window_start", "batch_name"])
+        self._counts.merge(counts, ["topic", "window_start", "batch_name"], F.xxhash64("batch_name"))
 
     def counts(self) -> DataFrame:
         """Return the counts of all batches so far."""

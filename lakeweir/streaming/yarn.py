@@ -16,6 +16,7 @@ from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.scratch import save
+from lakeweir.sources.table import by_bucket, by_day
 from lakeweir.streaming.runner import cached
 from lakeweir.telemetry import yarn
 from lakeweir.telemetry.yarn import SCRAPE
@@ -41,7 +42,8 @@ class YarnExporter:
                 (self.rejects, responses.where(~yarn.is_good()).dropDuplicates(list(_RESPONSE)), _RESPONSE),
                 (self._scrapes, responses.select(*SCRAPE).distinct(), SCRAPE),
             ]
-            run_concurrently(responses.sparkSession, lambda merge: merge[0].merge(*merge[1:]), merges)
+            day = by_day("scraped_at")
+            run_concurrently(responses.sparkSession, lambda merge: merge[0].merge(*merge[1:], day), merges)
 
     def scrape_report(self) -> DataFrame:
         """Count what is stored for each scrape: its samples by origin, and its bad responses."""
@@ -102,8 +104,9 @@ class AppTracker:
             counted = self._counted.read().where(recent & (F.col("batch_name") != batch_name))
             sightings = sightings.join(counted, list(SCRAPE), "left_anti")
         stamp = F.lit(batch_name).alias("batch_name")
-        self._apps.merge(self._updated_states(sightings, batch_name).select("*", stamp), _APP)
-        self._counted.merge(sightings.select(*SCRAPE, stamp).distinct(), SCRAPE)
+        states = self._updated_states(sightings, batch_name).select("*", stamp)
+        self._apps.merge(states, _APP, by_bucket("cluster_name"))
+        self._counted.merge(sightings.select(*SCRAPE, stamp).distinct(), SCRAPE, by_day("scraped_at"))
 
     def applications(self) -> DataFrame:
         """Return one row per application that was ever listed."""

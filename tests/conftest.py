@@ -16,6 +16,7 @@ from tests.support.frames import session_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--data-dir", help="the folder of sample datasets, instead of TEST_DATA_DIR")
     parser.addoption("--sample", default="sf0.01", help="the folder in TEST_DATA_DIR whose datasets the plans run on")
 
 
@@ -34,7 +35,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig: pytest.Config) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--sample", "sf0.01"))
+    folder = pytestconfig.getoption("--data-dir", None) or os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR or pass --data-dir: the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / pytestconfig.getoption("--sample", "sf0.01"))
 
 
 @pytest.fixture

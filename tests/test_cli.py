@@ -4,6 +4,7 @@ import io
 import json
 import re
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -33,7 +34,6 @@ def test_snapshot_then_changes(spark, run, lake, data_dir, tmp_path, caplog):
     source = f"--registry {data_dir}/schema_registry.parquet --source-zone Asia/Seoul --topic-prefix local"
     assert run(f"changes --tables store.tb_lower {source} --events {tmp_path}/events") == 0
     table = lake.table("store_bronze.tb_lower")
-    assert run("compact store_bronze.tb_lower") == 0
     assert_rows(table.read().drop("applied_at"), change_model.final_table(data_dir, change_model.SINGLE))
     assert read_events(spark, f"{tmp_path}/events").where("event_kind = 'terminated'").count() == 1
 
@@ -117,14 +117,23 @@ def test_settings_are_checked_before_anything_runs(run, line, status):
     assert stop.value.code == status
 
 
-def test_a_registry_is_read_page_by_page(spark, monkeypatch):
-    entries = [{"id": n, "subject": "a-value", "version": n, "schema": '"int"'} for n in range(4)]
-    entries[1]["schemaType"] = "PROTOBUF"
+def test_a_live_registry_is_asked_once_per_schema(spark, monkeypatch):
+    entries = {
+        "schemas/ids/0": {"schema": '"int"'},
+        "schemas/ids/1": {"schema": "message M {}", "schemaType": "PROTOBUF"},
+        "subjects/a%2Fb-key/versions/latest": {"schema": '"long"'},
+    }
+    asked = []
 
     def fetch(url, timeout):
-        offset = int(url.split("offset=")[1].split("&")[0])
-        return io.StringIO(json.dumps(entries[offset : offset + 2]))
+        asked.append(url.removeprefix("http://registry.test/"))
+        if asked[-1] not in entries:
+            raise HTTPError(url, 404, "Not Found", {}, None)
+        return io.StringIO(json.dumps(entries[asked[-1]]))
 
     monkeypatch.setattr(registry, "urlopen", fetch)
-    monkeypatch.setattr(registry, "PAGE_SIZE", 2)
-    assert_rows(registry.read_registry(spark, "http://registry.test"), [(n, "a-value", n, '"int"') for n in (0, 2, 3)])
+    live = registry.open_registry(spark, "http://registry.test/")
+    for _ in range(2):
+        assert_rows(live.schemas(spark.range(9).selectExpr("id % 3 AS schema_id")), [(0, '"int"')])
+    assert (asked.count("schemas/ids/0"), asked.count("schemas/ids/2")) == (1, 2)
+    assert live.newest(["a/b-key", "absent-key"]) == {"a/b-key": '"long"'}

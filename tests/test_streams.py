@@ -52,9 +52,9 @@ def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path,
         def try_three_times(batch, batch_name):
             first_commit = iter([True])
 
-            def merge_until_stopped(table, changes, keys):
+            def merge_until_stopped(table, *arguments):
                 if next(first_commit, False):
-                    real_merge(table, changes, keys)
+                    real_merge(table, *arguments)
 
             with monkeypatch.context() as first_attempt:
                 first_attempt.setattr(FolderTable, "merge", merge_until_stopped)
@@ -67,7 +67,7 @@ def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path,
 
     for rows in shuffled_thirds(data_dir, name):
         add_file(tmp_path, name, rows)
-    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(datasets, "DEFAULT_BATCH_BYTES", 1)
     monkeypatch.setattr(workspace, "run_batches", run_with_replays)
     assert_matches_sql(plan(spark, str(tmp_path)), equivalent_sql(plan), str(tmp_path))
     assert len(set(batches)) == 3
@@ -130,7 +130,7 @@ def test_a_failed_stream_records_its_batches_and_its_error(spark, tmp_path):
 
     for _ in range(3):
         add_file(tmp_path, "change_records", [RECORD] * 2)
-    stream = datasets.stream_dataset(spark, str(tmp_path), "change_records", max_rows=3)
+    stream = datasets.stream_dataset(spark, str(tmp_path), "change_records", max_bytes=1)
     events = str(tmp_path / "events")
     with pytest.raises(StreamingQueryException), progress.record_events(spark, "watched", events):
         run_batches(stream, str(tmp_path / "other"), lambda batch, _: batch.count(), name="other")

@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeweir.sources import folder_table
 from lakeweir.sources.catalog_table import CatalogTable, merge_statement
 from lakeweir.sources.files import SharedPath
 from lakeweir.sources.folder_table import FolderTable
 from lakeweir.sources.lake import Lake, iceberg_catalog_config
 from lakeweir.sources.log_archive import archive_logs, read_log_range
 from lakeweir.sources.scratch import literal_rows, save, shared_folder
+from lakeweir.sources.table import by_day
 from tests.support.frames import assert_rows, at, physical_plan, session_settings
 
 ROWS = "id int, value string"
@@ -43,18 +43,16 @@ class DuckTable(CatalogTable):
         self.database.execute(merge_statement(self.name_parts[-1], "changes", columns, keys).replace("`", '"'))
 
 
-@pytest.fixture(params=["rewriting folders", "accumulating folders", "catalog"])
+@pytest.fixture(params=["folders", "catalog"])
 def table(request, spark, tmp_path, monkeypatch):
     if request.param == "catalog":
         monkeypatch.setattr(DuckTable, "database", duckdb.connect())
         return DuckTable(spark, ("lake", "shop", "orders"), "iceberg")
-    if request.param == "accumulating folders":
-        monkeypatch.setattr(folder_table, "REWRITE_SHARE", 1e9)
-        monkeypatch.setattr(folder_table, "MAX_CHANGE_FOLDERS", 2)
     return FolderTable(spark, str(tmp_path / "odd [name] {here}"))
 
 
-def test_merging_in_any_order_and_twice_keeps_the_highest_position(spark, table):
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_merging_in_any_order_and_twice_keeps_the_highest_position(spark, table, partitioned):
     chance = random.Random(2)
     log = [(chance.choice([None, *range(12)]), f"v{place}", chance.random() < 0.4, place) for place in range(50)]
     snapshot = [(number, "snapshot") for number in range(8, 16)]
@@ -62,7 +60,7 @@ def test_merging_in_any_order_and_twice_keeps_the_highest_position(spark, table)
     shuffled = chance.sample(log, len(log))
     batches = [{change[0]: change for change in sorted(shuffled[n::4], key=log.index)}.values() for n in range(4)]
     for batch in [*batches, batches[0]]:
-        table.merge(literal_rows(spark, batch, CHANGES), ["id"])
+        table.merge(literal_rows(spark, batch, CHANGES), ["id"], F.col("id") % 5 if partitioned else None)
     final = dict(snapshot) | {key: None if deleted else value for key, value, deleted, _ in log}
     assert_rows(table.read(), [(key, value) for key, value in final.items() if value])
 
@@ -97,14 +95,26 @@ class TestFolderTable:
             orders.replace(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()))
         assert (orders.version(), orders.read().count()) == (1, 2)
 
-    def test_compaction_gives_a_plain_scan_and_remembers_deletes(self, spark, orders):
+    def test_a_merge_leaves_a_plain_scan_and_remembers_deletes(self, spark, orders):
         orders.merge(literal_rows(spark, [(1, None, True, 10)], CHANGES), ["id"])
-        orders.compact()
-        assert "Exchange" not in physical_plan(orders.read())
+        plan = physical_plan(orders.read())
+        assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
         orders.merge(literal_rows(spark, [(1, "late", False, 9)], CHANGES), ["id"])
         assert_rows(orders.read(), [(2, "b")])
         assert orders.properties() == {"owner": "shop"}
 
+    def test_a_merge_leaves_the_files_of_other_days_alone(self, spark, lake):
+        def merge(*changes):
+            table.merge(literal_rows(spark, changes, "at timestamp, _deleted boolean"), ["at"], by_day("at"))
+            return set(table.read().inputFiles())
+
+        table = lake.table("telemetry.points")
+        before = merge((at(0), False), (at(86_400), False), (at(-1), False))
+        after = merge((at(86_401), False), (at(-1), True))
+        assert (len(before), len(after), len(before & after)) == (3, 2, 1)
+        assert merge() == after
+        assert_rows(table.read(), [[at(0)], [at(86_400)], [at(86_401)]])
+
     def test_the_merge_key_cannot_change(self, spark, orders):
         orders.merge(literal_rows(spark, [(1, "z")], ROWS), ["id"])
         with pytest.raises(ValueError):
@@ -154,6 +164,18 @@ def test_saved_rows_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.rows.inputFiles())
 
 
+def test_picking_saved_columns_lowers_the_measured_size(spark):
+    saved = save(spark.range(10).selectExpr("id", "repeat('x', 10000) AS text"))
+    assert saved.select("id").memory_bytes < 1_000 < 100_000 < saved.select("text").memory_bytes
+    assert saved.select(F.col("text").alias("id")).select("id").memory_bytes == saved.memory_bytes
+
+
+def test_shuffled_logs_give_one_file_per_table_and_day(spark, tmp_path):
+    logs = spark.range(0, 600, 1, 10).selectExpr("string(id % 2) AS name", "timestamp_seconds(id % 3 * 86400) AS at")
+    archive_logs(logs, str(tmp_path), "name", "at")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 6
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
