@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeweir.cdc.envelope import DELETE, ChangeFeed
 from lakeweir.functions.columns import quoted
-from lakeweir.operators.ordered import number_block, with_next, with_previous, with_running_sum
+from lakeweir.operators.ordered import number_block, with_previous, with_running_sum
 from lakeweir.sources.message_log import LOG_ORDER, RECORD_ID
+from lakeweir.sources.scratch import materialize
 
 _BEFORE_ALL_OFFSETS = -(2**63)
 
@@ -28,13 +29,12 @@ def row_history(snapshot: DataFrame, taken_at: datetime, changes: DataFrame, fee
         F.lit(_BEFORE_ALL_OFFSETS).alias("offset_no"),
     )
     logged = changes.selectExpr("row", "op", "commit_time AS valid_from", *LOG_ORDER).dropDuplicates(list(LOG_ORDER))
-    items = loaded.unionByName(logged, allowMissingColumns=True).withColumn("key", F.struct(*feed.key_fields))
+    items = materialize(loaded.unionByName(logged, allowMissingColumns=True))
 
-    block = number_block("offset_no")
+    keyed, block = items.withColumn("key", F.struct(*feed.key_fields)), number_block("offset_no")
     is_version = F.col("op") != DELETE
-    numbered = with_running_sum(items, ["key"], LOG_ORDER, block, "version_no", is_version.cast("bigint"))
-    versions = with_next(numbered, ["key"], LOG_ORDER, block, ["valid_from"], where=is_version)
-    return versions.selectExpr(
+    numbered = with_running_sum(keyed, ["key"], LOG_ORDER, block, "version_no", is_version.cast("long"), ["valid_from"])
+    return numbered.where(is_version).selectExpr(
         *feed.key_fields,
         "version_no",
         "op",

@@ -2,7 +2,8 @@
 
 Every algorithm runs until nothing changes, with no limit on depth, and lengthens its stride as it goes,
 so a chain of n nodes takes about log2(n) passes. Each pass is saved to shared storage, which keeps plans
-short and lets the job survive lost executors. Hubs are handled by aggregates and skew-safe joins.
+short and lets the job survive lost executors, and is freed once no later pass reads it. Hubs are handled by
+aggregates and skew-safe joins.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.joins import grid_join, lookup_join
 from lakeweir.operators.projection import union_all
-from lakeweir.sources.scratch import Saved, save
+from lakeweir.sources.scratch import Saved, materialize, save
 
 # Strides on a loop double for ever; no real path is this long.
 _LONGEST_STRIDE = 2**40
+_LEFT = "src IS NULL AND parent IS NULL AND NOT is_source"
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -33,8 +35,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         heads = found.where(f"hops = {reach}").select("src", F.col("dst").alias("via"))
         tails = known.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
         joined = grid_join(heads, tails, "via").where("src <> dst")
-        longer = joined.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        found = save(longer.join(known, ["src", "dst"], "left_anti"), longest=F.max("hops"))
+        # A known pair has fewer hops than any new one, so one aggregate both shortens and weeds out the candidates.
+        pairs = joined.select(known.columns).unionByName(known).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        found = save(pairs.where(f"hops > {reach}"), longest=F.max("hops"))
         known, reach = known.unionByName(found.rows), 2 * reach
         if found.totals["longest"] != reach:
             return known
@@ -114,15 +117,16 @@ def _walk(edges: DataFrame, starts: DataFrame, best: Callable[[str], Column], pr
     seeds = starts.selectExpr("node", "struct(0L AS hops, node AS origin) AS label", "true AS was_open")
     seeds = seeds.withColumn("previous_label", F.when(F.lit(False), F.col("label")))
     arrivals = edges.selectExpr("src", "dst AS node", "1L AS stride", "NULL AS label")
-    state, results = _gather(arrivals, seeds, best), []
-    while True:
-        saved = save(state, progress=F.count_if(F.expr(progress)), open_edges=F.count("src"))
-        nodes = saved.rows.where("src IS NULL")
-        if not (saved.totals["progress"] and saved.totals["open_edges"]):
-            return union_all([*results, nodes])
-        results.append(nodes.where("parent IS NULL AND NOT is_source"))
-        remaining = nodes.where("parent IS NOT NULL OR is_source")
-        state = _gather(_advance(saved), remaining.selectExpr("node", "label", "label AS previous_label"), best)
+    totals = {"progress": F.count_if(F.expr(progress)), "open_edges": F.count("src"), "left": F.count_if(F.expr(_LEFT))}
+    state, results = save(_gather(arrivals, seeds, best), **totals), []
+    while state.totals["progress"] and state.totals["open_edges"]:
+        if state.totals["left"]:
+            results.append(materialize(state.rows.where(_LEFT)))
+        remaining = state.rows.where(f"src IS NULL AND NOT ({_LEFT})")
+        following = _gather(_advance(state), remaining.selectExpr("node", "label", "label AS previous_label"), best)
+        finished, state = state, save(following, **totals)
+        finished.discard()
+    return union_all([*results, state.rows.where("src IS NULL")])
 
 
 def _advance(state: Saved) -> DataFrame:

@@ -2,24 +2,28 @@
 
 A plain window sorts a whole group in one task. Here each group is cut into blocks by an expression
 that never falls along the order, such as the hour of a time or the high bits of an offset. Blocks are
-windowed independently, and only the rows at their ends meet to carry values across the cuts.
+windowed independently, and only their ends or summaries meet to carry values across the cuts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakeweir.functions.clock import epoch_hour, seconds_between
 from lakeweir.functions.columns import ColumnOrName
 
 _BLOCK_BITS = 14
 
 
-def number_block(number: ColumnOrName) -> Column:
-    """Return a block expression for groups ordered by an integer: 16,384 consecutive values each."""
-    return F.shiftright(number, _BLOCK_BITS)
+def number_block(number: ColumnOrName, greatest: int = 0) -> Column:
+    """Return a block expression for groups ordered by an integer: 16,384 consecutive values each.
+
+    Given the ``greatest`` number, blocks grow so that there are no more of them than one has values.
+    """
+    return F.shiftright(number, max(_BLOCK_BITS, (greatest.bit_length() + 1) // 2))
 
 
 def with_previous(
@@ -50,10 +54,19 @@ def with_next(
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str, value: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    name: str,
+    value: ColumnOrName,
+    next_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: the sum of a non-null ``value`` from the group's first row up to each row."""
-    carried = _with_carry(rows, keys, order, block, name, value, F.sum)
+    """Add ``name``: the sum of a non-null ``value`` from the group's first row up to each row.
+
+    With ``next_columns``, the same pass adds the struct ``next``, as ``with_next`` would.
+    """
+    carried = _with_carry(rows, keys, order, block, name, value, F.sum, next_columns)
     return carried.withColumn(name, F.col(name) + F.zeroifnull("_carry")).drop("_carry")
 
 
@@ -65,6 +78,40 @@ def with_running_max(
     return carried.withColumn(name, F.greatest(name, "_carry")).drop("_carry")
 
 
+def periods(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: str,
+    max_gap_seconds: float,
+    totals: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Return ``started_at`` and ``ended_at`` of every run of rows with one ``state`` and no longer gap in ``time``.
+
+    ``totals`` gives columns an aggregate that can be applied to its own results, such as a sum or a maximum. The rows
+    are shuffled once and reduced to the runs of each hour, of which only the first and the last can join up further.
+    """
+
+    def joined_up(runs: DataFrame, lane: str, may_join: Column) -> DataFrame:
+        in_lane = Window.partitionBy(*keys, lane).orderBy("started_at")
+        linked = runs.withColumn("_before", F.lag(F.struct(state, "ended_at", "_block")).over(in_lane))
+        is_close = seconds_between("_before.ended_at", "started_at") <= max_gap_seconds
+        continues = may_join & is_close & F.col("_before")[state].eqNullSafe(F.col(state))
+        start = F.max(F.when(continues, None).otherwise(F.col("started_at"))).over(in_lane)
+        grouped = linked.withColumn("started_at", start).groupBy(*keys, lane, state, "started_at")
+        return grouped.agg(*[total(name).alias(name) for name, total in {"ended_at": F.max, **totals}.items()])
+
+    moments = rows.withColumns({"_block": epoch_hour(time), "started_at": F.col(time), "ended_at": F.col(time)})
+    hourly = joined_up(moments, "_block", F.lit(True))
+    placed = hourly.withColumn("_inside", _inside(Window.partitionBy(*keys, "_block").orderBy("started_at")))
+    return joined_up(placed, "_inside", F.col("_before._block") != F.col("_block")).drop("_inside")
+
+
+def _inside(within: WindowSpec) -> Column:
+    """Return the block, but null for its first and its last row, which is what brings those of a group together."""
+    return F.when(F.isnotnull(F.lag("_block").over(within)), F.lead("_block").over(within))
+
+
 def _with_neighbour(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,9 +122,7 @@ def _with_neighbour(
     where: Column | None,
 ) -> DataFrame:
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    # "_inside" is null for the first and the last row of a block, which is what brings those together.
-    inside = F.when(F.isnotnull(F.lag("_block").over(within)), F.lead("_block").over(within))
-    local = rows.withColumn("_block", block).withColumns({name: neighbour.over(within), "_inside": inside})
+    local = rows.withColumn("_block", block).withColumns({name: neighbour.over(within), "_inside": _inside(within)})
     if where is not None:
         local = local.where(F.isnull("_inside") | where)
     across = Window.partitionBy(*keys, "_inside").orderBy(*order)
@@ -93,16 +138,22 @@ def _with_carry(
     name: str,
     value: ColumnOrName,
     aggregate: Callable[[ColumnOrName], Column],
+    next_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the running aggregate within each block, and ``_carry``: the aggregate of all earlier blocks."""
-    whole_block = Window.partitionBy(*keys, "_block")
-    within = whole_block.orderBy(*order)
-    local = rows.withColumn("_block", block).withColumns(
-        {
-            name: aggregate(value).over(within.rowsBetween(Window.unboundedPreceding, 0)),
-            "_inside": F.lead("_block").over(within),
-        }
-    )
-    earlier = Window.partitionBy(*keys, "_inside").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    on_last_rows = local.withColumn("_carry", F.when(F.isnull("_inside"), aggregate(name).over(earlier)))
-    return on_last_rows.withColumn("_carry", F.max("_carry").over(whole_block)).drop("_block", "_inside")
+    """Add the running aggregate within each block, and ``_carry``: the aggregate of all earlier blocks.
+
+    The rows are read twice, but shuffled once: the blocks' summaries are joined to them where the window left them.
+    """
+    blocked = rows.withColumn("_group", F.struct(*keys, block.alias("_block")))
+    within = Window.partitionBy("_group").orderBy(*order)
+    across = Window.partitionBy(*[F.col("_group")[key] for key in keys]).orderBy("_group._block")
+    local = {name: aggregate(value).over(within.rowsBetween(Window.unboundedPreceding, 0))}
+    summaries = [aggregate(value).alias("_total")]
+    carried = [aggregate("_total").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")]
+    if next_columns:
+        local["next"] = F.lead(F.struct(*next_columns)).over(within)
+        summaries.append(F.min_by(F.struct(*next_columns), F.struct(*order)).alias("_first"))
+        carried.append(F.lead("_first").over(across).alias("_beyond"))
+    carries = blocked.groupBy("_group").agg(*summaries).select("_group", *carried)
+    joined = blocked.withColumns(local).join(carries.hint("merge"), "_group").drop("_group")
+    return joined.withColumn("next", F.coalesce("next", "_beyond")).drop("_beyond") if next_columns else joined

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.ordered import with_running_sum
-
-# Blocks per unit of natural logarithm: the values of a block lie within about 0.4% of each other.
-_BLOCKS_PER_LOG_UNIT = 256
+from lakeweir.sources.scratch import materialize
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -21,8 +19,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     values in one task's memory; this ranks a histogram of them in blocks instead.
     """
     histogram = rows.groupBy(*keys, column).agg(F.count(column).alias("_weight"))
-    block = F.floor(F.signum(column) * F.log1p(F.abs(column)) * _BLOCKS_PER_LOG_UNIT)
-    ranked = with_running_sum(histogram, keys, [column], block, "_rank", "_weight")
-    sizes = rows.groupBy(*keys).agg(F.count(column).alias("value_count"))
+    # Each range of the sorted histogram is a block. Writing it fixes the ranges, which come from a sample.
+    ranges = materialize(histogram.repartitionByRange(*keys, column).withColumn("_range", F.spark_partition_id()))
+    ranked = with_running_sum(ranges, keys, [column], F.col("_range"), "_rank", "_weight")
+    sizes = ranges.groupBy(*keys).agg(F.sum("_weight").alias("value_count"))
     middle = lookup_join(ranked, sizes, keys).where("value_count BETWEEN 2 * (_rank - _weight) AND 2 * _rank")
     return middle.groupBy(*keys, "value_count").agg(F.avg(column).alias("median"))

@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from lakeweir.operators import graph
-from lakeweir.sources.scratch import literal_rows
+from lakeweir.sources.scratch import literal_rows, new_folder
 from tests.support.frames import assert_rows
 
 
@@ -77,3 +78,12 @@ def test_longest_path_levels(spark, edges):
     nodes = [*nodes_of(edges), "alone"]
     found = graph.longest_path_levels(frame(spark, edges), literal_rows(spark, zip(nodes), "node string"))
     assert_rows(found, [(node, None if node in blocked else level(node)) for node in nodes])
+
+
+def test_a_walk_frees_its_finished_passes(spark):
+    def folders():
+        return set(Path(new_folder(spark, "any")).parent.glob("*"))
+
+    chain, before = spark.range(40).selectExpr("id AS src", "id + 1 AS dst"), folders()
+    levels = graph.longest_path_levels(chain, spark.range(41).toDF("node"))
+    assert {Path(path).parent.name for path in levels.inputFiles()} == {path.name for path in folders() - before}

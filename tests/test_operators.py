@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeweir.operators import joins, merge
 from lakeweir.operators.asof import asof_join
 from lakeweir.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join
-from lakeweir.operators.ordered import with_next, with_previous, with_running_max, with_running_sum
+from lakeweir.operators.ordered import periods, with_next, with_previous, with_running_max, with_running_sum
 from lakeweir.operators.projection import conform_to_schema, evaluate_once
 from lakeweir.operators.quantiles import exact_median
 from lakeweir.operators.ranking import sample_keys
@@ -52,6 +52,29 @@ def test_blocked_windows_equal_plain_windows(sequences, width):
     assert_rows(found, dicts(expected))
 
 
+def test_a_running_sum_with_the_next_row_shuffles_the_rows_once(sequences):
+    found = with_running_sum(sequences, ["key"], ["place"], F.floor(F.col("place") / 7), "total", "place", ["value"])
+    whole = Window.partitionBy("key").orderBy("place")
+    plain = [F.sum("place").over(whole), F.lead(F.struct("value")).over(whole)]
+    # One exchange is for the rows. The others carry a summary per block to its group and back.
+    assert physical_plan(found).count("Exchange") == 4
+    assert_rows(found, dicts(sequences.select("*", *plain).toDF(*found.columns)))
+
+
+def test_periods_join_up_across_hours_after_one_shuffle_of_the_rows(spark):
+    chance, second, state, rows, expected = random.Random(4), 0, True, [], []
+    for _ in range(400):
+        gap, flips = chance.choice([300] * 9 + [901, 9_000]), chance.random() < 0.1
+        second, state = second + gap, state != flips
+        rows.append(("a", at(second), state, 1))
+        start, count = (at(second), 0) if not expected or flips or gap > 900 else expected.pop()[2::2]
+        expected.append(("a", state, start, at(second), count + 1))
+    points = literal_rows(spark, rows, "key string, moment timestamp, state boolean, n int")
+    found = periods(points, ["key"], "moment", "state", 900, {"n": F.sum})
+    assert physical_plan(found).count("Exchange") == 2
+    assert_rows(found, expected)
+
+
 def test_filtering_early_keeps_the_neighbours_across_blocks(sequences):
     gap = F.expr("place - previous.place > 3")
     found = with_previous(sequences, ["key"], ["place"], F.floor(F.col("place") / 20), ["place"], where=gap)
@@ -80,8 +103,21 @@ def test_lookup_is_broadcast_only_within_the_limit_and_copies_are_salted_beyond_
     assert "BroadcastHashJoin" in physical_plan(lookup_join(copies, spark.range(100), ["id"]))
     with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000", **UNCOALESCED}):
         joined = lookup_join(copies, spark.range(100), ["id"])
-        assert "Broadcast" not in physical_plan(joined)
+        assert "SortMergeJoin" in physical_plan(joined)
+        assert largest_share(joined) < 0.25
+
+
+def test_only_hot_keys_are_salted_and_the_large_side_is_not_stored(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "id AS payload")
+    lookup = spark.range(-1, 5_000).selectExpr("int(id) AS key", "-id AS label")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", **UNCOALESCED}):
+        joined = lookup_join(rows, lookup, ["key"])
         assert largest_share(joined) < 0.25
+        assert joined.where("label = -key").count() == joined.count() == 30_000
+        stored = [spark.read.parquet(path.rpartition("/")[0]) for path in joined.inputFiles()]
+        assert not any("payload" in folder.columns for folder in stored)
+        assert joins._hot_keys(rows, ["key"]).count() == 1
+        assert "_salt" not in physical_plan(lookup_join(rows.where("key >= 0"), lookup, ["key"]))
 
 
 def test_grid_join_equals_a_plain_join_and_spreads_a_key_that_is_hot_on_both_sides(spark, either_join, monkeypatch):
