@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeweir.operators import ranking
+from lakeweir.operators.projection import union_all
 from lakeweir.plans import store, workspace
 from lakeweir.synthetic import tables
 from lakeweir.synthetic.values import ColumnSpec, column_specs
+from lakeweir.synthetic.workload import write_workload
 
 SEED = 42
 SAMPLE_SIZE = 50
@@ -37,6 +40,14 @@ def generate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.stored(tables.generate_changes(table, CHANGED_COLUMNS, table.count(), SEED), "generated.changes")
 
 
+def generate_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make up and store a log of whole-row changes for each of the store's tables, whatever its key."""
+    loads = [store.SINGLE, store.COMPOSITE, store.KEYLESS]
+    logs = write_workload(store.source(spark, data_dir), workspace.new_lake(spark), loads, SEED)
+    names = [F.lit(load.table.table).alias("table_name") for load in loads]
+    return union_all(log.read().select(name, "*") for name, log in zip(names, logs, strict=True))
+
+
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 50 composite keys for spot checks; every run draws the same ones."""
     table = store.snapshot(spark, data_dir, store.COMPOSITE)

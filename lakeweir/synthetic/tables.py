@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import quoted
 from lakeweir.operators.joins import lookup_join
-from lakeweir.operators.ordered import number_block, with_previous, with_running_sum
+from lakeweir.operators.ordered import number_block, with_running_sum
 from lakeweir.sources.scratch import save
 from lakeweir.synthetic.values import INTEGER_BITS, ColumnSpec, Draws
 
@@ -48,31 +49,35 @@ def generate_changes(
     """Generate up to ``count`` changes that are valid when replayed on ``table`` in the order of ``seq``.
 
     Inserts get unused keys. Updates and deletes pick uniformly among the table's keys and those inserted
-    so far, and are left out if their key was deleted before. A table without a key gets only inserts.
+    so far, and are left out if their key was deleted before, or if the table has no key.
     """
     keys = [spec for spec in specs if spec.is_key]
     draws = Draws(seed, "seq")
-    op = rates.op(draws.fraction("/op")) if keys else "'c'"
+    op = rates.op(draws.fraction("/op"))
     steps = table.sparkSession.range(1, count + 1).toDF("seq").selectExpr("seq", f"{op} AS op")
     if not keys:
-        return steps.selectExpr("*", *map(draws.column, specs))
-    filled = _assign_keys(table, keys, steps, draws).selectExpr(
+        numbers = Draws(seed, f"seq + {_start_of_free_ids(table, specs, count)}L")
+        return steps.where("op = 'c'").selectExpr("*", *map(numbers.column, specs))
+    filled = _assign_keys(table, keys, steps, count, draws).selectExpr(
         "seq", "op", *[quoted(spec.name) if spec.is_key else draws.column(spec) for spec in specs]
     )
     values = [spec.name for spec in specs if not spec.is_key]
     return filled.withColumns({name: F.expr(f"IF(op = 'd', NULL, {quoted(name)})") for name in values})
 
 
-def _assign_keys(table: DataFrame, keys: Sequence[ColumnSpec], steps: DataFrame, draws: Draws) -> DataFrame:
+def _assign_keys(table: DataFrame, keys: Sequence[ColumnSpec], steps: DataFrame, count: int, draws: Draws) -> DataFrame:
     """Give the table's keys the slots 1 to n and each insert the next one; any other step draws a slot in use."""
     key_names = [quoted(spec.name) for spec in keys]
     table_rows = table.count()
     is_insert = F.expr("bigint(op = 'c')")
-    counted = with_running_sum(steps, [], ["seq"], number_block("seq"), "_inserts", is_insert)
+    counted = with_running_sum(steps, [], ["seq"], number_block("seq", count), "_inserts", is_insert)
     slots_in_use = f"({table_rows}L + _inserts)"
     slot = f"IF(op = 'c', {slots_in_use}, 1 + {draws.below('/slot', f'nullif({slots_in_use}, 0)')}) AS _slot"
     slotted = save(counted.selectExpr("seq", "op", "_inserts", slot), inserts=F.max("_inserts"))
 
+    # One column that counts makes a key new, and any other integer in it is drawn at random.
+    counter = _counter(keys)
+    keys = [replace(key, is_key=False, nullable=False) if key.counts_rows and key != counter else key for key in keys]
     last_used = _start_of_free_ids(table, keys, slotted.totals["inserts"] or 0)
     inserts = slotted.rows.where("op = 'c'").selectExpr("_slot", f"_inserts + {last_used}L AS _key_no")
     new_keys = inserts.selectExpr("_slot", *map(Draws(draws.seed, "_key_no").column, keys))
@@ -86,23 +91,32 @@ def _assign_keys(table: DataFrame, keys: Sequence[ColumnSpec], steps: DataFrame,
 def _numbered(keys: DataFrame, rows: int) -> DataFrame:
     """Number unique keys from 1 in the order of their hashes, which spread evenly whatever the keys are."""
     names = [quoted(name) for name in keys.columns]
-    block = F.shiftright("_hash", 63 - (rows // _KEYS_PER_BLOCK).bit_length())
+    block = F.shiftright("_hash", 63 - min(rows // _KEYS_PER_BLOCK, math.isqrt(rows)).bit_length())
     hashed = keys.withColumn("_hash", F.xxhash64(*names))
     return with_running_sum(hashed, [], ["_hash", *names], block, "_slot", F.lit(1)).drop("_hash")
 
 
-def _start_of_free_ids(table: DataFrame, keys: Sequence[ColumnSpec], needed: int) -> int:
+def _counter(specs: Sequence[ColumnSpec]) -> ColumnSpec | None:
+    """Pick the column that takes unused numbers: the identity, or else the first integer of the key."""
+    return max((spec for spec in specs if spec.counts_rows), key=lambda spec: spec.is_identity, default=None)
+
+
+def _start_of_free_ids(table: DataFrame, specs: Sequence[ColumnSpec], needed: int) -> int:
     """Return a number after which ``needed`` ids are unused: the greatest id or, near the type's limit, a gap."""
-    counter = next((spec for spec in keys if spec.counts_rows), None)
+    counter = _counter(specs)
     if counter is None:
         return table.count()
     ids = table.select(F.col(quoted(counter.name)).cast("bigint").alias("id"))
     greatest = ids.agg(F.max("id")).first()[0] or 0
-    if greatest + needed < 2 ** INTEGER_BITS.get(counter.spark_type, 63):
+    last_start = 2 ** INTEGER_BITS.get(counter.spark_type, 63) - 1 - needed
+    if greatest <= last_start:
         return greatest
-    room = F.expr(f"id - coalesce(previous.id, 0) > {needed}")
-    gaps = with_previous(ids.where("id > 0").distinct(), [], ["id"], number_block("id"), ["id"], where=room)
-    start = gaps.agg(F.expr("min(coalesce(previous.id, 0))")).first()[0]
+    # No gap within a cell of this width is long enough, so one starts at the last id of some cell.
+    taken = ids.where("id > 0").unionByName(table.sparkSession.range(1))
+    cells = taken.groupBy(F.expr(f"id div {needed} AS cell")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    paired = cells.join(cells.selectExpr("cell - 1 AS cell", "first AS following"), "cell", "left")
+    gaps = paired.where(f"last <= {last_start} AND (following IS NULL OR following - last > {needed})")
+    start = gaps.agg(F.min("last")).first()[0]
     if start is None:
         raise ValueError(f"{counter.name} has no {needed} consecutive unused values")
     return start

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from lakeweir.plans import store
 from lakeweir.plans.ingest import generated
 from lakeweir.sources.scratch import literal_rows
 from lakeweir.synthetic.tables import ChangeRates, generate_changes, generate_table
@@ -118,12 +119,29 @@ def test_log_is_valid_for_empty_tables_and_ids_at_the_limit(spark, ids):
     assert {change["op"] for change in log} == {"c", "u", "d"}
 
 
-@pytest.mark.parametrize(("specs", "rates"), [([ID, NOTE], ChangeRates(0, 0, 0)), ([NOTE], ChangeRates())])
-def test_zero_rates_and_keyless_tables_get_only_inserts(spark, specs, rates):
-    log = generate_changes(spark.range(10), specs, 20, seed=1, rates=rates)
+def test_zero_rates_give_only_inserts(spark):
+    log = generate_changes(spark.range(10), [ID, NOTE], 20, seed=1, rates=ChangeRates(0, 0, 0))
     assert_rows(log.select("seq", "op"), [(number, "c") for number in range(1, 21)])
 
 
+def test_the_workload_replays_on_tables_with_every_kind_of_key(spark, data_dir):
+    logs = dicts(generated.generate_workload(spark, data_dir))
+    for table in (store.SINGLE, store.COMPOSITE, store.KEYLESS):
+        rows = load(data_dir, store.EXPORTS[table.table.name])
+        log = [change for change in logs if change["table_name"] == table.table.table]
+        new_ids = [change["id"] for change in log if change["op"] == "c"]
+        assert len(set(new_ids) - {row["id"] for row in rows}) == len(new_ids) or not table.keys
+        if table.keys:
+            assert_replays(log, [tuple(row[key] for key in table.keys) for row in rows], table.keys)
+        for change in log:
+            filled = {name for name in rows[0] if change[name] is not None}
+            assert filled == set(table.keys) if change["op"] == "d" else len(filled) > 6
+        ops = Counter(change["op"] for change in log)
+        for op, rate in {"c": 0.6, "u": 0.3, "d": 0.1}.items():
+            expected = rate * len(rows) if table.keys or op == "c" else 0
+            assert abs(ops[op] - expected) <= 0.1 * expected + 5 * math.sqrt(expected)
+
+
 def test_negative_rates_are_refused():
     with pytest.raises(ValueError):
         ChangeRates(delete=-1)
