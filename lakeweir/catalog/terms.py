@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import look_up
 from lakeweir.functions.stemming import stem
-from lakeweir.functions.text import WORD_CHARACTERS, fold, name_words, shingles
+from lakeweir.functions.text import WORD_CHARACTERS, shingles, unquoted, with_folded, with_name_words
 from lakeweir.operators.joins import lookup_join
 from lakeweir.operators.projection import evaluate_once, spread
 from lakeweir.operators.ranking import top_per_group
@@ -68,7 +68,8 @@ NAME_PARTS = TermAnalyzer(synonyms={}, overrides={}, stop_words=(), word_parts=T
 
 def term_postings(documents: DataFrame, ids: Sequence[str], text: str, analyzer: TermAnalyzer) -> DataFrame:
     """Return each document's distinct terms, as rows of ``term`` and its ``ids``."""
-    folded = evaluate_once(spread(documents.where(F.isnotnull(text)).select(*ids, text), *ids), folded=fold(text))
+    texts = with_folded(documents.where(F.isnotnull(text)), "folded", text).select(*ids, "folded")
+    folded = evaluate_once(spread(texts, *ids), folded=unquoted("folded"))
     worded = evaluate_once(folded, words=_words("folded", analyzer.word_parts))
     words = worded.select(*ids, F.explode(_with_synonyms("words", "folded", analyzer.synonyms)).alias("word"))
     words = words.where(~F.col("word").isin(*analyzer.stop_words))
@@ -111,11 +112,12 @@ def search(index: DataFrame, queries: Sequence[str], analyzer: TermAnalyzer, hit
 
 def shingle_postings(assets: DataFrame, name: str, sizes: Sequence[int] = (2, 3, 4)) -> DataFrame:
     """Count the runs of consecutive words in each asset's ``name``, for phrase search."""
-    worded = evaluate_once(assets, words=name_words(name))
+    worded = evaluate_once(with_name_words(assets, name), words=F.col("words"))
     by_size = F.create_map(*[part for size in sizes for part in (F.lit(size), shingles("words", size))])
     runs = worded.select("urn", F.explode(by_size).alias("word_count", "runs"))
     found = runs.select(F.explode("runs").alias("shingle"), "urn", "word_count")
-    return found.groupBy("shingle", "urn", "word_count").agg(F.count("*").alias("occurrences"))
+    counted = found.groupBy("shingle", "urn", "word_count").agg(F.count("*").alias("occurrences"))
+    return counted.sortWithinPartitions("shingle")
 
 
 def _words(text: str, word_parts: bool) -> Column:

@@ -7,10 +7,11 @@ import unicodedata
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.columns import ColumnOrName, as_column
+from lakeweir.functions.columns import ColumnOrName
 
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 # Names break at this punctuation, at white space, and at a hyphen that is attached to a word.
@@ -25,29 +26,37 @@ def character_grams(text: ColumnOrName, sizes: Sequence[int]) -> Column:
     return F.concat(*[F.regexp_extract_all(text, F.lit(f"(?=([{WORD_CHARACTERS}]{{{size}}}))"), 1) for size in sizes])
 
 
-def strip_accents(text: ColumnOrName) -> Column:
-    """Remove the combining marks U+0300 to U+036F from the decomposed text, and compose it again.
+def with_folded(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add ``text`` without accents and in lower case: apply NFD, remove the marks U+0300 to U+036F, and apply NFC.
 
-    Spark has no Unicode normalization, so an Arrow function does it; plain ASCII text isn't sent there.
+    Spark has no Unicode normalization, so an Arrow function does it. ASCII rows never go there, and of the others
+    only each batch's distinct non-ASCII words are normalized.
     """
 
-    def strip(texts: pa.Array) -> pa.Array:
-        marks = re.compile("[̀-ͯ]")
-        bare = (text and marks.sub("", unicodedata.normalize("NFD", text)) for text in texts.to_pylist())
-        return pa.array([text and unicodedata.normalize("NFC", text) for text in bare], pa.string())
+    def strip_accents(texts: pa.Array) -> pa.Array:
+        marks = re.compile("[\\u0300-\\u036f]")
+        spaced = pc.split_pattern(texts, " ")
+        words = spaced.flatten().dictionary_encode()
+        is_wide = pc.invert(pc.string_is_ascii(words.dictionary))
+        bare = (marks.sub("", unicodedata.normalize("NFD", word)) for word in words.dictionary.filter(is_wide).tolist())
+        normalized = pa.array([unicodedata.normalize("NFC", word) for word in bare], texts.type)
+        vocabulary = pc.replace_with_mask(words.dictionary, is_wide, normalized)
+        return pc.binary_join(pa.ListArray.from_arrays(spaced.offsets, vocabulary.take(words.indices)), " ")
 
-    text = as_column(text)
-    return F.coalesce(F.arrow_udf(strip, "string")(F.when(F.octet_length(text) > F.char_length(text), text)), text)
+    is_ascii = F.octet_length(text).eqNullSafe(F.char_length(text))
+    others = rows.where(~is_ascii).withColumn(name, F.lower(F.arrow_udf(strip_accents, "string")(text)))
+    return rows.where(is_ascii).withColumn(name, F.lower(text)).unionByName(others)
 
 
-def fold(text: ColumnOrName) -> Column:
-    """Make text comparable: no accents, lower case, and no ASCII quotes or apostrophes."""
-    return F.regexp_replace(F.lower(strip_accents(text)), "['\"]", "")
+def unquoted(text: ColumnOrName) -> Column:
+    """Delete ASCII quotes and apostrophes."""
+    return F.regexp_replace(text, "['\"]", "")
 
 
-def name_words(name: ColumnOrName) -> Column:
-    """Split a qualified name such as ``shop.order_items`` into folded words."""
-    return F.array_remove(F.split(fold(F.regexp_replace(name, NAME_DELIMITERS, " ")), " "), "")
+def with_name_words(rows: DataFrame, name: ColumnOrName) -> DataFrame:
+    """Add the folded ``words`` of a qualified name such as ``shop.order_items``."""
+    folded = with_folded(rows, "words", F.regexp_replace(name, NAME_DELIMITERS, " "))
+    return folded.withColumn("words", F.array_remove(F.split(unquoted("words"), " "), ""))
 
 
 def shingles(words: ColumnOrName, size: int) -> Column:

@@ -4,14 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.catalog import grams, terms
+from lakeweir.catalog import combined_search, grams, terms, typeahead
 from lakeweir.catalog.assets import newest_rows
 from lakeweir.plans import workspace
+from lakeweir.session import run_concurrently
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.streaming.gram_index import GramIndexer
 
 SEARCHES = ("ship", "refund ledger", "Order", "ware-house", "주문", "고객 정산", "x")
 WORD_SEARCHES = ("Refunded orders", "stg ledgers", "customer acquisition cost", "CAFÉ", "주문", "the")
+CATALOG_SEARCHES = (
+    "store svc order daily",
+    "Mart_Customer",
+    "gold.dim calendar",
+    "refund ledger",
+    "ware",
+    "고객 정산",
+    "x",
+)
+TYPED_NAMES = (
+    "s",
+    "svc_ord",
+    "STORE.Mart_c",
+    "store s",
+    "store loc",
+    "local.store.svc",
+    "order_gold.dim",
+    "daily cus",
+    "Résu",
+    "주",
+    "zzz",
+    ".",
+)
 HITS = 10
 
 _QUALIFIED_NAME = "concat_ws('.', database_name, table_name)"
@@ -71,8 +95,23 @@ def name_part_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the phrase index of ``database.table`` names, from their runs of two to four words."""
-    names = _assets(spark, data_dir, "database_name", "table_name").selectExpr("urn", f"{_QUALIFIED_NAME} AS name")
-    return workspace.stored(terms.shingle_postings(names, "name"), "catalog.shingle_index")
+    return workspace.stored(terms.shingle_postings(_names(spark, data_dir), "name"), "catalog.shingle_index")
+
+
+def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the phrase and gram indexes, and answer the sample searches from both, with phrase hits first."""
+    indexes = run_concurrently(spark, lambda build: build(spark, data_dir), [shingle_index, search_reindex])
+    return combined_search.search(*indexes, CATALOG_SEARCHES, HITS)
+
+
+def name_typeahead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the words of ``database.table`` names, and suggest ten assets for each half-typed sample name."""
+    index = workspace.stored(typeahead.word_postings(_names(spark, data_dir)), typeahead.INDEX_TABLE)
+    return typeahead.suggest(index, TYPED_NAMES, HITS)
+
+
+def _names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _assets(spark, data_dir, "database_name", "table_name").selectExpr("urn", f"{_QUALIFIED_NAME} AS name")
 
 
 def _assets(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

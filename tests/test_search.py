@@ -26,6 +26,19 @@ AWKWARD_TEXTS = [
     "",
     None,
 ]
+# The catalog's vocabulary, written out here so that the indexes aren't checked against their own word lists.
+STOP_WORDS = "urn and are but for into not such that the their then there these they this was will with".split()
+SYNONYMS = {
+    **{"stg": ["staging"], "staging": ["stg"], "dev": ["development"], "development": ["dev"]},
+    **{"prod": ["production"], "production": ["prod"], "glue": ["athena"], "athena": ["glue"]},
+    **{"s3": ["s_3"], "s_3": ["s3"], "cac": ["customer", "acquisition", "cost"], "bigquery": ["big", "query"]},
+}
+PHRASES = {"customer acquisition cost": ["cac"], "big query": ["bigquery"]}
+PHRASES |= {"data platform": ["dataplatform"], "dataplatform": ["data", "platform"]}
+UNSTEMMED = {word: word for word in ("customer", "staging", "production", "hive", "bigquery", "query")}
+PLAIN = terms.TermAnalyzer(SYNONYMS, {"customers": "customer"}, STOP_WORDS)
+STEMMED = terms.TermAnalyzer(SYNONYMS | PHRASES, PLAIN.overrides | UNSTEMMED, STOP_WORDS, stemming=True)
+AWKWARD_TEXTS += [" ".join(STOP_WORDS), *SYNONYMS, *PHRASES, *UNSTEMMED]
 
 
 def folded(text):
@@ -73,7 +86,7 @@ def crawls_dir(request, data_dir, tmp_path):
 
 
 def test_term_index(spark, crawls_dir):
-    postings = [(term, row["urn"]) for row in newest(crawls_dir) for term in analyse(row["description"], terms.PLAIN)]
+    postings = [(term, row["urn"]) for row in newest(crawls_dir) for term in analyse(row["description"], PLAIN)]
     assets = Counter(term for term, _ in postings)
     assert_rows(search.term_index(spark, crawls_dir), [(term, urn, assets[term]) for term, urn in postings])
 
@@ -83,7 +96,7 @@ def stemmed_postings(crawls_dir):
         (term, row["urn"], field)
         for row in newest(crawls_dir)
         for field in ("name", "urn", "description")
-        for term in analyse(row[field], terms.STEMMED)
+        for term in analyse(row[field], STEMMED)
     ]
     return postings, Counter(term for term, _ in {posting[:2] for posting in postings})
 
@@ -92,7 +105,7 @@ def test_term_search_prefers_more_and_rarer_terms(spark, data_dir):
     postings, assets = stemmed_postings(data_dir)
     expected = []
     for query in search.WORD_SEARCHES:
-        wanted, matched = analyse(query, terms.STEMMED), defaultdict(set)
+        wanted, matched = analyse(query, STEMMED), defaultdict(set)
         for term, urn, _ in postings:
             matched[urn] |= wanted & {term}
         ranked = sorted((-len(found), sum(map(assets.get, found)), urn) for urn, found in matched.items() if found)
@@ -130,10 +143,10 @@ def test_shingle_index(spark, crawls_dir):
 @pytest.mark.parametrize(
     ("analyzer", "text", "expected"),
     [
-        (terms.PLAIN, "The stg Customers' S3", "stg staging customer s_3"),
-        (terms.PLAIN, "athena cac in dev", "athena glue cac customer acquisition cost dev development"),
-        (terms.PLAIN, "production_bigquery orders", "production_bigquery production prod bigquery big query orders"),
-        (terms.STEMMED, "Shipping staging orders to big query", "ship staging stg order big query bigquery"),
+        (PLAIN, "The stg Customers' S3", "stg staging customer s_3"),
+        (PLAIN, "athena cac in dev", "athena glue cac customer acquisition cost dev development"),
+        (PLAIN, "production_bigquery orders", "production_bigquery production prod bigquery big query orders"),
+        (STEMMED, "Shipping staging orders to big query", "ship staging stg order big query bigquery"),
         (terms.NAME_PARTS, "Order_Items2", "order_items2 order items2 items 2 orderitems"),
     ],
 )
