@@ -46,7 +46,8 @@ def score_texts(docs: DataFrame, in_training: Column, order: int = 3) -> DataFra
     score = partial(_score, weights=weights, train_tokens=counts.train_tokens, outcomes=counts.vocabulary_size + 1)
     return counts.map_blocks(
         score,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+        """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double,
+           score double""",
     )
 
 

@@ -187,7 +187,8 @@ def _tiles_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
               pmod(xxhash64(doc_id), outer_blocks)) AS block""",
         "explode(sequence(0, outer_blocks + IF(component = main, 0, main_blocks) - 1)) AS partner",
     )
-    return dealt.selectExpr("pivot", "doc_id", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
+    tile = "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile"
+    return dealt.selectExpr("pivot", "doc_id", tile)
 
 
 def _links(tiles: DataFrame, texts: DataFrame, least_share: Fraction, shingle_words: int) -> DataFrame:

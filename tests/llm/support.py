@@ -14,7 +14,7 @@ from lakeweir.sources.scratch import literal_rows
 from tests.support.frames import dicts, load
 
 # Made up for the tests: nothing, only white space, other kinds of space, wide characters, and a very long word.
-ODD_TEXTS = (None, "", " \t\n\v\f\r", "a b c \x1c \x00 \x00\x00", "ÉCOLE École 주문 😀😀", "x" * 70 + " y", "\n\n")
+ODD_TEXTS = (None, "", " \t\n\v\f\r", "a\u00a0b\u2003c \x1c \x00 \x00\x00", "ÉCOLE École 주문 😀", "x" * 70, "\n\n")
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -43,7 +43,8 @@ def corpus(spark: SparkSession, texts: Sequence[str | None] | Mapping[int, str |
     """Number texts from 0 unless they have ids, and deal them over some partitions in no useful order."""
     rows = [(doc_id, text, "en", "web") for doc_id, text in numbered(texts).items()]
     random.Random(0).shuffle(rows)
-    return literal_rows(spark, rows, "doc_id long, text string, lang string, source string").repartition(parts, "doc_id")
+    docs = literal_rows(spark, rows, "doc_id long, text string, lang string, source string")
+    return docs.repartition(parts, "doc_id")
 
 
 def numbered(texts: Sequence[str | None] | Mapping[int, str | None]) -> dict[int, str | None]:

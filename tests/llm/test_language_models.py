@@ -16,7 +16,8 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, numbered, prose,
 from tests.support.frames import assert_rows, load
 
 BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
-TEXTS = [*ODD_TEXTS, *[edited(prose(n % 12, 80, 300), 25, n) for n in range(60)], "TA ri", "ta RI", prose(99, 20_000, 300)]
+TEXTS = [*ODD_TEXTS, *[edited(prose(n % 12, 80, 300), 25, n) for n in range(60)]]
+TEXTS += ["TA ri", "ta RI", prose(99, 20_000, 300)]
 
 
 def ngrams(text, order):
@@ -86,7 +87,8 @@ def textbook_kneser_ney(texts, order):
         count, context = counts[len(gram)][gram], gram[:-1]
         if not totals[context]:
             return probability(gram[1:])
-        return (count - discounts[len(gram)][min(count, 3)] + reserved[context] * probability(gram[1:])) / totals[context]
+        discounted = count - discounts[len(gram)][min(count, 3)]
+        return (discounted + reserved[context] * probability(gram[1:])) / totals[context]
 
     return probability, [word for [word] in counts[1]]
 

@@ -48,7 +48,8 @@ def test_links_at_the_threshold_chains_and_short_texts(spark, either_join):
 def test_large_groups_dealt_over_many_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 12_000)
     original, footer = prose(1, 120), prose(2, 70)
-    texts = [edited(original, 1 + n % 4, n) for n in range(120)] + [f"{prose(n, 5 + n % 25)} {footer}" for n in range(80)]
+    texts = [edited(original, 1 + n % 4, n) for n in range(120)]
+    texts += [f"{prose(n, 5 + n % 25)} {footer}" for n in range(80)]
     texts += [texts[7]] * 100
     assert_rows(duplicate_classes(corpus(spark, texts)), brute_force(texts, 80))
 

@@ -67,7 +67,8 @@ def test_a_bad_record_rejects_a_large_host_but_not_a_small_one(spark, either_joi
 def test_the_prior_recovers_the_distribution_behind_the_hosts(spark):
     draw = random.Random(3)
     sizes = [draw.randint(1, 60) for _ in range(20_000)]
-    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size in sizes for rate in [draw.betavariate(2, 8)]]
+    rates = [draw.betavariate(2, 8) for _ in sizes]
+    hosts = [(size, sum(draw.random() < rate for _ in range(size))) for size, rate in zip(sizes, rates)]
     assert fit_beta_prior(literal_rows(spark, hosts, "n_docs long, n_failed long")) == pytest.approx((2, 8), rel=0.15)
 
 
