@@ -93,3 +93,17 @@ def export_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None)
     """Write token files and list them. The tokenizer's folder defaults to the variable ``TOKENIZER_DIR``."""
     write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     return with_checksums(read_tokens(docs.sparkSession, path))
+
+
+PLANS = (
+    archived_pages,
+    quality_verdicts,
+    perplexity_verdicts,
+    language_model_scores,
+    license_statements,
+    near_duplicate_classes,
+    repeated_span_removal,
+    benchmark_contamination,
+    balanced_mixture,
+    token_shards,
+)

@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with one planted flaw for each stage."""
 
 import corpus_pipeline
+from lakeweir.llm.__main__ import main
 from lakeweir.llm.token_files import read_tokens
 from lakeweir.sources.scratch import literal_rows
 from tests.llm.support import by_id, corpus, edited, prose
@@ -29,3 +30,9 @@ def test_every_stage_removes_its_own_flaw_from_what_the_one_before_kept(spark, t
     assert [before - after for before, after in zip(inputs[:3], inputs[1:])] == [set(junk), set(copies), set(leaks)]
     assert inputs[4] < set(clean) and 25 < len(inputs[4]) < 55
     assert set(result) == set(by_id(read_tokens(spark, f"{tmp_path}/out"))) == inputs[4]
+
+
+def test_a_single_plan_runs_from_the_command_line(spark, tmp_path):
+    corpus(spark, ["All rights reserved."]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["license_statements", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
