@@ -55,8 +55,7 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        of_all_types = read_warc(spark, path, fields=PAGE_ID_FIELD, payloads=payloads)
-        return of_all_types.where(F.col("record_type") == record_type)
+        return read_warc(spark, path, F.col("record_type") == record_type, fields=PAGE_ID_FIELD, payloads=payloads)
 
     page_id = F.col("page_id").cast("long").alias("page_id")
     hashed = records("response", payloads=True).withColumn("sha1", F.sha1("payload"))

@@ -23,10 +23,11 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 
 from lakeweir.llm.warc_records import encode_record, read_records, split_http
+from lakeweir.operators.projection import evaluate_once
 
 # The columns for the usual header fields.
 FIELDS = {
@@ -58,12 +59,14 @@ _COMPARISONS: Mapping[type, Callable[[object, object], bool]] = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Read the archives at a path. A folder without any gives no rows, and a damaged archive fails the job.
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", **options: object) -> DataFrame:
+    """Read the records at a path that meet ``where``. No archives give no rows, and a damaged one fails the job.
 
-    Spark 4.1 keeps the filters that it last pushed into a loaded Python source, so call this once for each query.
+    Spark 4.1 keeps the filters that it last pushed into a loaded Python source, and would apply them to every other
+    query on the same DataFrame. So ``where`` is pushed down, and any later filter is left to Spark.
     """
-    return _with_source(spark).read.format(WarcSource.name()).options(**options).load(path)
+    records = _with_source(spark).read.format(WarcSource.name()).options(**options).load(path).where(where)
+    return evaluate_once(records, **{name: records[name] for name in records.columns})
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:

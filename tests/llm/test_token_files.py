@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from lakeweir.llm import plans, tokenizing
+from lakeweir.llm import plans, token_files, tokenizing
 from lakeweir.llm.token_files import OrcLayout, read_tokens, write_tokens
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_texts
 from tests.support.frames import assert_rows, session_settings
@@ -84,7 +84,8 @@ def test_stripes_are_indexed_read_in_parallel_and_pruned(spark, tmp_path):
     assert len(read_tokens(spark, str(tmp_path)).where("doc_id = 11000").first().ids) > 1
 
 
-def test_sample_documents_have_the_checksums_of_their_ids(spark, data_dir):
+def test_sample_documents_have_the_checksums_of_their_ids(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "ENCODE_BYTES", 100_000)
     rows = expected_rows(sample_texts(data_dir), BYTE_BPE, 0)
     expected = [(*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in rows]
     assert_rows(plans.token_shards(spark, data_dir), expected)

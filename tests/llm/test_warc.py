@@ -88,12 +88,18 @@ def test_pushed_filters_mean_what_they_mean_in_spark(spark, tmp_path):
         "target_uri LIKE 'a%' AND content_length >= 1 AND x_tag IN ('y', 'z')",
         "NOT target_uri <=> 'a/1' AND x_tag <> 'y' AND length(payload) < 5",
     ):
-        found = read_warc(spark, str(tmp_path), fields="X-Tag").where(condition).select(records.columns)
+        found = read_warc(spark, str(tmp_path), condition, fields="X-Tag").select(records.columns)
         expected = records.withColumn("content_length", F.length("payload")).where(condition).select(records.columns)
         assert_rows(found, dicts(expected))
         assert not re.search(r"- (\*\(\d\) )?Filter .*(x_tag|target_uri)", physical_plan(found))
 
 
+def test_one_query_does_not_leave_its_filter_to_the_next(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(encode_record({"WARC-Type": kind}, b"") for kind in "abb"))
+    records = read_warc(spark, str(tmp_path))
+    assert (records.where("record_type = 'a'").count(), records.count()) == (1, 3)
+
+
 def test_null_headers_pass_neither_a_test_nor_its_negation(tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(encode_record({}, b"") + encode_record({"WARC-Target-URI": "b"}, b""))
     uri = ("target_uri",)
