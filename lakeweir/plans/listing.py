@@ -50,5 +50,7 @@ def summary(plan: Plan) -> str:
 
 def equivalent_sql(plan: Plan) -> str | None:
     """Return the DuckDB query that states a plan's result over views named like the datasets, if there is one."""
-    statement = resources.files(plan.__module__.rpartition(".")[0]) / f"{plan.__name__}.sql"
+    if not (package := plan.__module__.rpartition(".")[0]):
+        return None
+    statement = resources.files(package) / f"{plan.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

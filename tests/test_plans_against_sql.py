@@ -81,3 +81,14 @@ def test_awkward_data_in_another_zone_and_without_broadcasts(on_awkward_data, na
 @pytest.mark.parametrize("name", WITH_OPTIONAL_INPUT)
 def test_empty_data(on_empty_data, name):
     assert on_empty_data[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+def test_row_history_shuffles_its_stored_rows_once(spark, data_dir):
+    plan = physical_plan(PLANS["cdc_row_history"](spark, data_dir))
+    # Three more exchanges follow the partial aggregate that leaves a row per block.
+    assert plan.count("Exchange") == 4 and plan.count("partial_sum") == 1
+
+
+def test_sustained_alerts_shuffle_their_points_once(spark, data_dir):
+    # One exchange before that makes the points, and one after it carries the runs of each hour.
+    assert physical_plan(PLANS["sustained_alerts"](spark, data_dir)).count("Exchange") == 3

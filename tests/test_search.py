@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeweir.catalog import grams, terms
 from lakeweir.catalog.assets import newest_rows
 from lakeweir.functions.stemming import stem
+from lakeweir.functions.text import with_folded
 from lakeweir.plans.catalog import search
 from lakeweir.sources.datasets import read_dataset
 from lakeweir.sources.scratch import literal_rows
@@ -85,6 +86,12 @@ def crawls_dir(request, data_dir, tmp_path):
     return str(tmp_path)
 
 
+def test_ascii_rows_stay_out_of_python(spark):
+    texts = literal_rows(spark, [("Plain TEXT",), (None,)], "text string")
+    assert "Python" not in physical_plan(with_folded(texts, "folded", "text"))
+    assert_rows(with_folded(texts, "folded", "text").select("folded"), [["plain text"], [None]])
+
+
 def test_term_index(spark, crawls_dir):
     postings = [(term, row["urn"]) for row in newest(crawls_dir) for term in analyse(row["description"], PLAIN)]
     assets = Counter(term for term, _ in postings)
