@@ -8,9 +8,10 @@ import pytest
 
 from lakeweir.llm import near_duplicates, plans
 from lakeweir.llm.near_duplicates import duplicate_classes, min_max_signatures, shingle_sets
+from lakeweir.plans.listing import equivalent_sql
 from lakeweir.sources.scratch import literal_rows
 from tests.llm.support import ODD_TEXTS, corpus, edited, numbered, prose, sample_texts, words_of
-from tests.support.frames import assert_rows, dicts
+from tests.support.frames import assert_matches_sql, assert_rows, dicts
 
 
 def brute_force(texts, percent):
@@ -74,4 +75,6 @@ def test_minima_and_maxima_each_estimate_the_similarity_without_bias():
 
 
 def test_sample_documents_equal_brute_force(spark, data_dir):
-    assert_rows(plans.near_duplicate_classes(spark, data_dir), brute_force(sample_texts(data_dir), 85))
+    found = plans.near_duplicate_classes(spark, data_dir)
+    assert_rows(found, brute_force(sample_texts(data_dir), 85))
+    assert_matches_sql(found, equivalent_sql(plans.near_duplicate_classes), data_dir)

@@ -7,9 +7,10 @@ import pytest
 
 from lakeweir.llm import plans
 from lakeweir.llm.quality_rules import fit_beta_prior, judge_documents, url_host
+from lakeweir.plans.listing import equivalent_sql
 from lakeweir.sources.scratch import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, corpus, numbered, prose, sample_texts, words_of
-from tests.support.frames import assert_rows, load
+from tests.support.frames import assert_matches_sql, assert_rows, load
 
 COUNTED = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -47,6 +48,7 @@ def test_measures_equal_a_plain_count(spark):
 def test_sample_documents_equal_a_plain_count_and_follow_their_labels(spark, data_dir):
     found = plans.quality_verdicts(spark, data_dir)
     assert_rows(found.select(*COUNTED), [counted(*row) for row in sample_texts(data_dir).items()])
+    assert_matches_sql(found, equivalent_sql(plans.quality_verdicts), data_dir)
     verdicts = by_id(found)
     for label in load(data_dir, "labels"):
         verdict = verdicts[label["doc_id"]]

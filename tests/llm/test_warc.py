@@ -16,8 +16,9 @@ from lakeweir.llm import plans
 from lakeweir.llm.page_archive import archive_pages, list_archived_pages
 from lakeweir.llm.warc_records import encode_record, read_records, split_http
 from lakeweir.llm.warc_source import WarcReader, read_warc, write_warc
+from lakeweir.plans.listing import equivalent_sql
 from lakeweir.sources.scratch import literal_rows
-from tests.support.frames import assert_rows, dicts, load, physical_plan
+from tests.support.frames import assert_matches_sql, assert_rows, dicts, load, physical_plan
 
 PAGES = "page_id long, url string, html string, payload int, key string"
 BLOCKS = [b"", b"WARC/1.1\r\n\r\n", random.Random(1).randbytes(300_000), b"\r\n\r\n"]
@@ -76,7 +77,9 @@ def test_no_pages_give_no_rows(spark, tmp_path):
 
 def test_sample_pages_survive_the_archive(spark, data_dir):
     expected = listing({row["page_id"]: row["html"] for row in load(data_dir, "pages")})
-    assert_rows(plans.archived_pages(spark, data_dir), expected)
+    found = plans.archived_pages(spark, data_dir)
+    assert_rows(found, expected)
+    assert_matches_sql(found, equivalent_sql(plans.archived_pages), data_dir)
 
 
 def test_pushed_filters_mean_what_they_mean_in_spark(spark, tmp_path):
