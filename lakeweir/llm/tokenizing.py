@@ -16,11 +16,12 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from lakeweir.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from lakeweir.llm.words import byte_mask
 
-MAX_REMEMBERED_PIECES = 800_000
+# The pieces met first are remembered, up to this size. Most frequent words are among them.
+MAX_REMEMBERED_BYTES = 8 << 20
 
 _LETTERS = string.ascii_letters.encode()
-# Bytes that can't begin a white-space character in UTF-8: visible ASCII, and most first bytes of two.
-_NEVER_SPACE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE0)])
+# Bytes that can't begin a white-space character in UTF-8: visible ASCII, and most first bytes of several.
+_NEVER_SPACE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 class Encoder:
@@ -87,7 +88,7 @@ class Encoder:
 
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Return each piece's number among the remembered ones, after encoding those that are new."""
-        known = min(len(self._pieces), MAX_REMEMBERED_PIECES)
+        known = int(np.searchsorted(from_binary(self._pieces)[1], MAX_REMEMBERED_BYTES, "right")) - 1
         coded = pc.dictionary_encode(pa.concat_arrays([self._pieces[:known], pieces]))
         data, bounds = from_binary(coded.dictionary[known:])
         # One string of many pieces is encoded much faster than each on its own.

@@ -45,7 +45,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(encoders, texts):
 
 
 def test_forgetting_pieces_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_PIECES", 20)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 100)
     by_pieces, whole = encoders
     for text in (prose(1, 300), prose(2, 300), prose(1, 300)):
         assert by_pieces.encode(pa.array([text]))[0].tolist() == whole.encode(text).ids
