@@ -195,6 +195,8 @@ def _links(tiles: DataFrame, texts: DataFrame, least_share: Fraction, shingle_wo
     """Return ``(src, dst)`` edges that connect exactly what the confirmed links within each tile connect."""
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
+        # In id order, a task that runs again returns the very same forest.
+        tile = tile.sort_by("doc_id")
         ids = tile["doc_id"].to_numpy()
         roots = _roots(_similar(shingle_sets(tile["text"], shingle_words), least_share))
         return pa.table({"src": ids[roots], "dst": ids}).filter(ids[roots] != ids)
