@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeweir.operators.joins import BROADCAST_LIMIT_SETTING
+from lakeweir.plans import workspace
 from lakeweir.plans.listing import all_plans, equivalent_sql
 from tests.support import awkward
 from tests.support.frames import assert_matches_sql, physical_plan, session_settings
@@ -83,7 +84,8 @@ def test_empty_data(on_empty_data, name):
     assert on_empty_data[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-def test_row_history_shuffles_its_stored_rows_once(spark, data_dir):
+def test_row_history_shuffles_its_stored_rows_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "stored", lambda rows, name: rows)
     plan = physical_plan(PLANS["cdc_row_history"](spark, data_dir))
     # Three more exchanges follow the partial aggregate that leaves a row per block.
     assert plan.count("Exchange") == 4 and plan.count("partial_sum") == 1

@@ -132,21 +132,63 @@ def test_stemmed_term_index(spark, crawls_dir):
     assert_rows(search.term_index_stemmed(spark, crawls_dir), [(*posting, assets[posting[0]]) for posting in postings])
 
 
+def name_shingles(name):
+    pieces, blanks = [""], " \t\n\r\f\v"
+    for previous, character in zip(" " + name, name, strict=False):
+        if character in "(),./:_" + blanks or (character == "-" and previous not in blanks):
+            pieces.append("")
+        else:
+            pieces[-1] += character
+    words = [word for word in map(folded, pieces) if word]
+    return [(" ".join(words[n : n + size]), size) for size in (2, 3, 4) for n in range(len(words) - size + 1)]
+
+
 def test_shingle_index(spark, crawls_dir):
-    expected = Counter()
-    for row in newest(crawls_dir):
-        pieces, blanks = [""], " \t\n\r\f\v"
-        for previous, character in zip(" " + row["name"], row["name"], strict=False):
-            if character in "(),./:_" + blanks or (character == "-" and previous not in blanks):
-                pieces.append("")
-            else:
-                pieces[-1] += character
-        words = [word for word in map(folded, pieces) if word]
-        for size in (2, 3, 4):
-            expected.update((" ".join(words[n : n + size]), row["urn"], size) for n in range(len(words) - size + 1))
+    rows = newest(crawls_dir)
+    expected = Counter((shingle, row["urn"], size) for row in rows for shingle, size in name_shingles(row["name"]))
     assert_rows(search.shingle_index(spark, crawls_dir), [(*key, count) for key, count in expected.items()])
 
 
+def test_catalog_search_equals_a_scan_of_all_assets(spark, data_dir):
+    def grams_of(*texts):
+        words = [word for text in texts for word in runs(text or "")]
+        return {word[n : n + size] for word in words for size in (2, 3) for n in range(len(word) - size + 1)}
+
+    hits = defaultdict(list)
+    for row in newest(data_dir):
+        described, fields = grams_of(row["description"]), grams_of(*row["field_descriptions"] or ())
+        for query in search.CATALOG_SEARCHES:
+            phrase = max((size for _, size in {*name_shingles(query)} & {*name_shingles(row["name"])}), default=0)
+            counts = [len(grams_of(query) & found) for found in (described | fields, described, fields)]
+            if phrase or counts[0]:
+                hits[query].append((row["urn"], phrase, *counts))
+    expected = [
+        (query, rank, *hit, len(found))
+        for query, found in hits.items()
+        for rank, hit in enumerate(sorted(found, key=lambda hit: (-hit[1], -hit[2], hit[0]))[:10], 1)
+    ]
+    assert_rows(search.catalog_search(spark, data_dir), expected)
+
+
+def test_name_typeahead_equals_a_scan_of_all_names(spark, data_dir):
+    expected = []
+    for query in search.TYPED_NAMES:
+        typed, hits = runs(folded(query), "_-"), []
+        for row in newest(data_dir):
+            words = runs(folded(row["name"].replace("'", " ").replace('"', " ")), "_-")
+            fits = {
+                (number, place)
+                for number, asked in enumerate(typed)
+                for place, word in enumerate(words)
+                if word == asked or (number == len(typed) - 1 and word.startswith(asked))
+            }
+            if typed and len({number for number, _ in fits}) == len(typed):
+                longest = max(k for n, p in fits for k in (1, 2, 3, 4) if all((n + i, p + i) in fits for i in range(k)))
+                hits.append((-longest, len(row["name"]), row["urn"], row["name"]))
+        expected += [(query, rank, urn, name, -run) for rank, (run, _, urn, name) in enumerate(sorted(hits)[:10], 1)]
+    assert_rows(search.name_typeahead(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("analyzer", "text", "expected"),
     [
