@@ -17,7 +17,7 @@ PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 WITHOUT_SOURCE_TABLES = [name for name in STATED if "src_" not in equivalent_sql(PLANS[name])]
 # Without catalog rows there is no table to generate.
-WITH_OPTIONAL_INPUT = [name for name in PLANS if name != "generate_table"]
+WITH_OPTIONAL_INPUT = [name for name in PLANS if name not in ("generate_table", "generate_workload")]
 # These report on every table or lifecycle event, whether or not there are rows.
 ROWS_WITHOUT_INPUT = {
     "snapshot_load_tables": 4,
