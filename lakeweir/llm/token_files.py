@@ -1,14 +1,15 @@
 """Token ids in ORC files, ready for a trainer to read in parallel or to look single documents up.
 
-A row is a document, and the files, or **shards**, follow each other in id order. ORC stores the id arrays with
-integer run-length encoding in stripes that can be read independently. Each stripe has a row index, with the id
-range and a Bloom filter of every group of rows, so a reader that asks for some ids decodes only their groups.
+A row is a document, and the files, or **shards**, follow each other in id order and are known by their first id.
+ORC stores the token arrays with integer run-length encoding in stripes that can be read independently. Each stripe
+has a row index, with the id range and a Bloom filter of every group of rows, so a reader that asks for some ids
+decodes only their groups.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,7 +27,7 @@ from lakeweir.sources.files import escape_glob
 ENCODE_BYTES = 4 << 20
 
 _TOKENS = "doc_id long, shard long, shard_offset long, n_tokens long, ids array<int>"
-_SHARDS = "shard long, last_doc_id long, n_documents long, n_tokens long, shard_start long"
+_SHARDS = "shard long, last_doc_id long, n_documents long, n_tokens long, files array<string>, shard_start long"
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, l
     with freeing_shuffles(spark):
         in_order.mapInArrow(encode_shard, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
     sums = ("max(doc_id) AS last_doc_id", "count(*) AS n_documents", "sum(n_tokens) AS n_tokens")
-    shards = _read(spark, path, "tokens", _TOKENS).groupBy("shard").agg(*map(F.expr, sums))
-    # This window has one row per file.
+    files = F.collect_set("_metadata.file_name").alias("files")
+    shards = _read(spark, _TOKENS, f"{path}/tokens").groupBy("shard").agg(*map(F.expr, sums), files)
+    # This window has one row per shard.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("shard_start", before).write.orc(f"{path}/shards")
 
@@ -94,11 +96,18 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Return ``(doc_id, start, n_tokens, ids)``, where ``start`` counts the ids of all documents before.
 
     Spark splits large shards between tasks at their stripes. A filter on ``doc_id`` reaches the ORC reader, which
-    skips files, stripes and row groups by their metadata, and ``ids`` is decoded only if it is used.
+    skips the data of the row groups that their index rules out, and ``ids`` is decoded only if it is used.
     """
-    shards = _read(spark, path, "shards", _SHARDS).select("shard", "shard_start")
-    placed = lookup_join(_read(spark, path, "tokens", _TOKENS), shards, ["shard"])
-    return placed.selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids")
+    return _placed(_read(spark, _TOKENS, f"{path}/tokens"), _read(spark, _SHARDS, f"{path}/shards"))
+
+
+def fetch_documents(spark: SparkSession, path: str, doc_ids: Collection[int]) -> DataFrame:
+    """Return what ``read_tokens`` has for some ids, opening only the shards whose id range takes one of them in."""
+    wanted = F.lit(list(doc_ids)).cast("array<long>")
+    shards = _read(spark, _SHARDS, f"{path}/shards")
+    shards = shards.where(F.exists(wanted, lambda doc_id: doc_id.between(F.col("shard"), F.col("last_doc_id"))))
+    files = [f"{path}/tokens/{name}" for [name] in shards.select(F.explode("files")).collect()]
+    return _placed(_read(spark, _TOKENS, *files).where(F.col("doc_id").isin(*doc_ids)), shards)
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
@@ -114,5 +123,10 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(checksum, f"{tokens.drop('ids').schema.toDDL()}, ids_crc32 long")
 
 
-def _read(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).orc(escape_glob(f"{path}/{name}"))
+def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
+    joined = lookup_join(tokens, shards.select("shard", "shard_start"), ["shard"])
+    return joined.selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids")
+
+
+def _read(spark: SparkSession, schema: str, *paths: str) -> DataFrame:
+    return spark.read.schema(schema).orc([escape_glob(path) for path in paths])

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from lakeweir.llm import plans, token_files, tokenizing
-from lakeweir.llm.token_files import OrcLayout, read_tokens, write_tokens
+from lakeweir.llm.token_files import OrcLayout, fetch_documents, read_tokens, write_tokens
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_texts
 from tests.support.frames import assert_rows, session_settings
 
@@ -59,6 +60,10 @@ def test_odd_texts_come_back_in_id_order(spark, tmp_path, file):
         write_tokens(corpus(spark, texts), str(tmp_path), str(file), end_id=7)
     assert len(list(tmp_path.glob("tokens/*.orc"))) > 3
     assert_rows(read_tokens(spark, str(tmp_path)), expected_rows(texts, file, 7))
+    fetched = fetch_documents(spark, str(tmp_path), [81, 2**62])
+    assert_rows(fetched, [row for row in expected_rows(texts, file, 7) if row[0] == 81])
+    assert sum(name.endswith(".orc") for name in fetched.inputFiles()) == 1
+    assert_rows(fetch_documents(spark, str(tmp_path), []), [])
 
 
 def test_stripes_are_indexed_read_in_parallel_and_pruned(spark, tmp_path):
@@ -78,10 +83,15 @@ def test_stripes_are_indexed_read_in_parallel_and_pruned(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
         assert read_tokens(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct().count() >= 4
 
-    # Corrupted on purpose in the first stripe, which a search for a late id must not touch.
-    path.write_bytes(path.read_bytes()[:3] + bytes(50_000) + path.read_bytes()[50_003:])
+    # The first stripe's data is corrupted on purpose. Only its Bloom filter can tell that it lacks the odd id.
+    content, first = bytearray(path.read_bytes()), reader.getStripes()[0]
+    start, length = first.getOffset() + first.getIndexLength(), first.getDataLength()
+    content[start : start + length] = b"\xff" * length
+    path.write_bytes(content)
     (path.parent / f".{path.name}.crc").unlink()
-    assert len(read_tokens(spark, str(tmp_path)).where("doc_id = 11000").first().ids) > 1
+    assert [row.doc_id for row in fetch_documents(spark, str(tmp_path), [103, 11_000]).collect()] == [11_000]
+    with pytest.raises(Py4JJavaError):
+        fetch_documents(spark, str(tmp_path), [100]).collect()
 
 
 def test_sample_documents_have_the_checksums_of_their_ids(spark, data_dir, monkeypatch):
