@@ -16,8 +16,8 @@ from lakeweir.llm.mixing import describe_documents, sample_mixture
 from lakeweir.llm.near_duplicates import duplicate_classes
 from lakeweir.llm.plans import export_tokens
 from lakeweir.llm.quality_rules import judge_documents
-from lakeweir.sources.datasets import read_dataset
-from lakeweir.sources.scratch import materialize, new_folder
+from lakeweir.sources.datasets import dataset_path, read_dataset
+from lakeweir.sources.scratch import new_folder, temporary_results
 
 TOKEN_OUTPUT_SETTING = "spark.lakeweir.tokenOutput"
 
@@ -62,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the data folder's ``documents``. Each result is written as Parquet and read again."""
     docs = read_dataset(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with temporary_results():
+            stage(spark, docs, sf_dir).write.parquet(dataset_path(folder, "documents"))
+        docs = read_dataset(spark, folder, "documents")
     return docs
