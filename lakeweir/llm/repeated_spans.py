@@ -4,22 +4,22 @@ A **window** is the ``min_bytes`` bytes from some position on. Which windows are
 sorted to that depth tells, and Spark builds its ranks by prefix doubling with discarding: it sorts positions by a
 short seed, then by pairs of ranks at growing offsets, and drops a position as soon as its rank is unique.
 
-A row for every byte of the corpus in every round would be hundreds of times the input, so the windows are first
+A row for every byte of the corpus at every step would be hundreds of times the input, so the windows are first
 bucketed and pre-aggregated, which loses no repeat:
 
 - A window's **anchor** is the least hash among its substrings of half its length. Equal windows have equal
-  anchors, so each anchor's windows can be ranked apart from all others, and the rounds need no shuffle.
+  anchors, so each anchor's windows can be ranked apart from all others, and the steps need no shuffle.
 - Neighbouring windows with one anchor form a **stretch**. Of stretches with equal fingerprints only the first is
   ranked, as the others repeat it throughout. A stretch that has its anchor to itself needs no ranking.
 - A crowded anchor, such as that at the edge of a passage which many different texts share, is split up: each of
   its windows takes the hash of all of its bytes for an anchor.
+- What is left is bucketed once more, by longer substrings, into shorter stretches.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -43,10 +43,13 @@ from lakeweir.llm.arrays import (
     to_binary,
 )
 from lakeweir.llm.corpus import documents, freeing_shuffles
+from lakeweir.operators.projection import union_all
 from lakeweir.sources.scratch import save
 
 MAX_SEED_BYTES = 32
-POSITIONS_PER_TASK = 500_000
+# The lengths of the substrings that give the anchors, as shares of a window, for each pass of bucketing.
+ANCHOR_SHARES = (0.5, 0.9)
+WINDOWS_PER_TASK = 100_000
 # Crowded anchors are looked for in one document of so many. They decide how the work is split, never the result.
 CROWD_SAMPLING = 64
 MIN_SAMPLED_CROWD = 8
@@ -66,26 +69,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = documents(docs).withColumn("text", F.col("text").cast("binary"))
+    contested, spans = texts.selectExpr("0L AS anchor", "doc_id", "0 AS start", "text"), []
     with freeing_shuffles(docs.sparkSession):
-        stretches = _stretches(texts, min_bytes, _crowded_anchors(texts, min_bytes))
-        shared = save(_shared_stretches(stretches), positions=F.expr("coalesce(sum(IF(is_copy, 0, length)), 0)"))
-    tasks = math.ceil(shared.totals["positions"] / POSITIONS_PER_TASK)
-    contested = _with_bytes(shared.rows.where("NOT is_copy"), texts)
+        crowded = _crowded_anchors(contested, min_bytes)
+        for share in ANCHOR_SHARES:
+            stretches = _shared_stretches(_stretches(contested, min_bytes, share, crowded))
+            shared = save(stretches, windows=F.expr(f"coalesce(sum(IF(is_copy, 0, length - {min_bytes - 1})), 0)"))
+            spans.append(shared.rows.where("is_copy").selectExpr("doc_id", "start", "start + length AS end"))
+            contested = _with_text(shared.rows.where("NOT is_copy"), texts)
+    tasks = math.ceil(shared.totals["windows"] / WINDOWS_PER_TASK)
     by_anchor = contested.repartition(max(tasks, docs.sparkSession.sparkContext.defaultParallelism), "anchor")
 
     # The windows of a stretch all overlap, so those that repeat cover one span.
     repeats = rank_windows(by_anchor, min_bytes).where("rank < position").groupBy("anchor", "doc_id", "stretch")
     ranked = repeats.agg(F.min("start").alias("start"), (F.max("start") + min_bytes).alias("end"))
-    copied = shared.rows.where("is_copy").selectExpr("doc_id", "start", "start + length AS end")
-    spans = copied.unionByName(ranked.select(copied.columns))
-    per_text = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS spans"))
+    all_spans = union_all([*spans, ranked.select("doc_id", "start", "end")])
+    per_text = all_spans.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS spans"))
     return texts.join(per_text.hint("merge"), "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
 
 def rank_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """Rank the windows of ``(anchor, doc_id, start, bytes)`` rows, partitioned by anchor, by prefix doubling.
+    """Rank the windows of ``(anchor, doc_id, start, text)`` rows, partitioned by anchor, by prefix doubling.
 
     Positions are numbered in corpus order, and a ``rank`` is the first ``position`` with the same bytes under the
     same anchor. Windows with a unique rank are left out.
@@ -93,15 +99,20 @@ def rank_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
     lengths = [min_bytes]
     while lengths[0] > MAX_SEED_BYTES:
         lengths.insert(0, (lengths[0] + 1) // 2)
+    # Only the positions from which a window is put together are ranked.
+    shifts = {0}
+    for known, wanted in pairwise(lengths):
+        shifts |= {shift + wanted - known for shift in shifts}
+    offsets = ", ".join(f"sequence({shift}, {shift} + length(text) - {min_bytes})" for shift in sorted(shifts))
     # Positions are compared within a partition only, and a stretch is shorter than two windows.
     in_order = stretches.sortWithinPartitions("doc_id", "start")
     numbered = in_order.withColumn("origin", F.monotonically_increasing_id() % (1 << 33) * (2 * min_bytes))
-    seeds = numbered.selectExpr("*", f"explode(sequence(0, length(bytes) - {lengths[0]})) AS offset").selectExpr(
+    seeds = numbered.selectExpr("*", f"explode(array_distinct(concat({offsets}))) AS offset").selectExpr(
         "anchor",
         "doc_id",
         "start + offset AS start",
         "origin + offset AS position",
-        f"substring(bytes, offset + 1, {lengths[0]}) AS seed",
+        f"substring(text, offset + 1, {lengths[0]}) AS seed",
     )
     ranked = _rerank(seeds, "seed")
     for known, wanted in pairwise(lengths):
@@ -143,48 +154,53 @@ def _shared_stretches(stretches: DataFrame) -> DataFrame:
     return found.selectExpr("IF(is_copy, NULL, anchor) AS anchor", "doc_id", "start", "length", "is_copy")
 
 
-def _with_bytes(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_text(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     per_text = stretches.groupBy("doc_id").agg(F.expr("collect_list(struct(anchor, start, length)) AS wanted"))
     cut_out = "transform(wanted, s -> struct(s.anchor, s.start, substring(text, s.start + 1, s.length)))"
     joined = texts.join(per_text.hint("merge"), "doc_id")
-    return joined.selectExpr("doc_id", f"inline({cut_out}) AS (anchor, start, bytes)")
+    return joined.selectExpr("doc_id", f"inline({cut_out}) AS (anchor, start, text)")
 
 
 def _crowded_anchors(texts: DataFrame, min_bytes: int) -> np.ndarray:
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(CROWD_SAMPLING)) == 0)
-    variants = _stretches(sample, min_bytes, np.empty(0, np.uint64)).select("anchor", "content").distinct()
-    crowds = variants.groupBy("anchor").count().where(F.col("count") >= MIN_SAMPLED_CROWD)
+    variants = _stretches(sample, min_bytes, ANCHOR_SHARES[0], np.empty(0, np.uint64)).select("anchor", "content")
+    crowds = variants.distinct().groupBy("anchor").count().where(F.col("count") >= MIN_SAMPLED_CROWD)
     largest = crowds.orderBy(F.desc("count"), "anchor").limit(MAX_CROWDED_ANCHORS)
     return np.sort(np.array([row.anchor for row in largest.collect()], np.int64).view(np.uint64))
 
 
-def _stretches(texts: DataFrame, min_bytes: int, crowded: np.ndarray) -> DataFrame:
-    """List all stretches. One that is a copy within its batch has no ``content`` and an anchor of its own."""
-    return texts.mapInArrow(partial(_scan, min_bytes=min_bytes, crowded=crowded), _STRETCHES)
+def _stretches(pieces: DataFrame, min_bytes: int, anchor_share: float, crowded: np.ndarray) -> DataFrame:
+    """Cut ``(anchor, doc_id, start, text)`` rows into stretches, whose anchors refine those of the pieces.
 
+    A stretch that is a copy within its batch has no ``content`` and an anchor of its own.
+    """
+    anchor_bytes = math.ceil(min_bytes * anchor_share)
 
-def _scan(batches: Iterable[pa.RecordBatch], min_bytes: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    hasher = _RollingHash(SLICE_BYTES + min_bytes)
-    for batch in text_slices(batches):
-        data, bounds = from_binary(batch["text"])
-        for offset in range(0, len(data) - min_bytes + 1, SLICE_BYTES):
-            hasher.load(data[offset : offset + SLICE_BYTES + min_bytes - 1])
-            anchors, starts, ends = _find_stretches(hasher, bounds - offset, min_bytes, crowded)
-            contents = hasher.spans(starts, ends)
-            rows = np.searchsorted(bounds, starts + offset, "right") - 1
-            shift = offset - bounds[rows]
-            yield _fold_copies(anchors, contents, batch["doc_id"].to_numpy()[rows], starts + shift, ends + shift)
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _RollingHash(SLICE_BYTES + min_bytes)
+        for batch in text_slices(batches):
+            data, bounds = from_binary(batch["text"])
+            parents, ids, origins = (batch[name].to_numpy() for name in ("anchor", "doc_id", "start"))
+            for offset in range(0, len(data) - min_bytes + 1, SLICE_BYTES):
+                hasher.load(data[offset : offset + SLICE_BYTES + min_bytes - 1])
+                anchors, starts, ends = _find_stretches(hasher, bounds - offset, min_bytes, anchor_bytes, crowded)
+                rows = np.searchsorted(bounds, starts + offset, "right") - 1
+                shift = offset - bounds[rows] + origins[rows]
+                anchors, contents = combine(anchors, parents[rows]), hasher.spans(starts, ends)
+                yield _fold_copies(anchors, contents, rows, ids[rows], starts + shift, ends + shift)
+
+    # What is folded depends on the batches, which must be the same when a task runs again.
+    return pieces.sortWithinPartitions("doc_id", "start").mapInArrow(scan, _STRETCHES)
 
 
 def _find_stretches(
-    hasher: _RollingHash, bounds: np.ndarray, min_bytes: int, crowded: np.ndarray
+    hasher: _RollingHash, bounds: np.ndarray, min_bytes: int, anchor_bytes: int, crowded: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return each stretch's anchor, start and end.
 
     Of equal hashes the leftmost is the anchor, and a stretch ends when its anchor moves. Equal windows have their
     anchors at equal offsets, so they never lie in the same stretch.
     """
-    anchor_bytes = (min_bytes + 1) // 2
     choices = min_bytes - anchor_bytes + 1
     hashes = hasher.sliding(anchor_bytes)
     place_bits = np.uint64((1 << (SLICE_BYTES + min_bytes).bit_length()) - 1)
@@ -209,14 +225,14 @@ def _find_stretches(
 
 
 def _fold_copies(
-    anchors: np.ndarray, contents: np.ndarray, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    anchors: np.ndarray, contents: np.ndarray, pieces: np.ndarray, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.RecordBatch:
     """Pre-aggregate: join up the stretches that copy an earlier one in the batch, and keep them off its anchor."""
-    order = np.lexsort((ids, contents))
+    order = np.lexsort((starts, ids, contents))
     is_copy = np.empty(len(order), bool)
     is_copy[order] = ~run_starts(contents[order], anchors[order])
     anchors = np.where(is_copy, combine(combine(anchors, ids), starts), anchors)
-    opens = ~is_copy | run_starts(is_copy, ids)
+    opens = ~is_copy | run_starts(is_copy, pieces)
     return pa.record_batch(
         {
             "anchor": anchors[opens].view(np.int64),

@@ -61,7 +61,7 @@ def test_splitting_crowded_anchors_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "CROWD_SAMPLING", 2)
     texts = [f"{prose(n, 12)} {prose(-1, 40)} {prose(n % 50, 12)}" for n in range(2, 300)]
     docs = corpus(spark, texts)
-    assert len(repeated_spans._crowded_anchors(docs, 100)) > 0
+    assert len(repeated_spans._crowded_anchors(docs.selectExpr("*", "0L AS anchor", "0 AS start"), 100)) > 0
     assert_rows(remove_repeats(docs), brute_force(texts, 100))
 
 
@@ -72,8 +72,8 @@ def test_a_text_longer_than_a_slice_is_searched_whole(spark):
     assert_rows(remove_repeats(corpus(spark, texts)), brute_force(texts, 100))
 
 
-def test_the_doubling_rounds_sort_without_shuffling(spark):
-    rows = literal_rows(spark, [(1, 1, 0, b"x" * 100)], "anchor long, doc_id long, start int, bytes binary")
+def test_the_doubling_steps_sort_without_shuffling(spark):
+    rows = literal_rows(spark, [(1, 1, 0, b"x" * 100)], "anchor long, doc_id long, start int, text binary")
     plan = physical_plan(rank_windows(rows.repartition(4, "anchor"), 100))
     assert plan.count("Exchange") == 1 and plan.count("Window [") == 3
 
