@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import ColumnOrName, as_column
@@ -11,7 +11,7 @@ from lakeweir.llm.corpus import among, documents
 from lakeweir.operators.joins import lookup_join
 from lakeweir.sources.scratch import materialize
 
-# Perplexities are compared in steps of a thousandth of a power of ten, which bounds a language's histogram.
+# Perplexities are compared in steps of a thousandth of a power of ten, so an exact quantile needs few counters.
 STEPS_PER_DECADE = 1_000
 
 
@@ -49,7 +49,8 @@ def classify_by_perplexity(
             f"ceil(-log10_probability / n_tokens * {STEPS_PER_DECADE}) AS step",
         )
     )
-    return lookup_join(scored, _quantile_steps(scored, keep_quantile), ["language"]).selectExpr(
+    last_step = F.expr(f"percentile_disc({keep_quantile}) WITHIN GROUP (ORDER BY step) AS last_step")
+    return lookup_join(scored, scored.groupBy("language").agg(last_step), ["language"]).selectExpr(
         "doc_id",
         "language[0] AS lang",
         "n_tokens",
@@ -57,11 +58,3 @@ def classify_by_perplexity(
         f"power(10, last_step / {STEPS_PER_DECADE}) AS max_perplexity",
         "step <= last_step AS kept",
     )
-
-
-def _quantile_steps(scored: DataFrame, quantile: float) -> DataFrame:
-    """Return per language the first step that at least the given share of its documents doesn't exceed."""
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scored.groupBy("language", "step").count().withColumn("share", share)
-    return histogram.where(F.col("share") >= quantile).groupBy("language").agg(F.min("step").alias("last_step"))
