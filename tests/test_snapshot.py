@@ -94,6 +94,15 @@ def test_unreadable_metadata_fail_a_table_instead_of_loading_it_without_its_key(
     assert [result.error_text for result in report.results] == ["PermissionError: no access", None]
 
 
+def test_a_table_that_fails_after_its_write_reports_no_counts(spark, lake, data_dir):
+    def refuse(load, rows):
+        raise OSError("lineage table is full")
+
+    source = ExportedSource(spark, data_dir, "db-main", {"store.tb_lower": "src_single"})
+    [result] = load_tables(source, lake, [TableLoad(SourceTable("store.tb_lower"))], at(0), on_loaded=refuse).results
+    assert (result.status, result.row_count, result.column_count) == ("failed", None, None)
+
+
 def test_a_source_column_is_never_overwritten_by_an_audit_column(spark, lake):
     with pytest.raises(ValueError, match="Row_Key"):
         bronze.write_snapshot(lake.table("a.b"), spark.range(1).selectExpr("id", "id AS Row_Key"), ["id"], at(0))
