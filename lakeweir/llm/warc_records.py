@@ -8,15 +8,20 @@ those written here do; otherwise the block is inflated in small pieces and throw
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 COMPRESSION_LEVEL = 4
 
 _CHUNK_BYTES = 4_096
+_SCAN_BYTES = 256 << 10
 _MAX_LINE_BYTES = 16 << 20
+# Deflate leaves at most so many bytes in a row as they are.
+_STORED_BLOCK_BYTES = 65_535
 # Magic number, deflate, "has extra fields", no time, unknown system; then one extra field, "sl", of 8 bytes.
 _MEMBER_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
 _MEMBER_HEADER_BYTES = len(_MEMBER_START) + 8
@@ -44,30 +49,21 @@ def encode_record(header: Mapping[str, str | None], block: bytes, compress: bool
     return _MEMBER_START + struct.pack("<II", stored, len(record)) + deflated + trailer
 
 
-def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """Yield the records of a seekable file. Raises ``ValueError`` where the file is cut off or is not WARC."""
+def read_records(file: io.BufferedReader, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """Yield the records of a seekable file. Raises ``ValueError`` where the file is cut off or is not WARC.
+
+    Given a range of bytes, only the gzip members that begin in it are read, so ranges that adjoin give every record
+    once wherever they are cut. A plain file has no sure sign of a boundary, and belongs to the range that starts at 0.
+    """
     size = file.seek(0, io.SEEK_END)
+    end = size if end is None else min(end, size)
     file.seek(0)
-    if not file.peek(2).startswith(_MEMBER_START[:2]):
-        while (header := _read_header(file)) is not None:
-            start, length = file.tell(), int(header.fields["content-length"])
-            yield Record(start - header.size, header.fields, lambda length=length: _read_exactly(file, length))
-            _seek_within(file, start + length, size)
-        return
-    while (offset := file.tell()) < size:
-        opening = file.read(_MEMBER_HEADER_BYTES).ljust(_MEMBER_HEADER_BYTES)
-        states_length = opening[3] & _MEMBER_START[3] and opening[12:16] == _MEMBER_START[12:]
-        stored = int.from_bytes(opening[16:20], "little") if states_length else 0
-        file.seek(offset)
-        member = io.BufferedReader(_Member(file), 1_024)
-        while (header := _read_header(member)) is not None:
-            start, length = member.tell(), int(header.fields["content-length"])
-            yield Record(offset, header.fields, lambda member=member, length=length: _read_exactly(member, length))
-            if stored and member.tell() == start:
-                _seek_within(file, offset + stored, size)
-                break
-            while (left := start + length - member.tell()) > 0:
-                _read_exactly(member, min(left, 16 * _CHUNK_BYTES))
+    if file.peek(2).startswith(_MEMBER_START[:2]):
+        first = _next_member(file, start, end, size) if start else 0
+        if first < end:
+            yield from _compressed_records(file, first, _next_member(file, end, size, size), size)
+    elif start == 0:
+        yield from _plain_records(file, size)
 
 
 def split_http(block: bytes) -> tuple[int | None, bytes]:
@@ -113,6 +109,61 @@ class _Member(io.RawIOBase):
         return len(inflated)
 
 
+def _plain_records(file: io.BufferedReader, size: int) -> Iterator[Record]:
+    while (header := _read_header(file)) is not None:
+        start, length = file.tell(), int(header.fields["content-length"])
+        yield Record(start - header.size, header.fields, lambda length=length: _read_exactly(file, length))
+        _seek_within(file, start + length, size)
+
+
+def _compressed_records(file: io.BufferedReader, first: int, stop: int, size: int) -> Iterator[Record]:
+    file.seek(first)
+    while (offset := file.tell()) < stop:
+        opening = file.read(_MEMBER_HEADER_BYTES).ljust(_MEMBER_HEADER_BYTES)
+        states_length = opening[3] & _MEMBER_START[3] and opening[12:16] == _MEMBER_START[12:]
+        stored = int.from_bytes(opening[16:20], "little") if states_length else 0
+        file.seek(offset)
+        member = io.BufferedReader(_Member(file), 1_024)
+        while (header := _read_header(member)) is not None:
+            start, length = member.tell(), int(header.fields["content-length"])
+            yield Record(offset, header.fields, lambda member=member, length=length: _read_exactly(member, length))
+            if stored and member.tell() == start:
+                _seek_within(file, offset + stored, size)
+                break
+            while (left := start + length - member.tell()) > 0:
+                _read_exactly(member, min(left, 16 * _CHUNK_BYTES))
+    if offset != stop:
+        raise ValueError(f"A gzip member runs across what seems to be the start of another, at byte {stop}")
+
+
+def _next_member(file: io.BufferedReader, start: int, end: int, size: int) -> int:
+    """Return where the first gzip member from ``start`` on begins, or ``end`` if none begins before that.
+
+    An archive within a payload may be stored as it is and look just the same, but only to the end of its deflate
+    block. A start therefore counts if sound members follow it for longer than a block, or to the end of the file.
+    """
+    reached = start
+    for window in range(start, end, _SCAN_BYTES):
+        file.seek(window)
+        for magic in re.finditer(_MEMBER_START[:3], file.read(min(_SCAN_BYTES, end - window) + 2)):
+            offset = window + magic.start()
+            goal = min(offset + _STORED_BLOCK_BYTES + 1, size)
+            if offset >= reached and (reached := _follow_members(file, offset, goal)) >= goal:
+                return offset
+    return end
+
+
+def _follow_members(file: io.BufferedReader, offset: int, goal: int) -> int:
+    """Return how far sound members that open with a record lead from ``offset``, stopping once they reach ``goal``."""
+    file.seek(offset)
+    with suppress(ValueError):
+        while offset < goal and (member := io.BufferedReader(_Member(file), 1_024)).read(5) == b"WARC/":
+            while member.read(16 * _CHUNK_BYTES):
+                continue
+            offset = file.tell()
+    return offset
+
+
 def _read_header(stream: BinaryIO) -> _Header | None:
     while (line := stream.readline(_MAX_LINE_BYTES)) in (b"\r\n", b"\n"):
         continue

@@ -4,7 +4,7 @@ Reading takes these options:
 
 - ``fields``: further header fields, separated by commas, to return as columns. ``WARC-Page-ID`` gives ``page_id``.
 - ``payloads``: ``false`` reads headers only, and leaves ``http_status`` and ``payload`` null.
-- ``maxPartitionBytes``: files are packed into partitions of about this size. A file is never split.
+- ``maxPartitionBytes``: files are packed into partitions of about this size, and larger compressed ones are split.
 
 Comparisons, lists, null tests and substring tests on any header column are evaluated before a record's block is
 touched. Writing takes the same columns, ``fields``, ``maxFileBytes`` and ``compression`` (``gzip`` or ``none``).
@@ -14,12 +14,14 @@ Paths are opened by Arrow, which knows local files, HDFS and the common object s
 from __future__ import annotations
 
 import io
+import math
 import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from http.client import responses
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -95,8 +97,16 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class FileRange(NamedTuple):
+    """The records of a file that begin from byte ``start`` on and before byte ``end``."""
+
+    path: str
+    start: int
+    end: int
+
+
 class WarcReader(api.DataSourceReader):
-    """Plans partitions of whole files, and decodes only the blocks of records that pass the pushed filters."""
+    """Plans partitions of file ranges, and decodes only the blocks of records that pass the pushed filters."""
 
     def __init__(self, options: Mapping[str, str], columns: Sequence[str]) -> None:
         self._path, self._fields = options["path"], _header_columns(options)
@@ -115,18 +125,19 @@ class WarcReader(api.DataSourceReader):
         if not found[0].is_file:
             listed = system.get_file_info(fs.FileSelector(path, recursive=True))
             found = [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        sizes = {part: part.end - part.start for file in found for part in self._split(file)}
         groups, filled = [[]], 0
-        for file in sorted(found, key=lambda file: (-file.size, file.path)):
-            if filled and filled + file.size > self._partition_bytes:
+        for part in sorted(sizes, key=lambda part: (-sizes[part], part)):
+            if filled and filled + sizes[part] > self._partition_bytes:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
+            groups[-1].append(part)
+            filled += sizes[part]
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, filled = [], 0
-        for row in chain.from_iterable(map(self._read_file, partition.value)):
+        for row in chain.from_iterable(map(self._read_range, partition.value)):
             rows.append(row)
             filled += _ROW_BYTES + len(row.get("payload", b""))
             if filled >= BATCH_BYTES:
@@ -135,11 +146,17 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _read_file(self, path: str) -> Iterator[dict[str, object]]:
+    def _split(self, file: fs.FileInfo) -> list[FileRange]:
+        count = max(1, math.ceil(file.size / self._partition_bytes)) if file.path.endswith(".gz") else 1
+        cuts = [file.size * number // count for number in range(count + 1)]
+        return [FileRange(file.path, start, end) for start, end in pairwise(cuts)]
+
+    def _read_range(self, part: FileRange) -> Iterator[dict[str, object]]:
         system, _ = _open_storage(self._path)
+        path, start, end = part
         with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
             try:
-                for record in read_records(file):
+                for record in read_records(file, start, end):
                     row = {column: record.header.get(name.lower()) for column, name in self._fields.items()}
                     row |= {"content_length": int(row["content_length"]), "file": path, "offset": record.offset}
                     if not all(_holds(condition, row) for condition in self._filters):

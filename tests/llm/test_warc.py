@@ -7,6 +7,7 @@ import io
 import random
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import datasource as api
@@ -47,8 +48,13 @@ LAYOUTS = {
 }
 
 
-def records_of(content):
-    return read_records(io.BufferedReader(io.BytesIO(content)))
+def records_of(content, *byte_range):
+    return read_records(io.BufferedReader(io.BytesIO(content)), *byte_range)
+
+
+def blocks_by_range(content, cuts):
+    ranges = pairwise(sorted({0, *cuts, len(content)}))
+    return [[record.read_block() for record in records_of(content, *byte_range)] for byte_range in ranges]
 
 
 def read_directly(path, *filters, **options):
@@ -128,7 +134,42 @@ def test_files_are_packed_into_partitions_and_unfinished_ones_ignored(tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     partitions = WarcReader({"path": f"file:{tmp_path}", "maxPartitionBytes": "100"}, []).partitions()
-    assert ["".join(path.rpartition("/")[2][0] for path in part.value) for part in partitions] == ["a", "bc", "d"]
+    assert ["".join(path.rpartition("/")[2][0] for path, _, _ in part.value) for part in partitions] == ["a", "bc", "d"]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(2_000) for n in range(190)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(encode_record({}, block) for block in blocks))
+    rows = read_warc(spark, str(tmp_path), maxPartitionBytes=100_000).select("payload", F.spark_partition_id())
+    payloads, tasks = zip(*rows.collect())
+    assert sorted(payloads) == sorted(blocks)
+    assert len(set(tasks)) == 4 and max(map(tasks.count, tasks)) < 50
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_ranges_give_every_record_once_wherever_they_are_cut(layout):
+    content = LAYOUTS[layout]()
+    near_starts = [max(0, record.offset + shift) for record in records_of(content) for shift in range(-3, 4)]
+    for cuts in (near_starts, range(0, len(content), 70_001), [len(content) - 1]):
+        assert sum(blocks_by_range(content, cuts), []) == BLOCKS
+
+
+def test_an_archive_within_a_payload_is_not_taken_for_records():
+    inner = b"".join(encode_record({}, random.Random(n).randbytes(900)) for n in range(200))
+    blocks = [b"first", inner, b"between", inner]
+    content = b"".join(gzip.compress(encode_record({}, block, compress=False), compresslevel=0) for block in blocks)
+    assert inner[:5_000] in content
+    assert sum(blocks_by_range(content, range(0, len(content), 20_011)), []) == blocks
+
+
+def test_damage_next_to_a_cut_is_still_an_error():
+    members = [gzip.compress(encode_record({}, bytes([n]) * 50, compress=False)) for n in range(9)]
+    # Corrupted on purpose: the fifth member loses its magic number.
+    members[4] = bytes(3) + members[4][3:]
+    content = b"".join(members)
+    for cut in range(1, len(content), 17):
+        with pytest.raises(ValueError):
+            blocks_by_range(content, [cut])
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
