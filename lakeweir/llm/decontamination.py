@@ -11,7 +11,7 @@ The index goes to the texts, which are never shuffled. A large benchmark is sear
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -38,6 +38,7 @@ WINDOWS_AT_ONCE = 20_000
 # The window sizes of neighbouring groups differ by this factor.
 _SIZE_STEP = 1.25
 _GRAM = 3
+_LEAK_COLUMNS = ("doc_id", "item_id", "edits", "first_word", "end_word")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Matching:
 
     ``max_edit_rate`` is the share of an item's words that may be inserted, deleted or replaced. A copy with that many
     random edits is found with at least ``recall``, and an unedited one always. Items of fewer than ``min_words`` would
-    match by chance, and aren't looked for.
+    match by chance within a text, so only a text that is nothing but such an item is its leak.
     """
 
     max_edit_rate: float = 0.15
@@ -76,6 +77,7 @@ class _Index(NamedTuple):
     max_edits: np.ndarray
     sorted_grams: np.ndarray
     groups: list[_Group]
+    short_items: dict[tuple[int, ...], set[int | None]]
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -110,7 +112,7 @@ def _search_blocks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -
     for block in range(blocks):
         some_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         index = send_to_workers(texts.sparkSession, _build_index(some_items, matching))
-        schema = "doc_id long, item_id long, edits long, first_word long, end_word long"
+        schema = ", ".join(f"{name} long" for name in _LEAK_COLUMNS)
         found.append(materialize(texts.mapInArrow(partial(_search, index=index), schema)))
         index.destroy()
     best = union_all(found).groupBy("doc_id", "item_id").agg(F.expr("min(struct(edits, first_word, end_word)) AS best"))
@@ -137,7 +139,14 @@ def _build_index(items: pa.Table, matching: Matching) -> _Index:
         for size_class in np.unique(size_classes)
     ]
     item_ids = np.array(items["item_id"].to_pylist(), object)[owners]
-    return _Index(passages, item_ids, max_edits, np.sort(grams), groups)
+    short_items: dict[tuple[int, ...], set[int | None]] = {}
+    for row in np.flatnonzero((0 < lengths) & (lengths < matching.min_words)):
+        short_items.setdefault(_wording(words, row), set()).add(items["item_id"][row].as_py())
+    return _Index(passages, item_ids, max_edits, np.sort(grams), groups, short_items)
+
+
+def _wording(words: Words, row: int) -> tuple[int, ...]:
+    return tuple(words.hashes[words.bounds[row] : words.bounds[row + 1]].tolist())
 
 
 def _build_group(passages: Words, members: np.ndarray, max_edits: np.ndarray, matching: Matching) -> _Group:
@@ -154,6 +163,7 @@ def _build_group(passages: Words, members: np.ndarray, max_edits: np.ndarray, ma
 def _search(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 4 << 20):
         words = _words(batch["text"])
+        yield from _short_leaks(batch["doc_id"], words, index.value.short_items)
         is_known = contained(window_hashes(words.hashes, _GRAM), index.value.sorted_grams)
         known = np.flatnonzero(is_known)
         for group in index.value.groups:
@@ -163,6 +173,20 @@ def _search(batches: Iterable[pa.RecordBatch], index: Broadcast) -> Iterator[pa.
                 yield from _verify(batch["doc_id"], words, passages, starts, index.value)
 
 
+def _short_leaks(
+    doc_ids: pa.Array, words: Words, short_items: Mapping[tuple[int, ...], set[int | None]]
+) -> Iterator[pa.RecordBatch]:
+    """Find the texts that are nothing but an item too short for the hash tables."""
+    lengths = np.diff(words.bounds)
+    leaks = [
+        (doc_ids[row].as_py(), item_id, 0, 0, int(lengths[row]))
+        for row in np.flatnonzero(np.isin(lengths, list(set(map(len, short_items)))))
+        for item_id in short_items.get(_wording(words, row), ())
+    ]
+    if leaks:
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*leaks)], names=_LEAK_COLUMNS)
+
+
 def _viable_starts(known: np.ndarray, n_words: int, group: _Group) -> np.ndarray:
     """Return the words from which enough known trigrams lie within reach."""
     if group.min_grams < 1:

@@ -70,7 +70,13 @@ def test_odd_items_and_texts_in_several_blocks(spark, monkeypatch):
     ]
     expected = [(0, n, 0, 1, 12) for n in (1, 2)] + [(1, n, 0, 250_000, 250_011) for n in (1, 2)]
     found = find_leaks(corpus(spark, texts, parts=1).sortWithinPartitions("doc_id"), benchmark(spark, items))
-    assert_rows(found, [*expected, (2, 3, 0, 0, 100), (3, None, 0, 0, 9)])
+    assert_rows(found, [*expected, (2, 3, 0, 0, 100), (3, None, 0, 0, 9), (4, 4, 0, 0, 2)])
+
+
+def test_a_short_item_is_a_leak_only_of_a_text_that_holds_nothing_else(spark):
+    items = benchmark(spark, [(1, "What is 2 + 2?"), (None, "what is 2 2"), (2, "Yes"), (3, "?!")])
+    texts = ["WHAT is 2+2", "Tell me: what is 2 + 2?", "Is what 2 + 2?", "yes.", "yes yes", "?!", *ODD_TEXTS]
+    assert_rows(find_leaks(corpus(spark, texts), items), [(0, 1, 0, 0, 4), (0, None, 0, 0, 4), (3, 2, 0, 0, 1)])
 
 
 def test_a_rate_too_high_for_the_trigram_bound_searches_every_window(spark):
