@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.columns import look_up, quoted
@@ -75,8 +75,7 @@ def sample_mixture(
     if not margins or not 0 < token_share <= 1:
         raise ValueError("A mixture needs a margin, and a token share above 0 and at most 1")
     columns = [quoted(margin.column) for margin in margins]
-    cell = F.array(*[F.col(column).cast("string") for column in columns])
-    rows = described.select("doc_id", *columns, F.zeroifnull("n_tokens").alias("n_tokens"), cell.alias("_cell"))
+    rows = described.select("doc_id", *columns, F.zeroifnull("n_tokens").alias("n_tokens"), _cell(margins))
     sizes = rows.groupBy("_cell").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
     cells = save(sizes, cells=F.count("*"), tokens=F.zeroifnull(F.sum("tokens")))
     targets = _targets(cells.rows, margins, token_share * cells.totals["tokens"])
@@ -90,6 +89,30 @@ def sample_mixture(
     )
 
 
+def report_margins(
+    mixture: DataFrame, margins: Sequence[Margin] = BALANCED_MARGINS, token_share: float = 0.5
+) -> DataFrame:
+    """Show how near a result of ``sample_mixture`` with the same settings came to its targets.
+
+    Every ``margin`` and ``value`` with ``tokens`` has a row with its ``target``, and the tokens ``expected`` from the
+    probabilities and really ``sampled``. Target and expectation differ where a value is scarce or margins conflict.
+    """
+    parts = {"tokens": "n_tokens", "expected": "n_tokens * probability", "sampled": "IF(sampled, n_tokens, 0)"}
+    sizes = mixture.groupBy(_cell(margins)).agg(*[F.expr(f"sum({part}) AS {name}") for name, part in parts.items()])
+    cells = save(sizes.where("tokens > 0"), tokens=F.zeroifnull(F.sum("tokens")))
+    values = cells.rows.selectExpr("posexplode(_cell) AS (margin, name)", *parts)
+    totals = values.groupBy("margin", F.array("name").alias("value")).agg(*[F.sum(name).alias(name) for name in parts])
+    targets = _targets(cells.rows, margins, token_share * cells.totals["tokens"])
+    column = F.lit([margin.column for margin in margins])[F.col("margin")]
+    return lookup_join(totals, targets, ["margin", "value"]).select(
+        column.alias("margin"), F.col("value")[0].alias("value"), "tokens", "target", "expected", "sampled"
+    )
+
+
+def _cell(margins: Sequence[Margin]) -> Column:
+    return F.array(*[F.col(quoted(margin.column)).cast("string") for margin in margins]).alias("_cell")
+
+
 def _targets(cells: DataFrame, margins: Sequence[Margin], budget: float) -> Saved:
     """Return ``(margin, value, target)``: the tokens wanted of every value, which is wrapped so that null joins."""
     values = cells.selectExpr("posexplode(_cell) AS (margin, name)", "tokens")

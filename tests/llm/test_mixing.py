@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from lakeweir.llm import mixing, plans
-from lakeweir.llm.mixing import Margin, describe_documents, sample_mixture
+from lakeweir.llm.mixing import Margin, describe_documents, report_margins, sample_mixture
 from lakeweir.sources.scratch import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, numbered, prose, words_of
+from tests.support.frames import assert_rows
 
 DESCRIBED = "doc_id long, source string, lang string, topic int, n_tokens long"
 MARGINS = [
@@ -71,6 +72,15 @@ def test_scarce_values_are_taken_whole_and_unwanted_ones_not_at_all(spark):
     assert [found[n]["probability"] for n in range(5)] == pytest.approx([1, 500 / 990, 0, 0, 1])
 
 
+def test_the_report_shows_which_targets_could_not_be_met(spark):
+    rows = [(0, "rare", 10), (1, None, 400), (2, None, 100), (3, "spam", 1_490), (4, "blank", None)]
+    margins = [Margin("source", {"rare": 0.5, "spam": 0})]
+    mixture = sample_mixture(literal_rows(spark, rows, "doc_id long, source string, n_tokens long"), margins)
+    expected = [("rare", 10, 500.0, 10.0, 10), (None, 500, 500.0, 500.0, 500), ("spam", 1_490, 0.0, 0.0, 0)]
+    assert_rows(report_margins(mixture, margins), [("source", *row) for row in expected])
+    assert_rows(report_margins(mixture.where("doc_id < 0"), margins), [])
+
+
 def test_descriptions_count_words_and_give_similar_texts_one_topic(spark):
     originals = [prose(n, 400) for n in range(40)]
     texts = [*originals, *[edited(text, 2, 0) for text in originals], *ODD_TEXTS, prose(0, 300_000)]
