@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.clock import epoch_hour, seconds_between, step_start
+from lakeweir.functions.clock import epoch_hour, seconds_between
 from lakeweir.operators.ordered import with_previous
-from lakeweir.telemetry.series import SCRAPE_SECONDS, finite_readings, with_increase
+from lakeweir.telemetry.series import SCRAPE_SECONDS, finite_readings, step_increases
 
 TOPIC_MESSAGES_BEAN = "kafka.server:type=BrokerTopicMetrics,name=MessagesInPerSec,topic="
 # HyperLogLog with 2**15 registers errs by about 0.6%.
@@ -23,10 +23,10 @@ def topic_throughput(readings: DataFrame, window_seconds: int = 300) -> DataFram
     series = ["cluster_name", "instance_name", "topic"]
     counts = by_topic.groupBy(*series, "scraped_at").agg(F.max("number_value").alias("value"))
     windows = (
-        with_increase(counts, series, "scraped_at")
+        step_increases(counts, series, "scraped_at", window_seconds)
         .where("increase IS NOT NULL")
-        .groupBy("cluster_name", "topic", step_start("scraped_at", window_seconds).alias("window_start"))
-        .agg(F.sum("increase").alias("messages"), F.count_distinct("instance_name").alias("brokers"))
+        .groupBy("cluster_name", "topic", F.col("step_start").alias("window_start"))
+        .agg(F.sum("increase").alias("messages"), F.count("instance_name").alias("brokers"))
     )
     return windows.withColumn("messages_per_second", F.col("messages") / window_seconds)
 

@@ -17,6 +17,7 @@ from lakeweir.operators.projection import conform_to_schema, evaluate_once
 from lakeweir.operators.quantiles import exact_median
 from lakeweir.operators.ranking import sample_keys
 from lakeweir.sources.scratch import literal_rows, save
+from lakeweir.telemetry.series import step_increases
 from tests.support.frames import assert_rows, at, dicts, physical_plan, session_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,6 +76,24 @@ def test_periods_join_up_across_hours_after_one_shuffle_of_the_rows(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("step", [300, 1_440, 7_200])
+def test_step_increases_bridge_gaps_and_resets_after_one_shuffle_of_the_points(spark, step):
+    chance, second, value = random.Random(5), 0, 7.0
+    rows, expected = [("a", at(second), value), (None, at(5), 1.0)], {("a", at(0)): None, (None, at(0)): None}
+    for _ in range(400):
+        second += chance.choice([15] * 6 + [290, 9_000])
+        earlier, value = value, chance.choice([value, value + 3, value + 50, 2.0])
+        rows.append(("a", at(second), value))
+        place = ("a", at(second - second % step))
+        expected[place] = (expected.get(place) or 0.0) + (value if value < earlier else value - earlier)
+    points = literal_rows(spark, rows, "key string, moment timestamp, value double")
+    found = step_increases(points, ["key"], "moment", step)
+    # The second exchange comes after the aggregate, and so carries a row per step.
+    plan = physical_plan(found)
+    assert plan.count("Exchange") == 2 and plan.index("Exchange") < plan.index("Aggregate")
+    assert_rows(found, [(*place, increase) for place, increase in expected.items()])
+
+
 def test_filtering_early_keeps_the_neighbours_across_blocks(sequences):
     gap = F.expr("place - previous.place > 3")
     found = with_previous(sequences, ["key"], ["place"], F.floor(F.col("place") / 20), ["place"], where=gap)
