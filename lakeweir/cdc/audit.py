@@ -39,7 +39,10 @@ def merge_effects(snapshot: DataFrame, changes: DataFrame, feed: ChangeFeed) ->
 
 
 def changed_columns(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """Count per column how many updates with a before image really change it, and to or from null."""
+    """Count per column how many updates with a before image really change it, and to or from null.
+
+    The changes must come from a feed ``with_images``.
+    """
     effects = [
         f"""CASE WHEN before.{name} <=> after.{name} THEN 'same' WHEN after.{name} IS NULL THEN 'cleared'
                  WHEN before.{name} IS NULL THEN 'filled' ELSE 'other' END"""

@@ -15,7 +15,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.cdc.envelope import ChangeFeed, WireField, sent_values, to_envelopes, topic_values, typed_image
+from lakeweir.cdc.envelope import (
+    DELETE,
+    ChangeFeed,
+    WireField,
+    deciding_image,
+    sent_values,
+    to_envelopes,
+    topic_values,
+    typed_image,
+)
 from lakeweir.functions.frames import frame_body, frame_header, frame_schema_id, header_bytes
 from lakeweir.operators.projection import evaluate_once
 from lakeweir.sources.avro import decode_avro, parse_schema, spark_type, value_branch
@@ -88,7 +97,10 @@ class AvroFormat:
             parsed = parsed.withColumn("drift", F.coalesce(*drifts, F.lit(None).cast(_DRIFT_TYPE)))
 
         no_row = F.lit(None).cast(feed.row_type)
-        value = F.coalesce(*([branch.typed for branch in values] or [F.when(F.lit(False), _envelope(no_row, no_row))]))
+        if values:
+            value = F.coalesce(*[branch.typed for branch in values])
+        else:
+            value = F.when(F.lit(False), _envelope(dict.fromkeys(feed.images or ["row"], no_row)))
         unreadable = (
             F.when(F.isnull("schema_id"), "bad_frame")
             .when(F.col("schema_id").isin(*value_schemas), "bad_body")
@@ -126,27 +138,36 @@ def _typed_envelope(
     path: str, parts: dict[str, Any], images: dict[str, dict[str, WireField]], feed: ChangeFeed
 ) -> Column:
     """Convert the datum at ``path``, whose fields are ``parts``, to the common envelope; what it lacks is null."""
-    before, after = [
-        typed_image(f"{path}.{image}", fields, feed) if image in parts else F.lit(None).cast(feed.row_type)
-        for image, fields in images.items()
-    ]
+
+    def converted(image: str) -> Column:
+        if image not in parts:
+            return F.lit(None).cast(feed.row_type)
+        return typed_image(f"{path}.{image}", images[image], feed)
+
+    op, fields = f"{path}.op" if "op" in parts else "NULL", images["after"]
+    if feed.images:
+        rows = {image: converted(image) for image in feed.images}
+    elif fields and fields == images["before"] and _fields(parts["before"]) == _fields(parts["after"]):
+        # Images of one layout, as connectors send them, can be chosen first and share their conversion.
+        rows = {"row": typed_image(deciding_image(op, f"{path}.before", f"{path}.after"), fields, feed)}
+    else:
+        is_delete = F.expr(op).cast("string") == DELETE
+        rows = {"row": F.when(is_delete, converted("before")).otherwise(converted("after"))}
     envelope = _envelope(
-        before,
-        after,
-        op=f"{path}.op" if "op" in parts else "NULL",
+        rows,
+        op=op,
         event=f"{path}.ts_ms" if "ts_ms" in parts else "NULL",
         commit=f"{path}.source.ts_ms" if "ts_ms" in _fields(parts.get("source")) else "NULL",
-        sent=sent_values(f"{path}.after", images["after"], feed),
+        sent=sent_values(f"{path}.after", fields, feed),
     )
     return F.when(F.isnotnull(path), envelope)
 
 
 def _envelope(
-    before: Column, after: Column, op: str = "NULL", event: str = "NULL", commit: str = "NULL", sent: str = "NULL"
+    rows: dict[str, Column], op: str = "NULL", event: str = "NULL", commit: str = "NULL", sent: str = "NULL"
 ) -> Column:
     return F.struct(
-        before.alias("before"),
-        after.alias("after"),
+        *[row.alias(name) for name, row in rows.items()],
         F.expr(f"CAST({op} AS STRING) AS op"),
         F.expr(f"TRY_CAST({event} AS BIGINT) AS event_ms"),
         F.expr(f"TRY_CAST({commit} AS BIGINT) AS commit_ms"),

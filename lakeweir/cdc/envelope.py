@@ -5,8 +5,9 @@ Decoding a topic gives one *envelope* per record that has a value. It has the re
 - ``schema_id``: the registry schema that the value names, if any;
 - ``op``: ``c``, ``u``, ``d``, or ``r`` for a snapshot read;
 - ``event_time`` (when the connector saw the change) and ``commit_time`` (when the source committed it);
-- ``before`` and ``after``: the row images, typed like the target table;
-- ``row``: ``after``, or for a delete ``before``, or just the message's key if that is missing too;
+- ``row``, typed like the target table: the image after the change, or for a delete the one before it, or just the
+  message's key if that is missing too;
+- ``before`` and ``after``: both images, typed alike, but only for a feed that asks for them with ``with_images``;
 - ``unconverted``: the columns of an inserted or updated row that are null because they can't hold the value sent;
 - ``reject_reason``: why it can't be applied. Envelopes without one are the *changes*.
 """
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeweir.functions import wire
-from lakeweir.functions.columns import ColumnOrName, as_column, quoted, sql_text
+from lakeweir.functions.columns import quoted, sql_text
 from lakeweir.operators.projection import evaluate_once
 
 DELETE = "d"
+IMAGES = ("before", "after")
 
 _NUMBERS = (T.NumericType, T.BooleanType, T.VariantType)
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -39,6 +41,7 @@ class ChangeFeed:
     keys: tuple[str, ...]
     row_schema: T.StructType
     source_zone: str = "UTC"
+    images: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.keys or not set(self.keys) <= set(self.row_schema.names):
@@ -49,6 +52,10 @@ class ChangeFeed:
         wanted = [column for column in self.row_schema if column.name in (*self.keys, *columns)]
         return replace(self, row_schema=T.StructType(wanted))
 
+    def with_images(self) -> ChangeFeed:
+        """Return the feed for an audit that compares the rows before and after a change. Merges need only one."""
+        return replace(self, images=IMAGES)
+
     @property
     def row_type(self) -> T.StructType:
         """The type of a row image, in which every field can be null."""
@@ -79,8 +86,13 @@ class WireField:
     encoding: str | None = None
 
 
+def deciding_image(op: str, before: str, after: str) -> str:
+    """Return the SQL of the image that says which row a change is about, given the SQL of its parts."""
+    return f"IF(CAST({op} AS STRING) = '{DELETE}', {before}, {after})"
+
+
 def typed_image(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -> Column:
-    """Convert the struct at path ``image`` to the feed's row type, given the field of each column name.
+    """Convert the struct that the SQL ``image`` gives to the feed's row type, given the field of each column name.
 
     Fields without a column are dropped. A column is null if it has no field, or can't hold the field's value.
     """
@@ -89,7 +101,7 @@ def typed_image(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -
         _converted(image, fields[column.name], column.dataType, feed.source_zone) if column.name in fields else nothing
         for column in feed.row_schema
     ]
-    return F.when(F.isnotnull(image), F.struct(*values).try_cast(feed.row_type))
+    return F.when(F.expr(f"{image} IS NOT NULL"), F.struct(*values).try_cast(feed.row_type))
 
 
 def sent_values(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -> str:
@@ -102,14 +114,13 @@ def sent_values(image: str, fields: Mapping[str, WireField], feed: ChangeFeed) -
 def to_envelopes(parsed: DataFrame, feed: ChangeFeed, value: Column, key: Column, unreadable: Column) -> DataFrame:
     """Finish decoding, for any format.
 
-    ``value`` is a struct of ``before, after, op, event_ms, commit_ms, sent``, or null for the reason ``unreadable``.
-    ``key`` is the message key as a row image. ``parsed`` must have a ``schema_id``.
+    ``value`` is a struct of ``op, event_ms, commit_ms, sent`` and the feed's images, or without any the deciding one
+    as ``row``. It is null for the reason ``unreadable``. ``key`` is the message key as a row image. ``parsed`` must
+    have a ``schema_id``.
     """
-    needs_key = F.expr(f"_value.op = '{DELETE}' AND _value.before IS NULL")
-    sent_row = F.expr(f"IF(_value.op = '{DELETE}', _value.before, _value.after)")
-    opened = evaluate_once(
-        parsed.withColumn("_value", value), _value=F.col("_value"), row=F.when(needs_key, key).otherwise(sent_row)
-    )
+    sent_row = deciding_image("_value.op", "_value.before", "_value.after") if feed.images else "_value.row"
+    row = F.coalesce(F.expr(sent_row), F.when(F.col("_value.op") == DELETE, key))
+    opened = evaluate_once(parsed.withColumn("_value", value), _value=F.col("_value"), row=row)
     incomplete = " OR ".join(f"{field} IS NULL" for field in ["_value.op", *feed.key_fields])
     lost = ", ".join(
         f"IF(row.{quoted(name)} IS NULL AND _value.sent[{place}] AND _value.op <> '{DELETE}', {sql_text(name)}, NULL)"
@@ -120,8 +131,7 @@ def to_envelopes(parsed: DataFrame, feed: ChangeFeed, value: Column, key: Column
         "_value.op",
         wire.epoch_to_timestamp("_value.event_ms", "millis").alias("event_time"),
         wire.epoch_to_timestamp("_value.commit_ms", "millis").alias("commit_time"),
-        "_value.before",
-        "_value.after",
+        *[f"_value.{image}" for image in feed.images],
         "row",
         F.expr(f"array_except(array({lost}), array(NULL)) AS unconverted"),
         F.when(F.isnull("_value"), unreadable).when(F.expr(incomplete), "no_row").alias("reject_reason"),
@@ -138,13 +148,12 @@ def only_changes(envelopes: DataFrame) -> DataFrame:
     return envelopes.where("reject_reason IS NULL")
 
 
-def _converted(image: str, field: WireField, target: T.DataType, source_zone: str) -> ColumnOrName:
-    value: ColumnOrName = f"{image}.{quoted(field.name)}"
-    sent = field.data_type
+def _converted(image: str, field: WireField, target: T.DataType, source_zone: str) -> Column:
+    value, sent = F.expr(f"{image}.{quoted(field.name)}"), field.data_type
     if field.encoding in wire.TEMPORAL_ENCODINGS:
         value, sent = wire.decode_temporal(value, field.encoding, source_zone), T.TimestampType()
     elif isinstance(sent, T.BinaryType) and isinstance(target, T.DecimalType):
         return wire.unscaled_bytes_to_decimal(value, target)
     related = sent == target or any(isinstance(sent, kin) and isinstance(target, kin) for kin in (_NUMBERS, _TIMES))
     # Text casts to every plain type, so a field of an unrelated type can't make the whole plan invalid.
-    return value if related else as_column(value).cast("string")
+    return value if related else value.cast("string")

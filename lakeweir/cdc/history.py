@@ -49,7 +49,7 @@ def chain_breaks(changes: DataFrame, feed: ChangeFeed, version_column: str) -> D
     """Return the changes that don't follow from their ``key``'s previous change, with the ``reason``.
 
     ``version_column`` is a column that every update rewrites. If a change's before image disagrees with
-    the previous change about it, an update between the two was lost.
+    the previous change about it, an update between the two was lost. The feed must be one ``with_images``.
     """
     version = quoted(version_column)
     links = changes.selectExpr(

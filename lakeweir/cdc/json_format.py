@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeweir.cdc.envelope import ChangeFeed, WireField, sent_values, to_envelopes, topic_values, typed_image
+from lakeweir.cdc.envelope import (
+    ChangeFeed,
+    WireField,
+    deciding_image,
+    sent_values,
+    to_envelopes,
+    topic_values,
+    typed_image,
+)
 from lakeweir.functions import wire
 from lakeweir.functions.columns import quoted, sql_text
 from lakeweir.functions.json_text import is_json_object, parse_object, parsed_cleanly, parsed_fields
@@ -41,6 +49,8 @@ class JsonFormat:
         key_fields = {key: fields[key] for key in feed.keys}
         image = f"struct<{_as_text(fields)}>"
         envelope = f"before: {image}, after: {image}, op: string, ts_ms: string, source: struct<ts_ms: string>"
+        deciding = deciding_image("_message.op", "_message.before", "_message.after")
+        rows = {name: f"_message.{name}" for name in feed.images} or {"row": deciding}
 
         documents = records.withColumns(
             {"_json": _parse("msg_value", envelope), "_key_json": _parse("msg_key", _as_text(key_fields))}
@@ -52,14 +62,12 @@ class JsonFormat:
             schema_id=F.lit(None).cast("bigint"),
         ).withColumns(
             {
-                "_before": _in_wire_types("_message.before", fields),
-                "_after": _in_wire_types("_message.after", fields),
+                **{f"_{name}": _in_wire_types(sent, fields) for name, sent in rows.items()},
                 "_key": _in_wire_types("_sent_key", key_fields),
             }
         )
         value = F.struct(
-            typed_image("_before", fields, feed).alias("before"),
-            typed_image("_after", fields, feed).alias("after"),
+            *[typed_image(f"_{name}", fields, feed).alias(name) for name in rows],
             "_message.op",
             F.expr("TRY_CAST(_message.ts_ms AS BIGINT) AS event_ms"),
             F.expr("TRY_CAST(_message.source.ts_ms AS BIGINT) AS commit_ms"),

@@ -18,6 +18,7 @@ TEMPORAL_ENCODINGS = (DATE, MICRO_TIME, TIMESTAMP, MICRO_TIMESTAMP, ZONED_TIMEST
 
 _MICROS_PER_UNIT = {"millis": 1000, "micros": 1}
 _HEX_DIGITS = "0123456789ABCDEF"
+_LONG_DIGITS = 18
 
 
 def epoch_to_timestamp(count: ColumnOrName, unit: str) -> Column:
@@ -64,6 +65,8 @@ def unscaled_bytes_to_decimal(unscaled: ColumnOrName, decimal_type: DecimalType)
     """Read a big-endian two's complement integer as a decimal; null if it doesn't fit."""
     digits = F.hex(unscaled)
     negative = digits >= "8"
+    if decimal_type.precision <= _LONG_DIGITS:
+        return _long_decimal(digits, negative, decimal_type)
     # A negative number's magnitude is its inverted bits plus one.
     inverted = F.translate(digits, _HEX_DIGITS, _HEX_DIGITS[::-1])
     padded = F.concat(F.lit("0" * 32), F.when(negative, inverted).otherwise(digits))
@@ -71,3 +74,11 @@ def unscaled_bytes_to_decimal(unscaled: ColumnOrName, decimal_type: DecimalType)
     magnitude = F.try_add(F.try_multiply(high, F.expr(f"{2**64}BD")), low + negative.cast("int"))
     text = F.concat(F.when(negative, "-").otherwise(""), magnitude.cast("string"), F.lit(f"E-{decimal_type.scale}"))
     return F.when(F.length(F.ltrim(padded, F.lit("0"))) <= 32, text.try_cast(decimal_type))
+
+
+def _long_decimal(digits: Column, negative: Column, decimal_type: DecimalType) -> Column:
+    """Most decimals fit 64 bits, which one conversion reads with their sign."""
+    sign = F.when(negative, "F").otherwise("0")
+    unscaled = F.conv(F.lpad(F.substring(digits, -16, 16), 16, sign), 16, -10)
+    fits = F.length(F.ltrim(digits, sign)) < 16
+    return F.when(fits, F.concat(unscaled, F.lit(f"E-{decimal_type.scale}")).try_cast(decimal_type))

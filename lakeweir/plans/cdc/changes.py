@@ -77,13 +77,13 @@ def cdc_merge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns updates actually touch, by comparing their before and after images."""
-    feeds = [store.feed(load) for load in AVRO_TABLES]
+    feeds = [store.feed(load).with_images() for load in AVRO_TABLES]
     return union_all(map(audit.changed_columns, _changes(spark, data_dir, feeds), feeds))
 
 
 def cdc_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the changes that contradict their key's previous one, a sign that messages were lost or resent."""
-    feeds = _narrow_feeds(VERSION_COLUMN)
+    feeds = [feed.with_images() for feed in _narrow_feeds(VERSION_COLUMN)]
     shown = (*RECORD_ID, "key.id", "op", "previous_offset", "reason")
     return union_all(
         history.chain_breaks(changes, feed, VERSION_COLUMN).select(*shown)
@@ -119,4 +119,4 @@ def _changes(spark: SparkSession, data_dir: str, feeds: Sequence[ChangeFeed]) ->
 
 def _without_rows(envelopes: Sequence[DataFrame]) -> DataFrame:
     """Stack the changes of tables whose row types differ."""
-    return only_changes(union_all(part.drop("before", "after", "row") for part in envelopes))
+    return only_changes(union_all(part.drop("row") for part in envelopes))

@@ -162,7 +162,7 @@ def _count_outcomes(envelopes: Iterable[DataFrame]) -> list[Row]:
 def _for_merging(envelopes: DataFrame) -> DataFrame:
     """Drop what neither a merge nor the reject table needs, to keep the cached batch small."""
     return envelopes.selectExpr(
-        "* EXCEPT (before, after, msg_key, msg_value)",
+        "* EXCEPT (msg_key, msg_value)",
         "IF(reject_reason IS NULL, NULL, msg_key) AS msg_key",
         "IF(reject_reason IS NULL, NULL, msg_value) AS msg_value",
     )
