@@ -33,6 +33,7 @@ SCHEMAS = {
 }
 SCHEMAS["kafka_readings"] = SCHEMAS["bean_readings"]
 DEFAULT_BATCH_BYTES = 8 * 1024**3
+FILE_AGE_SETTING = "spark.lakeweir.maxFileAge"
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -55,7 +56,8 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_bytes: int | N
     """Stream the Parquet files at ``path``, oldest first, in bounded batches of whole files.
 
     A batch takes as many files as stay within ``max_bytes``, by default ``DEFAULT_BATCH_BYTES``, but always at
-    least one. Only the listing decides this, so a restart opens no finished file.
+    least one. Only the listing decides this, so a restart opens no finished file. The names of all files are
+    remembered, unless ``FILE_AGE_SETTING``, such as ``30d``, says how much older than the newest a new file can be.
     """
     location = SharedPath(spark, path)
     if not location.exists():
@@ -64,5 +66,5 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_bytes: int | N
     pattern = f"{escape_glob(str(location.parent))}/{{{escape_glob(location.name)}}}"
     source = escape_glob(path) if location.is_folder() else pattern
     # By default the source would ignore a late file that is a week older than the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, "36500d"))
     return reader.option("maxBytesPerTrigger", max_bytes or DEFAULT_BATCH_BYTES).parquet(source)

@@ -1,5 +1,6 @@
 """Streaming plans give their one-batch result when rows arrive shuffled and every batch is replayed."""
 
+import os
 import random
 from threading import Thread
 
@@ -123,6 +124,24 @@ def test_the_mirror_resumes_without_adding_or_losing_records(spark, tmp_path):
     assert spark.read.parquet(f"{copy.path}/topic=json.a").count() == 2
 
 
+@pytest.mark.parametrize(("settings", "batches"), [({}, [1, 2]), ({datasets.FILE_AGE_SETTING: "30d"}, [1])])
+def test_a_very_late_file_is_read_unless_an_age_limit_is_set(spark, tmp_path, settings, batches):
+    def drain():
+        with session_settings(spark, settings):
+            stream = datasets.stream_dataset(spark, str(tmp_path), "change_records")
+        run_batches(stream, str(tmp_path / "checkpoint"), lambda batch, _: counts.append(batch.count()))
+
+    counts, folder = [], tmp_path / "change_records.parquet"
+    add_file(tmp_path, "change_records", [RECORD])
+    drain()
+    known = set(folder.iterdir())
+    add_file(tmp_path, "change_records", [RECORD] * 2)
+    for late in set(folder.iterdir()) - known:
+        os.utime(late, (86_400, 86_400))
+    drain()
+    assert counts == batches
+
+
 def test_a_failed_stream_records_its_batches_and_its_error(spark, tmp_path):
     def fail_on_the_third(batch, batch_name):
         if batch.count() and batch_name.endswith("/2"):
