@@ -46,9 +46,11 @@ def net_changes(changes: DataFrame, feed: ChangeFeed, audit: AuditColumns = AUDI
     )
 
 
-def merge_changes(table: Table, changes: DataFrame, feed: ChangeFeed, audit: AuditColumns = AUDIT) -> None:
-    """Write the upserts and deletes of ``changes`` to a bronze table as one commit."""
-    table.merge(net_changes(changes, feed, audit), feed.keys)
+def merge_changes(
+    table: Table, changes: DataFrame, feed: ChangeFeed, audit: AuditColumns = AUDIT, defer: bool = False
+) -> None:
+    """Write the upserts and deletes of ``changes`` to a bronze table as one commit; see ``Table.merge``."""
+    table.merge(net_changes(changes, feed, audit), feed.keys, defer=defer)
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -58,15 +60,21 @@ def apply_changes(rows: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Data
     return upserts.unionByName(rows.join(measured_side(net), list(feed.keys), "left_anti"))
 
 
-def quarantine(envelopes: Sequence[DataFrame], reject_table: Table, strict: bool = False) -> None:
+def quarantine(envelopes: Sequence[DataFrame], reject_table: Table, strict: bool = False, defer: bool = False) -> None:
     """Store the rejected records once each, with their bytes, so that they can be repaired and sent again.
 
-    With ``strict``, a rejected record raises ``RejectedRecordError`` instead.
+    With ``strict``, a rejected record raises ``RejectedRecordError`` instead. A series of calls with ``defer``
+    ends with ``settle_rejects``.
     """
     if strict:
         refuse_flaws(envelopes)
     once = _rejects(envelopes).dropDuplicates(list(RECORD_ID))
-    reject_table.merge(once, [*RECORD_ID, "produced_at"], by_day("produced_at"))
+    reject_table.merge(once, [*RECORD_ID, "produced_at"], by_day("produced_at"), defer)
+
+
+def settle_rejects(reject_table: Table) -> None:
+    """Sort the records that ``quarantine`` has deferred into the days of the reject table."""
+    reject_table.settle(by_day("produced_at"))
 
 
 def refuse_flaws(envelopes: Sequence[DataFrame], losses: Sequence[tuple[str, str, int]] = ()) -> None:

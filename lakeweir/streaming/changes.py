@@ -14,7 +14,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
-from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine, refuse_flaws
+from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine, refuse_flaws, settle_rejects
 from lakeweir.cdc.envelope import ChangeFeed, MessageFormat, only_changes
 from lakeweir.ingest.bronze import AUDIT, AuditColumns, recorded_keys, source_schema, write_snapshot
 from lakeweir.ingest.source_table import SourceTable
@@ -83,12 +83,16 @@ class ChangeJob:
 
     Every merge carries the changes' places in the log, so the outcome doesn't depend on how batches are
     cut, in which order they arrive, or whether one is replayed after a stop.
+
+    A backlog has more batches the larger it is, and each may touch keys all over a table. So a job that drains
+    its log commits every batch with a deferred merge, and has each table rewritten once, at the end.
     """
 
     def __init__(self, lake: Lake, message_format: MessageFormat, settings: ChangeSettings) -> None:
         self.lake = lake
         self.message_format = message_format
         self.settings = settings
+        self._defer = not settings.interval
         sources = {table.topic(settings.topic_prefix): table for table in settings.tables}
         declared_keys = message_format.key_columns(list(sources))
         self._tables = {topic: self._bronze_table(table) for topic, table in sources.items()}
@@ -98,7 +102,9 @@ class ChangeJob:
         """Read the log from the checkpoint on, or from its earliest record on the first run."""
         settings = self.settings
         stream = message_log.subscribe(self.lake.spark, list(self._feeds), settings.batch_limit)
-        run_batches(stream, settings.checkpoint, self.apply_batch, settings.interval, settings.stream_name)
+        run_batches(
+            stream, settings.checkpoint, self.apply_batch, settings.interval, settings.stream_name, self._settle
+        )
 
     def apply_batch(self, records: DataFrame, batch_name: str) -> None:
         """Set a batch's unusable records aside, and make one commit in each table that it has changes for.
@@ -117,7 +123,8 @@ class ChangeJob:
                 refuse_flaws(rejected, losses)
             writes = [partial(self._merge, envelopes, topic) for topic, kind, _, _ in outcomes if kind == "applied"]
             if rejected:
-                writes.append(partial(quarantine, rejected, self.lake.table(self.settings.reject_table)))
+                reject_table = self.lake.table(self.settings.reject_table)
+                writes.append(partial(quarantine, rejected, reject_table, defer=self._defer))
             if losses:
                 writes.append(partial(self._record_losses, losses, batch_name))
             run_concurrently(self.lake.spark, lambda write: write(), writes)
@@ -125,11 +132,17 @@ class ChangeJob:
             log.info("Batch %s of %s: %d %s %s", batch_name, topic, count, column or "records", kind)
 
     def _merge(self, envelopes: Mapping[str, DataFrame], topic: str) -> None:
-        merge_changes(self._tables[topic], only_changes(envelopes[topic]), self._feeds[topic], self.settings.audit)
+        changes = only_changes(envelopes[topic])
+        merge_changes(self._tables[topic], changes, self._feeds[topic], self.settings.audit, self._defer)
 
     def _record_losses(self, losses: Sequence[tuple[str, str, int]], batch_name: str) -> None:
         rows = literal_rows(self.lake.spark, [(batch_name, *loss) for loss in losses], _LOSSES)
-        self.lake.table(self.settings.loss_table).merge(rows, ["batch_name", "topic", "column_name"])
+        self.lake.table(self.settings.loss_table).merge(rows, ["batch_name", "topic", "column_name"], defer=self._defer)
+
+    def _settle(self) -> None:
+        rewrites = [table.settle for table in (*self._tables.values(), self.lake.table(self.settings.loss_table))]
+        rewrites.append(partial(settle_rejects, self.lake.table(self.settings.reject_table)))
+        run_concurrently(self.lake.spark, lambda rewrite: rewrite(), rewrites)
 
     def _bronze_table(self, source: SourceTable) -> Table:
         table = self.lake.table(source.bronze_name)

@@ -25,7 +25,12 @@ class CheckpointBusyError(RuntimeError):
 
 
 def run_batches(
-    stream: DataFrame, checkpoint: str, handle: BatchHandler, interval: str | None = None, name: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: BatchHandler,
+    interval: str | None = None,
+    name: str | None = None,
+    finish: Callable[[], None] | None = None,
 ) -> None:
     """Pass each batch of ``stream`` to ``handle``, which must tolerate seeing the last one again after a stop."""
 
@@ -34,13 +39,21 @@ def run_batches(
         with temporary_results():
             handle(batch, f"{stream_id}/{batch_id}")
 
-    run_writer(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint, interval, name)
+    run_writer(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), checkpoint, interval, name, finish)
 
 
 def run_writer(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None, name: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None = None,
+    name: str | None = None,
+    finish: Callable[[], None] | None = None,
 ) -> None:
-    """Run a stream until its source is drained or, given an ``interval`` such as ``5 minutes``, until stopped."""
+    """Run a stream until its source is drained or, given an ``interval`` such as ``5 minutes``, until stopped.
+
+    Unless the stream fails, ``finish`` follows its last batch, while other runs are still kept out.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with exclusive_run(spark, checkpoint):
@@ -49,6 +62,8 @@ def run_writer(
             query.awaitTermination()
         finally:
             query.stop()
+        if finish:
+            finish()
 
 
 @contextmanager

@@ -72,6 +72,32 @@ def test_without_positions_the_later_merge_wins(spark, table):
     assert_rows(table.read(), [(1, None), (3, "back")])
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_deferred_merges_are_visible_at_once_and_settling_changes_no_row(spark, table, partitioned):
+    partition = F.col("id") % 2 if partitioned else None
+
+    def merge(*changes, defer=True):
+        table.merge(literal_rows(spark, changes, CHANGES), ["id"], partition, defer)
+
+    merge((1, None, True, 5), (2, "a", False, 5), (3, "b", False, 5), (None, "c", False, 5), defer=False)
+    merge((1, "late", False, 4), (2, None, True, 9), (4, "first", False, 7), (None, "d", False, 6))
+    merge((2, "late", False, 8), (4, "tie", False, 7))
+    assert_rows(table.read(), [(3, "b"), (4, "tie"), (None, "d")])
+    table.settle(partition)
+    assert_rows(table.read(), [(3, "b"), (4, "tie"), (None, "d")])
+    merge((3, None, True, 9))
+    merge((2, "late", False, 8), (3, "late", False, 8), defer=False)
+    assert_rows(table.read(), [(4, "tie"), (None, "d")])
+
+
+def test_without_positions_the_later_deferred_merge_wins(spark, table):
+    for batch in ([(1, "z", False), (2, "b", False), (3, "c", True)], [(1, "a", False), (2, "b", True)]):
+        table.merge(literal_rows(spark, batch, f"{ROWS}, _deleted boolean"), ["id"], defer=True)
+    assert_rows(table.read(), [(1, "a")])
+    table.merge(literal_rows(spark, [(2, "back")], ROWS), ["id"])
+    assert_rows(table.read(), [(1, "a"), (2, "back")])
+
+
 def test_spark_parses_the_merge_statement(spark):
     statement = merge_statement("`lake`.`shop`.`orders`", "changes", ["the id", "a.b"], ["the id"])
     assert spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).nodeName() == "MergeIntoTable"
