@@ -6,7 +6,7 @@ Both give ``topic, partition_no, offset_no, produced_at, msg_key, msg_value``, s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeweir.sources.datasets import SCHEMAS, stream_files
+from lakeweir.sources.files import SharedPath, escape_glob
 
 RECORD_SCHEMA = SCHEMAS["change_records"]
 RECORD_ID = ("topic", "partition_no", "offset_no")
 # Of two records of one key, the greater in these columns is the later.
 LOG_ORDER = ("offset_no", "partition_no")
+DEFAULT_RECORD_BYTES = 100
 
 
 class MessageLog(Protocol):
@@ -30,6 +32,9 @@ class MessageLog(Protocol):
     def subscribe_pattern(self, spark: SparkSession, pattern: str, max_records: int | None = None) -> DataFrame:
         """Stream the records of the topics whose whole name matches a regular expression."""
 
+    def sized_for(self, spark: SparkSession, topics: Sequence[str]) -> MessageLog:
+        """Return the log, set up so that a limit counts just these topics' records in what it holds now."""
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Return a writer that adds each streamed record to its own topic and partition."""
 
@@ -39,10 +44,11 @@ class FileLog:
     """A ``MessageLog`` in Parquet files.
 
     Its batches consist of whole files, and a limit on their records is kept by size, at ``record_bytes`` each.
+    Where that is neither given nor measured by ``sized_for``, it is ``DEFAULT_RECORD_BYTES``.
     """
 
     path: str
-    record_bytes: int = 100
+    record_bytes: int | None = None
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], max_records: int | None = None) -> DataFrame:
         """Stream the records of the named topics."""
@@ -53,6 +59,18 @@ class FileLog:
         matches = F.col("topic").rlike(rf"\A(?:{pattern})\z")
         return self._stream(spark, max_records).where(matches)
 
+    def sized_for(self, spark: SparkSession, topics: Sequence[str]) -> FileLog:
+        """Measure the bytes of file per record of these topics, which takes one scan of the topic column.
+
+        The densest file decides, so no batch of several of the present files holds more records than its limit.
+        """
+        if self.record_bytes or not SharedPath(spark, self.path).exists():
+            return self
+        stored = spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(self.path))
+        places = stored.where(F.col("topic").isin(list(topics))).select("_metadata.file_path", "_metadata.file_size")
+        [densest] = places.groupBy("file_path", "file_size").count().selectExpr("min(file_size DIV count)").first()
+        return self if densest is None else replace(self, record_bytes=max(densest, 1))
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Write one folder per topic. The file sink's own log makes every batch appear exactly once."""
         return records.writeStream.format("parquet").partitionBy("topic").option("path", self.path)
@@ -63,7 +81,8 @@ class FileLog:
         return stored.select(*RECORD_ID, "produced_at", "msg_key", "msg_value")
 
     def _stream(self, spark: SparkSession, max_records: int | None) -> DataFrame:
-        return stream_files(spark, self.path, RECORD_SCHEMA, max_records and max_records * self.record_bytes)
+        max_bytes = max_records and max_records * (self.record_bytes or DEFAULT_RECORD_BYTES)
+        return stream_files(spark, self.path, RECORD_SCHEMA, max_bytes)
 
 
 @dataclass(frozen=True)
@@ -82,6 +101,10 @@ class KafkaLog:
         """Stream the records of the matching topics."""
         return self._stream(spark, {"subscribePattern": pattern, **self.reader_options(max_records)})
 
+    def sized_for(self, spark: SparkSession, topics: Sequence[str]) -> KafkaLog:
+        """Return the log as it is, since its limit counts the offsets of the subscribed topics."""
+        return self
+
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Produce the records at least once; the brokers assign new offsets."""
         return to_kafka_columns(records).writeStream.format("kafka").options(**self._connection())

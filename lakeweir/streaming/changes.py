@@ -24,7 +24,7 @@ from lakeweir.sources.lake import Lake
 from lakeweir.sources.message_log import MessageLog
 from lakeweir.sources.scratch import literal_rows
 from lakeweir.sources.table import Table
-from lakeweir.streaming.runner import cached, run_batches
+from lakeweir.streaming.runner import cached, has_started, run_batches
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +100,11 @@ class ChangeJob:
 
     def run(self, message_log: MessageLog) -> None:
         """Read the log from the checkpoint on, or from its earliest record on the first run."""
-        settings = self.settings
-        stream = message_log.subscribe(self.lake.spark, list(self._feeds), settings.batch_limit)
+        spark, settings, topics = self.lake.spark, self.settings, list(self._feeds)
+        # Sizing opens every file, which a restart must not, and says nothing of those that an endless job gets later.
+        if not settings.interval and not has_started(spark, settings.checkpoint):
+            message_log = message_log.sized_for(spark, topics)
+        stream = message_log.subscribe(spark, topics, settings.batch_limit)
         run_batches(
             stream, settings.checkpoint, self.apply_batch, settings.interval, settings.stream_name, self._settle
         )

@@ -66,6 +66,11 @@ def run_writer(
             finish()
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Tell whether a stream has begun any batch on a checkpoint."""
+    return (SharedPath(spark, checkpoint) / "offsets").last_child("[0-9]*") is not None
+
+
 @contextmanager
 def exclusive_run(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     """Hold a lease on a checkpoint, or raise ``CheckpointBusyError`` if another run holds one.
