@@ -18,7 +18,7 @@ from lakeweir.cdc.apply import REJECT_TABLE, merge_changes, quarantine, refuse_f
 from lakeweir.cdc.envelope import ChangeFeed, MessageFormat, only_changes
 from lakeweir.ingest.bronze import AUDIT, AuditColumns, recorded_keys, source_schema, write_snapshot
 from lakeweir.ingest.source_table import SourceTable
-from lakeweir.operators.projection import union_all
+from lakeweir.operators.projection import fill_cores, union_all
 from lakeweir.session import run_concurrently
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.message_log import MessageLog
@@ -114,8 +114,8 @@ class ChangeJob:
 
         The whole batch is judged before anything is written, so in strict mode a bad one leaves no trace.
         """
-        with cached(records), ExitStack() as caches:
-            decoded = self.message_format.decode(records, list(self._feeds.values()))
+        with cached(fill_cores(records)) as dealt, ExitStack() as caches:
+            decoded = self.message_format.decode(dealt, list(self._feeds.values()))
             envelopes = {
                 topic: caches.enter_context(cached(_for_merging(rows))) for topic, rows in zip(self._feeds, decoded)
             }
