Stop shuffling token blocks in language_model_scores (op2)

Symptom: Language-model scoring shuffled 7.31 times its input, 3,724 MB written and read for 0.51 GB of documents.
Evidence: Learning the weights and scoring each shuffled all token blocks and all counts again, 741 MB per pass.
Fix: Blocks and counts are stored once in matching buckets, whose number follows the token count, and both passes read them without an exchange.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 694 -> 619 s, shuffle 4.10 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 4.75 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 176 -> 105 MB; at 6 GB of input CPU 5026 -> 4538 s, shuffle 43.74 -> 29.45 GB, spill 0.00 -> 0.00 GB, read 41.16 -> 51.57 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 214 -> 243 MB; with hot keys, at 0.6 GB of input CPU 414 -> 361 s, shuffle 1.13 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.32 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -3,7 +3,8 @@
 A row per token and order would be many times the corpus, so the data moves in packed form. Documents are tokenized
 once into **blocks** of a few megabytes. Each block sends its distinct n-grams, with their counts, to **shards** that
 own a range of hashes; a shard sums them and answers in the order it was asked. However frequent an n-gram is, its
-shard gets one entry for it from each block.
+shard gets one entry for it from each block. Blocks and answers are stored in the same buckets, so the answers are
+shuffled once and the blocks never, however many passes read them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from lakeweir.llm.arrays import bounds_of, from_binary, row_sums, run_starts, te
 from lakeweir.llm.corpus import freeing_shuffles
 from lakeweir.llm.words import Words, model_tokens, ngram_keys
 from lakeweir.operators.projection import union_all
-from lakeweir.sources.scratch import save
+from lakeweir.sources.scratch import bucketed, save
 
 BLOCK_BYTES = 3 << 20
 TOKENS_PER_SHARD = 1_500_000
@@ -33,6 +34,7 @@ TOKENS_PER_SHARD = 1_500_000
 _BLOCKS = """block long, doc_ids array<long>, in_training array<boolean>, lengths array<long>, vocabulary binary,
              codes binary, n_tokens long, train_tokens long"""
 _ESCAPE = 255
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
 class CountedBlock(NamedTuple):
@@ -89,9 +91,14 @@ def count_ngrams(docs: DataFrame, order: int) -> NgramCounts:
                 _answer, "block long, shard long, small binary, large binary, n_seen long"
             )
             answers.append(save(summed.withColumn("n", F.lit(n)), seen=F.expr("coalesce(sum(n_seen), 0)")))
+        buckets = min(shards, int(docs.sparkSession.conf.get(_MAX_BUCKETS_SETTING)))
+        all_answers = union_all([saved.rows for saved in answers])
+        stored_answers = bucketed(all_answers.repartition(buckets, "block"), "block", buckets)
+    stored_blocks = bucketed(blocks.rows, "block", buckets)
+    for finished in (blocks, *answers):
+        finished.discard()
     vocabulary_size = max(0, answers[0].totals["seen"] - 1)
-    all_answers = union_all([saved.rows for saved in answers])
-    return NgramCounts(order, blocks.totals["train_tokens"], vocabulary_size, blocks.rows, all_answers)
+    return NgramCounts(order, blocks.totals["train_tokens"], vocabulary_size, stored_blocks, stored_answers)
 
 
 def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

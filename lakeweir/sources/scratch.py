@@ -103,6 +103,25 @@ def save(rows: DataFrame, rows_per_file: int | None = None, **totals: Column) ->
     return Saved(stored, count * _ROW_OVERHEAD_BYTES + sum(sizes.values()), measured, folder, sizes)
 
 
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but in buckets of ``key``. Results with equally many meet on it without a shuffle.
+
+    Each task writes a file for every bucket that it has rows of, so repartition rows that are many and small.
+    Spark keeps the layout only for tables, so one stands in the session catalog until the files are listed.
+    """
+    spark = rows.sparkSession
+    folder = SharedPath(spark, new_folder(spark, "bucketed"))
+    table = f"spark_catalog.default.lakeweir_{uuid.uuid4().hex}"
+    # A table has one path for writing and reading, so wildcard characters in it can't be escaped.
+    writer = rows.write.bucketBy(buckets, key).option("__globPaths__", False)
+    writer.saveAsTable(table, "parquet", path=str(folder))
+    _temporary_folders.get([]).append(folder)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Free what is saved within the block when it ends, so that an endless stream doesn't fill the shared folder."""

@@ -13,7 +13,7 @@ from lakeweir.llm.deleted_interpolation import maximize_likelihood, score_texts
 from lakeweir.llm.perplexity_filter import classify_by_perplexity, trusted_sample
 from lakeweir.sources.scratch import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, numbered, prose, sample_texts, words_of
-from tests.support.frames import assert_rows, load
+from tests.support.frames import assert_rows, load, physical_plan, session_settings
 
 BASE_COLUMNS = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
 TEXTS = [*ODD_TEXTS, *[edited(prose(n % 12, 80, 300), 25, n) for n in range(60)]]
@@ -102,6 +102,20 @@ def test_scores_equal_a_textbook_model_across_many_blocks_and_shards(spark, monk
     assert scores == pytest.approx(interpolated_scores(texts, is_held_out), rel=0.02)
 
 
+def test_scoring_shuffles_neither_blocks_nor_their_counts(spark):
+    assert "Exchange" not in physical_plan(score_texts(corpus(spark, TEXTS), F.lit(True)))
+
+
+@pytest.mark.parametrize("most_buckets", ["1", "5"])
+def test_odd_rows_score_alike_in_any_number_of_buckets(spark, monkeypatch, most_buckets):
+    monkeypatch.setattr(ngram_counts, "BLOCK_BYTES", 1)
+    rows = [(1, "a b"), (1, "a b"), (2, "a"), (2, "b a c"), (-3, None), (4, ""), (None, "a"), (5, "c a d")]
+    with session_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": most_buckets}):
+        found = score_texts(literal_rows(spark, rows, "doc_id long, text string"), F.col("doc_id") != 5)
+        texts = {1: "a b", 2: "b a c", -3: "", 4: "", 5: "c a d"}
+        assert_rows(found.select(*BASE_COLUMNS), add_one_scores(texts, lambda doc_id: doc_id == 5))
+
+
 def test_without_training_documents_everything_is_certain(spark):
     found = score_texts(corpus(spark, ["a b", None]), F.lit(None).cast("boolean"))
     assert_rows(found, [(0, True, 3, 0, 0, 0.0, 0.0), (1, True, 1, 0, 0, 0.0, 0.0)])

@@ -15,7 +15,7 @@ from lakeweir.sources.files import SharedPath
 from lakeweir.sources.folder_table import FolderTable
 from lakeweir.sources.lake import Lake, iceberg_catalog_config
 from lakeweir.sources.log_archive import archive_logs, read_log_range
-from lakeweir.sources.scratch import literal_rows, save, shared_folder
+from lakeweir.sources.scratch import bucketed, literal_rows, save, shared_folder
 from lakeweir.sources.table import by_day
 from tests.support.frames import assert_rows, at, physical_plan, session_settings
 
@@ -190,6 +190,16 @@ def test_saved_rows_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.rows.inputFiles())
 
 
+def test_bucketed_rows_group_without_a_shuffle_and_leave_no_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lakeweir.sources.scratch.shared_folder", lambda _: str(tmp_path / "odd [name] {here}"))
+    tables = spark.catalog.listTables("default")
+    counts = bucketed(spark.range(9).selectExpr("nullif(id % 3, 0) AS key"), "key", 4).groupBy("key").count()
+    assert spark.catalog.listTables("default") == tables
+    assert_rows(counts, [(None, 3), (1, 3), (2, 3)])
+    assert "Exchange" not in physical_plan(counts)
+    assert_rows(bucketed(spark.range(0), "id", 4).groupBy("id").count(), [])
+
+
 def test_picking_saved_columns_lowers_the_measured_size(spark):
     saved = save(spark.range(10).selectExpr("id", "repeat('x', 10000) AS text"))
     assert saved.select("id").memory_bytes < 1_000 < 100_000 < saved.select("text").memory_bytes
