Write yarn_export_stream's samples without sorting them by day

Symptom: The exporter's write tasks held all of their labelled samples in memory, and spilled on larger inputs.
Evidence: The largest task, 92 MB for 12 MB of input, was the sort that Spark puts before a partitioned write, although the rows arrive already clustered by day.
Fix: A batch's writes keep one file open per day, up to 16, and stream rows into them; rewrites of stored days now run in the batch's session and do the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 447 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 20.00 -> 19.55 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 151 MB; at 6 GB of input CPU 1758 -> 1800 s, shuffle 6.43 -> 6.41 GB, spill 1.76 -> 0.57 GB, read 48.37 -> 47.72 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 533 -> 535 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 20.10 -> 19.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 151 MB.

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -30,6 +31,8 @@ from lakeweir.sources.table import DELETED, POSITION
 _COMMIT = "_commit"
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,8 @@ class FolderTable:
 
             def rewritten(folders: Mapping[str, str], added: DataFrame) -> dict[str, str]:
                 replaced = measured_side(staged.select(*key_columns)).alias("new")
-                merged = stored(folders, added).join(replaced, same_key, "left_anti").unionByName(added)
+                # With the added rows first, the write follows the settings of the session that they come from.
+                merged = added.unionByName(stored(folders, added).join(replaced, same_key, "left_anti"))
                 untouched = {name: folder for name, folder in folders.items() if name not in touched}
                 return untouched | (self._write(merged, partition) if touched else {})
 
@@ -196,6 +200,21 @@ class FolderTable:
         file.publish_text(json.dumps(asdict(pointer)))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Have a task keep a file open per partition, instead of holding all of its rows to sort them by partition.
+
+    Rows reach a write clustered by partition, so a task has few; beyond ``_OPEN_FILES`` it sorts the rest.
+    The setting holds for the whole session, so use it on one that runs nothing else, such as a stream's own.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}"
 

@@ -14,6 +14,7 @@ from lakeweir.operators.joins import measured_side
 from lakeweir.operators.merge import latest_per_key
 from lakeweir.operators.projection import union_all
 from lakeweir.session import run_concurrently
+from lakeweir.sources.folder_table import unsorted_writes
 from lakeweir.sources.lake import Lake
 from lakeweir.sources.scratch import save
 from lakeweir.sources.table import by_bucket, by_day
@@ -36,7 +37,7 @@ class YarnExporter:
 
     def apply_batch(self, responses: DataFrame, batch_name: str) -> None:
         """Merge a batch into the three tables; their keys make a repeat or a replay store nothing twice."""
-        with cached(responses):
+        with cached(responses), unsorted_writes(responses.sparkSession):
             merges = [
                 (self.samples, _samples(responses), [*SCRAPE, "metric", "entry_no"]),
                 (self.rejects, responses.where(~yarn.is_good()).dropDuplicates(list(_RESPONSE)), _RESPONSE),

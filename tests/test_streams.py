@@ -22,6 +22,8 @@ from lakeweir.streaming import progress
 from lakeweir.streaming.alerts import AlertWatcher
 from lakeweir.streaming.runner import run_batches
 from lakeweir.streaming.topics import mirror_topics
+from lakeweir.streaming.yarn import YarnExporter
+from lakeweir.telemetry.yarn import METRICS_PATH
 from tests.support.frames import add_file, assert_matches_sql, assert_rows, at, dataset, load, session_settings
 
 RECORD = {"topic": "json.a", "partition_no": 0, "offset_no": 1, "produced_at": at(0), "msg_key": None, "msg_value": b""}
@@ -74,6 +76,31 @@ def test_late_rows_repeats_and_replays_do_not_matter(spark, data_dir, tmp_path,
     assert len(set(batches)) == 3
 
 
+def poll(moment, body='{"clusterMetrics":{"appsRunning":5,"lostNodes":0}}'):
+    return {"cluster_name": "c", "scraped_at": moment, "api_path": METRICS_PATH, "http_status": 200, "body": body}
+
+
+def test_the_exporter_writes_any_number_of_days_without_sorting_first(spark, lake, tmp_path, monkeypatch):
+    setting, open_files, real_write = "spark.sql.maxConcurrentOutputFileWriters", [], FolderTable._write
+
+    def write(table, rows, partition):
+        open_files.append(int(rows.sparkSession.conf.get(setting)))
+        return real_write(table, rows, partition)
+
+    # Made-up polls: more days than open files, repeats, a missing time, and a missing and an empty body.
+    days = [at(86_400 * day) for day in range(20)]
+    add_file(tmp_path, "yarn_responses", [*map(poll, days * 2), poll(None), poll(at(1), None)])
+    add_file(tmp_path, "yarn_responses", [poll(days[0]), poll(None), poll(at(2), "")])
+    monkeypatch.setattr(datasets, "DEFAULT_BATCH_BYTES", 1)
+    monkeypatch.setattr(FolderTable, "_write", write)
+    exporter = YarnExporter(lake)
+    workspace.drain(lake, str(tmp_path), "yarn_responses", exporter.apply_batch)
+    good, bad = [("c", moment, 0, 2, 0, 0) for moment in [*days, None]], [("c", at(n), 0, 0, 0, 1) for n in (1, 2)]
+    assert_rows(exporter.scrape_report(), good + bad)
+    assert len(open_files) == 6 and all(open_files)
+    assert spark.conf.get(setting) == "0"
+
+
 def test_late_readings_add_and_withdraw_notices(spark, lake):
     watcher = AlertWatcher(lake)
     series = {"instance_name": "namenode", "bean": "rpc", "attribute_name": "RpcQueueTimeAvgTime"}
