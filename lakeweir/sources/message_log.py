@@ -63,10 +63,13 @@ class FileLog:
         """Measure the bytes of file per record of these topics, which takes one scan of the topic column.
 
         The densest file decides, so no batch of several of the present files holds more records than its limit.
+        A single file is one batch whatever it holds, and isn't scanned.
         """
         if self.record_bytes or not SharedPath(spark, self.path).exists():
             return self
         stored = spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(self.path))
+        if len(stored.inputFiles()) < 2:
+            return self
         places = stored.where(F.col("topic").isin(list(topics))).select("_metadata.file_path", "_metadata.file_size")
         [densest] = places.groupBy("file_path", "file_size").count().selectExpr("min(file_size DIV count)").first()
         return self if densest is None else replace(self, record_bytes=max(densest, 1))
