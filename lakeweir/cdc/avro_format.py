@@ -73,15 +73,17 @@ class AvroFormat:
         ]
 
     def _schemas_in_use(self, records: DataFrame) -> dict[tuple[str, str], dict[int, str]]:
-        """Fetch the registered schemas that each topic's keys and values name. Its garbage ids become one row."""
+        """Fetch the registered schemas that each topic's keys and values name.
+
+        Garbage ids aren't fetched. One row without a header shows that a topic has records, even if all are garbage.
+        """
         headers = records.select("topic", *[frame_header(f"msg_{part}").alias(part) for part in ("value", "key")])
-        parts = headers.unpivot("topic", None, "part", "header").distinct()
-        named = evaluate_once(parts, schema_id=frame_schema_id("header"))
-        found = named.join(self._registry.schemas(named), "schema_id", "left").selectExpr(
-            "topic", "part", "IF(schema_json IS NULL, NULL, schema_id)", "schema_json"
-        )
+        parts = headers.selectExpr("topic", "stack(3, 'value', value, 'key', key, 'value', NULL) AS (part, header)")
+        named = evaluate_once(parts.distinct(), schema_id=frame_schema_id("header"))
+        looked_up = named.join(self._registry.schemas(named), "schema_id", "left")
+        found = looked_up.where("schema_json IS NOT NULL OR header IS NULL")
         schemas: dict[tuple[str, str], dict[int, str]] = defaultdict(dict)
-        for topic, part, schema_id, text in found.distinct().collect():
+        for topic, part, schema_id, text in found.select("topic", "part", "schema_id", "schema_json").collect():
             schemas[topic, part] |= {} if text is None else {schema_id: text}
         return schemas
 
